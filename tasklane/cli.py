@@ -1,0 +1,229 @@
+"""The command line: one subcommand for each job. A job that fails ends with a non-zero status."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import UTC, datetime
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tasklane.functions.json_text import ascii_json, compact_json
+from tasklane.generation.completion import Model, complete_prompts
+from tasklane.generation.pretrained import pretrained_model
+from tasklane.generation.settings import SAMPLING, GenerationSettings
+from tasklane.generation.weight_table import weight_table_model
+from tasklane.plans import maintenance, publishing, runs
+from tasklane.plans.inference import ResponseLog, print_first_completion
+from tasklane.queries.index import QUERIES
+from tasklane.reports.table import PREVIEW_ROWS, preview
+from tasklane.schema import DEFAULT_LANGUAGE, DEFAULT_NAMESPACE, DEFAULT_TABLE, DEFAULT_TOPIC, KEY
+from tasklane.session import build_session
+from tasklane.sources.cassandra import CassandraTable, catalog_settings
+from tasklane.sources.kafka import KafkaTopic
+from tasklane.sources.keyed_table import KeyedTable
+from tasklane.sources.topics import Topic
+from tasklane.streaming.archive import start_archive
+from tasklane.streaming.ingest import Ingestion
+from tasklane.streaming.runner import wait_for
+from tasklane.streaming.watch import start_inspection, start_tail
+from tasklane.workspace import Workspace
+
+
+class Commands:
+    """The subcommands, and the topic, table and model that their options describe."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
+        self.spark = spark
+        self.options = options
+
+    def publish(self) -> None:
+        """Publish one language's test split to the topic."""
+        lines, rejects = self._read(self.options.lines), self._workspace.rejected_lines()
+        publishing.publish_lines(lines, self._topic, rejects, self.options.language)
+
+    def ingest(self) -> None:
+        """Stream the topic into the keyed table."""
+        self._ingestion.run(self.options.continuous)
+
+    def daily_run(self) -> None:
+        """Publish, then ingest what is new, then end. This is the job to schedule."""
+        lines, rejects = self._read(self.options.lines), self._workspace.rejected_lines()
+        runs.run_daily(lines, self._ingestion, rejects, self.options.language)
+
+    def inspect(self) -> None:
+        """Preview the parsed topic from its beginning, batch by batch."""
+        checkpoint = Workspace.fresh(self.spark).checkpoint("inspect")
+        wait_for(start_inspection(self._topic, checkpoint, continuous=self.options.continuous))
+
+    def tail(self) -> None:
+        """Preview the raw messages that are published from now on, until interrupted."""
+        wait_for(start_tail(self._topic, Workspace.fresh(self.spark).checkpoint("tail")))
+
+    def archive(self) -> None:
+        """Append the topic's raw values to the workspace's JSON archive."""
+        name = f"archive/{self.options.topic}"
+        folder, checkpoint = self._workspace.path(name), self._workspace.checkpoint(name)
+        wait_for(start_archive(self._topic, folder, checkpoint, self.options.continuous))
+
+    def upsert(self) -> None:
+        """Apply a table of direct inserts to the keyed table."""
+        requests, rejects = self._read(self.options.requests), self._workspace.rejected_requests()
+        maintenance.upsert_requests(requests, self._table, rejects)
+
+    def salvage(self) -> None:
+        """Upsert the quarantined records that were only wrapped in an array or encoded twice."""
+        maintenance.upsert_salvaged(self._workspace.rejected_messages(), self._table)
+
+    def compact(self) -> None:
+        """Fold the writes of the workspace's own keyed table into one per task."""
+        self._workspace.table(self.options.table).compact(self.options.before)
+
+    def preview(self) -> None:
+        """Print the keyed table's first records."""
+        preview(self._table.read()).show(PREVIEW_ROWS)
+
+    def complete_first(self) -> None:
+        """Complete the keyed table's first prompt and print the result."""
+        print_first_completion(self._table.read(), self._model, self._settings)
+
+    def complete(self) -> None:
+        """Complete all the keyed table's prompts."""
+        prompts = self._table.read().select(KEY, "prompt")
+        self._deliver(complete_prompts(prompts, self._model, self._settings))
+
+    def complete_pending(self) -> None:
+        """Complete the prompts that the workspace's response log does not answer yet."""
+        log = ResponseLog(self.spark, self._workspace.path("responses"))
+        log.complete_pending(self._table.read(), self._model, self._settings)
+
+    def query(self) -> None:
+        """Run a named query over a folder of exported tables."""
+        self._deliver(QUERIES[self.options.name](self.spark, self.options.data))
+
+    @cached_property
+    def _workspace(self) -> Workspace:
+        return Workspace.at(self.spark, self.options.root, self.options.namespace)
+
+    @cached_property
+    def _topic(self) -> Topic:
+        encode = ascii_json if self.options.ascii_json else compact_json
+        if self.options.kafka:
+            return KafkaTopic(self.spark, self.options.kafka, self.options.topic, encode)
+        return self._workspace.topic(self.options.topic, encode)
+
+    @cached_property
+    def _table(self) -> KeyedTable:
+        if self.options.cassandra:
+            return CassandraTable(self.spark, self.options.table, self.options.namespace)
+        return self._workspace.table(self.options.table)
+
+    @cached_property
+    def _ingestion(self) -> Ingestion:
+        consumer = f"ingest/{self.options.topic}/{self.options.namespace}.{self.options.table}"
+        rejects = self._workspace.rejected_messages()
+        return Ingestion(self._topic, self._table, rejects, self._workspace.checkpoint(consumer))
+
+    @cached_property
+    def _model(self) -> Model:
+        if self.options.weights:
+            return weight_table_model(self._read(self.options.weights))
+        return pretrained_model(self.spark, self.options.pretrained)
+
+    @cached_property
+    def _settings(self) -> GenerationSettings:
+        names = [field.name for field in fields(GenerationSettings)]
+        return GenerationSettings(**{name: getattr(self.options, name) for name in names})
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
+
+    def _deliver(self, result: DataFrame) -> None:
+        if self.options.output:
+            result.write.parquet(self.options.output)
+        else:
+            result.show(PREVIEW_ROWS)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands. It puts the chosen method of `Commands` into `run`."""
+    workspace, topic, table, store, lines, stream, model, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    )
+    workspace.add_argument("--root", required=True, help="the deployment's shared folder")
+    workspace.add_argument("--namespace", default=DEFAULT_NAMESPACE)
+    topic.add_argument("--topic", default=DEFAULT_TOPIC)
+    topic.add_argument("--kafka", metavar="SERVERS", help="use Kafka, not a topic under --root")
+    topic.add_argument("--ascii-json", action="store_true", help="publish as json.dumps writes")
+    table.add_argument("--table", default=DEFAULT_TABLE)
+    store.add_argument("--cassandra", metavar="HOST", help="use Cassandra, not a table under --root")
+    lines.add_argument("--lines", required=True, help="Parquet table of the dataset's JSON lines")
+    lines.add_argument("--language", default=DEFAULT_LANGUAGE)
+    stream.add_argument("--continuous", action="store_true", help="go on until interrupted")
+    output.add_argument("--output", help="a new folder for the result; without it, a preview")
+    _add_model_options(model)
+
+    parser = argparse.ArgumentParser(prog="tasklane", description=__doc__)
+    parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE")
+    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, summary = run.__name__.replace("_", "-"), run.__doc__
+        added = subcommands.add_parser(name, parents=parents, help=summary, description=summary)
+        added.set_defaults(run=run)
+        return added
+
+    keyed_table = (workspace, table, store)
+    command(Commands.publish, workspace, topic, lines)
+    command(Commands.ingest, *keyed_table, topic, stream)
+    command(Commands.daily_run, *keyed_table, topic, lines)
+    command(Commands.inspect, workspace, topic, stream)
+    command(Commands.tail, workspace, topic)
+    command(Commands.archive, workspace, topic, stream)
+    command(Commands.upsert, *keyed_table).add_argument("--requests", required=True)
+    command(Commands.salvage, *keyed_table)
+    command(Commands.compact, workspace, table).add_argument("--before", type=_instant)
+    command(Commands.preview, *keyed_table)
+    command(Commands.complete_first, *keyed_table, model)
+    command(Commands.complete, *keyed_table, model, output)
+    command(Commands.complete_pending, *keyed_table, model)
+    query = command(Commands.query, output)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("--data", required=True, help="the folder of exported tables")
+    return parser
+
+
+def _add_model_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--weights", help="Parquet table of next-token weights")
+    source.add_argument("--pretrained", help="folder of an ONNX export, or a transformers model")
+    parser.add_argument("--greedy", dest="do_sample", action="store_false")
+    for name in ("top_k", "temperature", "top_p", "num_return_sequences", "max_length", "seed"):
+        default = getattr(SAMPLING, name)
+        flag = "--" + name.replace("_", "-")
+        parser.add_argument(flag, type=type(default), default=default, help="default %(default)s")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one subcommand in a session of its own."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tasklane").setLevel(logging.INFO)
+    store = catalog_settings(options.cassandra) if getattr(options, "cassandra", None) else {}
+    settings = {**store, **dict(options.conf)}
+    with build_session(f"tasklane {options.run.__name__}", options.master, settings) as spark:
+        options.run(Commands(spark, options))

@@ -25,6 +25,16 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def parser_input(value: Column) -> Column:
+    """Bytes as text that parses like `decode_utf8` of them, at a fraction of the cost.
+
+    The parser replaces bad bytes as it reads. It counts them differently only in encoded
+    surrogates, which begin with 0xED, so just values with that byte are repaired beforehand.
+    """
+    may_differ = F.contains(value.cast("binary"), F.lit(b"\xed"))
+    return F.when(may_differ, decode_utf8(value)).otherwise(value.cast("string"))
+
+
 def evaluated_once(expression: Column) -> Column:
     """Keep a costly expression from being copied into every filter that uses its result.
 
@@ -111,7 +121,7 @@ def ascii_json(names: Sequence[str]) -> Column:
     # Quotes inside values are escaped and no word follows a closing quote, so only names match.
     text = F.regexp_replace(compact_json(names), r',("\w+":)', ", $1 ")
     text = F.overlay(text, F.lit(" "), len(f'{{"{names[0]}":') + 1, 0)
-    plain_run, control_escape, foreign_run = r"(?:[ -\[\]-~]++|\\[^u])++", r"\\u.{4}", r"[^ -~]++"
+    plain_run, control_escape, foreign_run = r"(?:[\]-~ -\[]+|\\[^u])++", r"\\u.{4}", r"[^ -~]+"
     pieces = F.regexp_extract_all(text, F.lit(f"{plain_run}|{control_escape}|{foreign_run}"), 0)
     return F.array_join(F.transform(pieces, _escape_piece), "")
 

@@ -66,25 +66,30 @@ class WorkerModel:
             types = (pa.string(), pa.int32(), pa.int32(), pa.string())
             return pa.array(results, pa.struct(zip(Continuation._fields, types, strict=True)))
 
-        # Generating costs far more than reading, so the work is spread by sequence, not by file.
-        spread = requests.repartition(_task_count(requests.sparkSession), "seed")
-        continued = spread.withColumn("_result", generate(F.make_valid_utf8("prompt"), "seed"))
+        continued = requests.withColumn("_result", generate(F.make_valid_utf8("prompt"), "seed"))
         return continued.select(*requests.columns, "_result.*")
 
 
 def complete_prompts(
-    tasks: DataFrame, model: Model, settings: GenerationSettings = SAMPLING
+    tasks: DataFrame,
+    model: Model,
+    settings: GenerationSettings = SAMPLING,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Complete every non-null `prompt`, once for each of the sequences that `settings` asks for.
 
     Adds `seq` from 0, `prompt_tokens`, `new_tokens`, `stop_reason` and `generated_text`, which is
     the unchanged prompt and everything appended. Each task and sequence has draws of its own.
+
+    Generating costs far more than reading, so the sequences are first spread evenly over
+    `partitions`, by default the session's shuffle partitions but at least one for each core.
     """
     sequences = F.sequence(F.lit(0), F.lit(settings.num_return_sequences - 1))
     requests = (
         tasks.where(F.col("prompt").isNotNull())
         .withColumn("seq", F.explode(sequences))
         .withColumn("seed", F.xxhash64(F.lit(settings.seed), KEY, "seq"))
+        .repartition(partitions or _default_partitions(tasks.sparkSession), "seed", "prompt")
     )
     completed = model.continue_prompts(requests, settings)
     return completed.withColumn("generated_text", F.concat("prompt", "appended")).drop(
@@ -97,6 +102,6 @@ def result_line(generated_text: Column | str = "generated_text") -> Column:
     return F.concat(F.lit(RESULT_PREFIX), generated_text).alias("result")
 
 
-def _task_count(spark: SparkSession) -> int:
+def _default_partitions(spark: SparkSession) -> int:
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -76,17 +76,24 @@ def choose_tokens(scores: np.ndarray, draws: np.ndarray, settings: GenerationSet
     usable = np.isfinite(best_score)
     chosen = np.where(usable, scores.argmax(axis=1), NO_TOKEN)
     if settings.candidates > 1:
-        shortfall = best_score[usable, None] - scores[usable]
-        ranked = np.argsort(shortfall, axis=1, kind="stable")[:, : settings.candidates]
-        weights = np.exp(-np.take_along_axis(shortfall, ranked, axis=1) / settings.temperature)
-        mass = weights.cumsum(axis=1)
-        rows = np.arange(len(mass))
-        last_kept = (mass / mass[:, -1:] < settings.top_p).sum(axis=1)
-        target = draws[usable] * mass[rows, last_kept]
-        chosen[usable] = ranked[rows, (mass < target[:, None]).sum(axis=1)]
+        chosen[usable] = _sample(best_score[usable, None] - scores[usable], draws[usable], settings)
     return chosen
 
 
+def _sample(shortfall: np.ndarray, draws: np.ndarray, settings: GenerationSettings) -> np.ndarray:
+    """Draw by how far each score falls short of the best in its row."""
+    rows = np.arange(len(shortfall))
+    ranked = np.sort(shortfall, axis=1)[:, : settings.candidates]
+    mass = np.exp(-ranked / settings.temperature).cumsum(axis=1)
+    last_kept = (mass / mass[:, -1:] < settings.top_p).sum(axis=1)
+    rank = (mass < (draws * mass[rows, last_kept])[:, None]).sum(axis=1)
+    # Sorting values is several times faster than sorting ids, so the id is found from the value.
+    drawn = ranked[rows, rank][:, None]
+    place_among_ties = rank - (ranked < drawn).sum(axis=1)
+    tie_rows, tie_tokens = np.nonzero(shortfall == drawn)
+    return tie_tokens[np.searchsorted(tie_rows, rows) + place_among_ties]
+
+
 def _uniform(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Each seed's number in [0, 1) for a place in the text, from the SplitMix64 generator."""
     bits = seeds.astype(np.uint64) + places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)

@@ -19,6 +19,7 @@ from tasklane.schema import (
 )
 
 LINE_COLUMNS = ("line_id", "config", "split")
+_ITEM_NAMES = {name: OPTIONAL_FIELDS.get(name, name) for name in RECORD_FIELDS}
 
 
 class MissingColumnsError(ValueError):
@@ -41,21 +42,29 @@ def format_columns(items: DataFrame) -> DataFrame:
     missing = [name for name in REQUIRED_FIELDS if name not in columns]
     if missing:
         raise MissingColumnsError(f"The dataset lacks required columns: {', '.join(missing)}")
-    sources = {name: OPTIONAL_FIELDS.get(name, name) for name in RECORD_FIELDS}
-    others = [name for name in columns if name not in {*sources, *sources.values()}]
+    others = [name for name in columns if name not in {*RECORD_FIELDS, *_ITEM_NAMES.values()}]
     record = [
         (F.col(source) if source in columns else F.lit("")).alias(name)
-        for name, source in sources.items()
+        for name, source in _ITEM_NAMES.items()
     ]
     return items.select(*others, *record)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add `reason`, null for a valid line, and `missing`, the required names an object lacks.
+    """Add a line's top-level `names`, the required ones that are `missing`, and `reason`.
 
-    The reasons are 'empty', 'malformed' (no complete JSON object) and 'missing_fields'.
+    The reason is null for a valid line, else 'empty', 'malformed' (no complete JSON object) or
+    'missing_fields'.
     """
-    return _parse_lines(lines).drop("_members")
+    text, names = F.col("item_json"), F.col("names")
+    no_object = F.when(json_text.is_blank(text), "empty").otherwise("malformed")
+    reason = F.when(names.isNull(), no_object).when(F.size("missing") > 0, "missing_fields")
+    parsing = json_text.evaluated_once(F.map_keys(json_text.parse_members(text)))
+    return (
+        lines.withColumn("names", parsing)
+        .withColumn("missing", F.array_except(F.lit(list(REQUIRED_FIELDS)), names))
+        .withColumn("reason", reason)
+    )
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
@@ -67,32 +76,13 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
 
 def format_lines(lines: DataFrame) -> DataFrame:
     """The valid lines as records, after the line's own id, language and split."""
-    # A lookup finds the first of repeated names, so the members are reversed to find the last.
-    valid = (
-        _parse_lines(lines)
-        .where(F.col("reason").isNull())
-        .select(
-            *LINE_COLUMNS,
-            F.reverse(F.map_keys("_members")).alias("names"),
-            F.reverse(F.map_values("_members")).alias("values"),
-        )
-    )
-    record = [_member(OPTIONAL_FIELDS.get(name, name)).alias(name) for name in RECORD_FIELDS]
-    return valid.select(*LINE_COLUMNS, *record)
-
-
-def _parse_lines(lines: DataFrame) -> DataFrame:
-    text, members = F.col("item_json"), F.col("_members")
-    reason = F.when(
-        members.isNull(), F.when(json_text.is_blank(text), "empty").otherwise("malformed")
-    ).when(F.size("missing") > 0, "missing_fields")
-    return (
-        lines.withColumn("_members", json_text.evaluated_once(json_text.parse_members(text)))
-        .withColumn("missing", F.array_except(F.lit(list(REQUIRED_FIELDS)), F.map_keys(members)))
-        .withColumn("reason", reason)
-    )
 
+    def field(name: str) -> Column:
+        value = F.col("item")[_ITEM_NAMES[name]]
+        if name in OPTIONAL_FIELDS:
+            value = F.when(F.array_contains("names", _ITEM_NAMES[name]), value).otherwise("")
+        return value.alias(name)
 
-def _member(name: str) -> Column:
-    place = F.array_position("names", name).cast("int")
-    return F.when(place > 0, F.get("values", place - 1)).otherwise("")
+    item = json_text.parse_object(F.col("item_json"), list(_ITEM_NAMES.values()))
+    valid = check_lines(lines).where(F.col("reason").isNull())
+    return valid.withColumn("item", item).select(*LINE_COLUMNS, *map(field, RECORD_FIELDS))

@@ -39,7 +39,8 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -
         .when(~intact, "malformed")
         .when(parsed[KEY].isNull() | (parsed[KEY] == ""), "no_key")
     )
-    parsing = json_text.evaluated_once(json_text.parse_object(message_text(), fields))
+    text = json_text.parser_input(F.col("msg_value"))
+    parsing = json_text.evaluated_once(json_text.parse_object(text, fields))
     return (
         messages.withColumn("_parsed", parsing)
         .withColumns({**{name: F.when(intact, parsed[name]) for name in fields}, "reason": reason})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tasklane.session import checkpointed
 
+SLICE_BITS = 12
 SLICE = "_slice"
 _CARRIED = "_carried"
 
@@ -23,24 +24,29 @@ _CARRIED = "_carried"
 class SlicedWindow:
     """Rows grouped by the non-null `keys` and totally ordered within each group by `order`.
 
-    Slice the rows with one of the two `slice_` methods, then add columns with the others.
+    Cut the rows into slices of at most 2**`SLICE_BITS` with one of the two `slice_` methods, then
+    add columns with the others.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
 
-    def slice_evenly(self, rows: DataFrame) -> DataFrame:
-        """Cut slices of about equal size, however the rows crowd in key or in time.
+    def slice_by_number(self, rows: DataFrame) -> DataFrame:
+        """Slice rows whose order is one unique integer. This costs nothing."""
+        (number,) = self.order
+        return rows.withColumn(SLICE, F.shiftright(number, SLICE_BITS))
 
-        The cuts come from a sample, so they are checkpointed to be the same for every use.
-        """
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
-        return checkpointed(ranged.withColumn(SLICE, F.spark_partition_id()))
+    def slice_by_sorting(self, rows: DataFrame) -> DataFrame:
+        """Slice rows of any order, even if a key's rows all carry the same time.
 
-    def slice_by_number(self, rows: DataFrame, bits: int) -> DataFrame:
-        """Cut slices of at most 2**`bits` rows, where the order is one unique integer."""
-        (number,) = self.order
-        return rows.withColumn(SLICE, F.shiftright(number, bits))
+        A distributed sort numbers them. It splits by a sample, so the numbers are checkpointed to
+        be the same for every use.
+        """
+        in_order = rows.repartitionByRange(*self.keys, *self.order).sortWithinPartitions(
+            *self.keys, *self.order
+        )
+        number = F.monotonically_increasing_id()
+        return checkpointed(in_order.withColumn(SLICE, F.shiftright(number, SLICE_BITS)))
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the non-null `value` of the key's previous row; null in its first row."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.operators.latest import latest_per_key
-from tasklane.operators.messages import accepted_messages
+from tasklane.operators.messages import accepted_messages, salvaged_records
 from tasklane.schema import KEY, MESSAGE_ORDER, RECORD_FIELDS, STAMP, STAMP_SCHEMA
 
 
@@ -18,14 +18,24 @@ def message_writes(messages: DataFrame) -> DataFrame:
     return _stamped(accepted, *map(F.col, MESSAGE_ORDER))
 
 
+def salvaged_writes(messages: DataFrame) -> DataFrame:
+    """Each task's newest wrapped record, stamped like its message. In an array, the last counts."""
+    newest = latest_per_key(salvaged_records(messages), [KEY], [*MESSAGE_ORDER, "element_no"])
+    return _stamped(newest, *map(F.col, MESSAGE_ORDER))
+
+
 def request_writes(requests: DataFrame) -> DataFrame:
     """A write for each direct insert, stamped with its time and its request id."""
     return _stamped(requests, F.col("requested_at"), F.lit("insert"), F.lit(0), F.col("request_id"))
 
 
 def snapshot_writes(records: DataFrame) -> DataFrame:
-    """A write for each row of an exported table. Having no time, it loses to any other write."""
-    return _stamped(records, F.lit(None), F.lit("snapshot"), F.lit(0), F.lit(0))
+    """A write for each row of an exported table.
+
+    Having no write time, it loses to every message and insert, and beats only earlier snapshots.
+    """
+    loaded_at = F.unix_micros(F.current_timestamp())
+    return _stamped(records, F.lit(None), F.lit("snapshot"), loaded_at, F.lit(0))
 
 
 def folded_writes(writes: DataFrame, before: datetime | None = None) -> DataFrame:

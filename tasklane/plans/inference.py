@@ -28,7 +28,7 @@ def print_first_completion(
     Returns what was printed: `task_id`, `prompt` and `result`, or no row if there is no prompt.
     """
     first = first_records(tasks.select(KEY, "prompt").where(F.col("prompt").isNotNull()), 1)
-    completed = complete_prompts(first, model, settings)
+    completed = complete_prompts(first, model, settings, partitions=1)
     results = checkpointed(completed.select(KEY, "prompt", result_line()))
     for row in results.take(settings.num_return_sequences):
         print(row.result)

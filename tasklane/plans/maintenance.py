@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.functions.records import has_key
 from tasklane.operators.messages import winning_messages
-from tasklane.operators.writes import folded_writes, message_writes, request_writes, snapshot_writes
+from tasklane.operators.writes import (
+    folded_writes,
+    message_writes,
+    request_writes,
+    salvaged_writes,
+    snapshot_writes,
+)
 from tasklane.sources.keyed_table import KeyedTable
 from tasklane.sources.quarantine import Quarantine
 from tasklane.sources.topics import FolderTopic, Topic
 
-logger = logging.getLogger(__name__)
-
 
 def load_snapshot(records: DataFrame, table: KeyedTable) -> None:
     """Give a table its starting content: an export with one record per task and no write times."""
@@ -28,11 +31,16 @@ def upsert_requests(requests: DataFrame, table: KeyedTable, quarantine: Quaranti
     """Apply direct inserts in bulk. Those without a task id are set aside and stop nothing."""
     table.create()
     table.upsert(folded_writes(request_writes(requests.where(has_key()))))
-    rejected = Observation()
-    rejects = requests.where(~has_key()).withColumn("reason", F.lit("no_key"))
-    quarantine.add(rejects.observe(rejected, F.count("*").alias("rows")))
-    if rejected.get["rows"]:
-        logger.warning("Set aside %d inserts that have no task id", rejected.get["rows"])
+    quarantine.add(requests.where(~has_key()).withColumn("reason", F.lit("no_key")))
+
+
+def upsert_salvaged(quarantine: Quarantine, table: KeyedTable) -> None:
+    """Upsert the quarantined records that were only wrapped in an array or encoded twice.
+
+    They count as of the time they were sent, so none replaces a record that was sent later.
+    """
+    table.create()
+    table.upsert(salvaged_writes(quarantine.log.read()))
 
 
 def restore_as_of(topic: Topic, instant: datetime, table: KeyedTable) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.plans import runs
-from tasklane.plans.maintenance import load_snapshot
+from tasklane.plans.maintenance import load_snapshot, upsert_salvaged
 from tasklane.queries.common import ingestion_into, stored_table
 from tasklane.schema import DEFAULT_LANGUAGE, DEFAULT_TOPIC, RECORD_FIELDS
 from tasklane.sources.exports import OFFSET_RANGE_SCHEMA, Exports
@@ -27,6 +27,14 @@ def ingest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.table.read()
 
 
+def ingest_with_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic, then upsert what can be salvaged from the quarantine; return the table."""
+    ingestion = ingestion_into(Workspace.fresh(spark), Exports(spark, data_dir).topic())
+    ingestion.run()
+    upsert_salvaged(ingestion.quarantine, ingestion.table)
+    return ingestion.table.read()
+
+
 def daily_run(
     spark: SparkSession, data_dir: str, language: str = DEFAULT_LANGUAGE, days: int = 2
 ) -> DataFrame:

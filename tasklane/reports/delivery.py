@@ -13,16 +13,15 @@ from tasklane.operators.releases import RELEASE, records_of
 from tasklane.operators.sliced_window import SlicedWindow
 from tasklane.schema import KEY, PARTITION, POSITION
 
-SLICE_BITS = 12
 # Runs last minutes or hours; 2**30 microseconds are about 18 minutes.
 _TIME_BIN_BITS = 30
 _NEVER = 2**63 - 1
 
 
-def missing_offsets(messages: DataFrame, slice_bits: int = SLICE_BITS) -> DataFrame:
+def missing_offsets(messages: DataFrame) -> DataFrame:
     """Each stretch of absent offsets between two present ones of a partition."""
     window = SlicedWindow(PARTITION, ["word_no"])
-    words = window.slice_by_number(offset_words(messages), slice_bits)
+    words = window.slice_by_number(offset_words(messages))
     words = window.with_previous(words, "offset_before", last_offset())
     is_seamless = (last_offset() - F.col("offset_before")).eqNullSafe(F.bit_count("bits"))
 
@@ -39,10 +38,10 @@ def missing_offsets(messages: DataFrame, slice_bits: int = SLICE_BITS) -> DataFr
     )
 
 
-def late_arrivals(messages: DataFrame, slice_bits: int = SLICE_BITS) -> DataFrame:
+def late_arrivals(messages: DataFrame) -> DataFrame:
     """The messages that are older than one ahead of them in their partition, and by how much."""
     window = SlicedWindow(PARTITION, ["msg_offset"])
-    arrivals = window.slice_by_number(messages.select(*POSITION, "msg_ts").distinct(), slice_bits)
+    arrivals = window.slice_by_number(messages.select(*POSITION, "msg_ts").distinct())
     return (
         window.with_earlier_max(arrivals, "newest_before", F.col("msg_ts"))
         .where(F.col("msg_ts") < F.col("newest_before"))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.functions import json_text
-from tasklane.operators.messages import message_text
 from tasklane.operators.offset_bitmaps import message_count, offset_words
 from tasklane.schema import MESSAGE_ORDER, RECORD_FIELDS
 
@@ -31,7 +30,8 @@ def field_kinds(messages: DataFrame) -> DataFrame:
 
 def _shapes(messages: DataFrame) -> DataFrame:
     """Count objects by their `names` and `kinds`, both listed from the last member to the first."""
-    members = json_text.parse_members(json_text.mark_strings(message_text()))
+    text = json_text.parser_input(F.col("msg_value"))
+    members = json_text.parse_members(json_text.mark_strings(text))
     objects = (
         messages.select(*MESSAGE_ORDER, json_text.evaluated_once(members).alias("members"))
         .where(F.col("members").isNotNull())

@@ -24,7 +24,8 @@ def task_versions(messages: DataFrame) -> DataFrame:
     window = SlicedWindow([KEY], MESSAGE_ORDER)
     content = F.struct(content_digest().alias("digest"), field_hashes().alias("fields"))
     writes = accepted_messages(messages).select(KEY, *MESSAGE_ORDER, content.alias("content"))
-    writes = window.with_previous(window.slice_evenly(writes.distinct()), "before", F.col("content"))
+    writes = window.slice_by_sorting(writes.distinct())
+    writes = window.with_previous(writes, "before", F.col("content"))
 
     is_change = F.col("content.digest") != F.col("before.digest")
     changed = F.when(is_change, differing_fields(F.col("content.fields"), F.col("before.fields")))
@@ -90,7 +91,7 @@ def request_outcomes(requests: DataFrame, stored: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     applied = (
-        window.with_previous(window.slice_evenly(writes), "before", F.col("digest"))
+        window.with_previous(window.slice_by_sorting(writes), "before", F.col("digest"))
         .where(F.col("request_id").isNotNull())
         .select("request_id", KEY, outcome.alias("outcome"))
     )

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # JSON payloads compress about tenfold, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Noting the Python call site of every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -14,6 +14,10 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path(self.path).getFileSystem(settings)
 
+    def absolute_path(self) -> str:
+        """The folder's path from the root, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def create(self) -> None:
         """Create the folder and its parents if absent."""
         self._file_system.mkdirs(self._hadoop_path(self.path))

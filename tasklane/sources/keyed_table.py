@@ -14,6 +14,7 @@ from tasklane.schema import DEFAULT_NAMESPACE, DEFAULT_TABLE, KEY, RECORD_FIELDS
 from tasklane.sources.catalog import create_namespace, quoted_name, quoted_text, read_table
 from tasklane.sources.parquet_log import SEGMENT, ParquetLog
 
+MAX_SEGMENTS = 8
 _KEY_PROPERTY = "primary_key"
 
 
@@ -32,6 +33,9 @@ class KeyedTable(Protocol):
     def read(self) -> DataFrame:
         """The current records. Raises if the table does not exist."""
 
+    def tidy(self) -> None:
+        """Do whatever upkeep is due, so that reads stay fast. Changes no record."""
+
 
 class ParquetKeyedTable:
     """A `KeyedTable` made of an append-only table of writes and a view that picks the winners.
@@ -82,16 +86,19 @@ class ParquetKeyedTable:
         self._attach([self.log.append(writes, once_per)])
 
     def read(self) -> DataFrame:
-        """See `KeyedTable.read`."""
+        """See `KeyedTable.read`. Without a metastore, a table is found again by its files."""
+        if not self.spark.catalog.tableExists(self._view) and self.log.live_segments():
+            self.create()
         return read_table(self.spark, self.name, self.namespace)
 
     def read_stamped(self) -> DataFrame:
         """The current records, each with the stamp of the write that won."""
         return folded_writes(self.log.read())
 
-    def read_writes(self) -> DataFrame:
-        """Every write that the log still holds, once."""
-        return self.log.read().dropDuplicates([KEY, *STAMP])
+    def tidy(self) -> None:
+        """See `KeyedTable.tidy`. Compacts once more than `MAX_SEGMENTS` upserts have piled up."""
+        if len(self.log.live_segments()) > MAX_SEGMENTS:
+            self.compact()
 
     def compact(self, before: datetime | None = None) -> None:
         """Fold the writes `before` an instant, by default all, into one per task.

@@ -16,6 +16,12 @@ SEGMENT = "segment"
 _COMPLETE = "_SUCCESS"
 _REPLACES = "_REPLACES"
 
+WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # Records compress so well that a row group of the usual size would be a gigabyte for one task.
+    "parquet.block.size": 4 * 2**20,
+}
+
 
 class ParquetLog:
     """Rows of one schema, with a subfolder (segment) for each write.
@@ -40,10 +46,8 @@ class ParquetLog:
         if once_per is not None and (written := self._complete(f"{once_per}-*")):
             return written[0]
         segment = f"{once_per or 'write'}-{uuid.uuid4().hex}"
-        writer = rows.select(*self.schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            self.segment_path(segment)
-        )
+        writer = rows.select(*self.schema.names).write.options(**WRITE_OPTIONS)
+        writer.parquet(self.segment_path(segment))
         return segment
 
     def read(self, segments: Sequence[str] | None = None) -> DataFrame:

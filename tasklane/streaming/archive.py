@@ -30,6 +30,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_versions(archive: DataFrame) -> DataFrame:
-    """Every distinct record that the archive holds, with the number of its `copies`."""
-    records = accepted_messages(archive.select(F.col("value").alias("msg_value")))
-    return records.groupBy(*RECORD_FIELDS).agg(F.count("*").alias("copies"))
+    """Every distinct record that the archive holds, with the number of its `copies`.
+
+    Daily republishing repeats most lines exactly, so equal lines are counted first and parsed once.
+    """
+    lines = archive.groupBy(F.col("value").alias("msg_value")).count()
+    return accepted_messages(lines).groupBy(*RECORD_FIELDS).agg(F.sum("count").alias("copies"))

@@ -1,24 +1,66 @@
-"""Replay a topic's history one day at a time, and record how the parsing stream copes."""
+"""Record a stream's progress, and replay a topic's history to see how the parsing stream copes."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming import listener
 
 from tasklane.functions.clock import utc_day
 from tasklane.operators.messages import parse_messages
 from tasklane.session import cached
 from tasklane.sources.files import Folder
+from tasklane.sources.parquet_log import WRITE_OPTIONS
 from tasklane.sources.topics import FolderTopic
-from tasklane.streaming.runner import BatchHandler, start_stream, supervised
+from tasklane.streaming.runner import BatchHandler, catch_up, start_stream, supervised
 from tasklane.workspace import Workspace
 
 _OBSERVATION = "replayed"
+_EVENT_TIMEOUT_SECONDS = 120
+
+
+class _Recorder(listener.StreamingQueryListener):
+    def __init__(self, stream_name: str) -> None:
+        self.batches: list[listener.StreamingQueryProgress] = []
+        self.ended = threading.Event()
+        self._stream_name = stream_name
+        self._run_id = None
+
+    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
+        if event.name == self._stream_name:
+            self._run_id = event.runId
+
+    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
+        if event.progress.runId == self._run_id and event.progress.numInputRows:
+            self.batches.append(event.progress)
+
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        if event.runId == self._run_id:
+            self.ended.set()
+
+
+@contextmanager
+def recorded_progress(
+    spark: SparkSession, stream_name: str
+) -> Iterator[list[listener.StreamingQueryProgress]]:
+    """Gather the progress of each micro-batch with input, of a stream that runs inside the block.
+
+    Unlike a stream's `recentProgress`, the list is complete however many batches there are.
+    """
+    recorder = _Recorder(stream_name)
+    spark.streams.addListener(recorder)
+    try:
+        yield recorder.batches
+        if not recorder.ended.wait(_EVENT_TIMEOUT_SECONDS):
+            raise TimeoutError(f"Stream {stream_name} has not reported its end")
+    finally:
+        spark.streams.removeListener(recorder)
 
 
 def replay_by_day(messages: DataFrame, handle: BatchHandler | None = None) -> DataFrame:
@@ -31,32 +73,38 @@ def replay_by_day(messages: DataFrame, handle: BatchHandler | None = None) -> Da
     workspace = Workspace.fresh(spark)
     folder = Folder(spark, workspace.root)
     by_day = messages.withColumn("day", utc_day("msg_ts")).write.partitionBy("day")
-    by_day.parquet(workspace.path("waiting"))
+    by_day.options(**WRITE_OPTIONS).parquet(workspace.path("waiting"))
+    waiting_days = iter(folder.find("waiting/day=*"))
+    released = FolderTopic(spark, workspace.path("released"), name=None, batch_limit={}).create()
+
+    def release_next_day() -> None:
+        if day := next(waiting_days, None):
+            folder.rename(day, day.replace("waiting/", "released/"))
 
     def consume(batch: DataFrame, batch_id: int) -> None:
         if handle is None:
-            batch.write.save(format="noop", mode="append")
-            return
-        # Cached, so that a handler with several actions does not multiply the input rows.
-        with cached(batch):
-            handle(batch, batch_id)
+            parse_messages(batch).write.save(format="noop", mode="append")
+        else:
+            # Cached, so that a handler with several actions does not multiply the input rows.
+            with cached(batch):
+                handle(parse_messages(batch), batch_id)
+        # The stream waits for this function, so it can never see a day that has half arrived.
+        release_next_day()
 
-    released = FolderTopic(spark, workspace.path("released"), name=None, batch_limit={}).create()
     day_no = F.min(F.unix_date(utc_day("msg_ts"))).alias("day_no")
-    parsed = parse_messages(released.stream().observe(_OBSERVATION, day_no))
-    query = start_stream(
-        parsed.writeStream.foreachBatch(consume), workspace.checkpoint("replay"), continuous=True
-    )
-    batches = []
-    with supervised(query):
-        for day in folder.find("waiting/day=*"):
-            folder.rename(day, day.replace("waiting/", "released/"))
-            query.processAllAvailable()
-            batches.append(next(p for p in reversed(query.recentProgress) if p.numInputRows))
+    writer = released.stream().observe(_OBSERVATION, day_no).writeStream.foreachBatch(consume)
+    name = f"replay_{workspace.namespace}"
+    release_next_day()
+    with recorded_progress(spark, name) as batches:
+        query = start_stream(writer.queryName(name), workspace.checkpoint(name), continuous=True)
+        with supervised(query):
+            catch_up(query)
     return _progress_table(spark, batches)
 
 
-def _progress_table(spark: SparkSession, batches: Sequence[StreamingQueryProgress]) -> DataFrame:
+def _progress_table(
+    spark: SparkSession, batches: Sequence[listener.StreamingQueryProgress]
+) -> DataFrame:
     days = [batch.observedMetrics[_OBSERVATION]["day_no"] for batch in batches]
     input_rows = [batch.numInputRows for batch in batches]
     columns = {

@@ -50,6 +50,13 @@ def wait_for(query: StreamingQuery, report_seconds: float = REPORT_SECONDS) -> N
         query.awaitTermination()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Block until a continuous stream has processed everything published before this call."""
+    # The first wait can be ended by a trigger that looked at the topic before the call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def batch_key(batch: DataFrame, batch_id: int) -> str:
     """Inside a batch handler: a name for the micro-batch that is the same when it is replayed.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,9 +27,8 @@ def start_inspection(
 
     Nothing is rejected: a message that is no JSON object arrives as a record of nulls.
     """
-    parsed = parse_messages(topic.stream()).select("partition_id", "msg_offset", *RECORD_FIELDS)
-    writer = parsed.writeStream.foreachBatch(_previewing(handle, preview_rows, cell_width=20))
-    return start_stream(writer, checkpoint, continuous)
+    watcher = _watcher(_as_records, handle, preview_rows, cell_width=20)
+    return start_stream(topic.stream().writeStream.foreachBatch(watcher), checkpoint, continuous)
 
 
 def start_tail(
@@ -38,24 +39,33 @@ def start_tail(
     preview_rows: int = PREVIEW_ROWS,
 ) -> StreamingQuery:
     """Preview the raw text of whatever is published from now on, and pass it to `handle`."""
-    raw = topic.stream_from_latest(checkpoint).select(
-        "partition_id", "msg_offset", message_text().alias("value")
-    )
-    writer = raw.writeStream.foreachBatch(_previewing(handle, preview_rows, cell_width=120))
+    watcher = _watcher(_as_text, handle, preview_rows, cell_width=120)
+    writer = topic.stream_from_latest(checkpoint).writeStream.foreachBatch(watcher)
     return start_stream(writer, checkpoint, continuous)
 
 
-def print_row_count(batch: DataFrame, batch_id: int) -> None:
-    """A batch handler that prints how many rows the micro-batch has."""
-    print(f"Batch {batch_id} has {batch.count()} rows")
+def _as_records(messages: DataFrame) -> DataFrame:
+    return parse_messages(messages).select("partition_id", "msg_offset", *RECORD_FIELDS)
+
+
+def _as_text(messages: DataFrame) -> DataFrame:
+    return messages.select("partition_id", "msg_offset", message_text().alias("value"))
 
 
-def _previewing(handle: BatchHandler | None, preview_rows: int, cell_width: int) -> BatchHandler:
-    def preview_and_handle(batch: DataFrame, batch_id: int) -> None:
-        # Every action on an uncached batch reads the topic again and inflates the stream's figures.
-        with cached(batch):
-            print(f"Batch {batch_id}")
-            (handle or print_row_count)(batch, batch_id)
+def _watcher(
+    shape: Callable[[DataFrame], DataFrame],
+    handle: BatchHandler | None,
+    preview_rows: int,
+    cell_width: int,
+) -> BatchHandler:
+    def preview_and_handle(messages: DataFrame, batch_id: int) -> None:
+        # Every action on an uncached batch reads the topic again and inflates the stream's
+        # figures. Raw bytes are far cheaper to cache than parsed text.
+        with cached(messages):
+            batch = shape(messages)
+            print(f"Batch {batch_id}: {messages.count()} rows")
             batch.show(preview_rows, truncate=cell_width)
+            if handle is not None:
+                handle(batch, batch_id)
 
     return preview_and_handle

@@ -7,11 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tasklane.functions.json_text import compact_json
 from tasklane.schema import DEFAULT_NAMESPACE, DEFAULT_TABLE, DEFAULT_TOPIC
 from tasklane.session import shared_folder
+from tasklane.sources.files import Folder
 from tasklane.sources.keyed_table import ParquetKeyedTable
 from tasklane.sources.quarantine import Quarantine
-from tasklane.sources.topics import FolderTopic
+from tasklane.sources.topics import Encoder, FolderTopic
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,11 @@ class Workspace:
     root: str
     namespace: str = DEFAULT_NAMESPACE
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> Workspace:
+        """The workspace at `root`. The path is made absolute, as the catalog has to record it."""
+        return cls(spark, Folder(spark, root).absolute_path(), namespace)
+
     @classmethod
     def fresh(cls, spark: SparkSession) -> Workspace:
         """An empty workspace in the cluster's shared folder, for a run that starts from nothing.
@@ -31,7 +38,7 @@ class Workspace:
         """
         run_id = uuid.uuid4().hex[:12]
         root = f"{shared_folder(spark)}/tasklane-{run_id}"
-        return cls(spark, root, f"{DEFAULT_NAMESPACE}_{run_id}")
+        return cls.at(spark, root, f"{DEFAULT_NAMESPACE}_{run_id}")
 
     def path(self, name: str) -> str:
         """The folder for an output of that name."""
@@ -41,9 +48,9 @@ class Workspace:
         """The checkpoint folder of one stream. Streams must not share one."""
         return self.path(f"checkpoints/{consumer}")
 
-    def topic(self, name: str = DEFAULT_TOPIC) -> FolderTopic:
+    def topic(self, name: str = DEFAULT_TOPIC, encode: Encoder = compact_json) -> FolderTopic:
         """The workspace's own topic of that name."""
-        return FolderTopic(self.spark, self.path(f"topics/{name}"), name)
+        return FolderTopic(self.spark, self.path(f"topics/{name}"), name, encode)
 
     def table(self, name: str = DEFAULT_TABLE) -> ParquetKeyedTable:
         """The workspace's own keyed table of that name, which need not exist yet."""

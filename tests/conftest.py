@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tasklane.operators import sliced_window
 from tasklane.session import CHECKPOINT_DIR_SETTING, build_session
 from tasklane.workspace import Workspace
 from tests.support.awkward import write_exports
@@ -48,8 +49,9 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def many_partitions(configure) -> None:
-    """Keep tiny shuffles from being merged into one partition, which would hide boundary bugs."""
+def many_partitions(configure, monkeypatch) -> None:
+    """Keep tiny inputs from landing in one partition or slice, which would hide boundary bugs."""
+    monkeypatch.setattr(sliced_window, "SLICE_BITS", 1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
