@@ -10,6 +10,16 @@ from importlib.resources import files
 
 
 def statement(name: str) -> str:
-    """The complete SQL for a query, with its shared parts filled in."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: statement(f"shared/{part[1]}"), text)
+    """The complete SQL for a query."""
+    return with_shared_parts(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def statements() -> dict[str, str]:
+    """The complete SQL of every query that has some, by the query's name."""
+    names = sorted(file.name for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    return {name: statement(name) for name in (name.removesuffix(".sql") for name in names)}
+
+
+def with_shared_parts(text: str) -> str:
+    """SQL text with each `{{name}}` filled in."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: statement(f"shared/{part[1]}"), text.strip())

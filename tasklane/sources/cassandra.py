@@ -57,6 +57,9 @@ class CassandraTable:
         """See `KeyedTable.read`."""
         return self.spark.table(self._table).select(*RECORD_FIELDS)
 
+    def tidy(self) -> None:
+        """See `KeyedTable.tidy`. Cassandra compacts by itself."""
+
     @property
     def _table(self) -> str:
         return quoted_name(CATALOG, self.namespace, self.name)

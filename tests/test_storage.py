@@ -155,6 +155,11 @@ def test_tidying_compacts_only_when_segments_pile_up(spark, tmp_path, monkeypatc
     assert len(list(Path(tmp_path).rglob("_SUCCESS"))) == 4
 
 
+@pytest.mark.parametrize("kind", [keyed_table.ParquetKeyedTable, CassandraTable])
+def test_every_keyed_table_has_all_that_jobs_need(kind):
+    assert {name for name in vars(keyed_table.KeyedTable) if name[0] != "_"} <= set(dir(kind))
+
+
 def test_cassandra_gets_one_timed_row_per_task(spark):
     rows = [request(1, 2, "a", prompt=None), request(2, 1, "a", prompt="late")]
     (row,) = timed_rows(request_writes(frame(spark, rows, REQUEST_SCHEMA))).collect()
