@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 # Spark accepts single quotes and NaN unless told otherwise; neither is JSON.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WITH_NULLS = {"ignoreNullFields": "false"}
 _LEADING_SPACE = r"\A[ \t\r\n]*+"
 
 UNPARSED = "_unparsed"
@@ -109,7 +110,7 @@ def value_kind(marked: Column) -> Column:
 
 def compact_json(names: Sequence[str]) -> Column:
     """The named columns as a JSON object without white space. Nulls are written out."""
-    return F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*names), _WITH_NULLS)
 
 
 def ascii_json(names: Sequence[str]) -> Column:
@@ -118,18 +119,17 @@ def ascii_json(names: Sequence[str]) -> Column:
     That form differs from `compact_json` in its spaces after separators, its lower-case hex
     digits and its escapes for everything outside printable ASCII.
     """
+    text = F.to_json(F.struct(*names), {**_WITH_NULLS, "writeNonAsciiCharacterAsCodePoint": "true"})
     # Quotes inside values are escaped and no word follows a closing quote, so only names match.
-    text = F.regexp_replace(compact_json(names), r',("\w+":)', ", $1 ")
+    text = F.regexp_replace(text, r',("\w+":)', ", $1 ")
     text = F.overlay(text, F.lit(" "), len(f'{{"{names[0]}":') + 1, 0)
-    plain_run, control_escape, foreign_run = r"(?:[\]-~ -\[]+|\\[^u])++", r"\\u.{4}", r"[^ -~]+"
-    pieces = F.regexp_extract_all(text, F.lit(f"{plain_run}|{control_escape}|{foreign_run}"), 0)
-    return F.array_join(F.transform(pieces, _escape_piece), "")
+    # DEL is the one unprintable character that Spark leaves as it is.
+    text = F.replace(text, F.lit("\x7f"), F.lit(r"\u007f"))
+    return F.when(text.contains(r"\u"), _with_lower_case_escapes(text)).otherwise(text)
 
 
-def _escape_piece(piece: Column) -> Column:
-    code_units = F.lower(F.hex(F.encode(piece, "UTF-16BE")))
-    return (
-        F.when(piece.startswith("\\u"), F.lower(piece))
-        .when(F.ascii(piece).between(ord(" "), ord("~")), piece)
-        .otherwise(F.regexp_replace(code_units, "(.{4})", r"\\u$1"))
-    )
+def _with_lower_case_escapes(text: Column) -> Column:
+    escapes, other_text = r"(?:\\u.{4})++", r"(?:[^\\]++|\\[^u])++"
+    pieces = F.regexp_extract_all(text, F.lit(f"{escapes}|{other_text}"), 0)
+    lowered = F.transform(pieces, lambda p: F.when(p.startswith(r"\u"), F.lower(p)).otherwise(p))
+    return F.array_join(lowered, "")

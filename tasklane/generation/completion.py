@@ -7,6 +7,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,20 +49,19 @@ class WorkerModel:
     """A `Model` that each Python worker loads once, by calling `load`, and feeds in batches."""
 
     def __init__(self, spark: SparkSession, load: Callable[[], TextModel]) -> None:
-        self._load = load
         # A worker keeps its copy of a broadcast from task to task, and frees it once its tasks
         # no longer use it. That is just the lifetime that a loaded model should have.
-        self._worker_state = spark.sparkContext.broadcast({})
+        self._worker_state = spark.sparkContext.broadcast({"load": cloudpickle.dumps(load)})
 
     def continue_prompts(self, requests: DataFrame, settings: GenerationSettings) -> DataFrame:
         """See `Model.continue_prompts`. Only prompts and seeds are passed to Python."""
-        load, worker_state = self._load, self._worker_state
+        worker_state = self._worker_state
 
         @F.arrow_udf(CONTINUATION_SCHEMA)
         def generate(prompts: pa.Array, seeds: pa.Array) -> pa.Array:
             state = worker_state.value
             if "model" not in state:
-                state["model"] = load()
+                state["model"] = cloudpickle.loads(state["load"])()
             results = state["model"].generate(prompts.to_pylist(), seeds.to_numpy(), settings)
             types = (pa.string(), pa.int32(), pa.int32(), pa.string())
             return pa.array(results, pa.struct(zip(Continuation._fields, types, strict=True)))

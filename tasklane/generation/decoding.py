@@ -12,11 +12,14 @@ from tasklane.generation.settings import GenerationSettings
 
 NO_TOKEN = -1
 
+# What a model keeps from one step to the next: named arrays with one row for each text.
+Memory = dict[str, np.ndarray]
+
 
 class NextTokenModel(ABC):
     """A `TextModel` for anything that scores next tokens. A batch advances one token at a time."""
 
-    end_token: int | None
+    end_tokens: Sequence[int]
     batch_size: int
 
     @abstractmethod
@@ -24,8 +27,11 @@ class NextTokenModel(ABC):
         """The token ids of the whole prompt."""
 
     @abstractmethod
-    def score(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each padded row of `tokens`, a score per token id; -inf where it is no candidate."""
+    def score(self, tokens: np.ndarray, memory: Memory) -> np.ndarray:
+        """For each row of `tokens`, a score per token id; -inf where that is no candidate.
+
+        Rows are padded on the left with `NO_TOKEN`. `memory` is empty at a batch's first step.
+        """
 
     @abstractmethod
     def decode(self, prompt: Sequence[int], new: Sequence[int]) -> str:
@@ -35,54 +41,70 @@ class NextTokenModel(ABC):
         self, prompts: Sequence[str], seeds: np.ndarray, settings: GenerationSettings
     ) -> list[Continuation]:
         """See `TextModel.generate`."""
-        results = []
-        for start in range(0, len(prompts), self.batch_size):
-            batch = slice(start, start + self.batch_size)
-            encoded = [self.encode(prompt) for prompt in prompts[batch]]
-            results += self._generate_batch(encoded, seeds[batch], settings)
+        encoded = [self.encode(prompt) for prompt in prompts]
+        results = [
+            Continuation("", len(ids), 0, "length" if ids else "no_candidates") for ids in encoded
+        ]
+        with_room = [row for row, ids in enumerate(encoded) if 0 < len(ids) < settings.max_length]
+        # Prompts of like length share a batch, so that little of it is padding.
+        with_room.sort(key=lambda row: len(encoded[row]))
+        for start in range(0, len(with_room), self.batch_size):
+            rows = with_room[start : start + self.batch_size]
+            batch = self._generate_batch([encoded[row] for row in rows], seeds[rows], settings)
+            for row, continuation in zip(rows, batch, strict=True):
+                results[row] = continuation
         return results
 
     def _generate_batch(
         self, prompts: Sequence[Sequence[int]], seeds: np.ndarray, settings: GenerationSettings
     ) -> list[Continuation]:
         lengths = np.array([len(prompt) for prompt in prompts])
-        reasons = np.full(len(prompts), "length", dtype=object)
-        tokens = np.zeros((len(prompts), settings.max_length), dtype=np.int32)
-        active = np.flatnonzero(lengths < settings.max_length)
-        for row in active:
-            tokens[row, : lengths[row]] = prompts[row]
+        first_new = lengths.max()
+        width = first_new + settings.max_length - lengths.min()
+        tokens = np.full((len(prompts), width), NO_TOKEN, dtype=np.int32)
+        for row, prompt in enumerate(prompts):
+            tokens[row, first_new - len(prompt) : first_new] = prompt
 
-        while active.size:
-            scores = self.score(tokens[active], lengths[active])
+        reasons = np.full(len(prompts), "length", dtype=object)
+        active, memory = np.arange(len(prompts)), {}
+        for column in range(first_new, width):
+            scores = self.score(tokens[active, :column], memory)
             chosen = choose_tokens(scores, _uniform(seeds[active], lengths[active]), settings)
-            stuck, ended = chosen == NO_TOKEN, chosen == self.end_token
+            stuck, ended = chosen == NO_TOKEN, np.equal.outer(chosen, self.end_tokens).any(axis=1)
             reasons[active[stuck]] = "no_candidates"
             reasons[active[ended]] = "end"
-            active, chosen = active[~(stuck | ended)], chosen[~(stuck | ended)]
-            tokens[active, lengths[active]] = chosen
-            lengths[active] += 1
-            active = active[lengths[active] < settings.max_length]
-
-        added = [tokens[row, len(prompt) : lengths[row]] for row, prompt in enumerate(prompts)]
+            written = ~(stuck | ended)
+            tokens[active[written], column] = chosen[written]
+            lengths[active[written]] += 1
+            goes_on = written & (lengths[active] < settings.max_length)
+            if not goes_on.any():
+                break
+            if not goes_on.all():
+                active = active[goes_on]
+                memory = {name: values[goes_on] for name, values in memory.items()}
+
+        added = [row[row != NO_TOKEN].tolist() for row in tokens[:, first_new:]]
         return [
-            Continuation(self.decode(prompt, new.tolist()), len(prompt), len(new), reason)
+            Continuation(self.decode(prompt, new), len(prompt), len(new), reason)
             for prompt, new, reason in zip(prompts, added, reasons, strict=True)
         ]
 
 
-def choose_tokens(scores: np.ndarray, draws: np.ndarray, settings: GenerationSettings) -> np.ndarray:
+def choose_tokens(
+    scores: np.ndarray, draws: np.ndarray, settings: GenerationSettings
+) -> np.ndarray:
     """The token id that each row's draw in [0, 1) selects. Ties go to the smaller id."""
-    best_score = scores.max(axis=1)
+    best = scores.argmax(axis=1)
+    best_score = scores[np.arange(len(scores)), best]
     usable = np.isfinite(best_score)
-    chosen = np.where(usable, scores.argmax(axis=1), NO_TOKEN)
     if settings.candidates > 1:
-        chosen[usable] = _sample(best_score[usable, None] - scores[usable], draws[usable], settings)
-    return chosen
+        best[usable] = _sample(best_score[usable, None] - scores[usable], draws[usable], settings)
+    return np.where(usable, best, NO_TOKEN)
 
 
 def _sample(shortfall: np.ndarray, draws: np.ndarray, settings: GenerationSettings) -> np.ndarray:
     """Draw by how far each score falls short of the best in its row."""
-    rows = np.arange(len(shortfall))
+    rows, vocabulary = np.arange(len(shortfall)), shortfall.shape[1]
     ranked = np.sort(shortfall, axis=1)[:, : settings.candidates]
     mass = np.exp(-ranked / settings.temperature).cumsum(axis=1)
     last_kept = (mass / mass[:, -1:] < settings.top_p).sum(axis=1)
@@ -90,7 +112,7 @@ def _sample(shortfall: np.ndarray, draws: np.ndarray, settings: GenerationSettin
     # Sorting values is several times faster than sorting ids, so the id is found from the value.
     drawn = ranked[rows, rank][:, None]
     place_among_ties = rank - (ranked < drawn).sum(axis=1)
-    tie_rows, tie_tokens = np.nonzero(shortfall == drawn)
+    tie_rows, tie_tokens = np.divmod(np.flatnonzero(shortfall == drawn), vocabulary)
     return tie_tokens[np.searchsorted(tie_rows, rows) + place_among_ties]
 
 

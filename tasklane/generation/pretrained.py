@@ -11,64 +11,101 @@ from functools import partial
 from pathlib import Path
 
 import numpy as np
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from tasklane.generation.completion import Continuation, Model, WorkerModel
-from tasklane.generation.decoding import NextTokenModel
+from tasklane.generation.decoding import NO_TOKEN, Memory, NextTokenModel
 from tasklane.generation.settings import GenerationSettings
+from tasklane.sources.files import Folder
 
 ONNX_FILE = "model.onnx"
 
+# The names that ONNX exports of causal language models give to their key/value cache.
+_CACHE_INPUT, _CACHE_OUTPUT = "past_key_values", "present"
+_CACHE_TYPES = {"tensor(float)": np.float32, "tensor(float16)": np.float16}
+_PROVIDERS = ("CUDAExecutionProvider", "CPUExecutionProvider")
+
 
 def pretrained_model(spark: SparkSession, name_or_folder: str) -> Model:
-    """The ONNX export in a folder that all machines mount, or else a `transformers` model."""
-    if (Path(name_or_folder) / ONNX_FILE).exists():
-        threads = int(spark.conf.get("spark.task.cpus", "1"))
-        return WorkerModel(spark, partial(OnnxModel, name_or_folder, threads))
-    return WorkerModel(spark, partial(TransformersModel, name_or_folder))
+    """The ONNX export in a folder, or else the `transformers` model of that name.
+
+    A folder with a plain path has to be mounted on all machines. An export on any other file
+    system is fetched once by each executor.
+    """
+    folder = Folder(spark, name_or_folder)
+    if not folder.has(ONNX_FILE):
+        return WorkerModel(spark, partial(TransformersModel, name_or_folder))
+    threads = int(spark.conf.get("spark.task.cpus", "1"))
+    location = folder.absolute_path()
+    if location.startswith("file:"):
+        return WorkerModel(spark, partial(OnnxModel, location.removeprefix("file:"), threads))
+    spark.sparkContext.addFile(location, recursive=True)
+    name = location.rpartition("/")[2]
+    return WorkerModel(spark, lambda: OnnxModel(SparkFiles.get(name), threads))
 
 
 class OnnxModel(NextTokenModel):
     """A causal language model from `model.onnx`, `tokenizer.json` and `config.json`.
 
-    The graph maps `input_ids`, and perhaps `attention_mask` and `position_ids`, to `logits`.
+    The graph maps `input_ids`, and perhaps `attention_mask` and `position_ids`, to `logits`. If it
+    has a key/value cache, it is given each prompt once and then only the newest token.
     """
 
-    batch_size = 8
-
-    def __init__(self, folder: str, threads: int = 1) -> None:
+    def __init__(self, folder: str, threads: int = 1, batch_size: int = 32) -> None:
         import onnxruntime
         from tokenizers import Tokenizer
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = threads
-        self._network = onnxruntime.InferenceSession(f"{folder}/{ONNX_FILE}", options)
+        providers = [name for name in _PROVIDERS if name in onnxruntime.get_available_providers()]
+        self._network = onnxruntime.InferenceSession(f"{folder}/{ONNX_FILE}", options, providers)
+        self._inputs = {node.name: node for node in self._network.get_inputs()}
+        self._cache_names = [name for name in self._inputs if name.startswith(_CACHE_INPUT)]
         self._tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.end_token = int(json.loads(Path(folder, "config.json").read_bytes())["eos_token_id"])
+        config = json.loads(Path(folder, "config.json").read_bytes())
+        self.end_tokens = np.atleast_1d(config["eos_token_id"])
+        # A graph that cannot be told about padding gets its prompts one by one.
+        self.batch_size = batch_size if "attention_mask" in self._inputs else 1
 
     def encode(self, prompt: str) -> list[int]:
+        """See `NextTokenModel.encode`."""
         return self._tokenizer.encode(prompt).ids
 
-    def score(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        ids = tokens[:, : max(lengths.max(), 1)].astype(np.int64)
-        places = np.indices(ids.shape, dtype=np.int64)[1]
-        inputs = {
-            "input_ids": ids,
-            "attention_mask": (places < lengths[:, None]).astype(np.int64),
-            "position_ids": places,
+    def score(self, tokens: np.ndarray, memory: Memory) -> np.ndarray:
+        """See `NextTokenModel.score`. The memory is the graph's key/value cache."""
+        mask = (tokens != NO_TOKEN).astype(np.int64)
+        unseen = slice(-1 if memory else 0, None)
+        offered = {
+            "input_ids": (tokens * mask)[:, unseen],
+            "attention_mask": mask,
+            "position_ids": ((mask.cumsum(axis=1) - 1) * mask)[:, unseen],
+            "use_cache_branch": np.array([bool(memory)]),
+            **(memory or self._empty_cache(len(tokens))),
         }
-        wanted = {node.name: inputs[node.name] for node in self._network.get_inputs()}
-        (logits,) = self._network.run(["logits"], wanted)
-        last = logits[np.arange(len(ids)), lengths - 1].astype(np.float64)
-        return np.where(lengths[:, None] > 0, last, -np.inf)
+        cache_outputs = [name.replace(_CACHE_INPUT, _CACHE_OUTPUT) for name in self._cache_names]
+        logits, *cache = self._network.run(
+            ["logits", *cache_outputs], {name: offered[name] for name in self._inputs}
+        )
+        memory.update(zip(self._cache_names, cache, strict=True))
+        return logits[:, -1].astype(np.float32)
 
     def decode(self, prompt: Sequence[int], new: Sequence[int]) -> str:
+        """See `NextTokenModel.decode`."""
         # A token's text can depend on what precedes it, so the prompt is decoded along with it.
         whole = self._tokenizer.decode([*prompt, *new])
         return whole[len(self._tokenizer.decode(prompt)) :]
 
+    def _empty_cache(self, texts: int) -> Memory:
+        cache = {}
+        for name in self._cache_names:
+            node = self._inputs[name]
+            _, heads, _, head_size = node.shape
+            cache[name] = np.zeros((texts, heads, 0, head_size), _CACHE_TYPES[node.type])
+        return cache
+
 
 class TransformersModel:
     """A causal language model that `transformers` loads, onto a GPU if the worker has one."""
@@ -103,5 +140,5 @@ class TransformersModel:
         tokens = self._network.generate(**inputs, **options, eos_token_id=end_token)[0].tolist()
         ended = tokens[-1] == end_token
         before, after = self._tokenizer.batch_decode([given, tokens], skip_special_tokens=True)
-        new_tokens = len(tokens) - len(given) - ended
-        return Continuation(after[len(before) :], len(given), new_tokens, "end" if ended else "length")
+        new_tokens, stop_reason = len(tokens) - len(given) - ended, "end" if ended else "length"
+        return Continuation(after[len(before) :], len(given), new_tokens, stop_reason)

@@ -16,28 +16,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.generation.completion import Model, WorkerModel
-from tasklane.generation.decoding import NextTokenModel
+from tasklane.generation.decoding import Memory, NextTokenModel
 from tasklane.generation.joined_weights import END_TOKEN, JoinedWeights
 
 MAX_WORKER_BYTES = 128 * 2**20
+# What a row takes in a worker while it is loaded, besides its two tokens.
 _BYTES_PER_ROW = 200
-_BYTES_PER_CELL = 9
-_SCORES_PER_BATCH = 2**16
+_SCORES_PER_BATCH = 2**17
 
 
 def weight_table_model(weights: DataFrame, max_worker_bytes: int = MAX_WORKER_BYTES) -> Model:
     """Measure the table; decode it inside the workers if it fits there, or else by joins."""
     weights = weights.where(F.col("distance") > 0)
     row_bytes = F.octet_length("context_token") + F.octet_length("next_token") + _BYTES_PER_ROW
-    cells = F.count_distinct("context_token", "distance") * F.count_distinct("next_token")
-    size = weights.agg(F.sum(row_bytes) + cells * _BYTES_PER_CELL).first()[0] or 0
-    if size > max_worker_bytes:
+    if (weights.agg(F.sum(row_bytes)).first()[0] or 0) > max_worker_bytes:
         return JoinedWeights(weights)
-    return WorkerModel(weights.sparkSession, partial(WeightMatrix, weights.toArrow()))
+    return WorkerModel(weights.sparkSession, partial(SortedWeights, weights.toArrow()))
 
 
-class WeightMatrix(NextTokenModel):
-    """The table as a matrix: a row per context token and distance, a column per next token."""
+class SortedWeights(NextTokenModel):
+    """The table in arrays that are sorted by context, so a context's rows are one stretch."""
 
     def __init__(self, weights: pa.Table) -> None:
         table = weights.to_pydict()
@@ -46,41 +44,48 @@ class WeightMatrix(NextTokenModel):
         self._words = candidates + sorted(set(table["context_token"]).difference(candidates))
         self._ids = {word.encode(): token for token, word in enumerate(self._words)}
         self._unknown = len(self._words)
-        self.end_token = self._ids[END_TOKEN.encode()]
+        self._candidate_count = len(candidates)
+        self.end_tokens = [self._ids[END_TOKEN.encode()]]
         self.batch_size = max(1, _SCORES_PER_BATCH // len(candidates))
 
-        contexts, columns = (
+        context_tokens, next_tokens = (
             np.array([self._ids[word.encode()] for word in table[name]], dtype=np.int64)
             for name in ("context_token", "next_token")
         )
         distances = np.array(table["distance"], dtype=np.int64)
+        contexts = self._context(context_tokens, distances)
+        order = np.argsort(contexts)
         self._distances = np.unique(distances)
-        keys, rows = np.unique(self._row_key(contexts, distances), return_inverse=True)
-        # One more row, which is empty, serves every context that the model does not know.
-        self._row_keys = np.append(keys, np.iinfo(np.int64).max)
-        self._weights = np.zeros((len(self._row_keys), len(candidates)))
-        self._offered = np.zeros(self._weights.shape, dtype=bool)
-        self._weights[rows, columns] = table["weight"]
-        self._offered[rows, columns] = True
+        self._next_tokens, self._weights = next_tokens[order], np.array(table["weight"])[order]
+        self._contexts = contexts[order]
 
     def encode(self, prompt: str) -> list[int]:
+        """See `NextTokenModel.encode`."""
         # Bytes split at ASCII white space only, whereas text splits at Unicode spaces too.
         return [self._ids.get(word, self._unknown) for word in prompt.encode().split()]
 
-    def score(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        total = np.zeros((len(tokens), self._weights.shape[1]))
-        offered = np.zeros(total.shape, dtype=bool)
-        for distance in self._distances[self._distances <= lengths.max()]:
-            context = tokens[np.arange(len(tokens)), lengths - distance]
-            keys = self._row_key(np.where(lengths >= distance, context, self._unknown), distance)
-            rows = np.searchsorted(self._row_keys, keys)
-            rows[self._row_keys[rows] != keys] = -1
-            total += self._weights[rows]
-            offered |= self._offered[rows]
-        return np.where(offered, total, -np.inf)
+    def score(self, tokens: np.ndarray, memory: Memory) -> np.ndarray:
+        """See `NextTokenModel.score`."""
+        distances = self._distances[self._distances <= tokens.shape[1]]
+        contexts = self._context(tokens[:, -distances], distances)
+        starts = np.searchsorted(self._contexts, contexts, "left")
+        counts = np.searchsorted(self._contexts, contexts, "right") - starts
+        rows = _stretches(starts.ravel(), counts.ravel())
+        text_of_row = np.repeat(np.arange(len(tokens)), counts.sum(axis=1))
+        cells = text_of_row * self._candidate_count + self._next_tokens[rows]
+        scores = np.full((len(tokens), self._candidate_count), -np.inf)
+        scores.ravel()[cells] = np.bincount(cells, self._weights[rows])[cells]
+        return scores
 
     def decode(self, prompt: Sequence[int], new: Sequence[int]) -> str:
+        """See `NextTokenModel.decode`."""
         return " ".join(["", *[self._words[token] for token in new]])
 
-    def _row_key(self, context: np.ndarray, distance: np.ndarray) -> np.ndarray:
-        return distance * (self._unknown + 1) + context
+    def _context(self, token: np.ndarray, distance: np.ndarray) -> np.ndarray:
+        """One number for a token at a distance. Padding and unknown tokens match no row."""
+        return distance * (self._unknown + 1) + token
+
+
+def _stretches(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """`count` consecutive numbers from each `start`, one stretch after the other."""
+    return np.repeat(starts - (counts.cumsum() - counts), counts) + np.arange(counts.sum())

@@ -10,6 +10,7 @@ from tasklane.operators.items import format_columns, select_split
 from tasklane.operators.joins import lookup_join
 from tasklane.operators.latest import latest_per_key
 from tasklane.schema import DEFAULT_LANGUAGE, DEFAULT_SPLIT, KEY, RECORD_FIELDS
+from tasklane.session import checkpointed
 
 RELEASE = ("config", "revision")
 
@@ -29,8 +30,8 @@ def newest_release(
 
 
 def newest_revisions(releases: DataFrame) -> DataFrame:
-    """Each language with the greatest revision that it has in any split."""
-    return releases.groupBy("config").agg(F.max("revision").alias("revision"))
+    """Each language with the greatest revision that it has in any split, found at once."""
+    return checkpointed(releases.groupBy("config").agg(F.max("revision").alias("revision")))
 
 
 def records_of(releases: DataFrame, wanted: DataFrame, split: str = DEFAULT_SPLIT) -> DataFrame:
@@ -46,7 +47,7 @@ def release_changes(releases: DataFrame, split: str = DEFAULT_SPLIT) -> DataFram
     """
     age = F.row_number().over(Window.partitionBy("config").orderBy(F.desc("revision")))
     last_two = releases.select(*RELEASE).distinct().withColumn("age", age).where("age <= 2")
-    records = records_of(releases, last_two, split).where(has_key())
+    records = records_of(releases, checkpointed(last_two), split).where(has_key())
     task = ["config", KEY]
 
     new = latest_per_key(records.where("age = 1"), task, ["row_id"])

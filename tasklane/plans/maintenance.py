@@ -24,13 +24,13 @@ from tasklane.sources.topics import FolderTopic, Topic
 def load_snapshot(records: DataFrame, table: KeyedTable) -> None:
     """Give a table its starting content: an export with one record per task and no write times."""
     table.create()
-    table.upsert(snapshot_writes(records))
+    table.upsert(snapshot_writes(records), folded=True)
 
 
 def upsert_requests(requests: DataFrame, table: KeyedTable, quarantine: Quarantine) -> None:
     """Apply direct inserts in bulk. Those without a task id are set aside and stop nothing."""
     table.create()
-    table.upsert(folded_writes(request_writes(requests.where(has_key()))))
+    table.upsert(folded_writes(request_writes(requests.where(has_key()))), folded=True)
     quarantine.add(requests.where(~has_key()).withColumn("reason", F.lit("no_key")))
 
 
@@ -40,7 +40,7 @@ def upsert_salvaged(quarantine: Quarantine, table: KeyedTable) -> None:
     They count as of the time they were sent, so none replaces a record that was sent later.
     """
     table.create()
-    table.upsert(salvaged_writes(quarantine.log.read()))
+    table.upsert(salvaged_writes(quarantine.log.read()), folded=True)
 
 
 def restore_as_of(topic: Topic, instant: datetime, table: KeyedTable) -> None:
@@ -49,7 +49,7 @@ def restore_as_of(topic: Topic, instant: datetime, table: KeyedTable) -> None:
         raise ValueError("The instant needs a time zone")
     table.create()
     sent_before = topic.read().where(F.col("msg_ts") < F.lit(instant))
-    table.upsert(message_writes(winning_messages(sent_before)))
+    table.upsert(message_writes(winning_messages(sent_before)), folded=True)
 
 
 def write_compacted_topic(topic: Topic, compacted: FolderTopic) -> None:

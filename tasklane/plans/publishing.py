@@ -87,7 +87,7 @@ def publish_newest_releases(
     Returns one row per language: its `revision`, the `messages` sent, those `without_id`, and the
     distinct `tasks` among the others.
     """
-    newest = checkpointed(newest_revisions(releases))
+    newest = newest_revisions(releases)
     records = records_of(releases, newest, split)
     topic.publish(records, order="row_id")
     counts = records.groupBy("config").agg(

@@ -57,19 +57,23 @@ def partition_lag(ranges: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def ingested_counts(writes: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Per partition, the messages `accepted` into a write log and `rejected` into a quarantine.
+def ingested_counts(history: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per partition, the writes `accepted` into a table's history and the messages `rejected`.
 
-    For an ingestion that keeps history, the two add up to all that it has read between
-    `first_offset` and `last_offset`, which is how to check it after a crash.
+    Every row counts as it is given. For an ingestion that keeps history, the two add up to the
+    messages that it has read from `first_offset` to `last_offset`, which is how to check it
+    after a crash.
     """
     _, *origin = STAMP
-    logged = writes.select(*origin).toDF(*POSITION).withColumn("logged", F.lit(True))
+    logged = history.select(*origin).toDF(*POSITION).withColumn("logged", F.lit(True))
     set_aside = rejects.select(*POSITION, F.lit(False).alias("logged"))
-    words = offset_words(logged.unionByName(set_aside), ["logged"], F.min("msg_offset").alias("low"))
-    return words.groupBy(*PARTITION).agg(
-        message_count(F.col("logged")).alias("accepted"),
-        message_count(~F.col("logged")).alias("rejected"),
-        F.min("low").alias("first_offset"),
-        F.max(last_offset()).alias("last_offset"),
+    return (
+        logged.unionByName(set_aside)
+        .groupBy(*PARTITION)
+        .agg(
+            F.count_if("logged").alias("accepted"),
+            F.count_if(~F.col("logged")).alias("rejected"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
     )

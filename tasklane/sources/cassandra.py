@@ -49,9 +49,9 @@ class CassandraTable:
             f"USING cassandra PARTITIONED BY ({KEY})"
         )
 
-    def upsert(self, writes: DataFrame, once_per: str | None = None) -> None:
+    def upsert(self, writes: DataFrame, once_per: str | None = None, folded: bool = False) -> None:
         """See `KeyedTable.upsert`. A repeated upsert writes the same cells again."""
-        timed_rows(writes).writeTo(self._table).option("writetime", _WRITE_TIME).append()
+        timed_rows(writes, folded).writeTo(self._table).option("writetime", _WRITE_TIME).append()
 
     def read(self) -> DataFrame:
         """See `KeyedTable.read`."""
@@ -65,7 +65,8 @@ class CassandraTable:
         return quoted_name(CATALOG, self.namespace, self.name)
 
 
-def timed_rows(writes: DataFrame) -> DataFrame:
+def timed_rows(writes: DataFrame, folded: bool = False) -> DataFrame:
     """Each task's winning record with its cell timestamp in microseconds; 0 if it has no time."""
     write_time = F.coalesce(F.unix_micros("written_at"), F.lit(0))
-    return folded_writes(writes).select(*RECORD_FIELDS, write_time.alias(_WRITE_TIME))
+    winners = writes if folded else folded_writes(writes)
+    return winners.select(*RECORD_FIELDS, write_time.alias(_WRITE_TIME))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -32,21 +35,17 @@ class Folder:
         matches = self._file_system.globStatus(self._resolve(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def read_text(self, name: str) -> str:
-        """The content of a small text file."""
-        stream = self._file_system.open(self._resolve(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small text file. Fails if it exists."""
-        stream = self._file_system.create(self._resolve(name), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._resolve(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}.tmp"
+        with closing(self._file_system.create(self._resolve(draft), False)) as stream:
+            stream.write(content)
+        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Move a file or folder inside this folder."""

@@ -4,18 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.operators.writes import folded_writes
-from tasklane.schema import DEFAULT_NAMESPACE, DEFAULT_TABLE, KEY, RECORD_FIELDS, STAMP, WRITE_SCHEMA
+from tasklane.schema import (
+    DEFAULT_NAMESPACE,
+    DEFAULT_TABLE,
+    KEY,
+    RECORD_FIELDS,
+    STAMP,
+    WRITE_SCHEMA,
+)
 from tasklane.sources.catalog import create_namespace, quoted_name, quoted_text, read_table
 from tasklane.sources.parquet_log import SEGMENT, ParquetLog
 
 MAX_SEGMENTS = 8
 _KEY_PROPERTY = "primary_key"
+# Ends the name of a segment that holds at most one write of each task.
+_FOLDED = "-folded"
 
 
 class KeyedTable(Protocol):
@@ -24,10 +34,11 @@ class KeyedTable(Protocol):
     def create(self) -> None:
         """Create the namespace and the table if absent. Existing data is left alone."""
 
-    def upsert(self, writes: DataFrame, once_per: str | None = None) -> None:
+    def upsert(self, writes: DataFrame, once_per: str | None = None, folded: bool = False) -> None:
         """Apply rows of `WRITE_SCHEMA`. Neither their order nor repeating them matters.
 
         A table may skip the work if it has completed an upsert with the same `once_per` key.
+        `folded` promises that no task comes twice, which can spare the table a shuffle.
         """
 
     def read(self) -> DataFrame:
@@ -38,10 +49,11 @@ class KeyedTable(Protocol):
 
 
 class ParquetKeyedTable:
-    """A `KeyedTable` made of an append-only table of writes and a view that picks the winners.
+    """A `KeyedTable` made of an append-only log of writes, from which readers pick the winners.
 
-    An upsert costs what its own rows cost, however large the table is. Plain SQL can read the
-    view, `namespace.name`. Both are external to the catalog and lie under `warehouse`.
+    An upsert costs what its own rows cost, however large the table is. A read costs one shuffle,
+    or none while the log is a single folded write, as it is after compaction. The log lies under
+    `warehouse`; for plain SQL, the catalog shows the records as the view `namespace.name`.
     """
 
     def __init__(
@@ -81,19 +93,26 @@ class ParquetKeyedTable:
         )
         self._sync_catalog()
 
-    def upsert(self, writes: DataFrame, once_per: str | None = None) -> None:
+    def upsert(self, writes: DataFrame, once_per: str | None = None, folded: bool = False) -> None:
         """See `KeyedTable.upsert`. Readers see all of the writes or none."""
-        self._attach([self.log.append(writes, once_per)])
+        self._attach([self.log.append(writes, once_per, _FOLDED if folded else "")])
 
     def read(self) -> DataFrame:
-        """See `KeyedTable.read`. Without a metastore, a table is found again by its files."""
-        if not self.spark.catalog.tableExists(self._view) and self.log.live_segments():
-            self.create()
-        return read_table(self.spark, self.name, self.namespace)
+        """See `KeyedTable.read`. The files suffice, so no metastore has to outlive a session."""
+        if not self.log.live_segments():
+            return read_table(self.spark, self.name, self.namespace)
+        return self.read_stamped().select(*RECORD_FIELDS)
 
     def read_stamped(self) -> DataFrame:
         """The current records, each with the stamp of the write that won."""
-        return folded_writes(self.log.read())
+        segments = self.log.live_segments()
+        writes = self.log.read(segments)
+        is_folded = len(segments) == 1 and segments[0].endswith(_FOLDED)
+        return writes if is_folded else folded_writes(writes)
+
+    def read_history(self) -> DataFrame:
+        """Each write that the log still holds, once however often it was delivered."""
+        return self.log.read().dropDuplicates([KEY, *STAMP])
 
     def tidy(self) -> None:
         """See `KeyedTable.tidy`. Compacts once more than `MAX_SEGMENTS` upserts have piled up."""
@@ -106,12 +125,12 @@ class ParquetKeyedTable:
         Readers see the same records before, during and after, and writers may go on. If the job
         dies midway, the old log stays in force.
         """
-        self.log.rewrite(lambda writes: folded_writes(writes, before))
+        self.log.rewrite(partial(folded_writes, before=before), _FOLDED if before is None else "")
         self._sync_catalog()
 
     def describe(self) -> DataFrame:
         """One row for each column that the catalog shows to readers, with the table's size."""
-        table = self.read()
+        table = read_table(self.spark, self.name, self.namespace)
         key = self.spark.sql(f"SHOW TBLPROPERTIES {self._view} ('{_KEY_PROPERTY}')").first().value
         columns = [
             F.struct(

@@ -18,6 +18,8 @@ _REPLACES = "_REPLACES"
 
 WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # On JSON text this takes half the space of the default, and no longer.
+    "compression": "zstd",
     # Records compress so well that a row group of the usual size would be a gigabyte for one task.
     "parquet.block.size": 4 * 2**20,
 }
@@ -37,15 +39,15 @@ class ParquetLog:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def append(self, rows: DataFrame, once_per: str | None = None) -> str:
-        """Write `rows` as a new segment and return its name.
+    def append(self, rows: DataFrame, once_per: str | None = None, suffix: str = "") -> str:
+        """Write `rows` as a new segment and return its name, which ends in `suffix`.
 
         If a write with the same `once_per` key has completed, its segment is returned and nothing
         is written. That makes a micro-batch that is delivered again harmless.
         """
         if once_per is not None and (written := self._complete(f"{once_per}-*")):
             return written[0]
-        segment = f"{once_per or 'write'}-{uuid.uuid4().hex}"
+        segment = f"{once_per or 'write'}-{uuid.uuid4().hex}{suffix}"
         writer = rows.select(*self.schema.names).write.options(**WRITE_OPTIONS)
         writer.parquet(self.segment_path(segment))
         return segment
@@ -58,7 +60,7 @@ class ParquetLog:
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self.segment_path, segments))
 
-    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame], suffix: str = "") -> None:
         """Replace the live segments by one that holds `transform` of their rows.
 
         The old segments retire only after the new one is complete, and their files stay for the
@@ -67,9 +69,9 @@ class ParquetLog:
         """
         old = self.live_segments()
         if old:
-            new = self.append(transform(self.read(old)))
+            new = self.append(transform(self.read(old)), suffix=suffix)
             replaced = [*self.retired_segments(), *old]
-            self._folder.write_text(f"{SEGMENT}={new}/{_REPLACES}", "\n".join(replaced))
+            self._folder.write(f"{SEGMENT}={new}/{_REPLACES}", "\n".join(replaced).encode())
 
     def live_segments(self) -> list[str]:
         """The segments that readers see."""
@@ -78,8 +80,8 @@ class ParquetLog:
 
     def retired_segments(self) -> list[str]:
         """The segments that a rewrite has replaced. Their folders may be deleted by hand."""
-        notes = self._folder.find(f"{SEGMENT}=*/{_REPLACES}")
-        return sorted({name for note in notes for name in self._folder.read_text(note).split()})
+        notes = map(self._folder.read, self._folder.find(f"{SEGMENT}=*/{_REPLACES}"))
+        return sorted({name for note in notes for name in note.decode().split()})
 
     def segment_path(self, segment: str) -> str:
         """The folder of a segment."""

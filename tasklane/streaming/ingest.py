@@ -61,7 +61,8 @@ class Ingestion:
         # The key alone decides a message's fate; only those that get written are parsed in full.
         routed = parse_messages(batch, [KEY])
         with cached(routed if self.keep_history else without_superseded(routed)) as kept:
-            self.table.upsert(message_writes(kept.where(is_accepted())), once_per=key)
+            writes = message_writes(kept.where(is_accepted()))
+            self.table.upsert(writes, once_per=key, folded=not self.keep_history)
             self.quarantine.add(kept.where(~is_accepted()), once_per=key)
 
 

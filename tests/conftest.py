@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,8 +16,20 @@ from tasklane.workspace import Workspace
 from tests.support.awkward import write_exports
 
 
+class RemoteFolder(NamedTuple):
+    """A folder that Spark reaches by a URL which plain file functions cannot open."""
+
+    url: str
+    on_disk: Path
+
+
+@pytest.fixture(scope="session")
+def remote_folder(tmp_path_factory) -> RemoteFolder:
+    return RemoteFolder("viewfs://tests/remote", tmp_path_factory.mktemp("remote"))
+
+
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def spark(tmp_path_factory, remote_folder) -> Iterator[SparkSession]:
     session = build_session(
         "tasklane-tests",
         master="local[*]",
@@ -23,6 +37,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.hadoop.fs.viewfs.mounttable.tests.link./remote": remote_folder.on_disk.as_uri(),
             # Off UTC by a fraction of an hour, to show that no result depends on the time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

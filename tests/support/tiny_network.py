@@ -1,4 +1,4 @@
-"""Write a made-up language model of one embedding layer in the layout of an ONNX export."""
+"""Write made-up language models of a few operations in the layout of an ONNX export."""
 
 from __future__ import annotations
 
@@ -8,38 +8,108 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
+END, UNKNOWN = "</s>", "<unk>"
+CACHE = "past_key_values.0.key"
 _FLOAT, _INT64 = 1, 7
 
 
 def write_model(folder: Path, successors: dict[str, str]) -> str:
     """A model that follows each word with its successor, and any other word with the end token."""
-    pieces = ["</s>", "<unk>", *sorted({f"▁{word}" for word in [*successors, *successors.values()]})]
+    ids = _write_tokenizer(folder, sorted({*successors, *successors.values()}))
+    logits = np.zeros((len(ids), len(ids)))
+    logits[:, ids[END]] = 5
+    for word, successor in successors.items():
+        logits[ids[f"▁{word}"], ids[f"▁{successor}"]] = 10
+    inputs = [_port(name, _INT64) for name in ("input_ids", "attention_mask")]
+    nodes = [_node("Gather", "table input_ids", "logits")]
+    _write_graph(folder, nodes, {"table": logits}, inputs, ["logits"])
+    return str(folder)
+
+
+class MixingNetwork:
+    """A model whose scores depend on every token and its position, in exact integer arithmetic.
+
+    Any mistake in padding, masks, positions or the cache changes what it writes.
+    """
+
+    SIZE, MODULUS = 4, 1009
+
+    def __init__(self, words: list[str], max_length: int) -> None:
+        chance = np.random.default_rng(3)
+        self.words = words
+        self._tables = {
+            "words": chance.integers(1, 30, (len(words) + 2, self.SIZE)),
+            "positions": chance.integers(1, 30, (max_length, self.SIZE)),
+            "output": chance.integers(1, 30, (self.SIZE, len(words) + 2)),
+            "modulus": np.array([self.MODULUS]),
+        }
+
+    def next_token(self, ids: list[int]) -> int:
+        mixed = (self._tables["words"][ids] * self._tables["positions"][: len(ids)]).sum(axis=0)
+        return int(np.argmax(mixed @ self._tables["output"] % self.MODULUS))
+
+    def write(self, folder: Path, with_cache: bool) -> str:
+        _write_tokenizer(folder, self.words)
+        inputs = [_port(name, _INT64) for name in ("input_ids", "attention_mask", "position_ids")]
+        cache = [_port(CACHE, _FLOAT, "batch", 1, "past", self.SIZE)] if with_cache else []
+        nodes = [
+            _node("Constant", "", "zero", value_int=0),
+            _node("Constant", "", "one", value_int=1),
+            _node("Gather", "words input_ids", "word_vectors"),
+            _node("Gather", "positions position_ids", "position_vectors"),
+            _node("Mul", "word_vectors position_vectors", "vectors"),
+            _node("Unsqueeze", "vectors one", "keys"),
+            _node("Concat", f"{CACHE} keys" if with_cache else "keys", "present.0.key", axis=2),
+            _node("Cast", "attention_mask", "mask", to=_FLOAT),
+            _node("Unsqueeze", "mask one", "attention"),
+            _node("Gather", "present.0.key zero", "all_vectors", axis=1),
+            _node("MatMul", "attention all_vectors", "mixed"),
+            _node("MatMul", "mixed output", "scores"),
+            _node("Mod", "scores modulus", "logits", fmod=1),
+        ]
+        _write_graph(folder, nodes, self._tables, inputs + cache, ["logits", "present.0.key"])
+        return str(folder)
+
+
+def _write_tokenizer(folder: Path, words: list[str]) -> dict[str, int]:
+    pieces = [END, UNKNOWN, *[f"▁{word}" for word in words]]
     ids = {piece: number for number, piece in enumerate(pieces)}
-    tokenizer = Tokenizer(models.WordLevel(ids, unk_token="<unk>"))
+    tokenizer = Tokenizer(models.WordLevel(ids, unk_token=UNKNOWN))
     tokenizer.pre_tokenizer, tokenizer.decoder = pre_tokenizers.Metaspace(), decoders.Metaspace()
     tokenizer.save(str(folder / "tokenizer.json"))
-    (folder / "config.json").write_text(json.dumps({"eos_token_id": ids["</s>"]}))
+    (folder / "config.json").write_text(json.dumps({"eos_token_id": ids[END]}))
+    return ids
 
-    logits = np.zeros((len(ids), len(ids)), dtype="<f4")
-    logits[:, ids["</s>"]] = 5
-    for word, successor in successors.items():
-        logits[ids[f"▁{word}"], ids[f"▁{successor}"]] = 10
-    (folder / "model.onnx").write_bytes(_lookup_graph(logits))
-    return str(folder)
+
+# The numbers below are the field numbers of ONNX's protocol buffers.
+def _write_graph(
+    folder: Path, nodes: list[bytes], tables: dict, inputs: list[bytes], outputs: list[str]
+) -> None:
+    graph = _message(
+        *[(1, node) for node in nodes],
+        (2, "tiny"),
+        *[(5, _tensor(name, table)) for name, table in tables.items()],
+        *[(11, port) for port in inputs],
+        *[(12, _port(name, _FLOAT)) for name in outputs],
+    )
+    (folder / "model.onnx").write_bytes(_message((1, 8), (7, graph), (8, _message((2, 17)))))
 
 
-def _lookup_graph(table: np.ndarray) -> bytes:
-    """`logits = Gather(table, input_ids)`, with the field numbers of ONNX's protocol buffers."""
+def _node(operation: str, inputs: str, output: str, **settings: int) -> bytes:
+    attributes = [(5, _message((1, name), (3, value), (20, 2))) for name, value in settings.items()]
+    sources = [(1, name) for name in inputs.split()]
+    return _message(*sources, (2, output), (4, operation), *attributes)
 
-    def port(name: str, element_type: int) -> bytes:
-        return _message((1, name), (2, _message((1, _message((1, element_type))))))
 
-    node = _message((1, "table"), (1, "input_ids"), (2, "logits"), (4, "Gather"))
+def _tensor(name: str, table: np.ndarray) -> bytes:
     sizes = [(1, size) for size in table.shape]
-    tensor = _message(*sizes, (2, _FLOAT), (8, "table"), (9, table.tobytes()))
-    inputs = [(11, port(name, _INT64)) for name in ("input_ids", "attention_mask")]
-    graph = _message((1, node), (2, "tiny"), (5, tensor), *inputs, (12, port("logits", _FLOAT)))
-    return _message((1, 8), (7, graph), (8, _message((2, 17))))
+    return _message(*sizes, (2, _FLOAT), (8, name), (9, table.astype("<f4").tobytes()))
+
+
+def _port(name: str, element_type: int, *shape: int | str) -> bytes:
+    sizes = [(1, _message((1 if isinstance(size, int) else 2, size))) for size in shape]
+    tensor_type = _message((1, element_type), *([(2, _message(*sizes))] if shape else []))
+    return _message((1, name), (2, _message((1, tensor_type))))
 
 
 def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
@@ -54,4 +124,5 @@ def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
 
 
 def _varint(number: int) -> bytes:
-    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + _varint(number // 128)
+    rest, low = divmod(number, 128)
+    return bytes([low + 128]) + _varint(rest) if rest else bytes([low])

@@ -1,14 +1,17 @@
 """The adapters for neural models, on made-up models."""
 
+import random
 import sys
+import uuid
 from unittest.mock import Mock
 
 import numpy as np
+import pytest
 
 from tasklane.generation.completion import Continuation, complete_prompts
-from tasklane.generation.pretrained import TransformersModel, pretrained_model
-from tasklane.generation.settings import GenerationSettings
-from tests.support.tiny_network import write_model
+from tasklane.generation.pretrained import OnnxModel, TransformersModel, pretrained_model
+from tasklane.generation.settings import GREEDY, GenerationSettings
+from tests.support.tiny_network import MixingNetwork, write_model
 
 
 def test_an_onnx_export_completes_prompts_with_its_own_tokenizer(spark, tmp_path):
@@ -26,6 +29,36 @@ def test_an_onnx_export_completes_prompts_with_its_own_tokenizer(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize("with_cache", [False, True])
+def test_padded_batches_decode_like_single_prompts(tmp_path, with_cache):
+    chance, settings = random.Random(4), GenerationSettings(do_sample=False, max_length=24)
+    network = MixingNetwork(list("abcdefghij"), settings.max_length)
+    prompts = [chance.choices(network.words, k=chance.randrange(1, 26)) for _ in range(40)]
+
+    def by_brute_force(words):
+        ids = [network.words.index(word) + 2 for word in words]
+        while len(ids) < settings.max_length and (token := network.next_token(ids)) != 0:
+            ids.append(token)
+        pieces = ["", "<unk>", *[f" {word}" for word in network.words]]
+        appended = "".join(pieces[token] for token in ids[len(words) :])
+        stop_reason = "end" if len(ids) < settings.max_length else "length"
+        return Continuation(appended, len(words), len(ids) - len(words), stop_reason)
+
+    model = OnnxModel(network.write(tmp_path, with_cache), batch_size=16)
+    results = model.generate([" ".join(words) for words in prompts], np.arange(40), settings)
+    assert results == [by_brute_force(words) for words in prompts]
+    assert {result.stop_reason for result in results} == {"end", "length"}
+
+
+def test_an_export_on_another_file_system_is_fetched_by_the_executors(spark, remote_folder):
+    name = f"model-{uuid.uuid4().hex}"
+    (remote_folder.on_disk / name).mkdir()
+    write_model(remote_folder.on_disk / name, {"def": "f():"})
+    model = pretrained_model(spark, f"{remote_folder.url}/{name}")
+    tasks = spark.createDataFrame([("a", "def")], ["task_id", "prompt"])
+    assert complete_prompts(tasks, model, GREEDY, partitions=1).first().generated_text == "def f():"
+
+
 def test_transformers_gets_the_settings_and_the_end_token(monkeypatch):
     library = Mock()
     monkeypatch.setitem(sys.modules, "transformers", library)

@@ -17,6 +17,7 @@ from tasklane.sources.exports import REQUEST_SCHEMA
 from tasklane.sources.files import Folder
 from tasklane.sources.parquet_log import ParquetLog
 from tasklane.workspace import Workspace
+from tests.support.plans import physical_plan
 from tests.support.rows import at, frame, prompts_by_task, record, request
 
 
@@ -92,6 +93,7 @@ def test_a_table_is_found_again_by_a_catalog_that_has_forgotten_it(spark, worksp
     spark.sql(f"DROP VIEW {table.namespace}.{table.name}")
     spark.sql(f"DROP TABLE {table.namespace}.{table.name}_writes")
     assert prompts_by_task(workspace.table().read()) == {"a": "new"}
+    workspace.table().create()
     assert spark.table(f"{table.namespace}.{table.name}_writes").count() == 1
 
 
@@ -101,7 +103,31 @@ def test_the_greatest_stamp_wins_whole_whenever_it_is_written(spark, table):
     for prompt in ("first export", "second export"):
         snapshot = [record("a", prompt=prompt), record("b", prompt=prompt)]
         load_snapshot(frame(spark, snapshot, RECORD_SCHEMA), table)
-    assert prompts_by_task(table.read()) == {"a": None, "b": "second export"}
+    for records in (table.read(), read_table(spark, table.name, table.namespace)):
+        assert prompts_by_task(records) == {"a": None, "b": "second export"}
+
+
+def test_only_a_single_folded_write_is_read_without_a_shuffle(spark, table):
+    def assert_reads(prompts, shuffled):
+        assert prompts_by_task(table.read()) == prompts
+        assert ("Exchange" in physical_plan(table.read())) == shuffled
+
+    load_snapshot(frame(spark, [record("a", prompt="stored")], RECORD_SCHEMA), table)
+    assert_reads({"a": "stored"}, shuffled=False)
+    upsert(table, request(1, 1, "a", prompt="old"), request(2, 5, "a", prompt="new"))
+    assert_reads({"a": "new"}, shuffled=True)
+    table.compact(before=at(3))
+    assert_reads({"a": "new"}, shuffled=True)
+    table.compact()
+    assert_reads({"a": "new"}, shuffled=False)
+
+
+def test_the_history_shows_each_write_once(spark, table):
+    load_snapshot(frame(spark, [record("a"), record("b")], RECORD_SCHEMA), table)
+    for _ in range(2):
+        upsert(table, request(7, 1, "a"), request(7, 1, "a"), request(8, 1, "a"))
+    writes = table.read_history().select("task_id", "source_offset").collect()
+    assert sorted(writes) == [("a", 0), ("a", 7), ("a", 8), ("b", 0)]
 
 
 def test_repeating_a_bulk_upsert_changes_nothing(spark, workspace):
@@ -134,7 +160,7 @@ def test_a_compaction_that_dies_leaves_the_table_readable(table, monkeypatch, st
             broken = table.log.read().withColumn("test", F.raise_error("lost").cast("string"))
             patch.setattr(keyed_table, "folded_writes", Mock(return_value=broken))
         else:
-            patch.setattr(Folder, "write_text", Mock(side_effect=OSError("lost")))
+            patch.setattr(Folder, "write", Mock(side_effect=OSError("lost")))
         with pytest.raises(Exception, match="lost"):
             table.compact()
     table.create()
