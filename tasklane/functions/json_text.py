@@ -125,11 +125,12 @@ def ascii_json(names: Sequence[str]) -> Column:
     text = F.overlay(text, F.lit(" "), len(f'{{"{names[0]}":') + 1, 0)
     # DEL is the one unprintable character that Spark leaves as it is.
     text = F.replace(text, F.lit("\x7f"), F.lit(r"\u007f"))
-    return F.when(text.contains(r"\u"), _with_lower_case_escapes(text)).otherwise(text)
+    # As the argument of a function, the text is built once however often the function uses it.
+    return F.transform(F.array(text), _with_lower_case_escapes)[0]
 
 
 def _with_lower_case_escapes(text: Column) -> Column:
     escapes, other_text = r"(?:\\u.{4})++", r"(?:[^\\]++|\\[^u])++"
     pieces = F.regexp_extract_all(text, F.lit(f"{escapes}|{other_text}"), 0)
     lowered = F.transform(pieces, lambda p: F.when(p.startswith(r"\u"), F.lower(p)).otherwise(p))
-    return F.array_join(lowered, "")
+    return F.when(text.contains(r"\u"), F.array_join(lowered, "")).otherwise(text)

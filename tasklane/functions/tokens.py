@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = r" \t-\r"
+_WHITE_SPACE = " \t\n\v\f\r"
 
 
 def tokens(text: Column) -> Column:
@@ -20,4 +20,4 @@ def token_count(text: Column) -> Column:
 
 def without_white_space(text: Column) -> Column:
     """`text` with all white space deleted."""
-    return F.regexp_replace(text, f"[{_WHITE_SPACE}]+", "")
+    return F.translate(text, _WHITE_SPACE, "")

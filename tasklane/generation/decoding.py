@@ -21,6 +21,9 @@ class NextTokenModel(ABC):
 
     end_tokens: Sequence[int]
     batch_size: int
+    # Set by a model without memory that sees only a text's last so many tokens. Texts that end
+    # alike are then scored once.
+    reach: int | None = None
 
     @abstractmethod
     def encode(self, prompt: str) -> Sequence[int]:
@@ -68,8 +71,9 @@ class NextTokenModel(ABC):
         reasons = np.full(len(prompts), "length", dtype=object)
         active, memory = np.arange(len(prompts)), {}
         for column in range(first_new, width):
-            scores = self.score(tokens[active, :column], memory)
-            chosen = choose_tokens(scores, _uniform(seeds[active], lengths[active]), settings)
+            first_seen = 0 if self.reach is None else max(0, column - self.reach)
+            draws = _uniform(seeds[active], lengths[active])
+            chosen = self._choose_tokens(tokens[active, first_seen:column], draws, memory, settings)
             stuck, ended = chosen == NO_TOKEN, np.equal.outer(chosen, self.end_tokens).any(axis=1)
             reasons[active[stuck]] = "no_candidates"
             reasons[active[ended]] = "end"
@@ -89,31 +93,42 @@ class NextTokenModel(ABC):
             for prompt, new, reason in zip(prompts, added, reasons, strict=True)
         ]
 
-
-def choose_tokens(
-    scores: np.ndarray, draws: np.ndarray, settings: GenerationSettings
-) -> np.ndarray:
-    """The token id that each row's draw in [0, 1) selects. Ties go to the smaller id."""
-    best = scores.argmax(axis=1)
-    best_score = scores[np.arange(len(scores)), best]
-    usable = np.isfinite(best_score)
-    if settings.candidates > 1:
-        best[usable] = _sample(best_score[usable, None] - scores[usable], draws[usable], settings)
-    return np.where(usable, best, NO_TOKEN)
-
-
-def _sample(shortfall: np.ndarray, draws: np.ndarray, settings: GenerationSettings) -> np.ndarray:
-    """Draw by how far each score falls short of the best in its row."""
-    rows, vocabulary = np.arange(len(shortfall)), shortfall.shape[1]
-    ranked = np.sort(shortfall, axis=1)[:, : settings.candidates]
-    mass = np.exp(-ranked / settings.temperature).cumsum(axis=1)
-    last_kept = (mass / mass[:, -1:] < settings.top_p).sum(axis=1)
-    rank = (mass < (draws * mass[rows, last_kept])[:, None]).sum(axis=1)
-    # Sorting values is several times faster than sorting ids, so the id is found from the value.
-    drawn = ranked[rows, rank][:, None]
-    place_among_ties = rank - (ranked < drawn).sum(axis=1)
-    tie_rows, tie_tokens = np.divmod(np.flatnonzero(shortfall == drawn), vocabulary)
-    return tie_tokens[np.searchsorted(tie_rows, rows) + place_among_ties]
+    def _choose_tokens(
+        self, texts: np.ndarray, draws: np.ndarray, memory: Memory, settings: GenerationSettings
+    ) -> np.ndarray:
+        """The token id that each text's draw in [0, 1) selects; `NO_TOKEN` if there is none."""
+        rows = np.arange(len(texts))
+        if self.reach is not None:
+            texts, rows = _distinct_rows(texts)
+        ids, scores = _best_candidates(self.score(texts, memory), settings.candidates)
+        ranks = (_kept_mass(scores, settings)[rows] < draws[:, None]).sum(axis=1)
+        return np.where(np.isfinite(scores), ids, NO_TOKEN)[rows, ranks]
+
+
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a matrix, and each row's place among them."""
+    as_bytes = np.ascontiguousarray(rows).view(f"S{rows[0].nbytes}").ravel()
+    _, first, places = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return rows[first], places
+
+
+def _best_candidates(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Take each row's `count` best ids and scores out of `scores`. Ties go to the smaller id."""
+    rows, ids, best = np.arange(len(scores)), [], []
+    for _ in range(min(count, scores.shape[1])):
+        ids.append(scores.argmax(axis=1))
+        best.append(scores[rows, ids[-1]])
+        scores[rows, ids[-1]] = -np.inf
+    return np.stack(ids, axis=1), np.stack(best, axis=1)
+
+
+def _kept_mass(ranked: np.ndarray, settings: GenerationSettings) -> np.ndarray:
+    """Running totals of the ranked scores' probabilities, scaled to reach 1 at the top-p cut."""
+    best = ranked[:, :1]
+    shortfall = np.subtract(best, ranked, out=np.zeros(ranked.shape), where=np.isfinite(best))
+    mass = np.exp(-shortfall / settings.temperature).cumsum(axis=1)
+    last_kept = (mass / mass[:, -1:] < settings.top_p).sum(axis=1, keepdims=True)
+    return mass / np.take_along_axis(mass, last_kept, axis=1)
 
 
 def _uniform(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ from tasklane.generation.settings import GenerationSettings
 from tasklane.sources.files import Folder
 
 ONNX_FILE = "model.onnx"
+BATCH_SIZE = 32
 
 # The names that ONNX exports of causal language models give to their key/value cache.
 _CACHE_INPUT, _CACHE_OUTPUT = "past_key_values", "present"
@@ -27,22 +28,25 @@ _CACHE_TYPES = {"tensor(float)": np.float32, "tensor(float16)": np.float16}
 _PROVIDERS = ("CUDAExecutionProvider", "CPUExecutionProvider")
 
 
-def pretrained_model(spark: SparkSession, name_or_folder: str) -> Model:
+def pretrained_model(
+    spark: SparkSession, name_or_folder: str, batch_size: int = BATCH_SIZE
+) -> Model:
     """The ONNX export in a folder, or else the `transformers` model of that name.
 
     A folder with a plain path has to be mounted on all machines. An export on any other file
-    system is fetched once by each executor.
+    system is fetched once by each executor. An export is given `batch_size` prompts at a time.
     """
     folder = Folder(spark, name_or_folder)
     if not folder.has(ONNX_FILE):
         return WorkerModel(spark, partial(TransformersModel, name_or_folder))
     threads = int(spark.conf.get("spark.task.cpus", "1"))
+    load = partial(OnnxModel, threads=threads, batch_size=batch_size)
     location = folder.absolute_path()
     if location.startswith("file:"):
-        return WorkerModel(spark, partial(OnnxModel, location.removeprefix("file:"), threads))
+        return WorkerModel(spark, partial(load, location.removeprefix("file:")))
     spark.sparkContext.addFile(location, recursive=True)
     name = location.rpartition("/")[2]
-    return WorkerModel(spark, lambda: OnnxModel(SparkFiles.get(name), threads))
+    return WorkerModel(spark, lambda: load(SparkFiles.get(name)))
 
 
 class OnnxModel(NextTokenModel):
@@ -52,7 +56,7 @@ class OnnxModel(NextTokenModel):
     has a key/value cache, it is given each prompt once and then only the newest token.
     """
 
-    def __init__(self, folder: str, threads: int = 1, batch_size: int = 32) -> None:
+    def __init__(self, folder: str, threads: int = 1, batch_size: int = BATCH_SIZE) -> None:
         import onnxruntime
         from tokenizers import Tokenizer
 

@@ -22,7 +22,8 @@ from tasklane.generation.joined_weights import END_TOKEN, JoinedWeights
 MAX_WORKER_BYTES = 128 * 2**20
 # What a row takes in a worker while it is loaded, besides its two tokens.
 _BYTES_PER_ROW = 200
-_SCORES_PER_BATCH = 2**17
+_SCORES_PER_BATCH = 2**18
+_NO_CONTEXT = np.iinfo(np.int64).max
 
 
 def weight_table_model(weights: DataFrame, max_worker_bytes: int = MAX_WORKER_BYTES) -> Model:
@@ -56,8 +57,12 @@ class SortedWeights(NextTokenModel):
         contexts = self._context(context_tokens, distances)
         order = np.argsort(contexts)
         self._distances = np.unique(distances)
+        self.reach = distances.max(initial=1)
         self._next_tokens, self._weights = next_tokens[order], np.array(table["weight"])[order]
-        self._contexts = contexts[order]
+        # A last context beyond all others gives every search a place to end at.
+        self._contexts, self._starts, self._counts = np.unique(
+            np.append(contexts[order], _NO_CONTEXT), return_index=True, return_counts=True
+        )
 
     def encode(self, prompt: str) -> list[int]:
         """See `NextTokenModel.encode`."""
@@ -68,9 +73,9 @@ class SortedWeights(NextTokenModel):
         """See `NextTokenModel.score`."""
         distances = self._distances[self._distances <= tokens.shape[1]]
         contexts = self._context(tokens[:, -distances], distances)
-        starts = np.searchsorted(self._contexts, contexts, "left")
-        counts = np.searchsorted(self._contexts, contexts, "right") - starts
-        rows = _stretches(starts.ravel(), counts.ravel())
+        places = np.searchsorted(self._contexts, contexts)
+        counts = np.where(self._contexts[places] == contexts, self._counts[places], 0)
+        rows = _stretches(self._starts[places].ravel(), counts.ravel())
         text_of_row = np.repeat(np.arange(len(tokens)), counts.sum(axis=1))
         cells = text_of_row * self._candidate_count + self._next_tokens[rows]
         scores = np.full((len(tokens), self._candidate_count), -np.inf)

@@ -51,18 +51,17 @@ def format_columns(items: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add a line's top-level `names`, the required ones that are `missing`, and `reason`.
+    """Add a line's top-level `members`, the required names that are `missing`, and `reason`.
 
     The reason is null for a valid line, else 'empty', 'malformed' (no complete JSON object) or
     'missing_fields'.
     """
-    text, names = F.col("item_json"), F.col("names")
+    text, members = F.col("item_json"), F.col("members")
     no_object = F.when(json_text.is_blank(text), "empty").otherwise("malformed")
-    reason = F.when(names.isNull(), no_object).when(F.size("missing") > 0, "missing_fields")
-    parsing = json_text.evaluated_once(F.map_keys(json_text.parse_members(text)))
+    reason = F.when(members.isNull(), no_object).when(F.size("missing") > 0, "missing_fields")
     return (
-        lines.withColumn("names", parsing)
-        .withColumn("missing", F.array_except(F.lit(list(REQUIRED_FIELDS)), names))
+        lines.withColumn("members", json_text.evaluated_once(json_text.parse_members(text)))
+        .withColumn("missing", F.array_except(F.lit(list(REQUIRED_FIELDS)), F.map_keys(members)))
         .withColumn("reason", reason)
     )
 
@@ -78,11 +77,14 @@ def format_lines(lines: DataFrame) -> DataFrame:
     """The valid lines as records, after the line's own id, language and split."""
 
     def field(name: str) -> Column:
-        value = F.col("item")[_ITEM_NAMES[name]]
-        if name in OPTIONAL_FIELDS:
-            value = F.when(F.array_contains("names", _ITEM_NAMES[name]), value).otherwise("")
-        return value.alias(name)
-
-    item = json_text.parse_object(F.col("item_json"), list(_ITEM_NAMES.values()))
+        place = F.array_position("names", _ITEM_NAMES[name]).cast("int")
+        return F.element_at("texts", place).alias(name)
+
+    # A search finds the first match, so the members are listed from the last, then the defaults.
+    default_names, defaults = list(OPTIONAL_FIELDS.values()), [""] * len(OPTIONAL_FIELDS)
+    listed = {
+        "names": F.concat(F.reverse(F.map_keys("members")), F.lit(default_names)),
+        "texts": F.concat(F.reverse(F.map_values("members")), F.lit(defaults)),
+    }
     valid = check_lines(lines).where(F.col("reason").isNull())
-    return valid.withColumn("item", item).select(*LINE_COLUMNS, *map(field, RECORD_FIELDS))
+    return valid.withColumns(listed).select(*LINE_COLUMNS, *map(field, RECORD_FIELDS))

@@ -31,7 +31,6 @@ def run_daily(
     """
     publish_lines(lines, ingestion.topic, rejected_lines, language)
     ingestion.run()
-    ingestion.table.tidy()
 
 
 def resume_ingestion(

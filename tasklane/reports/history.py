@@ -52,9 +52,10 @@ def daily_changes(messages: DataFrame) -> DataFrame:
 
     A task's last record of the day is compared with that of the latest day before that wrote it.
     """
-    writes = accepted_messages(messages).select(KEY, *MESSAGE_ORDER, content_digest().alias("digest"))
     closing = (
-        writes.distinct()
+        accepted_messages(messages)
+        .select(KEY, *MESSAGE_ORDER, content_digest().alias("digest"))
+        .distinct()
         .groupBy(KEY, utc_day("msg_ts").alias("msg_day"))
         .agg(
             F.count("*").alias("messages"),
@@ -81,9 +82,9 @@ def request_outcomes(requests: DataFrame, stored: DataFrame) -> DataFrame:
     It is 'inserted', 'updated', 'unchanged', or 'rejected' for want of a task id.
     """
     digest = content_digest().alias("digest")
-    accepted = requests.where(has_key()).select(KEY, *REQUEST_ORDER, digest).distinct()
+    accepted = requests.where(has_key()).select(KEY, *REQUEST_ORDER, digest)
     # A stored row has no time and no request id, which puts it ahead of its task's requests.
-    writes = accepted.unionByName(stored.select(KEY, digest), allowMissingColumns=True)
+    writes = accepted.unionByName(stored.select(KEY, digest), allowMissingColumns=True).distinct()
     window = SlicedWindow([KEY], REQUEST_ORDER)
     outcome = (
         F.when(F.col("before").isNull(), "inserted")

@@ -13,7 +13,9 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # JSON payloads compress about tenfold, so even a small file is worth splitting.
+    # JSON payloads compress about tenfold. So a task's share of a file has to be smaller than
+    # usual to be sorted in memory, and even a small file is worth splitting.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
     # Noting the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tasklane.operators.items import LINE_COLUMNS
 from tasklane.schema import RECORD_SCHEMA
 from tasklane.sources.exports import LINE_SCHEMA
+from tasklane.sources.parquet_log import WRITE_OPTIONS
 
 _SCHEMA = StructType([*[LINE_SCHEMA[name] for name in LINE_COLUMNS], *RECORD_SCHEMA])
 _PARTITIONING = ["config", "split"]
@@ -27,7 +28,8 @@ class DatasetFolder:
 
         Every task writes its own rows, so the largest split is as parallel as the input.
         """
-        records.select(*_SCHEMA.names).write.partitionBy(*_PARTITIONING).parquet(self.path)
+        writer = records.select(*_SCHEMA.names).write.options(**WRITE_OPTIONS)
+        writer.partitionBy(*_PARTITIONING).parquet(self.path)
 
     def read(self) -> DataFrame:
         """All stored records."""

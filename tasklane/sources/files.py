@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +36,10 @@ class Folder:
         matches = self._file_system.globStatus(self._resolve(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._file_system.getContentSummary(self._resolve(name)).getLength()
+
     def read(self, name: str) -> bytes:
         """The content of a small file."""
         with closing(self._file_system.open(self._resolve(name))) as stream:
@@ -52,5 +57,5 @@ class Folder:
         if not self._file_system.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
 
-    def _resolve(self, name: str):
+    def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -22,7 +22,6 @@ from tasklane.schema import (
 from tasklane.sources.catalog import create_namespace, quoted_name, quoted_text, read_table
 from tasklane.sources.parquet_log import SEGMENT, ParquetLog
 
-MAX_SEGMENTS = 8
 _KEY_PROPERTY = "primary_key"
 # Ends the name of a segment that holds at most one write of each task.
 _FOLDED = "-folded"
@@ -99,13 +98,13 @@ class ParquetKeyedTable:
 
     def read(self) -> DataFrame:
         """See `KeyedTable.read`. The files suffice, so no metastore has to outlive a session."""
-        if not self.log.live_segments():
+        if not self.log.segments().live:
             return read_table(self.spark, self.name, self.namespace)
         return self.read_stamped().select(*RECORD_FIELDS)
 
     def read_stamped(self) -> DataFrame:
         """The current records, each with the stamp of the write that won."""
-        segments = self.log.live_segments()
+        segments = self.log.segments().live
         writes = self.log.read(segments)
         is_folded = len(segments) == 1 and segments[0].endswith(_FOLDED)
         return writes if is_folded else folded_writes(writes)
@@ -115,9 +114,9 @@ class ParquetKeyedTable:
         return self.log.read().dropDuplicates([KEY, *STAMP])
 
     def tidy(self) -> None:
-        """See `KeyedTable.tidy`. Compacts once more than `MAX_SEGMENTS` upserts have piled up."""
-        if len(self.log.live_segments()) > MAX_SEGMENTS:
-            self.compact()
+        """See `KeyedTable.tidy`. Folds small upserts into one once several have piled up."""
+        if self.log.tidy(folded_writes, _FOLDED):
+            self._sync_catalog()
 
     def compact(self, before: datetime | None = None) -> None:
         """Fold the writes `before` an instant, by default all, into one per task.
@@ -145,9 +144,8 @@ class ParquetKeyedTable:
         return size.select(F.inline(F.array(*columns)), "table_rows")
 
     def _sync_catalog(self) -> None:
-        # Listed first, so that a segment is never dropped before its replacement is attached.
-        retired = self.log.retired_segments()
-        self._attach(self.log.live_segments())
+        live, retired = self.log.segments()
+        self._attach(live)
         if retired:
             specs = ", ".join(map(_partition_spec, retired))
             self.spark.sql(f"ALTER TABLE {self._log_table} DROP IF EXISTS {specs}")

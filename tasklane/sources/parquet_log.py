@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
 from collections.abc import Callable, Sequence
-from posixpath import dirname
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tasklane.schema import VALUE_FIELDS
 from tasklane.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
+Transform = Callable[[DataFrame], DataFrame]
+
 SEGMENT = "segment"
+MAX_SEGMENTS = 8
+_REWRITE = "rewrite-"
 _COMPLETE = "_SUCCESS"
 _REPLACES = "_REPLACES"
 
@@ -20,17 +29,31 @@ WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
     # On JSON text this takes half the space of the default, and no longer.
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
     # Records compress so well that a row group of the usual size would be a gigabyte for one task.
-    "parquet.block.size": 4 * 2**20,
+    "parquet.block.size": 16 * 2**20,
+    # No filter can use the dictionaries and statistics of long texts, and they slow writing down.
+    **{
+        f"parquet.{feature}#{column}": False
+        for feature in ("enable.dictionary", "column.statistics.enabled")
+        for column in (*VALUE_FIELDS, "msg_value")
+    },
 }
 
 
+class Segments(NamedTuple):
+    """The segments that readers see, and those that a rewrite has replaced."""
+
+    live: list[str]
+    retired: list[str]
+
+
 class ParquetLog:
     """Rows of one schema, with a subfolder (segment) for each write.
 
     Writers never share a segment, so any number may append at once. Readers skip a segment until
-    Spark has marked it complete, so a write that dies midway is never seen. Nothing is
-    overwritten or deleted.
+    it is marked complete, so a write that dies midway is never seen. Nothing is overwritten or
+    deleted; the folders of retired segments may be removed once no running query reads them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
@@ -45,48 +68,83 @@ class ParquetLog:
         If a write with the same `once_per` key has completed, its segment is returned and nothing
         is written. That makes a micro-batch that is delivered again harmless.
         """
-        if once_per is not None and (written := self._complete(f"{once_per}-*")):
-            return written[0]
-        segment = f"{once_per or 'write'}-{uuid.uuid4().hex}{suffix}"
-        writer = rows.select(*self.schema.names).write.options(**WRITE_OPTIONS)
-        writer.parquet(self.segment_path(segment))
-        return segment
+        if once_per is not None:
+            for segment in self._find(f"{once_per}-*"):
+                if self._folder.has(_marker(segment)):
+                    return segment
+        return self._write(rows, once_per or "write", suffix)
 
     def read(self, segments: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given segments; by default of all that are live now."""
-        segments = self.live_segments() if segments is None else segments
+        segments = self.segments().live if segments is None else segments
         if not segments:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self.segment_path, segments))
 
-    def rewrite(self, transform: Callable[[DataFrame], DataFrame], suffix: str = "") -> None:
-        """Replace the live segments by one that holds `transform` of their rows.
+    def rewrite(
+        self, transform: Transform, suffix: str = "", segments: Sequence[str] | None = None
+    ) -> None:
+        """Replace `segments`, by default all live ones, by one with `transform` of their rows.
 
-        The old segments retire only after the new one is complete, and their files stay for the
-        queries that are reading them. Segments appended meanwhile are unaffected. In between,
-        old and new are live together, so use this only where repeated rows are harmless.
+        Readers switch in one step, when the note of what the new segment replaces appears.
+        Segments appended meanwhile are unaffected. Two rewrites at the same time both take
+        effect, so a log whose readers cannot ignore repeated rows must have only one writer.
         """
-        old = self.live_segments()
+        live, retired = self.segments()
+        old = live if segments is None else segments
         if old:
-            new = self.append(transform(self.read(old)), suffix=suffix)
-            replaced = [*self.retired_segments(), *old]
-            self._folder.write(f"{SEGMENT}={new}/{_REPLACES}", "\n".join(replaced).encode())
+            new = self._write(transform(self.read(old)), f"{_REWRITE}{time.time_ns()}", suffix)
+            self._folder.write(_marker(new), "\n".join([*retired, *old]).encode())
 
-    def live_segments(self) -> list[str]:
-        """The segments that readers see."""
-        retired = set(self.retired_segments())
-        return [segment for segment in self._complete("*") if segment not in retired]
+    def tidy(self, transform: Transform, suffix: str = "") -> bool:
+        """Rewrite the small segments as one if there are over `MAX_SEGMENTS`; say if it did.
 
-    def retired_segments(self) -> list[str]:
-        """The segments that a rewrite has replaced. Their folders may be deleted by hand."""
-        notes = map(self._folder.read, self._folder.find(f"{SEGMENT}=*/{_REPLACES}"))
-        return sorted({name for note in notes for name in note.decode().split()})
+        A segment that is larger than all smaller ones together is left alone. So the work follows
+        the size of what was appended, and not the size of the log.
+        """
+        live = self.segments().live
+        if len(live) <= MAX_SEGMENTS:
+            return False
+        sizes = {segment: self._folder.size(f"{SEGMENT}={segment}") for segment in live}
+        small = sorted(live, key=sizes.get)
+        while small and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        self.rewrite(transform, suffix, small)
+        return bool(small)
+
+    def segments(self) -> Segments:
+        """The log's segments as they stand now, from one listing."""
+        complete, retired = set(), set()
+        present = self._find("*")
+        # The newest rewrite names all that retired before it, so those need not be looked into.
+        for segment in sorted(present, key=lambda name: (_is_rewrite(name), name), reverse=True):
+            if segment not in retired and self._folder.has(_marker(segment)):
+                complete.add(segment)
+                if _is_rewrite(segment):
+                    retired.update(self._folder.read(_marker(segment)).decode().split())
+        return Segments(sorted(complete - retired), sorted(retired.intersection(present)))
 
     def segment_path(self, segment: str) -> str:
         """The folder of a segment."""
         return f"{self.path}/{SEGMENT}={segment}"
 
-    def _complete(self, pattern: str) -> list[str]:
-        markers = self._folder.find(f"{SEGMENT}={pattern}/{_COMPLETE}")
-        return [dirname(marker).removeprefix(f"{SEGMENT}=") for marker in markers]
+    def _write(self, rows: DataFrame, prefix: str, suffix: str) -> str:
+        segment = f"{prefix}-{uuid.uuid4().hex}{suffix}"
+        writer = rows.select(*self.schema.names).write.options(**WRITE_OPTIONS)
+        writer.parquet(self.segment_path(segment))
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("Wrote %d rows to %s", self.read([segment]).count(), self.path)
+        return segment
+
+    def _find(self, pattern: str) -> list[str]:
+        return [name.partition("=")[2] for name in self._folder.find(f"{SEGMENT}={pattern}")]
+
+
+def _is_rewrite(segment: str) -> bool:
+    return segment.startswith(_REWRITE)
+
+
+def _marker(segment: str) -> str:
+    """The file whose presence makes a segment complete."""
+    return f"{SEGMENT}={segment}/{_REPLACES if _is_rewrite(segment) else _COMPLETE}"

@@ -38,11 +38,16 @@ class Quarantine:
 
     def add(self, rejects: DataFrame, once_per: str | None = None) -> None:
         """Set `rejects` aside; see `ParquetLog.append` for `once_per`."""
-        self.log.append(rejects, once_per)
+        # Every task finds a few rejects, and would otherwise write a tiny file of its own.
+        self.log.append(rejects.hint("rebalance"), once_per)
+        self.log.tidy(self._once_each)
 
     def read(self) -> DataFrame:
         """Each reject once, however often it was delivered."""
-        return self.log.read().dropDuplicates(list(self.identity))
+        return self._once_each(self.log.read())
+
+    def _once_each(self, rejects: DataFrame) -> DataFrame:
+        return rejects.dropDuplicates(list(self.identity))
 
 
 def _with_text(schema: StructType, *names: str) -> StructType:

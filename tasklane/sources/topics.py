@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,8 @@ Encoder = Callable[[Sequence[str]], Column]
 
 PRODUCER_CLOCK = 0
 BATCH_BYTES_PER_CORE = 128 * 2**20
+# Marks a checkpoint that has been taken to the end of its topic.
+_AT_LATEST = "_AT_LATEST"
 
 
 class Topic(Protocol):
@@ -47,7 +49,7 @@ class FolderTopic:
     """A topic in Parquet files: a dump of a broker, or a stand-in where there is none.
 
     A folder may hold several topics; a `name` of None reads them all. By default a micro-batch
-    takes as many files as make one task for each core. `batch_limit` replaces that by the file
+    takes `BATCH_BYTES_PER_CORE` of files for each core. `batch_limit` replaces that by the file
     source's own options, such as `maxFilesPerTrigger`; an empty one takes all that is there.
     """
 
@@ -113,13 +115,14 @@ class FolderTopic:
         """See `Topic.stream_from_latest`.
 
         A file stream has no such starting point. A new checkpoint is therefore taken past the
-        present files by a run that lists them and reads none.
+        present files by a run that lists them and reads none. If that run dies, it is done again.
         """
-        if not Folder(self.spark, checkpoint).has("metadata"):
-            skipping = self.stream().writeStream.foreachBatch(lambda batch, batch_id: None)
-            skipping.trigger(availableNow=True).start(
-                checkpointLocation=checkpoint
-            ).awaitTermination()
+        folder = Folder(self.spark, checkpoint)
+        if not folder.has(_AT_LATEST):
+            present = replace(self, batch_limit={}).stream().writeStream.trigger(availableNow=True)
+            skipping = present.foreachBatch(lambda batch, batch_id: None)
+            skipping.start(checkpointLocation=checkpoint).awaitTermination()
+            folder.write(_AT_LATEST, b"")
         return self.stream()
 
     def _own(self, messages: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ _SCHEMA = "task_id string, prompt_digest binary, prompt string, seq int, generat
 
 
 class CompletionTable:
-    """The completions of a topic's prompts.
+    """The completions of a topic's prompts, which one stream at a time adds to.
 
     The table is its own record of what has been paid for: each batch is checked against its ids
     and prompt digests. So the stream keeps no state, and even a lost checkpoint doubles nothing.
@@ -44,9 +44,11 @@ class CompletionTable:
             new = offered.join(self._log.read(), [KEY, "prompt_digest"], "left_anti")
             completions = complete_prompts(new, model, settings)
             self._log.append(completions, once_per=batch_key(batch, batch_id))
+            self._log.tidy(lambda rows: rows.hint("rebalance"))
 
         prompts = accepted_messages(topic.stream(), [KEY, "prompt"]).select(KEY, "prompt")
-        return start_stream(prompts.writeStream.foreachBatch(complete_batch), checkpoint, continuous)
+        writer = prompts.writeStream.foreachBatch(complete_batch)
+        return start_stream(writer, checkpoint, continuous)
 
     def read(self) -> DataFrame:
         """`task_id`, `prompt`, `seq` and `generated_text` of everything completed so far."""

@@ -22,6 +22,8 @@ from tasklane.sources.quarantine import Quarantine
 from tasklane.sources.topics import Topic
 from tasklane.streaming.runner import batch_key, start_stream, wait_for
 
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class Ingestion:
@@ -43,21 +45,30 @@ class Ingestion:
     def run(self, continuous: bool = False, committed: DataFrame | None = None) -> None:
         """Start and wait for the end. Raises if the topic or the table cannot be reached."""
         wait_for(self.start(continuous, committed))
+        self.table.tidy()
 
     def start(self, continuous: bool = False, committed: DataFrame | None = None) -> StreamingQuery:
         """Create the table if absent and start where the checkpoint left off, or at the beginning.
 
         `committed` holds the offsets that an earlier consumer reached; all below is skipped.
         """
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            self._write(batch, batch_key(batch, batch_id))
+            # A run that ends is tidied then, which is cheaper than bit by bit.
+            if continuous:
+                self.table.tidy()
+
         messages = self.topic.stream()
         if committed is not None:
             messages = unread_messages(messages, committed)
         self.table.create()
-        writer = messages.writeStream.foreachBatch(self._write_batch)
+        writer = messages.writeStream.foreachBatch(write_batch)
         return start_stream(writer, self.checkpoint, continuous)
 
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = batch_key(batch, batch_id)
+    def _write(self, batch: DataFrame, key: str) -> None:
+        # Lets a small batch become few files. The session is the stream's own, not the caller's.
+        batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
         # The key alone decides a message's fate; only those that get written are parsed in full.
         routed = parse_messages(batch, [KEY])
         with cached(routed if self.keep_history else without_superseded(routed)) as kept:

@@ -20,7 +20,7 @@ _SCHEMA = "topic string, hour_start timestamp, row_count long, value_bytes long,
 
 
 class HourlyVolume:
-    """A folder to which each micro-batch adds its own hourly sums, exactly once.
+    """A folder to which each micro-batch of one stream adds its own hourly sums, exactly once.
 
     Sums can be added up at any time, so the stream needs no state and no watermark, and a message
     counts in the hour in which it was sent however late it arrives.
@@ -36,7 +36,7 @@ class HourlyVolume:
 
     def read(self) -> DataFrame:
         """The figures so far: one row for each topic and UTC hour that has traffic."""
-        return self._log.read().groupBy(*_HOUR).agg(*[F.sum(name).alias(name) for name in _FIGURES])
+        return _added_up(self._log.read())
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         sums = (
@@ -49,3 +49,8 @@ class HourlyVolume:
             )
         )
         self._log.append(sums, once_per=batch_key(batch, batch_id))
+        self._log.tidy(_added_up)
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*_HOUR).agg(*[F.sum(name).alias(name) for name in _FIGURES])

@@ -13,6 +13,8 @@ from tasklane.plans.maintenance import restore_as_of, write_compacted_topic
 from tasklane.queries import sql
 from tasklane.queries.common import ingestion_into
 from tasklane.reports.consumers import ingested_counts, partition_lag
+from tasklane.sources import parquet_log
+from tasklane.sources.catalog import read_table
 from tasklane.sources.exports import LINE_SCHEMA, OFFSET_RANGE_SCHEMA, Exports
 from tasklane.sources.parquet_log import ParquetLog
 from tasklane.streaming.runner import catch_up, supervised
@@ -34,7 +36,7 @@ def test_arrival_order_and_batch_boundaries_do_not_matter(spark, workspace, awkw
     topic.append(Exports(spark, awkward_dir).all_messages().repartition(4, F.rand(7)))
     ingestion = ingestion_into(workspace, topic)
     ingestion.run()
-    assert len(ingestion.table.log.live_segments()) == 4
+    assert len(ingestion.table.log.segments().live) == 4
     assert_matches_sql(ingestion.table.read(), awkward_dir, sql.statement("ingest_topic"))
     rejects = ingestion.quarantine.read().select(
         "partition_id", "msg_offset", "msg_ts", "reason", F.hex("msg_value").alias("value_hex")
@@ -46,7 +48,7 @@ def test_a_restart_reads_only_new_messages(ingestion):
     send(ingestion, message(0, record("a", prompt="new"), hours=2))
     ingestion.run()
     ingestion.run()
-    assert len(ingestion.table.log.live_segments()) == 1
+    assert len(ingestion.table.log.segments().live) == 1
     send(ingestion, message(1, record("a", prompt="late"), hours=1), message(2, record("b")))
     ingestion.run()
     assert sorted(row.source_offset for row in ingestion.table.log.read().collect()) == [0, 1, 2]
@@ -65,6 +67,20 @@ def test_a_continuous_stream_picks_up_messages_and_counts_them_once(ingestion):
     assert sum(progress.numInputRows for progress in query.recentProgress) == 2
 
 
+def test_a_continuous_stream_keeps_its_outputs_tidy(spark, ingestion, monkeypatch):
+    monkeypatch.setattr(parquet_log, "MAX_SEGMENTS", 2)
+    table, quarantine = ingestion.table, ingestion.quarantine
+    ingestion.topic.create()
+    query = ingestion.start(continuous=True)
+    with supervised(query):
+        for step, task in enumerate("aba"):
+            send(ingestion, message(step, record(task, prompt=str(step))), message(9 + step, "?"))
+            catch_up(query)
+    assert len(table.log.segments().live) == len(quarantine.log.segments().live) == 1
+    assert prompts_by_task(read_table(spark, table.name, table.namespace)) == {"a": "2", "b": "1"}
+    assert quarantine.read().count() == 3
+
+
 def test_a_batch_that_fails_between_its_writes_is_recorded_once(ingestion):
     ingestion = replace(ingestion, keep_history=True)
     send(ingestion, message(5, record("a")), message(6, record("a")), message(7, "junk"))

@@ -1,5 +1,6 @@
 """The Parquet log and the keyed tables, above all when a write or a compaction goes wrong."""
 
+import logging
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tasklane.operators.writes import request_writes
 from tasklane.plans.maintenance import load_snapshot, upsert_requests
 from tasklane.schema import RECORD_SCHEMA
-from tasklane.sources import keyed_table
+from tasklane.sources import keyed_table, parquet_log
 from tasklane.sources.cassandra import CassandraTable, timed_rows
 from tasklane.sources.catalog import read_table
 from tasklane.sources.exports import REQUEST_SCHEMA
@@ -52,8 +53,8 @@ def test_a_key_is_written_once_and_is_no_prefix_of_another(spark, log):
 
 
 def test_an_unfinished_write_is_invisible_and_is_done_again(spark, log):
-    unfinished = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(log.segment_path("stream-0-crashed"))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    spark.range(5).write.options(**unmarked).parquet(log.segment_path("stream-0-crashed"))
     assert ids(log.read()) == []
     log.append(spark.range(2), once_per="stream-0")
     assert ids(log.read()) == [0, 1]
@@ -73,6 +74,56 @@ def test_a_rewrite_spares_concurrent_writers_and_readers(spark, log):
     assert ids(earlier_reader) == [0, 1, 2, 3]
 
 
+def test_readers_never_see_a_rewrite_beside_what_it_replaces(spark, log, monkeypatch):
+    log.append(spark.range(3))
+    write_note, seen = Folder.write, []
+
+    def look_before_and_after(*arguments):
+        seen.append(ids(log.read()))
+        write_note(*arguments)
+        seen.append(ids(log.read()))
+
+    monkeypatch.setattr(Folder, "write", look_before_and_after)
+    log.rewrite(lambda rows: rows.where("id > 0"))
+    assert seen == [[0, 1, 2], [1, 2]]
+
+
+def test_the_newest_rewrite_alone_tells_what_is_retired(spark, log, monkeypatch):
+    log.append(spark.range(3))
+    for _ in range(3):
+        log.rewrite(lambda rows: rows)
+    read_note = Mock(side_effect=Folder.read)
+    monkeypatch.setattr(Folder, "read", lambda *arguments: read_note(*arguments))
+    live, retired = log.segments()
+    assert (len(live), len(retired), read_note.call_count) == (1, 3, 1)
+
+
+def test_tidying_leaves_a_large_segment_alone(spark, log, monkeypatch):
+    monkeypatch.setattr(parquet_log, "MAX_SEGMENTS", 3)
+    large = log.append(spark.range(50_000).select(F.xxhash64("id").alias("id")))
+    tidied = []
+    for number in range(3):
+        log.append(spark.range(number, number + 1))
+        tidied.append(log.tidy(lambda rows: rows))
+    assert tidied == [False, False, True]
+    (merged,) = set(log.segments().live) - {large}
+    assert ids(log.read([merged])) == [0, 1, 2]
+    assert log.read().count() == 50_003
+
+
+def test_each_write_is_logged_with_its_size(spark, log, caplog):
+    with caplog.at_level(logging.INFO, "tasklane"):
+        log.append(spark.range(7))
+    assert f"Wrote 7 rows to {log.path}" in caplog.text
+
+
+def test_scattered_rejects_are_gathered_into_few_files(spark, workspace):
+    rejects = frame(spark, [request(number, 1, None) for number in range(40)], REQUEST_SCHEMA)
+    quarantine = workspace.rejected_requests()
+    quarantine.add(rejects.repartition(20).withColumn("reason", F.lit("no_key")))
+    assert len(quarantine.read().inputFiles()) == 1
+
+
 def test_default_names_are_readable_by_plain_sql(spark, tmp_path):
     table = Workspace.at(spark, str(tmp_path / "it's 100% odd")).table()
     load_snapshot(frame(spark, [record("a")], RECORD_SCHEMA), table)
@@ -154,7 +205,7 @@ def test_compacting_changes_no_record_and_can_be_repeated(table):
 @pytest.mark.parametrize("stage", ["writing", "switching"])
 def test_a_compaction_that_dies_leaves_the_table_readable(table, monkeypatch, stage):
     upsert(table, request(1, 1, "a", prompt="old"), request(2, 2, "a", prompt="new"))
-    (segment,) = table.log.live_segments()
+    (segment,) = table.log.segments().live
     with monkeypatch.context() as patch:
         if stage == "writing":
             broken = table.log.read().withColumn("test", F.raise_error("lost").cast("string"))
@@ -164,19 +215,19 @@ def test_a_compaction_that_dies_leaves_the_table_readable(table, monkeypatch, st
         with pytest.raises(Exception, match="lost"):
             table.compact()
     table.create()
-    assert segment in table.log.live_segments()
+    assert table.log.segments().live == [segment]
     assert prompts_by_task(table.read()) == {"a": "new"}
 
 
 def test_tidying_compacts_only_when_segments_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 2)
+    monkeypatch.setattr(parquet_log, "MAX_SEGMENTS", 2)
     table = Workspace.at(spark, str(tmp_path), "tidied").table()
     table.create()
     segments = []
     for number in range(3):
         upsert(table, request(number, number, "a"))
         table.tidy()
-        segments.append(len(table.log.live_segments()))
+        segments.append(len(table.log.segments().live))
     assert segments == [1, 2, 1]
     assert len(list(Path(tmp_path).rglob("_SUCCESS"))) == 4
 

@@ -4,12 +4,15 @@ import logging
 import time
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tasklane.generation.weight_table import weight_table_model
 from tasklane.queries import streams
 from tasklane.schema import DEFAULT_TOPIC, RECORD_FIELDS
+from tasklane.sources import parquet_log
 from tasklane.sources.exports import Exports
 from tasklane.streaming.archive import read_archive, start_archive
 from tasklane.streaming.completions import CompletionTable
@@ -80,6 +83,16 @@ def test_a_tail_gets_only_later_messages_even_after_a_restart(workspace, topic,
     assert seen == [" not JSON ", None, "while stopped"]
 
 
+def test_a_tail_that_died_on_its_way_to_the_end_gets_no_earlier_messages(workspace, topic):
+    send(topic, message(0, "before the start"))
+    dying = topic.stream().writeStream.foreachBatch(Mock(side_effect=OSError("lost")))
+    with pytest.raises(StreamingQueryException, match="lost"):
+        wait_for(dying.start(checkpointLocation=workspace.checkpoint("tail")))
+    handle = Mock()
+    wait_for(start_tail(topic, workspace.checkpoint("tail"), handle, continuous=False))
+    handle.assert_not_called()
+
+
 def test_the_archive_loses_and_doubles_nothing(spark, tmp_path, topic):
     folder, checkpoint = str(tmp_path / "new" / "archive"), tmp_path / "new" / "checkpoint"
     values = [None, "", HARD_TEXT, HARD_TEXT]
@@ -94,10 +107,14 @@ def test_the_archive_loses_and_doubles_nothing(spark, tmp_path, topic):
     assert Counter(archived) == Counter([*values, "�"])
 
 
-def test_late_messages_correct_their_hour_across_restarts(spark, workspace, topic):
+@pytest.mark.parametrize("max_segments", [parquet_log.MAX_SEGMENTS, 2])
+def test_late_messages_correct_their_hour_across_restarts(
+    spark, workspace, topic, monkeypatch, max_segments
+):
+    monkeypatch.setattr(parquet_log, "MAX_SEGMENTS", max_segments)
     volume = HourlyVolume(spark, workspace.path("volume"))
-    arrivals = [[message(0, "ab", 0.5), message(1, None, 99)], [], [message(2, '{"task_id":1}', 0.9)]]
-    for rows in arrivals:
+    late = message(2, '{"task_id":1}', 0.9)
+    for rows in [[message(0, "ab", 0.5), message(1, None, 99)], [], [late]]:
         send(topic, *rows)
         wait_for(volume.start(topic, workspace.checkpoint("volume")))
     figures = volume.read().orderBy("hour_start").select("row_count", "value_bytes", "rejected")
