@@ -58,7 +58,8 @@ def solution_matches(tasks: DataFrame, responses: DataFrame) -> DataFrame:
     the join key, so a task with very many responses does not gather in one place.
     """
     text, prompt = F.col("text"), F.col("prompt")
-    completion = F.when(text.startswith(prompt), F.substr(text, F.length(prompt) + 1)).otherwise(text)
+    after_prompt = F.substr(text, F.length(prompt) + 1)
+    completion = F.when(text.startswith(prompt), after_prompt).otherwise(text)
     tallies = (
         responses.select("*", F.posexplode("outputs.generated_text").alias("seq", "text"))
         .where(text.isNotNull())

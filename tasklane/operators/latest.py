@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]
+) -> DataFrame:
     """Keep, whole, the row of each key that is greatest in `order`. Nulls order first.
 
     Spark applies a rank limit before the shuffle too, so each task sends at most one row per key

@@ -48,6 +48,8 @@ def restore_as_of(topic: Topic, instant: datetime, table: KeyedTable) -> None:
     if instant.tzinfo is None:
         raise ValueError("The instant needs a time zone")
     table.create()
+    if not table.read().isEmpty():
+        raise ValueError("Restore into an empty table; newer records would win over restored ones")
     sent_before = topic.read().where(F.col("msg_ts") < F.lit(instant))
     table.upsert(message_writes(winning_messages(sent_before)), folded=True)
 

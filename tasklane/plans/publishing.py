@@ -27,6 +27,20 @@ def load_lines(lines: DataFrame, folder: DatasetFolder, quarantine: Quarantine)
     quarantine.add(invalid_lines(lines))
 
 
+def publish_split(
+    dataset: DataFrame,
+    topic: Topic,
+    quarantine: Quarantine,
+    language: str = DEFAULT_LANGUAGE,
+    split: str = DEFAULT_SPLIT,
+) -> None:
+    """Publish one language and split of a dataset that has JSON lines or columnar releases."""
+    if "item_json" in dataset.columns:
+        publish_lines(dataset, topic, quarantine, language, split)
+    else:
+        publish_release(dataset, topic, language, split)
+
+
 def publish_lines(
     lines: DataFrame,
     topic: Topic,

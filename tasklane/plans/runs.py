@@ -9,8 +9,8 @@ from tasklane.generation.completion import Model, complete_prompts, result_line
 from tasklane.generation.settings import SAMPLING, GenerationSettings
 from tasklane.operators.positions import committed_offsets, spanned_ranges, unread_messages
 from tasklane.operators.releases import RELEASE, records_of
-from tasklane.plans.publishing import publish_lines, publish_release
-from tasklane.schema import DEFAULT_LANGUAGE, KEY, RECORD_FIELDS
+from tasklane.plans.publishing import publish_release, publish_split
+from tasklane.schema import DEFAULT_LANGUAGE, DEFAULT_SPLIT, KEY, RECORD_FIELDS
 from tasklane.session import checkpointed
 from tasklane.sources.keyed_table import ParquetKeyedTable
 from tasklane.sources.parquet_log import ParquetLog
@@ -20,16 +20,17 @@ from tasklane.streaming.ingest import Ingestion
 
 
 def run_daily(
-    lines: DataFrame,
+    dataset: DataFrame,
     ingestion: Ingestion,
     rejected_lines: Quarantine,
     language: str = DEFAULT_LANGUAGE,
+    split: str = DEFAULT_SPLIT,
 ) -> None:
-    """Publish a language's test split, then ingest whatever is new on the topic, and end.
+    """Publish one split of one language, then ingest whatever is new on the topic, and end.
 
     Repeating it publishes everything again and leaves the table's content as it is.
     """
-    publish_lines(lines, ingestion.topic, rejected_lines, language)
+    publish_split(dataset, ingestion.topic, rejected_lines, language, split)
     ingestion.run()
 
 
@@ -56,27 +57,25 @@ def resume_ingestion(
     range_log.append(planned.withColumns({**batch, "committed_at": F.current_timestamp()}))
 
 
-def backfill(
-    runs: DataFrame,
-    releases: DataFrame,
-    topic: FolderTopic,
-    table: ParquetKeyedTable,
-    quarantine: Quarantine,
-    checkpoint: str,
-) -> DataFrame:
+def backfill(runs: DataFrame, releases: DataFrame, ingestion: Ingestion) -> None:
     """Replay the publishing and ingestion of all `runs`, whatever became of them at the time.
 
     All runs go out in one write. A message carries its run's start as its time, the run's id as
     its partition and the row's id as its offset. So later runs win wherever their rows lie, and a
     repeated backfill only redelivers the same messages.
-
-    Returns the replayed tasks' records, each with the winning `run_id` and its number of `writes`.
     """
+    if not isinstance(ingestion.topic, FolderTopic):
+        raise TypeError("A backfill needs a FolderTopic, as a broker assigns positions itself")
     published = records_of(releases, runs.select(*RELEASE, "run_id", "started_at"))
-    topic.publish_at(
+    ingestion.topic.publish_at(
         published, sent_at=F.col("started_at"), partition=F.col("run_id"), offset=F.col("row_id")
     )
-    Ingestion(topic, table, quarantine, checkpoint).run()
+    ingestion.run()
+
+
+def backfilled_records(runs: DataFrame, releases: DataFrame, table: ParquetKeyedTable) -> DataFrame:
+    """The records that a backfill left, each with the winning `run_id` and its `writes`."""
+    published = records_of(releases, runs.select(*RELEASE))
     winners = table.read_stamped().select(*RECORD_FIELDS, F.col("source_partition").alias("run_id"))
     return winners.join(published.groupBy(KEY).agg(F.count("*").alias("writes")), KEY)
 

@@ -11,8 +11,7 @@ from tasklane.plans import runs
 from tasklane.plans.maintenance import load_snapshot, upsert_salvaged
 from tasklane.queries.common import ingestion_into, stored_table
 from tasklane.schema import DEFAULT_LANGUAGE, DEFAULT_TOPIC, RECORD_FIELDS
-from tasklane.sources.exports import OFFSET_RANGE_SCHEMA, Exports
-from tasklane.sources.parquet_log import ParquetLog
+from tasklane.sources.exports import Exports
 from tasklane.streaming.ingest import start_quarantine
 from tasklane.streaming.runner import supervised, wait_for
 from tasklane.workspace import Workspace
@@ -38,7 +37,7 @@ def ingest_with_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(
     spark: SparkSession, data_dir: str, language: str = DEFAULT_LANGUAGE, days: int = 2
 ) -> DataFrame:
-    """Publish and ingest the dataset on top of the stored table, day after day; return the table."""
+    """Publish and ingest the dataset over the stored table, day after day; return the table."""
     exports, workspace = Exports(spark, data_dir), Workspace.fresh(spark)
     ingestion = ingestion_into(workspace, workspace.topic())
     load_snapshot(exports.stored_tasks(), ingestion.table)
@@ -52,13 +51,12 @@ def ingest_resume(spark: SparkSession, data_dir: str, consumer: str = "ingest")
     exports, workspace = Exports(spark, data_dir), Workspace.fresh(spark)
     ingestion = ingestion_into(workspace, exports.topic(), consumer)
     load_snapshot(exports.stored_tasks(), ingestion.table)
-    range_log = ParquetLog(spark, workspace.path("offset_ranges"), OFFSET_RANGE_SCHEMA)
-    runs.resume_ingestion(ingestion, consumer, exports.offset_ranges(), range_log)
+    runs.resume_ingestion(ingestion, consumer, exports.offset_ranges(), workspace.offset_ranges())
     return ingestion.table.read()
 
 
 def ingest_two_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed one table from the daily records and the hand edits at once; name each winner's topic."""
+    """Feed one table from daily records and hand edits at once; name each winner's topic."""
     exports, workspace = Exports(spark, data_dir), Workspace.fresh(spark)
     with ExitStack() as running:
         streams = []
@@ -73,14 +71,9 @@ def ingest_two_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the keyed table by replaying the whole history of scheduled runs."""
     exports, workspace = Exports(spark, data_dir), Workspace.fresh(spark)
-    return runs.backfill(
-        exports.runs(),
-        exports.releases(),
-        workspace.topic(),
-        workspace.table(),
-        workspace.rejected_messages(),
-        workspace.checkpoint("backfill"),
-    )
+    history, releases = exports.runs(), exports.releases()
+    runs.backfill(history, releases, ingestion_into(workspace, workspace.topic()))
+    return runs.backfilled_records(history, releases, workspace.table())
 
 
 def republish_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,9 @@ def compact_write_log(
     )
 
 
-def table_as_of(spark: SparkSession, data_dir: str, instant: datetime = RESTORE_INSTANT) -> DataFrame:
+def table_as_of(
+    spark: SparkSession, data_dir: str, instant: datetime = RESTORE_INSTANT
+) -> DataFrame:
     """Rebuild the keyed table as it stood at an instant; return it with each row's write time."""
     table = Workspace.fresh(spark).table()
     maintenance.restore_as_of(Exports(spark, data_dir).topic(), instant, table)

@@ -58,7 +58,7 @@ def token_budgets(records: DataFrame, max_length: int = SAMPLING.max_length) ->
 def pending_overwrites(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Each stored value that a bulk upsert of `requests` would change. Nothing is written.
 
-    The `effect` is 'erased' if a null wipes the value out, 'filled' if it was null, else 'replaced'.
+    The `effect` is 'erased' if the value becomes null, 'filled' if it was null, else 'replaced'.
     """
 
     def change(name: str) -> Column:

@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 from tasklane.functions.json_text import compact_json
 from tasklane.schema import DEFAULT_NAMESPACE, DEFAULT_TABLE, DEFAULT_TOPIC
 from tasklane.session import shared_folder
+from tasklane.sources.exports import OFFSET_RANGE_SCHEMA
 from tasklane.sources.files import Folder
 from tasklane.sources.keyed_table import ParquetKeyedTable
+from tasklane.sources.parquet_log import ParquetLog
 from tasklane.sources.quarantine import Quarantine
 from tasklane.sources.topics import Encoder, FolderTopic
 
@@ -56,6 +58,10 @@ class Workspace:
         """The workspace's own keyed table of that name, which need not exist yet."""
         return ParquetKeyedTable(self.spark, self.path("tables"), name, self.namespace)
 
+    def offset_ranges(self) -> ParquetLog:
+        """The offset ranges that resumed consumers have committed."""
+        return ParquetLog(self.spark, self.path("offset_ranges"), OFFSET_RANGE_SCHEMA)
+
     def rejected_messages(self) -> Quarantine:
         """The messages that ingestion has set aside."""
         return Quarantine.of_messages(self.spark, self.path("quarantine/messages"))

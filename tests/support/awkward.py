@@ -17,7 +17,8 @@ from tests.support.rows import arrow_table, at, item, line, message, record, req
 
 RELEASE_SCHEMA = StructType(
     [StructField(name, LongType()) for name in ("row_id", "revision")]
-    + [StructField(name, StringType()) for name in ("config", "split", "import_raw", *REQUIRED_FIELDS)]
+    + [StructField(name, StringType()) for name in ("config", "split", "import_raw")]
+    + [StructField(name, StringType()) for name in REQUIRED_FIELDS]
 )
 
 HARD_TEXT = 'q" b\\ \\u001F /\r\n\t\b\f\x00\x1f\x7f  é 😀 ,"test": {"a": 1},'
@@ -241,7 +242,7 @@ def _responses() -> list[dict]:
         ("unknown", "a", texts("a b")),
         (None, "a", texts(HARD_TEXT)),
     ]
-    rows = [(n, task, at(n), prompt, outputs, None) for n, (task, prompt, outputs) in enumerate(calls)]
+    rows = [(n, task, at(n), *exchange, None) for n, (task, *exchange) in enumerate(calls)]
     return _named(exports.RESPONSE_SCHEMA, rows + rows[:3])
 
 
@@ -264,5 +265,6 @@ def write_exports(folder: Path, with_rows: bool = True) -> str:
         "model_responses": (_responses, exports.RESPONSE_SCHEMA),
     }
     for name, (build, schema) in tables.items():
-        pq.write_table(arrow_table(build() if with_rows else [], schema), folder / f"{name}.parquet")
+        rows = build() if with_rows else []
+        pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
     return str(folder)

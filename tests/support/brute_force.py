@@ -49,7 +49,7 @@ def kept_probabilities(scores: dict, settings: GenerationSettings = SAMPLING) ->
 
 
 class DrawAudit:
-    """Checks that every draw was allowed, and that each rank came up about as often as it should."""
+    """Checks that every draw was allowed, and that each rank came up about as often as due."""
 
     def __init__(self) -> None:
         self.draws = 0

@@ -29,7 +29,9 @@ def item(task_id: object, **fields: object) -> dict:
     return {**{name: name.upper() for name in REQUIRED_FIELDS}, "task_id": task_id, **fields}
 
 
-def line(line_id: int, value: dict | str | None, config: str = "python", split: str = "test") -> dict:
+def line(
+    line_id: int, value: dict | str | None, config: str = "python", split: str = "test"
+) -> dict:
     text = json.dumps(value) if isinstance(value, dict) else value
     return {"line_id": line_id, "config": config, "split": split, "item_json": text}
 

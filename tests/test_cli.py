@@ -1,25 +1,61 @@
 """The subcommands, run in the tests' session."""
 
+import json
+from inspect import getmembers, isfunction
+
 import pytest
 
-from tasklane.cli import Commands, build_parser
+from tasklane.cli import commands
+from tasklane.cli.deployment import Deployment
+from tasklane.cli.parser import build_parser
+from tasklane.queries import sql
 from tasklane.sources.exports import Exports
 from tasklane.streaming.archive import read_archive
-from tests.support.rows import prompts_by_task
+from tasklane.workspace import Workspace
+from tests.support.compare import assert_matches_sql
+from tests.support.rows import item, prompts_by_task
 
 
 @pytest.fixture
 def run(spark):
     def run_command(*arguments):
         options = build_parser().parse_args(arguments)
-        options.run(Commands(spark, options))
+        options.run(Deployment(spark, options), options)
 
     return run_command
 
 
-def test_a_deployment_from_dataset_to_completions(spark, run, workspace, awkward_dir, capsys):
-    path = Exports(spark, awkward_dir).path
-    here = ("--root", workspace.root, "--namespace", workspace.namespace)
+@pytest.fixture
+def here(workspace):
+    return ("--root", workspace.root, "--namespace", workspace.namespace)
+
+
+@pytest.fixture
+def path(spark, awkward_dir):
+    return Exports(spark, awkward_dir).path
+
+
+@pytest.fixture
+def result_of(spark, run, tmp_path_factory):
+    def run_and_read(*arguments):
+        output = str(tmp_path_factory.mktemp("output") / "result")
+        run(*arguments, "--output", output)
+        return spark.read.parquet(output)
+
+    return run_and_read
+
+
+@pytest.fixture
+def assert_like(awkward_dir):
+    return lambda query, rows: assert_matches_sql(rows, awkward_dir, sql.statement(query))
+
+
+@pytest.fixture
+def filled_topic(spark, workspace, awkward_dir):
+    workspace.topic().append(Exports(spark, awkward_dir).topic().read())
+
+
+def test_a_deployment_from_dataset_to_completions(spark, run, workspace, here, path, capsys):
     model = ("--weights", path("model_weights"), "--greedy")
 
     run("daily-run", *here, "--lines", path("dataset_lines"))
@@ -44,6 +80,58 @@ def test_a_deployment_from_dataset_to_completions(spark, run, workspace, awkward
     assert texts.where("task_id = 'new'").first().generated_text == "b a"
 
 
+def test_a_daily_run_reads_downloaded_files(run, result_of, workspace, here, tmp_path):
+    (tmp_path / "go").mkdir()
+    items = [item("Go/1", prompt="draft"), {"task_id": "Go/2"}, item("Go/1", prompt="final")]
+    (tmp_path / "go" / "dev.jsonl").write_text("\n".join(map(json.dumps, items)))
+    run("daily-run", *here, "--files", str(tmp_path), "--language", "go", "--split", "dev")
+    assert prompts_by_task(workspace.table().read()) == {"Go/1": "final"}
+    assert result_of("quarantined", "lines", *here).first().reason == "missing_fields"
+
+
+def test_publishing_all_languages_delivers_a_report(result_of, assert_like, here, path):
+    releases, lines = ("--releases", path("dataset_releases")), ("--lines", path("dataset_lines"))
+    assert_like("publish_all_languages", result_of("publish-all", *here, *releases))
+    changes = result_of("publish-all", *here, *releases, "--changes-only")
+    assert_like("publish_changes_only", changes)
+    assert_like("publish_until_invalid", result_of("publish-strictly", *here, *lines))
+
+
+def test_a_loaded_table_is_caught_up(run, assert_like, workspace, here, path, filled_topic):
+    run("load", *here, "--records", path("stored_tasks"))
+    run("resume", *here, "--ranges", path("stream_checkpoints"))
+    assert_like("ingest_resume", workspace.table().read())
+
+
+def test_tables_are_rebuilt_from_the_past(run, workspace, here, path, filled_topic):
+    run("restore", *here, "--table", "restored", "--as-of", "2024-04-27T02:00+02:00")
+    assert prompts_by_task(workspace.table("restored").read())["moves"] == "a"
+    history = ("--runs", path("scheduled_runs"), "--releases", path("dataset_releases"))
+    run("backfill", *here, "--topic", "replayed", *history)
+    assert prompts_by_task(workspace.table().read())["same"] == "a"
+
+
+def test_a_compacted_topic_serves_another_workspace(spark, run, assert_like, here, filled_topic):
+    other = Workspace.fresh(spark)
+    run("compact-topic", *here, "--into", other.root)
+    run("ingest", "--root", other.root, "--namespace", other.namespace)
+    assert_like("ingest_topic", other.table().read())
+
+
+def test_a_live_topic_is_measured_and_completed(result_of, assert_like, here, path, filled_topic):
+    assert_like("task_history", result_of("report", "history", *here))
+    texts = result_of("complete-stream", *here, "--weights", path("model_weights"), "--greedy")
+    assert_like("stream_complete_prompts", texts.drop("seq"))
+    first, again = (sorted(result_of("volume", *here).collect()) for _ in range(2))
+    assert first == again != []
+
+
+def test_every_command_is_offered():
+    offered = build_parser().format_help().split()
+    for name, function in getmembers(commands, isfunction):
+        assert function.__module__ != commands.__name__ or name.replace("_", "-") in offered
+
+
 def test_a_query_is_run_by_name(run, awkward_dir, capsys):
     run("query", "hot_tasks", "--data", awkward_dir)
     assert "hot" in capsys.readouterr().out

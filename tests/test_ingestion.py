@@ -156,9 +156,9 @@ def test_resuming_records_the_new_position(
 
 def test_a_backfill_can_be_done_in_parts_and_repeated(spark, awkward_dir, ingestion):
     exports = Exports(spark, awkward_dir)
-    target = (ingestion.topic, ingestion.table, ingestion.quarantine, ingestion.checkpoint)
-    runs.backfill(exports.runs().where("run_id IN (2, 6)"), exports.releases(), *target)
-    result = runs.backfill(exports.runs(), exports.releases(), *target)
+    runs.backfill(exports.runs().where("run_id IN (2, 6)"), exports.releases(), ingestion)
+    runs.backfill(exports.runs(), exports.releases(), ingestion)
+    result = runs.backfilled_records(exports.runs(), exports.releases(), ingestion.table)
     assert_matches_sql(result, awkward_dir, sql.statement("backfill_runs"))
 
 
@@ -168,6 +168,13 @@ def test_a_compacted_topic_ingests_to_the_same_table(spark, awkward_dir, ingesti
     assert_matches_sql(ingestion.table.read(), awkward_dir, sql.statement("ingest_topic"))
 
 
+def test_restoring_refuses_a_table_that_holds_records(ingestion):
+    send(ingestion, message(0, record("a"), hours=2))
+    ingestion.run()
+    with pytest.raises(ValueError, match="empty table"):
+        restore_as_of(ingestion.topic, at(1), ingestion.table)
+
+
 def test_restoring_refuses_an_instant_without_a_zone(ingestion):
     with pytest.raises(ValueError, match="time zone"):
         restore_as_of(ingestion.topic, at(0).replace(tzinfo=None), ingestion.table)

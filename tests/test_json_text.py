@@ -20,7 +20,9 @@ few_large_examples = settings(
 texts = st.text() | st.text('"\\u001F,:{}[] \n\x1f\x7fé😀test')
 plain_values = st.none() | st.booleans() | st.integers() | st.text("ab é")
 nested_values = st.recursive(
-    plain_values, lambda inner: st.lists(inner) | st.dictionaries(st.text("ab"), inner), max_leaves=4
+    plain_values,
+    lambda inner: st.lists(inner) | st.dictionaries(st.text("ab"), inner),
+    max_leaves=4,
 )
 names = st.sampled_from(["task_id", "prompt", "test", "TASK_ID", "other"])
 documents = st.dictionaries(names, texts | nested_values) | nested_values

@@ -24,7 +24,8 @@ def join_kind(request, monkeypatch):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, join_kind, how):
     facts = spark.range(60).withColumn("key", F.when(F.col("id") > 3, F.col("id") % 3))
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (1, None), (None, "c")], "key long, v string")
+    pairs = [(0, "a"), (0, "b"), (1, None), (None, "c")]
+    lookup = spark.createDataFrame(pairs, "key long, v string")
     joined = joins.lookup_join(facts, lookup, ["key"], how)
     assert ("BroadcastHashJoin" in physical_plan(joined)) == (join_kind == "broadcast")
     assert Counter(joined.collect()) == Counter(facts.join(lookup, "key", how).collect())
@@ -43,7 +44,8 @@ def test_range_join_finds_exactly_the_containing_ranges(spark, join_kind):
     extremes = [-(2**63), -1, 0, 2**63 - 1]
 
     def number():
-        return chance.choice([*extremes, *[chance.randrange(-(2**b), 2**b) for b in (3, 6, 20, 50)]])
+        ordinary = [chance.randrange(-(2**bits), 2**bits) for bits in (3, 6, 20, 50)]
+        return chance.choice(extremes + ordinary)
 
     points = [(chance.randrange(2), number()) for _ in range(200)]
     ranges = [(chance.randrange(2), number(), number()) for _ in range(30)]

@@ -41,10 +41,11 @@ def main_topic_rows(data_dir):
 def test_inspection_hands_over_every_row(spark, data_dir):
     received = streams.inspect_stream(spark, data_dir)
     assert received.columns == ["batch_id", "partition_id", "msg_offset", *RECORD_FIELDS]
-    assert Counter(map(tuple, received.collect())) == Counter(
-        (0, row["partition_id"], row["msg_offset"], *brute_force.parse(row["msg_value"]).values())[:-1]
-        for row in main_topic_rows(data_dir)
-    )
+    expected = Counter()
+    for row in main_topic_rows(data_dir):
+        *fields, _ = brute_force.parse(row["msg_value"]).values()
+        expected[0, row["partition_id"], row["msg_offset"], *fields] += 1
+    assert Counter(map(tuple, received.collect())) == expected
 
 
 def test_the_preview_is_bounded(workspace, topic, capsys):
