@@ -13,8 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Spark accepts single quotes and NaN unless told otherwise; neither is JSON.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    # Spark accepts single quotes and NaN unless told otherwise; neither is JSON.
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # The usual limit spares skipped strings, so a text's fate would depend on the fields asked for.
+    "maxStringLen": str(2**31 - 1),
+}
 _WITH_NULLS = {"ignoreNullFields": "false"}
 _LEADING_SPACE = r"\A[ \t\r\n]*+"
 

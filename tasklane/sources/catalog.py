@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tasklane.schema import DEFAULT_NAMESPACE, DEFAULT_TABLE, RECORD_SCHEMA
+from tasklane.sources.files import Folder
 
 
 def quoted_name(*parts: str) -> str:
@@ -28,9 +29,13 @@ def register_export(
     spark: SparkSession, path: str, table: str = DEFAULT_TABLE, namespace: str = DEFAULT_NAMESPACE
 ) -> None:
     """Make a Parquet export of a keyed table readable by name, without copying it."""
+    # The catalog would look for a relative path under the namespace, and read no files as no rows.
+    export = Folder(spark, path)
+    if not export.exists():
+        raise FileNotFoundError(f"There is no export at {export.absolute_path()}")
     spark.sql(
         f"CREATE TABLE {quoted_name(namespace, table)} ({RECORD_SCHEMA.toDDL()}) "
-        f"USING parquet LOCATION {quoted_text(path)}"
+        f"USING parquet LOCATION {quoted_text(export.absolute_path())}"
     )
 
 

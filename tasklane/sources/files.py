@@ -22,6 +22,10 @@ class Folder:
         """The folder's path from the root, with the scheme of its file system."""
         return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        return self._file_system.exists(self._hadoop_path(self.path))
+
     def create(self) -> None:
         """Create the folder and its parents if absent."""
         self._file_system.mkdirs(self._hadoop_path(self.path))

@@ -21,8 +21,8 @@ RELEASE_SCHEMA = StructType(
     + [StructField(name, StringType()) for name in REQUIRED_FIELDS]
 )
 
-HARD_TEXT = 'q" b\\ \\u001F /\r\n\t\b\f\x00\x1f\x7f  é 😀 ,"test": {"a": 1},'
-LOOKALIKE_IDS = ["Go/1", "go/1", "Go/1 ", "Go/10", "Go/2", "café", "café", "￿", "😀"]
+HARD_TEXT = 'q" b\\ \\u001F /\r\n\t\b\f\x00\x1f\x7f \u00a0é\u2028😀 ,"test": {"a": 1},'
+LOOKALIKE_IDS = ["Go/1", "go/1", "Go/1 ", "Go/10", "Go/2", "café", "cafe\u0301", "\uffff", "😀"]
 FAR_OFFSET = 2**45
 
 UNUSABLE_VALUES = [
@@ -40,7 +40,7 @@ UNUSABLE_VALUES = [
     '{"task_id": "cut", "prompt": "off',
     '{"task_id": "raw\nbreak"}',
     '{"prompt": {"a": 1 2}, "task_id": "broken inside"}',
-    '﻿{"task_id": "byte order mark"}',
+    '\ufeff{"task_id": "byte order mark"}',
     '{"TASK_ID": "upper"}',
     '{"task_id": null}',
     '{"task_id": ""}',
@@ -168,7 +168,7 @@ def _runs() -> list[dict]:
 
 
 def _stored_tasks() -> list[dict]:
-    prompts = [None, "", " \v\f", "a\r\nb", "a b", "loop", "x " * 198 + "a", "a " * 200, "é"]
+    prompts = [None, "", " \v\f", "a\r\nb", "a\u00a0b", "loop", "x " * 198 + "a", "a " * 200, "é"]
     rows = [record(f"prompt/{number}", prompt=prompt) for number, prompt in enumerate(prompts)]
     rows += [record(task_id, prompt=HARD_TEXT, import_=None) for task_id in LOOKALIKE_IDS]
     return rows + [
@@ -206,7 +206,7 @@ def _weights() -> list[dict]:
         ("loop", 150, "a", 2.0),
         ("loop", 0, "never", 9.0),
         ("é", 1, "😀", 1.0),
-        ("é", 1, "￿", 1.0),
+        ("é", 1, "\uffff", 1.0),
     ]
     return _named(exports.WEIGHT_SCHEMA, weights)
 

@@ -14,13 +14,18 @@ from tasklane.schema import RECORD_FIELDS
 END = "</s>"
 
 
+def leading_value(text: str) -> object:
+    """The first complete JSON value of a text, or None."""
+    try:
+        return json.JSONDecoder(parse_constant=int).raw_decode(text.lstrip(" \t\r\n"))[0]
+    except ValueError:
+        return None
+
+
 def parse(value: bytes | None) -> dict:
     """The record fields and the reject reason of a message's value."""
     text = (value or b"").decode(errors="replace").lstrip(" \t\r\n")
-    try:
-        document, _ = json.JSONDecoder(parse_constant=int).raw_decode(text)
-    except ValueError:
-        document = None
+    document = leading_value(text)
     if not isinstance(document, dict):
         return {**dict.fromkeys(RECORD_FIELDS), "reason": "malformed" if text else "empty"}
     fields = {name: _as_text(document.get(name)) for name in RECORD_FIELDS}
@@ -28,9 +33,12 @@ def parse(value: bytes | None) -> dict:
 
 
 def _as_text(value: object) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if value is None:
+        return None
+    if not isinstance(value, str):
+        value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    # Half of a surrogate pair has no UTF-8 form, and becomes '?' in any table.
+    return value.encode(errors="replace").decode()
 
 
 def tokens(text: str) -> list[str]:

@@ -6,6 +6,7 @@ import json
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tasklane.functions.json_text import ascii_json, compact_json
 from tasklane.operators.messages import decoded_messages, parse_messages
@@ -86,6 +87,12 @@ def test_parsing_only_the_key_still_checks_the_whole_value(spark, value, task_id
     assert (row.task_id, row.reason) == (task_id, reason)
 
 
+def test_a_string_of_any_length_is_parsed_whole(spark):
+    value = F.format_string('{"task_id": "a", "test": "%s"}', F.repeat(F.lit("x"), F.col("id")))
+    rows = spark.range(20_100_000, 20_100_001, numPartitions=1).select(value.alias("msg_value"))
+    assert parse_messages(rows).select("reason", F.length("test")).first() == (None, 20_100_000)
+
+
 @few_large_examples
 @given(st.lists(st.tuples(texts | st.none(), texts | st.none()), min_size=30, max_size=60))
 def test_both_encodings_keep_any_text(spark, pairs):

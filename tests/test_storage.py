@@ -1,6 +1,7 @@
 """The Parquet log and the keyed tables, above all when a write or a compaction goes wrong."""
 
 import logging
+import os
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tasklane.operators.writes import request_writes
 from tasklane.plans.maintenance import load_snapshot, upsert_requests
+from tasklane.queries.tables import read_prompts
 from tasklane.schema import RECORD_SCHEMA
 from tasklane.sources import keyed_table, parquet_log
 from tasklane.sources.cassandra import CassandraTable, timed_rows
@@ -138,6 +140,13 @@ def test_reading_an_absent_table_fails(spark, workspace):
         read_table(spark, "absent")
 
 
+def test_an_export_is_found_by_a_relative_path_and_missed_loudly(spark, awkward_dir, tmp_path):
+    prompts = prompts_by_task(read_prompts(spark, os.path.relpath(awkward_dir)))
+    assert prompts == prompts_by_task(read_prompts(spark, awkward_dir)) != {}
+    with pytest.raises(FileNotFoundError, match="stored_tasks"):
+        read_prompts(spark, str(tmp_path))
+
+
 def test_a_table_is_found_again_by_a_catalog_that_has_forgotten_it(spark, workspace, table):
     upsert(table, request(1, 1, "a", prompt="old"), request(2, 2, "a", prompt="new"))
     table.compact()

@@ -105,7 +105,7 @@ def test_the_archive_loses_and_doubles_nothing(spark, tmp_path, topic):
     send(topic, message(9, b"\xff"))
     wait_for(start_archive(topic, folder, str(checkpoint)))
     archived = [row.value for row in read_archive(spark, folder).collect()]
-    assert Counter(archived) == Counter([*values, "�"])
+    assert Counter(archived) == Counter([*values, "\ufffd"])
 
 
 @pytest.mark.parametrize("max_segments", [parquet_log.MAX_SEGMENTS, 2])
