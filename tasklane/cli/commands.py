@@ -92,7 +92,7 @@ def tail(site: Deployment, options: Namespace) -> None:
 def archive(site: Deployment, options: Namespace) -> None:
     """Append the topic's raw values to the workspace's JSON archive."""
     folder, checkpoint = site.stream_folders("archive")
-    wait_for(start_archive(site.topic, folder, checkpoint, options.continuous))
+    wait_for(start_archive(site.topic, folder, checkpoint, options.continuous, options.compression))
 
 
 def volume(site: Deployment, options: Namespace) -> None:

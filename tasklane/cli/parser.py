@@ -44,6 +44,7 @@ def _options_by_command() -> dict[Callable, list[Options]]:
     output = _option("--output", help="a new folder for the result; without it, a preview")
     releases = _required("--releases", _RELEASES)
     changes_only = _option("--changes-only", action="store_true", help="skip unchanged tasks")
+    compression = _option("--compression", default="none", help="such as gzip; default none")
     consumer = _option("--consumer", default="ingest", help=_SHOW_DEFAULT)
     ranges = _required("--ranges", "Parquet table of the offset ranges that consumers logged")
     runs = _required("--runs", "Parquet table of the scheduled runs")
@@ -61,7 +62,7 @@ def _options_by_command() -> dict[Callable, list[Options]]:
         commands.backfill: [_workspace, _topic_name, _table_name, runs, releases],
         commands.inspect: [_workspace, *topic, stream],
         commands.tail: [_workspace, *topic],
-        commands.archive: [_workspace, *topic, stream],
+        commands.archive: [_workspace, *topic, stream, compression],
         commands.volume: [_workspace, *topic, stream, output],
         commands.report: [report, _workspace, *topic, output],
         commands.compact_topic: [_workspace, *topic, _required("--into", "the other workspace")],

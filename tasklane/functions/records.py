@@ -24,13 +24,17 @@ def content_digest() -> Column:
     return text_digest(F.concat_ws(",", *lengths, *VALUE_FIELDS))
 
 
-def field_hashes() -> Column:
-    """A struct with a short hash of each field, to name the fields in which two records differ."""
-    return F.struct(*[F.xxhash64(name).alias(name) for name in VALUE_FIELDS])
+def fingerprint() -> Column:
+    """A struct that stands for the record's content at a tenth of its size.
+
+    Its `digest` decides whether two records differ; a short hash of each field then tells where.
+    """
+    hashes = [F.xxhash64(name).alias(name) for name in VALUE_FIELDS]
+    return F.struct(content_digest().alias("digest"), *hashes)
 
 
 def differing_fields(left: Column, right: Column) -> Column:
-    """The names of the fields in which two structs differ, in record order, joined by commas."""
+    """The fields in which two fingerprints differ, in record order, joined by commas."""
     return F.concat_ws(
         ",", *[F.when(~left[name].eqNullSafe(right[name]), name) for name in VALUE_FIELDS]
     )

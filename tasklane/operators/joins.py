@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 32 * 2**20
 SALTS = 32
 
-# A range is cut into at most 2**12 bins; a longer one moves to bins that are 2**12 times wider.
-_BINS_PER_RANGE_BITS = 12
+# A range is cut into at most 2**6 bins; a longer one moves to bins that are 2**6 times wider.
+_BINS_PER_RANGE_BITS = 6
+# One task can take a bin with up to 2**20 points.
+_TASK_BIN_BITS = 20
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salts: Column | int = SALTS,
 ) -> DataFrame:
     """Join `facts` to `lookup` without ever gathering a hot key in one task.
 
@@ -25,16 +31,21 @@ def lookup_join(
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how)
+    return salted_join(facts, lookup, on, how, salts)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: int = SALTS
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salts: Column | int = SALTS,
 ) -> DataFrame:
     """Join with each key's facts spread over `salts` groups, each with a copy of its lookup rows.
 
     The salt is the number of the partition that a fact comes from. It separates even identical
-    rows and, unlike a random salt, comes out the same when a lost task runs again.
+    rows and, unlike a random salt, comes out the same when a lost task runs again. `salts` may be
+    an expression of the join's keys, so that only keys that can be hot are copied.
     """
     spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -48,12 +59,16 @@ def range_join(
     point: Column,
     between: tuple[Column, Column],
     bin_bits: int,
+    distinct_points: bool = False,
 ) -> DataFrame:
     """Pair each point with the ranges of its key that contain it. Both ends are included.
 
     Points and ends are integers. Ranges are cut into bins of 2**`bin_bits` and joined by bin,
-    so a point meets only the ranges near it and not all those of its key. Very long ranges get
-    wider bins, which bounds their number even if a range has no real end.
+    so a point meets only the ranges near it and not all those of its key. Long ranges get wider
+    bins, which bounds their number even if a range has no real end.
+
+    `distinct_points` promises that no key has a point twice. A narrow bin then cannot be hot, and
+    is not salted if the ranges are too many to broadcast.
     """
     first, last = between
     widths = range(bin_bits, 64, _BINS_PER_RANGE_BITS)
@@ -71,5 +86,7 @@ def range_join(
     binned_points = points.withColumn("_bin_bits", F.explode(F.lit(widths_in_use))).withColumn(
         "_bin", bin_of(point)
     )
-    nearby = lookup_join(binned_points, binned_ranges, [*on, "_bin_bits", "_bin"])
+    is_light = F.lit(distinct_points) & (F.col("_bin_bits") <= _TASK_BIN_BITS)
+    salts = F.when(is_light, 1).otherwise(SALTS)
+    nearby = lookup_join(binned_points, binned_ranges, [*on, "_bin_bits", "_bin"], salts=salts)
     return nearby.where(point.between(first, last)).drop("_bin_bits", "_bin")

@@ -34,8 +34,11 @@ def unread_messages(messages: DataFrame, committed: DataFrame) -> DataFrame:
     return joined.where(is_unread()).select(*messages.columns)
 
 
-def covered_messages(messages: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each message once for every range that covers it, with its `consumer` and `batch_id`."""
+def covered_messages(messages: DataFrame, ranges: DataFrame, distinct: bool = False) -> DataFrame:
+    """Each message once for every range that covers it, with its `consumer` and `batch_id`.
+
+    `distinct` promises that `messages` holds no redeliveries, which makes a large join cheaper.
+    """
     return range_join(
         messages,
         ranges.select("consumer", "batch_id", *PARTITION, "start_offset", "end_offset"),
@@ -43,6 +46,7 @@ def covered_messages(messages: DataFrame, ranges: DataFrame) -> DataFrame:
         point=F.col("msg_offset"),
         between=(F.col("start_offset"), F.col("end_offset") - 1),
         bin_bits=_OFFSET_BIN_BITS,
+        distinct_points=distinct,
     ).drop("start_offset", "end_offset")
 
 

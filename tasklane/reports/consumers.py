@@ -18,7 +18,7 @@ def batch_sizes(ranges: DataFrame, messages: DataFrame) -> DataFrame:
     """The `messages` and `value_bytes` of every planned micro-batch, and whether it committed."""
     sizes = messages.select(*POSITION, F.octet_length("msg_value").alias("size")).distinct()
     totals = (
-        covered_messages(sizes, ranges)
+        covered_messages(sizes, ranges, distinct=True)
         .groupBy(*_BATCH)
         .agg(F.count("*").alias("messages"), F.sum("size").alias("value_bytes"))
     )

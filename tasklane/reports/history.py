@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasklane.functions.clock import utc_day
-from tasklane.functions.records import content_digest, differing_fields, field_hashes, has_key
+from tasklane.functions.records import content_digest, differing_fields, fingerprint, has_key
 from tasklane.operators.messages import accepted_messages
 from tasklane.operators.sliced_window import SlicedWindow
 from tasklane.schema import KEY, MESSAGE_ORDER, REQUEST_ORDER
@@ -22,13 +22,12 @@ def task_versions(messages: DataFrame) -> DataFrame:
     content starts a new one. `valid_to` is null for the current version.
     """
     window = SlicedWindow([KEY], MESSAGE_ORDER)
-    content = F.struct(content_digest().alias("digest"), field_hashes().alias("fields"))
-    writes = accepted_messages(messages).select(KEY, *MESSAGE_ORDER, content.alias("content"))
+    writes = accepted_messages(messages).select(KEY, *MESSAGE_ORDER, fingerprint().alias("content"))
     writes = window.slice_by_sorting(writes.distinct())
     writes = window.with_previous(writes, "before", F.col("content"))
 
     is_change = F.col("content.digest") != F.col("before.digest")
-    changed = F.when(is_change, differing_fields(F.col("content.fields"), F.col("before.fields")))
+    changed = F.when(is_change, differing_fields(F.col("content"), F.col("before")))
     numbered = window.with_running_count(writes, "changes", is_change)
 
     # The message that opens a version also closes the one before, so it reports to both.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasklane.functions.records import differing_fields, has_key
+from tasklane.functions.records import differing_fields, fingerprint, has_key
 from tasklane.functions.tokens import token_count
 from tasklane.generation.settings import SAMPLING
 from tasklane.operators.latest import latest_per_key
@@ -16,8 +16,12 @@ PREVIEW_ROWS = 20
 
 
 def first_records(records: DataFrame, count: int) -> DataFrame:
-    """The `count` rows with the bytewise smallest task ids, found without sorting the table."""
-    return records.orderBy(KEY).limit(count)
+    """The `count` rows with the bytewise smallest task ids, found without sorting the table.
+
+    The ids are found first, so that other fields are read only from blocks that hold one of them.
+    """
+    last_id = records.select(KEY).orderBy(KEY).limit(count).agg(F.max(KEY)).scalar()
+    return records.where(F.col(KEY) <= last_id).orderBy(KEY).limit(count)
 
 
 def preview(records: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
@@ -82,10 +86,12 @@ def disagreements(releases: DataFrame, stored: DataFrame) -> DataFrame:
     """The tasks on which the table and the newest releases disagree.
 
     The `status` is 'missing' from the table, 'extra' in it, or 'different' in `differing_fields`.
+    Only fingerprints are shuffled.
     """
     current = records_of(releases, newest_revisions(releases)).where(has_key())
-    content = F.struct(*VALUE_FIELDS)
-    expected = latest_per_key(current, [KEY], ["row_id"]).select(KEY, content.alias("expected"))
+    content = fingerprint()
+    versions = current.select(KEY, "row_id", content.alias("expected"))
+    expected = latest_per_key(versions, [KEY], ["row_id"])
     pairs = expected.join(stored.select(KEY, content.alias("actual")), KEY, "full")
 
     left, right = F.col("expected"), F.col("actual")

@@ -21,7 +21,8 @@ def read_split(
 
     The split may be one file (`python/test.jsonl`), shards (`python/test-00000-of-00002.parquet`)
     or a folder (`python/test/`). Parquet files come back as a release, and any others as JSON
-    lines. Ids rise in the order of the files' names and of the items in them, with gaps.
+    lines. Ids rise in the order of the files' names and of the items in them, with gaps. Those of
+    lines depend on how Spark splits the files, so checkpoint them if several jobs must agree.
     """
     pattern = f"{folder}/{language}/{split}{{,.*,-[0-9]*}}"
     files = spark.read.load(pattern, format="binaryFile")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.functions.json_text import compact_json
+from tasklane.operators.joins import lookup_join
 from tasklane.schema import DEFAULT_TOPIC, KEY, MESSAGE_SCHEMA, RECORD_FIELDS
+from tasklane.session import checkpointed
 from tasklane.sources.topics import Encoder
 
 # The connector's name for each column of a message.
@@ -41,13 +43,17 @@ class KafkaTopic:
 
         Tasks send in parallel, so one write keeps no order. Rather than route all versions of a
         task through one producer, its last version is sent in a second write, after the others.
+        Unless very many records are superseded, only their ids are shuffled.
         """
+        value = self.encode(RECORD_FIELDS).cast("binary").alias("value")
         if order is None:
-            self._send(records)
+            self._send(records.select(value))
             return
-        last_versions = records.groupBy(KEY).agg(F.max(order).alias(order)).select(order)
-        self._send(records.join(last_versions, order, "left_anti"))
-        self._send(records.join(last_versions, order, "left_semi"))
+        encoded = checkpointed(records.select(KEY, order, value))
+        last_versions = encoded.groupBy(KEY).agg(F.max(order).alias(order))
+        superseded = checkpointed(encoded.select(order).join(last_versions, order, "left_anti"))
+        for how in ("left_semi", "left_anti"):
+            self._send(lookup_join(encoded, superseded, [order], how, salts=1).select("value"))
 
     def read(self) -> DataFrame:
         """See `Topic.read`."""
@@ -69,8 +75,7 @@ class KafkaTopic:
         )
         return _as_messages(self.spark.readStream.load(format="kafka", **options))
 
-    def _send(self, records: DataFrame) -> None:
-        values = records.select(self.encode(RECORD_FIELDS).cast("binary").alias("value"))
+    def _send(self, values: DataFrame) -> None:
         values.write.save(format="kafka", mode="append", **self._options(topic=self.name))
 
     def _options(self, **defaults: str) -> dict[str, str]:

@@ -23,6 +23,7 @@ from tasklane.sources.catalog import create_namespace, quoted_name, quoted_text,
 from tasklane.sources.parquet_log import SEGMENT, ParquetLog
 
 _KEY_PROPERTY = "primary_key"
+_LOG_PROPERTY = "log_path"
 # Ends the name of a segment that holds at most one write of each task.
 _FOLDED = "-folded"
 
@@ -81,7 +82,9 @@ class ParquetKeyedTable:
         newest_first = ", ".join(f"{name} DESC" for name in STAMP)
         self.spark.sql(
             f"""
-            CREATE VIEW IF NOT EXISTS {self._view} TBLPROPERTIES ('{_KEY_PROPERTY}' = '{KEY}') AS
+            CREATE VIEW IF NOT EXISTS {self._view} TBLPROPERTIES (
+                '{_KEY_PROPERTY}' = '{KEY}', '{_LOG_PROPERTY}' = {quoted_text(self.log.path)}
+            ) AS
             SELECT {", ".join(RECORD_FIELDS)}
             FROM (
                 SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY {newest_first}) AS recency
@@ -90,6 +93,8 @@ class ParquetKeyedTable:
             WHERE recency = 1
             """
         )
+        if (registered := self._property(_LOG_PROPERTY)) != self.log.path:
+            raise ValueError(f"{self._view} is taken ({registered}); choose another namespace")
         self._sync_catalog()
 
     def upsert(self, writes: DataFrame, once_per: str | None = None, folded: bool = False) -> None:
@@ -130,7 +135,7 @@ class ParquetKeyedTable:
     def describe(self) -> DataFrame:
         """One row for each column that the catalog shows to readers, with the table's size."""
         table = read_table(self.spark, self.name, self.namespace)
-        key = self.spark.sql(f"SHOW TBLPROPERTIES {self._view} ('{_KEY_PROPERTY}')").first().value
+        key = self._property(_KEY_PROPERTY)
         columns = [
             F.struct(
                 F.lit(number).alias("column_no"),
@@ -143,6 +148,9 @@ class ParquetKeyedTable:
         size = table.agg(F.count("*").alias("table_rows"))
         return size.select(F.inline(F.array(*columns)), "table_rows")
 
+    def _property(self, name: str) -> str:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self._view} ('{name}')").first().value
+
     def _sync_catalog(self) -> None:
         live, retired = self.log.segments()
         self._attach(live)

@@ -108,7 +108,8 @@ class FolderTopic:
         if limit is None:
             cores = self.spark.sparkContext.defaultParallelism
             limit = {"maxBytesPerTrigger": cores * BATCH_BYTES_PER_CORE}
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**limit)
+        # By default a stream skips files that are a week older than others, such as a late dump.
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(maxFileAge="36500d", **limit)
         return self._own(reader.parquet(self.path, recursiveFileLookup=True))
 
     def stream_from_latest(self, checkpoint: str) -> DataFrame:

@@ -13,15 +13,17 @@ from tasklane.streaming.runner import start_stream
 
 
 def start_archive(
-    topic: Topic, folder: str, checkpoint: str, continuous: bool = False
+    topic: Topic, folder: str, checkpoint: str, continuous: bool = False, compression: str = "none"
 ) -> StreamingQuery:
     """Append a line `{"value": text}` to `folder` for each message. Both folders are created.
 
     Spark's file sink logs the files of each finished batch, so a restart loses and doubles nothing.
+    `compression` is a codec of Spark's JSON writer, such as 'gzip', and may change between runs.
     """
     values = topic.stream().select(message_text().alias("value"))
     writer = values.writeStream.outputMode("append").format("json")
-    return start_stream(writer.options(path=folder, ignoreNullFields=False), checkpoint, continuous)
+    writer = writer.options(path=folder, ignoreNullFields=False, compression=compression)
+    return start_stream(writer, checkpoint, continuous)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

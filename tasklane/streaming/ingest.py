@@ -16,13 +16,10 @@ from tasklane.operators.messages import (
 from tasklane.operators.positions import unread_messages
 from tasklane.operators.writes import message_writes
 from tasklane.schema import KEY
-from tasklane.session import cached
 from tasklane.sources.keyed_table import KeyedTable
 from tasklane.sources.quarantine import Quarantine
 from tasklane.sources.topics import Topic
-from tasklane.streaming.runner import batch_key, start_stream, wait_for
-
-_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+from tasklane.streaming.runner import batch_key, cached_batch, start_stream, wait_for
 
 
 @dataclass(frozen=True)
@@ -67,11 +64,9 @@ class Ingestion:
         return start_stream(writer, self.checkpoint, continuous)
 
     def _write(self, batch: DataFrame, key: str) -> None:
-        # Lets a small batch become few files. The session is the stream's own, not the caller's.
-        batch.sparkSession.conf.set(_COALESCE_CACHED_PLANS, True)
         # The key alone decides a message's fate; only those that get written are parsed in full.
         routed = parse_messages(batch, [KEY])
-        with cached(routed if self.keep_history else without_superseded(routed)) as kept:
+        with cached_batch(routed if self.keep_history else without_superseded(routed)) as kept:
             writes = message_writes(kept.where(is_accepted()))
             self.table.upsert(writes, once_per=key, folded=not self.keep_history)
             self.quarantine.add(kept.where(~is_accepted()), once_per=key)

@@ -14,11 +14,10 @@ from pyspark.sql.streaming import listener
 
 from tasklane.functions.clock import utc_day
 from tasklane.operators.messages import parse_messages
-from tasklane.session import cached
 from tasklane.sources.files import Folder
 from tasklane.sources.parquet_log import WRITE_OPTIONS
 from tasklane.sources.topics import FolderTopic
-from tasklane.streaming.runner import BatchHandler, catch_up, start_stream, supervised
+from tasklane.streaming.runner import BatchHandler, cached_batch, catch_up, start_stream, supervised
 from tasklane.workspace import Workspace
 
 _OBSERVATION = "replayed"
@@ -85,8 +84,7 @@ def replay_by_day(messages: DataFrame, handle: BatchHandler | None = None) -> Da
         if handle is None:
             parse_messages(batch).write.save(format="noop", mode="append")
         else:
-            # Cached, so that a handler with several actions does not multiply the input rows.
-            with cached(batch):
+            with cached_batch(batch):
                 handle(parse_messages(batch), batch_id)
         # The stream waits for this function, so it can never see a day that has half arrived.
         release_next_day()

@@ -5,17 +5,27 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tasklane.session import cached
+
 logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 REPORT_SECONDS = 10.0
 
+_CACHE_SETTINGS = {
+    # Lets a small batch shrink to few partitions, and so to few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+    # A cached block must stay under 2 GB even if every message is as large as brokers allow.
+    "spark.sql.inMemoryColumnarStorage.batchSize": 1000,
+    "spark.sql.inMemoryColumnarStorage.compressed": False,
+}
+
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, continuous: bool) -> StreamingQuery:
     """Start from `checkpoint`, and run until stopped or only until the present input is used up."""
@@ -68,5 +78,16 @@ def batch_key(batch: DataFrame, batch_id: int) -> str:
     return f"{stream_id}-{batch_id}"
 
 
+def cached_batch(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Inside a batch handler: keep the batch, or rows made from it, for several actions.
+
+    Every action on an uncached batch reads the topic again and inflates the stream's figures.
+    """
+    # A batch belongs to its stream's own copy of the session, so the caller's is not changed.
+    for name, value in _CACHE_SETTINGS.items():
+        rows.sparkSession.conf.set(name, value)
+    return cached(rows)
+
+
 def _log_status(query: StreamingQuery) -> None:
     logger.info("Stream %s: %s; latest progress: %s", query.id, query.status, query.lastProgress)

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tasklane.operators.messages import message_text, parse_messages
 from tasklane.schema import RECORD_FIELDS
-from tasklane.session import cached
 from tasklane.sources.topics import Topic
-from tasklane.streaming.runner import BatchHandler, start_stream
+from tasklane.streaming.runner import BatchHandler, cached_batch, start_stream
 
 PREVIEW_ROWS = 20
 
@@ -59,9 +58,8 @@ def _watcher(
     cell_width: int,
 ) -> BatchHandler:
     def preview_and_handle(messages: DataFrame, batch_id: int) -> None:
-        # Every action on an uncached batch reads the topic again and inflates the stream's
-        # figures. Raw bytes are far cheaper to cache than parsed text.
-        with cached(messages):
+        # Raw bytes are far cheaper to cache than parsed text.
+        with cached_batch(messages):
             batch = shape(messages)
             print(f"Batch {batch_id}: {messages.count()} rows")
             batch.show(preview_rows, truncate=cell_width)

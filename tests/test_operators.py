@@ -39,7 +39,8 @@ def test_salting_spreads_identical_rows_of_a_hot_key(spark, many_partitions):
     assert max(sizes) < 3200 / 3
 
 
-def test_range_join_finds_exactly_the_containing_ranges(spark, join_kind):
+@pytest.mark.parametrize("distinct_points", [False, True])
+def test_range_join_finds_exactly_the_containing_ranges(spark, join_kind, distinct_points):
     chance = random.Random(1)
     extremes = [-(2**63), -1, 0, 2**63 - 1]
 
@@ -48,6 +49,8 @@ def test_range_join_finds_exactly_the_containing_ranges(spark, join_kind):
         return chance.choice(extremes + ordinary)
 
     points = [(chance.randrange(2), number()) for _ in range(200)]
+    if distinct_points:
+        points = sorted(set(points))
     ranges = [(chance.randrange(2), number(), number()) for _ in range(30)]
     joined = joins.range_join(
         spark.createDataFrame(points, "key int, at long"),
@@ -56,6 +59,7 @@ def test_range_join_finds_exactly_the_containing_ranges(spark, join_kind):
         point=F.col("at"),
         between=(F.col("low"), F.col("high")),
         bin_bits=2,
+        distinct_points=distinct_points,
     )
     assert Counter(map(tuple, joined.select("key", "at", "low", "high").collect())) == Counter(
         (key, at, low, high)

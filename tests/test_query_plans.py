@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tasklane.queries.index import QUERIES
+from tasklane.reports.table import first_records
+from tasklane.sources.exports import Exports
 from tests.support.plans import physical_plan
 
 
@@ -60,6 +62,13 @@ def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(config,python), EqualTo(split,test)" in plan_of("scan_release")
 
 
+def test_first_records_are_fetched_by_a_filter_on_their_ids(spark, sample_dir, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    plan = physical_plan(first_records(Exports(spark, sample_dir).stored_tasks(), 20))
+    assert "ReadSchema: struct<task_id:string>" in plan
+    assert re.search(r"DataFilters: .*task_id#\d+ <= Subquery", plan)
+
+
 def test_reading_prompts_from_a_keyed_table_skips_the_other_fields(spark, sample_dir):
     prompts = QUERIES["bulk_upsert"](spark, sample_dir).select("prompt")
     assert "canonical_solution" not in physical_plan(prompts)

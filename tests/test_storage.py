@@ -133,6 +133,11 @@ def test_default_names_are_readable_by_plain_sql(spark, tmp_path):
     assert spark.sql("SELECT * FROM spark_streams.humaneval_data").first().asDict() == record("a")
 
 
+def test_two_workspaces_cannot_share_a_tables_name(spark, tmp_path, table):
+    with pytest.raises(ValueError, match="another namespace"):
+        Workspace.at(spark, str(tmp_path), table.namespace).table().create()
+
+
 def test_reading_an_absent_table_fails(spark, workspace):
     with pytest.raises(AnalysisException):
         workspace.table().read()

@@ -1,6 +1,7 @@
 """The streams that watch, archive, measure and complete a topic."""
 
 import logging
+import os
 import time
 from collections import Counter
 from itertools import accumulate
@@ -14,6 +15,7 @@ from tasklane.queries import streams
 from tasklane.schema import DEFAULT_TOPIC, RECORD_FIELDS
 from tasklane.sources import parquet_log
 from tasklane.sources.exports import Exports
+from tasklane.sources.topics import FolderTopic
 from tasklane.streaming.archive import read_archive, start_archive
 from tasklane.streaming.completions import CompletionTable
 from tasklane.streaming.progress import replay_by_day
@@ -94,7 +96,20 @@ def test_a_tail_that_died_on_its_way_to_the_end_gets_no_earlier_messages(workspa
     handle.assert_not_called()
 
 
-def test_the_archive_loses_and_doubles_nothing(spark, tmp_path, topic):
+def test_a_dump_that_arrives_long_after_it_was_written_is_streamed(spark, workspace, tmp_path):
+    topic, archive = FolderTopic(spark, str(tmp_path)), workspace.path("archive")
+    send(topic, message(1, "recent"))
+    wait_for(start_archive(topic, archive, workspace.checkpoint("archive")))
+    recent = set(tmp_path.rglob("*.parquet"))
+    send(topic, message(0, "old"))
+    for file in set(tmp_path.rglob("*.parquet")) - recent:
+        os.utime(file, (10**9, 10**9))
+    wait_for(start_archive(topic, archive, workspace.checkpoint("archive")))
+    assert sorted(read_archive(spark, archive).collect()) == [("old",), ("recent",)]
+
+
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_the_archive_loses_and_doubles_nothing(spark, tmp_path, topic, compression):
     folder, checkpoint = str(tmp_path / "new" / "archive"), tmp_path / "new" / "checkpoint"
     values = [None, "", HARD_TEXT, HARD_TEXT]
     send(topic, *[message(offset, value) for offset, value in enumerate(values)])
@@ -103,7 +118,7 @@ def test_the_archive_loses_and_doubles_nothing(spark, tmp_path, topic):
     (checkpoint / "commits" / "0").unlink()
     (checkpoint / "commits" / ".0.crc").unlink(missing_ok=True)
     send(topic, message(9, b"\xff"))
-    wait_for(start_archive(topic, folder, str(checkpoint)))
+    wait_for(start_archive(topic, folder, str(checkpoint), compression=compression))
     archived = [row.value for row in read_archive(spark, folder).collect()]
     assert Counter(archived) == Counter([*values, "\ufffd"])
 
