@@ -11,6 +11,7 @@ from tasklane.plans.inference import ResponseLog, print_first_completion
 from tasklane.queries.index import QUERIES
 from tasklane.reports import delivery, drift, history, table, traffic
 from tasklane.schema import KEY
+from tasklane.sources.dataset_folder import DatasetFolder
 from tasklane.streaming.archive import start_archive
 from tasklane.streaming.completions import CompletionTable
 from tasklane.streaming.runner import wait_for
@@ -37,6 +38,12 @@ QUARANTINES = {
 }
 
 
+def load_dataset(site: Deployment, options: Namespace) -> None:
+    """Store all valid JSON lines as typed records in a new folder, by language and split."""
+    folder = DatasetFolder(site.spark, options.into)
+    publishing.load_lines(site.read(options.lines), folder, site.workspace.rejected_lines())
+
+
 def publish(site: Deployment, options: Namespace) -> None:
     """Publish one split of one language to the topic."""
     rejects = site.workspace.rejected_lines()

@@ -42,7 +42,7 @@ def _options_by_command() -> dict[Callable, list[Options]]:
     publisher = [_workspace, *topic, ascii_json, split]
     stream = _option("--continuous", action="store_true", help="go on until interrupted")
     output = _option("--output", help="a new folder for the result; without it, a preview")
-    releases = _required("--releases", _RELEASES)
+    lines, releases = _required("--lines", _LINES), _required("--releases", _RELEASES)
     changes_only = _option("--changes-only", action="store_true", help="skip unchanged tasks")
     compression = _option("--compression", default="none", help="such as gzip; default none")
     consumer = _option("--consumer", default="ingest", help=_SHOW_DEFAULT)
@@ -53,9 +53,10 @@ def _options_by_command() -> dict[Callable, list[Options]]:
     report = _option("name", choices=commands.TOPIC_REPORTS)
     query = _option("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
     return {
+        commands.load_dataset: [_workspace, lines, _required("--into", "the new folder")],
         commands.publish: [*publisher, _dataset],
         commands.publish_all: [*publisher, releases, changes_only, output],
-        commands.publish_strictly: [*publisher, _required("--lines", _LINES), output],
+        commands.publish_strictly: [*publisher, lines, output],
         commands.ingest: [_workspace, *topic, *table, stream],
         commands.daily_run: [*publisher, _dataset, *table],
         commands.resume: [_workspace, *topic, *table, ranges, consumer],

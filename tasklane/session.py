@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -43,7 +44,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names for data that must outlive an executor.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a new temporary folder, which
+    lasts as long as the process.
     """
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None)
     if folder:
@@ -52,7 +54,9 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tasklane-"))
+        temporary = tempfile.TemporaryDirectory(prefix="tasklane-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

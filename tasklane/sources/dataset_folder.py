@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tasklane.operators.items import LINE_COLUMNS
-from tasklane.schema import RECORD_SCHEMA
-from tasklane.sources.exports import LINE_SCHEMA
+from tasklane.schema import RECORD_FIELDS
 from tasklane.sources.parquet_log import WRITE_OPTIONS
 
-_SCHEMA = StructType([*[LINE_SCHEMA[name] for name in LINE_COLUMNS], *RECORD_SCHEMA])
-_PARTITIONING = ["config", "split"]
+# Each partition column, and the column in the files that holds its exact value.
+_EXACT = {"config": "exact_config", "split": "exact_split"}
+_TEXT_COLUMNS = (*_EXACT, *_EXACT.values(), *RECORD_FIELDS)
+_SCHEMA = ", ".join(["line_id long", *[f"{name} string" for name in _TEXT_COLUMNS]])
 
 
 @dataclass(frozen=True)
 class DatasetFolder:
-    """A filter on `config` or `split` reads only the matching subfolders."""
+    """Subfolders such as `config=python/split=test`.
+
+    Not every text can name a folder. Languages or splits that cannot, such as an empty or a very
+    long one, share the folder `_other` and are told apart by the rows.
+    """
 
     spark: SparkSession
     path: str
@@ -28,11 +32,21 @@ class DatasetFolder:
 
         Every task writes its own rows, so the largest split is as parallel as the input.
         """
-        writer = records.select(*_SCHEMA.names).write.options(**WRITE_OPTIONS)
-        writer.partitionBy(*_PARTITIONING).parquet(self.path)
-
-    def read(self) -> DataFrame:
-        """All stored records."""
-        stored = self.spark.read.schema(_SCHEMA).parquet(self.path).select(*_SCHEMA.names)
-        # Spark reads an empty partition value back as null; neither column is ever null.
-        return stored.fillna("", _PARTITIONING)
+        folders = [_folder_name(F.col(name)).alias(name) for name in _EXACT]
+        exact = [F.col(name).alias(stored) for name, stored in _EXACT.items()]
+        writer = records.select("line_id", *folders, *exact, *RECORD_FIELDS).write
+        writer.options(**WRITE_OPTIONS).partitionBy(*_EXACT).parquet(self.path)
+
+    def read(self, language: str | None = None, split: str | None = None) -> DataFrame:
+        """The stored records. Naming a language or a split reads only its subfolders."""
+        rows = self.spark.read.schema(_SCHEMA).parquet(self.path)
+        for name, value in (("config", language), ("split", split)):
+            if value is not None:
+                in_folder = F.col(name) == _folder_name(F.lit(value))
+                rows = rows.where(in_folder & (F.col(_EXACT[name]) == value))
+        exact = [F.col(stored).alias(name) for name, stored in _EXACT.items()]
+        return rows.select("line_id", *exact, *RECORD_FIELDS)
+
+
+def _folder_name(value: Column) -> Column:
+    return F.when(value.rlike(r"\A[A-Za-z0-9][ -~]{0,63}\z"), value).otherwise("_other")

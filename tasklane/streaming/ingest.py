@@ -60,12 +60,11 @@ class Ingestion:
         if committed is not None:
             messages = unread_messages(messages, committed)
         self.table.create()
-        writer = messages.writeStream.foreachBatch(write_batch)
+        # The key alone decides a message's fate; only those that get written are parsed in full.
+        writer = parse_messages(messages, [KEY]).writeStream.foreachBatch(write_batch)
         return start_stream(writer, self.checkpoint, continuous)
 
-    def _write(self, batch: DataFrame, key: str) -> None:
-        # The key alone decides a message's fate; only those that get written are parsed in full.
-        routed = parse_messages(batch, [KEY])
+    def _write(self, routed: DataFrame, key: str) -> None:
         with cached_batch(routed if self.keep_history else without_superseded(routed)) as kept:
             writes = message_writes(kept.where(is_accepted()))
             self.table.upsert(writes, once_per=key, folded=not self.keep_history)

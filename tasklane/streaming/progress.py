@@ -82,15 +82,16 @@ def replay_by_day(messages: DataFrame, handle: BatchHandler | None = None) -> Da
 
     def consume(batch: DataFrame, batch_id: int) -> None:
         if handle is None:
-            parse_messages(batch).write.save(format="noop", mode="append")
+            batch.write.save(format="noop", mode="append")
         else:
             with cached_batch(batch):
-                handle(parse_messages(batch), batch_id)
+                handle(batch, batch_id)
         # The stream waits for this function, so it can never see a day that has half arrived.
         release_next_day()
 
     day_no = F.min(F.unix_date(utc_day("msg_ts"))).alias("day_no")
-    writer = released.stream().observe(_OBSERVATION, day_no).writeStream.foreachBatch(consume)
+    parsed = parse_messages(released.stream().observe(_OBSERVATION, day_no))
+    writer = parsed.writeStream.foreachBatch(consume)
     name = f"replay_{workspace.namespace}"
     release_next_day()
     with recorded_progress(spark, name) as batches:

@@ -31,26 +31,24 @@ class HourlyVolume:
 
     def start(self, topic: Topic, checkpoint: str, continuous: bool = False) -> StreamingQuery:
         """Count every delivered row of `topic`, redeliveries included."""
-        writer = topic.stream().select("topic", "msg_ts", "msg_value").writeStream
-        return start_stream(writer.foreachBatch(self._add_batch), checkpoint, continuous)
+        figures = parse_messages(topic.stream(), [KEY]).select(
+            "topic",
+            utc_hour("msg_ts").alias("hour_start"),
+            F.lit(1).alias("row_count"),
+            F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("value_bytes"),
+            F.when(is_accepted(), 0).otherwise(1).alias("rejected"),
+        )
+        writer = figures.writeStream.foreachBatch(self._add_batch)
+        return start_stream(writer, checkpoint, continuous)
 
     def read(self) -> DataFrame:
         """The figures so far: one row for each topic and UTC hour that has traffic."""
         return _added_up(self._log.read())
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        sums = (
-            parse_messages(batch, [KEY])
-            .groupBy("topic", utc_hour("msg_ts").alias("hour_start"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.coalesce(F.sum(F.octet_length("msg_value")), F.lit(0)).alias("value_bytes"),
-                F.count_if(~is_accepted()).alias("rejected"),
-            )
-        )
-        self._log.append(sums, once_per=batch_key(batch, batch_id))
+        self._log.append(_added_up(batch), once_per=batch_key(batch, batch_id))
         self._log.tidy(_added_up)
 
 
-def _added_up(sums: DataFrame) -> DataFrame:
-    return sums.groupBy(*_HOUR).agg(*[F.sum(name).alias(name) for name in _FIGURES])
+def _added_up(figures: DataFrame) -> DataFrame:
+    return figures.groupBy(*_HOUR).agg(*[F.sum(name).alias(name) for name in _FIGURES])

@@ -2,6 +2,7 @@
 
 import json
 from inspect import getmembers, isfunction
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,8 @@ from tasklane.cli import commands
 from tasklane.cli.deployment import Deployment
 from tasklane.cli.parser import build_parser
 from tasklane.queries import sql
+from tasklane.queries.index import QUERIES
+from tasklane.sources.dataset_folder import DatasetFolder
 from tasklane.sources.exports import Exports
 from tasklane.streaming.archive import read_archive
 from tasklane.workspace import Workspace
@@ -16,6 +19,10 @@ from tests.support.compare import assert_matches_sql
 from tests.support.rows import item, prompts_by_task
 
 
+def read_document(name):
+    return (Path(__file__).parent.parent / name).read_text(encoding="utf-8")
+
+
 @pytest.fixture
 def run(spark):
     def run_command(*arguments):
@@ -97,6 +104,11 @@ def test_publishing_all_languages_delivers_a_report(result_of, assert_like, here
     assert_like("publish_until_invalid", result_of("publish-strictly", *here, *lines))
 
 
+def test_raw_lines_become_a_dataset_folder(spark, run, assert_like, workspace, here, path):
+    run("load-dataset", *here, "--lines", path("dataset_lines"), "--into", workspace.path("set"))
+    assert_like("load_dataset_folder", DatasetFolder(spark, workspace.path("set")).read())
+
+
 def test_a_loaded_table_is_caught_up(run, assert_like, workspace, here, path, filled_topic):
     run("load", *here, "--records", path("stored_tasks"))
     run("resume", *here, "--ranges", path("stream_checkpoints"))
@@ -126,10 +138,17 @@ def test_a_live_topic_is_measured_and_completed(result_of, assert_like, here, pa
     assert first == again != []
 
 
-def test_every_command_is_offered():
-    offered = build_parser().format_help().split()
+def test_every_command_is_offered_and_documented():
+    offered, readme = build_parser().format_help().split(), read_document("README.md")
     for name, function in getmembers(commands, isfunction):
-        assert function.__module__ != commands.__name__ or name.replace("_", "-") in offered
+        if function.__module__ == commands.__name__:
+            command = name.replace("_", "-")
+            assert command in offered and f"`{command}" in readme
+
+
+def test_every_query_is_documented():
+    document = read_document("docs/queries.md")
+    assert [name for name in QUERIES if f"`{name}`" not in document] == []
 
 
 def test_a_query_is_run_by_name(run, awkward_dir, capsys):

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tasklane.functions.json_text import ascii_json
-from tasklane.operators.items import MissingColumnsError, format_columns, select_split
+from tasklane.operators.items import MissingColumnsError, format_columns, format_lines
 from tasklane.operators.messages import parse_messages, winning_messages
 from tasklane.plans import publishing
 from tasklane.schema import RECORD_FIELDS, RECORD_SCHEMA
@@ -95,6 +95,15 @@ def test_one_split_of_a_dataset_folder_is_read_alone(spark, workspace, awkward_d
     lines, folder = Exports(spark, awkward_dir).lines(), DatasetFolder(spark, workspace.path("set"))
     publishing.load_lines(lines, folder, workspace.rejected_lines())
     assert folder.read().count() + workspace.rejected_lines().read().count() == lines.count()
-    split = select_split(folder.read(), "go", "test")
+    split = folder.read("go", "test")
     assert split.count() == 1
     assert "PartitionFilters: []" not in physical_plan(split)
+
+
+def test_any_text_can_be_a_language(spark, workspace):
+    languages = ["", "..", "a\x00b", "pythön", "x" * 300, "__HIVE_DEFAULT_PARTITION__", "_other"]
+    lines = [line(number, item("a"), language) for number, language in enumerate(languages)]
+    folder = DatasetFolder(spark, workspace.path("set"))
+    folder.write(format_lines(frame(spark, lines, LINE_SCHEMA)))
+    assert [row.config for row in folder.read().orderBy("line_id").collect()] == languages
+    assert [row.line_id for row in folder.read("pythön").collect()] == [3]
