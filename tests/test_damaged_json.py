@@ -83,6 +83,12 @@ def test_wrapped_records(topic, texts):
     assert Counter(salvaged.collect()) == Counter(expected) != Counter()
 
 
+def test_a_number_beyond_all_doubles_is_still_a_number(spark):
+    topic = messages(spark, message(0, '{"a": -1e999, "b": "\\"Infinity\\""}'))
+    kinds = field_kinds(topic).where("NOT declared").select("field_name", "kind")
+    assert dict(kinds.collect()) == {"a": "number", "b": "string"}
+
+
 def test_kinds_of_value(topic, texts):
     expected = Counter(
         (name, KINDS.get(type(item[name]), "number") if name in item else "absent")
