@@ -175,7 +175,8 @@ def complete(site: Deployment, options: Namespace) -> None:
 def complete_pending(site: Deployment, options: Namespace) -> None:
     """Complete the prompts that the workspace's response log does not answer yet."""
     log = ResponseLog(site.spark, site.workspace.path("responses"))
-    site.deliver(log.complete_pending(site.table.read(), site.model, site.settings))
+    tasks = site.table.read()
+    site.deliver(log.complete_pending(tasks, site.model, site.settings, options.part_size))
 
 
 def complete_stream(site: Deployment, options: Namespace) -> None:

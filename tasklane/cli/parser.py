@@ -50,6 +50,7 @@ def _options_by_command() -> dict[Callable, list[Options]]:
     runs = _required("--runs", "Parquet table of the scheduled runs")
     as_of = _option("--as-of", required=True, type=_instant, help="ISO 8601; UTC unless it says")
     before = _option("--before", type=_instant, help="keep all writes from this instant on")
+    part_size = _option("--part-size", type=int, help="log responses after about so many prompts")
     report = _option("name", choices=commands.TOPIC_REPORTS)
     query = _option("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
     return {
@@ -76,7 +77,7 @@ def _options_by_command() -> dict[Callable, list[Options]]:
         commands.preview: [_workspace, *table],
         commands.complete_first: [_workspace, *table, _model],
         commands.complete: [_workspace, *table, _model, output],
-        commands.complete_pending: [_workspace, *table, _model, output],
+        commands.complete_pending: [_workspace, *table, _model, part_size, output],
         commands.complete_stream: [_workspace, *topic, _model, stream, output],
         commands.query: [query, _required("--data", "the folder of exported tables"), output],
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tasklane.session import checkpointed
 from tasklane.sources.exports import RESPONSE_SCHEMA
 from tasklane.sources.parquet_log import ParquetLog
 
+PART_PROMPTS_PER_CORE = 100_000
 _LOG_SCHEMA = StructType([*RESPONSE_SCHEMA, StructField("reason", StringType())])
 
 
@@ -48,16 +50,30 @@ class ResponseLog:
         return new if self._earlier is None else self._earlier.unionByName(new)
 
     def complete_pending(
-        self, tasks: DataFrame, model: Model, settings: GenerationSettings = SAMPLING
+        self,
+        tasks: DataFrame,
+        model: Model,
+        settings: GenerationSettings = SAMPLING,
+        part_size: int | None = None,
     ) -> DataFrame:
         """Call the model for just the tasks that are unanswered, and log one response for each.
 
+        All of them are answered, in parts of about `part_size` that are logged one after the
+        other. So a run that dies loses only the part that it was working on.
+
         Returns the new responses, each with the `reason` for which its task was pending.
         """
-        responses = self.read()
-        once = replace(settings, num_return_sequences=1)
-        completed = complete_prompts(pending_tasks(tasks, responses), model, once)
-        first_free_id = responses.agg(F.coalesce(F.max("response_id") + 1, F.lit(0))).scalar()
+        pending = checkpointed(pending_tasks(tasks, self.read()))
+        cores = tasks.sparkSession.sparkContext.defaultParallelism
+        parts = math.ceil(pending.count() / (part_size or cores * PART_PROMPTS_PER_CORE))
+        once, segments = replace(settings, num_return_sequences=1), []
+        for part in range(parts):
+            in_part = F.pmod(F.xxhash64(KEY), parts) == part
+            segments.append(self._append(complete_prompts(pending.where(in_part), model, once)))
+        return self._log.read(segments)
+
+    def _append(self, completed: DataFrame) -> str:
+        first_free_id = self.read().agg(F.coalesce(F.max("response_id") + 1, F.lit(0))).scalar()
         new = completed.withColumns(
             {
                 "response_id": first_free_id + F.monotonically_increasing_id(),
@@ -66,4 +82,4 @@ class ResponseLog:
                 "error_text": F.lit(None).cast("string"),
             }
         )
-        return self._log.read([self._log.append(new)])
+        return self._log.append(new)

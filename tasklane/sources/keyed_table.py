@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from hashlib import sha256
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tasklane.sources.catalog import create_namespace, quoted_name, quoted_text,
 from tasklane.sources.parquet_log import SEGMENT, ParquetLog
 
 _KEY_PROPERTY = "primary_key"
-_LOG_PROPERTY = "log_path"
+_LOG_PROPERTY = "log_id"
 # Ends the name of a segment that holds at most one write of each task.
 _FOLDED = "-folded"
 
@@ -69,6 +70,8 @@ class ParquetKeyedTable:
         self.log = ParquetLog(spark, f"{warehouse}/{namespace}/{name}", WRITE_SCHEMA)
         self._view = quoted_name(namespace, name)
         self._log_table = quoted_name(namespace, f"{name}_writes")
+        # Not the path itself, which the catalog would redact if it held a word like "token".
+        self._log_id = sha256(self.log.path.encode()).hexdigest()
 
     def create(self) -> None:
         """See `KeyedTable.create`. Also shows a new catalog what earlier sessions have written."""
@@ -82,9 +85,8 @@ class ParquetKeyedTable:
         newest_first = ", ".join(f"{name} DESC" for name in STAMP)
         self.spark.sql(
             f"""
-            CREATE VIEW IF NOT EXISTS {self._view} TBLPROPERTIES (
-                '{_KEY_PROPERTY}' = '{KEY}', '{_LOG_PROPERTY}' = {quoted_text(self.log.path)}
-            ) AS
+            CREATE VIEW IF NOT EXISTS {self._view}
+            TBLPROPERTIES ('{_KEY_PROPERTY}' = '{KEY}', '{_LOG_PROPERTY}' = '{self._log_id}') AS
             SELECT {", ".join(RECORD_FIELDS)}
             FROM (
                 SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY {newest_first}) AS recency
@@ -93,8 +95,8 @@ class ParquetKeyedTable:
             WHERE recency = 1
             """
         )
-        if (registered := self._property(_LOG_PROPERTY)) != self.log.path:
-            raise ValueError(f"{self._view} is taken ({registered}); choose another namespace")
+        if self._property(_LOG_PROPERTY) != self._log_id:
+            raise ValueError(f"{self._view} is not kept in {self.log.path}; use another namespace")
         self._sync_catalog()
 
     def upsert(self, writes: DataFrame, once_per: str | None = None, folded: bool = False) -> None:

@@ -127,7 +127,7 @@ def test_scattered_rejects_are_gathered_into_few_files(spark, workspace):
 
 
 def test_default_names_are_readable_by_plain_sql(spark, tmp_path):
-    table = Workspace.at(spark, str(tmp_path / "it's 100% odd")).table()
+    table = Workspace.at(spark, str(tmp_path / "it's a 100% odd token")).table()
     load_snapshot(frame(spark, [record("a")], RECORD_SCHEMA), table)
     table.create()
     assert spark.sql("SELECT * FROM spark_streams.humaneval_data").first().asDict() == record("a")
