@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -70,8 +71,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for several actions. Lineage stays, so lost blocks are computed again."""
-    rows.persist()
+    """Keep `rows` for several actions. Lineage stays, so lost blocks are computed again.
+
+    They are kept on the executors' disks, as payloads would crowd the tasks out of memory.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
     try:
         yield rows
     finally:

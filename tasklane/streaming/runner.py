@@ -21,8 +21,8 @@ REPORT_SECONDS = 10.0
 _CACHE_SETTINGS = {
     # Lets a small batch shrink to few partitions, and so to few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
-    # A cached block must stay under 2 GB even if every message is as large as brokers allow.
-    "spark.sql.inMemoryColumnarStorage.batchSize": 1000,
+    # A task that reads the cache from disk holds a hundred blocks of this many messages at once.
+    "spark.sql.inMemoryColumnarStorage.batchSize": 64,
     "spark.sql.inMemoryColumnarStorage.compressed": False,
 }
 
