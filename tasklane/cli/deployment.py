@@ -66,9 +66,8 @@ class Deployment:
         """The stream from the topic to the table, with a checkpoint for just that pair."""
         options, workspace = self._options, self.workspace
         consumer = f"ingest/{options.topic}/{options.namespace}.{options.table}"
-        return Ingestion(
-            self.topic, self.table, workspace.rejected_messages(), workspace.checkpoint(consumer)
-        )
+        rejects, checkpoint = workspace.rejected_messages(), workspace.checkpoint(consumer)
+        return Ingestion(self.topic, self.table, rejects, checkpoint, options.keep_history)
 
     @cached_property
     def model(self) -> Model:

@@ -15,6 +15,8 @@ from tasklane.queries.index import QUERIES
 
 Options = Callable[[ArgumentParser], object]
 
+# What a deployment takes these options to be under commands that do not have them.
+_UNLESS_OFFERED = {"kafka": None, "cassandra": None, "ascii_json": False, "keep_history": False}
 _SHOW_DEFAULT = "default %(default)s"
 _LINES = "Parquet table of the dataset's JSON lines"
 _RELEASES = "Parquet table of columnar releases"
@@ -29,7 +31,7 @@ def build_parser() -> ArgumentParser:
     for run, option_groups in _options_by_command().items():
         name, summary = run.__name__.replace("_", "-"), run.__doc__
         subcommand = subcommands.add_parser(name, help=summary, description=summary)
-        subcommand.set_defaults(run=run, kafka=None, cassandra=None, ascii_json=False)
+        subcommand.set_defaults(run=run, **_UNLESS_OFFERED)
         for add_options in option_groups:
             add_options(subcommand)
     return parser
@@ -44,6 +46,7 @@ def _options_by_command() -> dict[Callable, list[Options]]:
     output = _option("--output", help="a new folder for the result; without it, a preview")
     lines, releases = _required("--lines", _LINES), _required("--releases", _RELEASES)
     changes_only = _option("--changes-only", action="store_true", help="skip unchanged tasks")
+    history = _option("--keep-history", action="store_true", help="log superseded messages too")
     compression = _option("--compression", default="none", help="such as gzip; default none")
     consumer = _option("--consumer", default="ingest", help=_SHOW_DEFAULT)
     ranges = _required("--ranges", "Parquet table of the offset ranges that consumers logged")
@@ -58,8 +61,8 @@ def _options_by_command() -> dict[Callable, list[Options]]:
         commands.publish: [*publisher, _dataset],
         commands.publish_all: [*publisher, releases, changes_only, output],
         commands.publish_strictly: [*publisher, lines, output],
-        commands.ingest: [_workspace, *topic, *table, stream],
-        commands.daily_run: [*publisher, _dataset, *table],
+        commands.ingest: [_workspace, *topic, *table, history, stream],
+        commands.daily_run: [*publisher, _dataset, *table, history],
         commands.resume: [_workspace, *topic, *table, ranges, consumer],
         commands.backfill: [_workspace, _topic_name, _table_name, runs, releases],
         commands.inspect: [_workspace, *topic, stream],

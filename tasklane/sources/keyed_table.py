@@ -46,7 +46,7 @@ class KeyedTable(Protocol):
         """The current records. Raises if the table does not exist."""
 
     def tidy(self) -> None:
-        """Do whatever upkeep is due, so that reads stay fast. Changes no record."""
+        """Do the upkeep that keeps reads fast. Changes no record, but may drop older writes."""
 
 
 class ParquetKeyedTable:

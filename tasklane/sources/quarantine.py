@@ -38,8 +38,8 @@ class Quarantine:
 
     def add(self, rejects: DataFrame, once_per: str | None = None) -> None:
         """Set `rejects` aside; see `ParquetLog.append` for `once_per`."""
-        # Every task finds a few rejects, and would otherwise write a tiny file of its own.
-        self.log.append(rejects.hint("rebalance"), once_per)
+        # The shuffle also gathers the few rejects of each task, which would make many tiny files.
+        self.log.append(self._once_each(rejects), once_per)
         self.log.tidy(self._once_each)
 
     def read(self) -> DataFrame:

@@ -30,7 +30,8 @@ class Ingestion:
     boundaries, redeliveries and restarts do not affect the result, and several ingestions with
     checkpoints of their own can feed one table.
 
-    A batch writes only its newest message of each task, unless `keep_history` asks for all.
+    A batch writes only its newest message of each task, and the table is kept tidy. With
+    `keep_history` all are written, and stay until the table is compacted on purpose.
     """
 
     topic: Topic
@@ -42,7 +43,7 @@ class Ingestion:
     def run(self, continuous: bool = False, committed: DataFrame | None = None) -> None:
         """Start and wait for the end. Raises if the topic or the table cannot be reached."""
         wait_for(self.start(continuous, committed))
-        self.table.tidy()
+        self._tidy()
 
     def start(self, continuous: bool = False, committed: DataFrame | None = None) -> StreamingQuery:
         """Create the table if absent and start where the checkpoint left off, or at the beginning.
@@ -54,7 +55,7 @@ class Ingestion:
             self._write(batch, batch_key(batch, batch_id))
             # A run that ends is tidied then, which is cheaper than bit by bit.
             if continuous:
-                self.table.tidy()
+                self._tidy()
 
         messages = self.topic.stream()
         if committed is not None:
@@ -70,6 +71,10 @@ class Ingestion:
             self.table.upsert(writes, once_per=key, folded=not self.keep_history)
             self.quarantine.add(kept.where(~is_accepted()), once_per=key)
 
+    def _tidy(self) -> None:
+        if not self.keep_history:
+            self.table.tidy()
+
 
 def start_quarantine(
     topic: Topic, quarantine: Quarantine, checkpoint: str, continuous: bool = False

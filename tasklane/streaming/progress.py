@@ -73,7 +73,8 @@ def replay_by_day(messages: DataFrame, handle: BatchHandler | None = None) -> Da
     folder = Folder(spark, workspace.root)
     by_day = messages.withColumn("day", utc_day("msg_ts")).write.partitionBy("day")
     by_day.options(**WRITE_OPTIONS).parquet(workspace.path("waiting"))
-    waiting_days = iter(folder.find("waiting/day=*"))
+    days = folder.find("waiting/day=*")
+    waiting_days = iter(days)
     released = FolderTopic(spark, workspace.path("released"), name=None, batch_limit={}).create()
 
     def release_next_day() -> None:
@@ -98,6 +99,9 @@ def replay_by_day(messages: DataFrame, handle: BatchHandler | None = None) -> Da
         query = start_stream(writer.queryName(name), workspace.checkpoint(name), continuous=True)
         with supervised(query):
             catch_up(query)
+    # An overloaded Spark drops listener events without failing.
+    if len(batches) != len(days):
+        raise RuntimeError(f"The stream has reported {len(batches)} batches for {len(days)} days")
     return _progress_table(spark, batches)
 
 

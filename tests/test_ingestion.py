@@ -81,6 +81,15 @@ def test_a_continuous_stream_keeps_its_outputs_tidy(spark, ingestion, monkeypatc
     assert quarantine.read().count() == 3
 
 
+def test_upkeep_spares_a_history_that_is_to_be_kept(ingestion, monkeypatch):
+    monkeypatch.setattr(parquet_log, "MAX_SEGMENTS", 2)
+    topic = replace(ingestion.topic, batch_limit={"maxFilesPerTrigger": 1})
+    for offset in range(3):
+        send(ingestion, message(offset, record("a")))
+    replace(ingestion, topic=topic, keep_history=True).run()
+    assert ingestion.table.read_history().count() == 3
+
+
 def test_a_batch_that_fails_between_its_writes_is_recorded_once(ingestion):
     ingestion = replace(ingestion, keep_history=True)
     send(ingestion, message(5, record("a")), message(6, record("a")), message(7, "junk"))
