@@ -63,9 +63,12 @@ class ResponseLog:
 
         Returns the new responses, each with the `reason` for which its task was pending.
         """
+        if part_size is None:
+            part_size = tasks.sparkSession.sparkContext.defaultParallelism * PART_PROMPTS_PER_CORE
+        if part_size < 1:
+            raise ValueError(f"part_size must be positive, not {part_size}")
         pending = checkpointed(pending_tasks(tasks, self.read()))
-        cores = tasks.sparkSession.sparkContext.defaultParallelism
-        parts = math.ceil(pending.count() / (part_size or cores * PART_PROMPTS_PER_CORE))
+        parts = math.ceil(pending.count() / part_size)
         once, segments = replace(settings, num_return_sequences=1), []
         for part in range(parts):
             in_part = F.pmod(F.xxhash64(KEY), parts) == part
