@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 _HIDDEN_UNITS = 32
-_STEPS, _BATCH_SIZE, _LEARNING_RATE, _WEIGHT_DECAY = 1500, 256, 3e-3, 1e-3
+_STEPS, _BATCH_SIZE, _LEARNING_RATE, _WEIGHT_DECAY = 1500, 256, 1e-2, 1e-3
 _MAX_DEVIATIONS = 6
 _CALIBRATE_EVERY = 5
 _TEMPERATURES = np.geomspace(1 / 8, 8, 121)

@@ -76,14 +76,15 @@ def format_preferences(
     completions are then the concatenations over its parts, and masks count within a part.
 
     Repeated rows count once. Turns with the same number are ordered by role and text, and turns
-    without a number come last. A null role is the template's `missing_role`, and a null text is
-    empty. Equal conversations have empty completions, and so has a side that is missing. Rows
-    without a `conv_id` are left out, and other columns are ignored.
+    without a number come last in part 0. A null role is the template's `missing_role`, and a null
+    text is empty. Equal conversations have empty completions, and so has a side that is missing.
+    Rows without a `conv_id` are left out, and other columns are ignored.
     """
     if turns_per_part < 1:
         raise ValueError("A part needs at least one turn")
     turns = _turns(chosen, template, "chosen").union(_turns(rejected, template, "rejected"))
-    part = F.call_function("div", F.col("content.turn"), F.lit(turns_per_part))
+    number = F.zeroifnull(F.nullif(F.col("content.turn"), F.lit(_LAST_TURN)))
+    part = F.call_function("div", number, F.lit(turns_per_part))
     parts = turns.groupBy("conv_id", part.alias("part")).agg(
         *(
             F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("content")))).alias(side)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from itertools import product
+
+import numpy as np
 
 Row = tuple[int, str | None]
 
@@ -66,3 +69,19 @@ def leaks(rows: list[Row], items: list[Row], percent: int = 80) -> dict[tuple[in
                 share = len(own & present) / len(own)
                 found[doc_id, item_id] = max(share, found.get((doc_id, item_id), 0))
     return found
+
+
+def recall_of(found: list[tuple], rows: list[tuple], query_ids: range, k: int = 10) -> float:
+    """The share of true neighbours among those found, whose ranks and scores must be right."""
+    ids, vectors = np.array([row[0] for row in rows]), np.array([row[1] for row in rows])
+    assert [row[:2] for row in found] == list(product(query_ids, range(1, k + 1)))
+    hits = 0
+    for number, query_id in enumerate(query_ids):
+        apart = np.linalg.norm(vectors - vectors[ids == query_id], axis=1)
+        others = dict(zip(ids[ids != query_id].tolist(), apart[ids != query_id].tolist()))
+        own = [(score, vec_id) for _, _, vec_id, score in found[number * k : (number + 1) * k]]
+        assert own == sorted(own)
+        assert all(abs(score - others[vec_id]) < 1e-12 for score, vec_id in own)
+        nearest = sorted(others, key=lambda vec_id: (others[vec_id], vec_id))[:k]
+        hits += sum(vec_id in nearest for _, vec_id in own)
+    return hits / len(found)
