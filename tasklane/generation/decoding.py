@@ -72,7 +72,7 @@ class NextTokenModel(ABC):
         active, memory = np.arange(len(prompts)), {}
         for column in range(first_new, width):
             first_seen = 0 if self.reach is None else max(0, column - self.reach)
-            draws = _uniform(seeds[active], lengths[active])
+            draws = uniform_draws(seeds[active], lengths[active])
             chosen = self._choose_tokens(tokens[active, first_seen:column], draws, memory, settings)
             stuck, ended = chosen == NO_TOKEN, np.equal.outer(chosen, self.end_tokens).any(axis=1)
             reasons[active[stuck]] = "no_candidates"
@@ -101,10 +101,15 @@ class NextTokenModel(ABC):
         if self.reach is not None:
             texts, rows = _distinct_rows(texts)
         ids, scores = _best_candidates(self.score(texts, memory), settings.candidates)
-        ranks = (_kept_mass(scores, settings)[rows] < draws[:, None]).sum(axis=1)
+        ranks = drawn_ranks(scores[rows], draws, settings)
         return np.where(np.isfinite(scores), ids, NO_TOKEN)[rows, ranks]
 
 
+def drawn_ranks(ranked: np.ndarray, draws: np.ndarray, settings: GenerationSettings) -> np.ndarray:
+    """For rows of scores in falling order, the place that each row's draw in [0, 1) selects."""
+    return (_kept_mass(ranked, settings) < draws[:, None]).sum(axis=1)
+
+
 def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a matrix, and each row's place among them."""
     as_bytes = np.ascontiguousarray(rows).view(f"S{rows[0].nbytes}").ravel()
@@ -131,7 +136,7 @@ def _kept_mass(ranked: np.ndarray, settings: GenerationSettings) -> np.ndarray:
     return mass / np.take_along_axis(mass, last_kept, axis=1)
 
 
-def _uniform(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
+def uniform_draws(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Each seed's number in [0, 1) for a place in the text, from the SplitMix64 generator."""
     bits = seeds.astype(np.uint64) + places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasklane.functions.records import text_digest
 from tasklane.functions.tokens import token_count, tokens
 from tasklane.generation.completion import Continuation
-from tasklane.generation.sampling import drawn_tokens
+from tasklane.generation.decoding import drawn_ranks, uniform_draws
 from tasklane.generation.settings import GenerationSettings
 from tasklane.operators.joins import salted_join
 from tasklane.session import checkpointed
@@ -23,7 +25,11 @@ _SALTS = 4
 
 @dataclass(frozen=True)
 class JoinedWeights:
-    """A `Model` whose weights stay distributed. All unfinished texts grow by a token per pass."""
+    """A `Model` whose weights stay distributed. All unfinished texts grow by a token per pass.
+
+    It adds weights in the same order and draws with the same functions as a model inside a worker,
+    so both write the same texts.
+    """
 
     weights: DataFrame
 
@@ -35,6 +41,7 @@ class JoinedWeights:
         prompt_tokens = token_count(F.col("prompt"))
         texts = requests.select(
             "step_id",
+            "seed",
             F.slice(F.reverse(tokens(F.col("prompt"))), 1, reach).alias("context"),
             F.lit("").alias("appended"),
             prompt_tokens.alias("prompt_tokens"),
@@ -43,25 +50,24 @@ class JoinedWeights:
         ).distinct()
 
         finished = texts.where(_has_stopped())
-        for draw_no in range(settings.max_length):
+        for _ in range(settings.max_length):
             growing = texts.where(~_has_stopped())
             if growing.isEmpty():
                 break
-            texts = checkpointed(self._add_token(growing, settings, draw_no, reach))
+            texts = checkpointed(self._add_token(growing, settings, reach))
             finished = finished.unionByName(texts.where(_has_stopped()))
         results = finished.select("step_id", *Continuation._fields)
         return requests.join(results, "step_id").drop("step_id")
 
-    def _add_token(
-        self, texts: DataFrame, settings: GenerationSettings, draw_no: int, reach: int
-    ) -> DataFrame:
+    def _add_token(self, texts: DataFrame, settings: GenerationSettings, reach: int) -> DataFrame:
         contexts = texts.select(
             "step_id", F.posexplode("context").alias("place", "context_token")
         ).withColumn("distance", F.col("place") + 1)
+        nearest_first = F.sort_array(F.collect_list(F.struct("distance", "weight")))["weight"]
         scores = (
             salted_join(contexts, self.weights, ["context_token", "distance"], salts=_SALTS)
             .groupBy("step_id", F.col("next_token").alias("token_id"))
-            .agg(F.sum("weight").alias("logit"))
+            .agg(F.aggregate(nearest_first, F.lit(0.0), lambda a, b: a + b).alias("logit"))
         )
         token = F.col("token_id")
         written = F.nullif(token, F.lit(END_TOKEN))
@@ -71,8 +77,9 @@ class JoinedWeights:
             .when(token == END_TOKEN, "end")
             .when(F.col("prompt_tokens") + new_tokens >= settings.max_length, "length")
         )
-        return texts.join(drawn_tokens(scores, settings, draw_no), "step_id", "left").select(
+        return _with_drawn_token(texts, scores, settings).select(
             "step_id",
+            "seed",
             F.slice(F.array_prepend("context", token), 1, reach).alias("context"),
             F.concat_ws(" ", "appended", written).alias("appended"),
             "prompt_tokens",
@@ -81,5 +88,29 @@ class JoinedWeights:
         )
 
 
+def _with_drawn_token(
+    texts: DataFrame, scores: DataFrame, settings: GenerationSettings
+) -> DataFrame:
+    """Add the `token_id` that each text draws from its best candidates; null if it has none."""
+
+    @F.arrow_udf("long")
+    def drawn_rank(logits: pa.Array, seeds: pa.Array, places: pa.Array) -> pa.Array:
+        counts = logits.value_lengths().fill_null(0).to_numpy()
+        ranked = np.full((len(counts), counts.max(initial=1)), -np.inf)
+        ranked[np.arange(ranked.shape[1]) < counts[:, None]] = logits.flatten().to_numpy()
+        draws = uniform_draws(seeds.to_numpy(), places.to_numpy())
+        return pa.array(drawn_ranks(ranked, draws, settings))
+
+    best_first = Window.partitionBy("step_id").orderBy(F.desc("logit"), "token_id")
+    best = (
+        scores.withColumn("rank_no", F.row_number().over(best_first))
+        .where(F.col("rank_no") <= settings.candidates)
+        .groupBy("step_id")
+        .agg(F.sort_array(F.collect_list(F.struct("rank_no", "token_id", "logit"))).alias("best"))
+    )
+    rank = drawn_rank("best.logit", "seed", F.col("prompt_tokens") + F.col("new_tokens"))
+    return texts.join(best, "step_id", "left").withColumn("token_id", F.get("best.token_id", rank))
+
+
 def _has_stopped() -> Column:
     return F.col("stop_reason").isNotNull()

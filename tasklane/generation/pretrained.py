@@ -14,9 +14,8 @@ import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from tasklane.generation.completion import Continuation, Model, WorkerModel
+from tasklane.generation.completion import Model, WorkerModel
 from tasklane.generation.decoding import NO_TOKEN, Memory, NextTokenModel
-from tasklane.generation.settings import GenerationSettings
 from tasklane.sources.files import Folder
 
 ONNX_FILE = "model.onnx"
@@ -34,11 +33,11 @@ def pretrained_model(
     """The ONNX export in a folder, or else the `transformers` model of that name.
 
     A folder with a plain path has to be mounted on all machines. An export on any other file
-    system is fetched once by each executor. An export is given `batch_size` prompts at a time.
+    system is fetched once by each executor. A model is given `batch_size` prompts at a time.
     """
     folder = Folder(spark, name_or_folder)
     if not folder.has(ONNX_FILE):
-        return WorkerModel(spark, partial(TransformersModel, name_or_folder))
+        return WorkerModel(spark, partial(TransformersModel, name_or_folder, batch_size))
     threads = int(spark.conf.get("spark.task.cpus", "1"))
     load = partial(OnnxModel, threads=threads, batch_size=batch_size)
     location = folder.absolute_path()
@@ -80,12 +79,8 @@ class OnnxModel(NextTokenModel):
 
     def score(self, tokens: np.ndarray, memory: Memory) -> np.ndarray:
         """See `NextTokenModel.score`. The memory is the graph's key/value cache."""
-        mask = (tokens != NO_TOKEN).astype(np.int64)
-        unseen = slice(-1 if memory else 0, None)
         offered = {
-            "input_ids": (tokens * mask)[:, unseen],
-            "attention_mask": mask,
-            "position_ids": ((mask.cumsum(axis=1) - 1) * mask)[:, unseen],
+            **_padded_inputs(tokens, memory),
             "use_cache_branch": np.array([bool(memory)]),
             **(memory or self._empty_cache(len(tokens))),
         }
@@ -111,38 +106,53 @@ class OnnxModel(NextTokenModel):
         return cache
 
 
-class TransformersModel:
+class TransformersModel(NextTokenModel):
     """A causal language model that `transformers` loads, onto a GPU if the worker has one."""
 
-    def __init__(self, name_or_folder: str) -> None:
+    def __init__(self, name_or_folder: str, batch_size: int = BATCH_SIZE) -> None:
+        import torch
         import transformers
 
-        self._set_seed = transformers.set_seed
+        self._torch = torch
         self._tokenizer = transformers.AutoTokenizer.from_pretrained(name_or_folder)
         self._network = transformers.AutoModelForCausalLM.from_pretrained(
             name_or_folder, torch_dtype="auto", device_map="auto"
         )
+        self._cache, self._cached_texts = None, 0
+        self.end_tokens = [self._tokenizer.eos_token_id]
+        self.batch_size = batch_size
 
-    def generate(
-        self, prompts: Sequence[str], seeds: np.ndarray, settings: GenerationSettings
-    ) -> list[Continuation]:
-        """See `TextModel.generate`. Prompts go one by one, as the library has only one seed."""
-        return [
-            self._continue(prompt, int(seed), settings)
-            for prompt, seed in zip(prompts, seeds, strict=True)
-        ]
-
-    def _continue(self, prompt: str, seed: int, settings: GenerationSettings) -> Continuation:
-        inputs = self._tokenizer(prompt, return_tensors="pt").to(self._network.device)
-        given = inputs["input_ids"][0].tolist()
-        if not 0 < len(given) < settings.max_length:
-            return Continuation("", len(given), 0, "length" if given else "no_candidates")
-        end_token = self._tokenizer.eos_token_id
-        shared = ("do_sample", "top_k", "temperature", "top_p", "max_length")
-        options = {name: getattr(settings, name) for name in shared}
-        self._set_seed(seed % 2**32)
-        tokens = self._network.generate(**inputs, **options, eos_token_id=end_token)[0].tolist()
-        ended = tokens[-1] == end_token
-        before, after = self._tokenizer.batch_decode([given, tokens], skip_special_tokens=True)
-        new_tokens, stop_reason = len(tokens) - len(given) - ended, "end" if ended else "length"
-        return Continuation(after[len(before) :], len(given), new_tokens, stop_reason)
+    def encode(self, prompt: str) -> list[int]:
+        """See `NextTokenModel.encode`."""
+        return self._tokenizer.encode(prompt)
+
+    def score(self, tokens: np.ndarray, memory: Memory) -> np.ndarray:
+        """See `NextTokenModel.score`. The memory is each text's row in the device's own cache."""
+        on_device = partial(self._torch.as_tensor, device=self._network.device)
+        if not memory:
+            self._cache = None
+        elif len(tokens) < self._cached_texts:
+            self._cache.batch_select_indices(on_device(memory["rows"]))
+        inputs = {name: on_device(values) for name, values in _padded_inputs(tokens, memory).items()}
+        with self._torch.no_grad():
+            output = self._network(**inputs, past_key_values=self._cache, use_cache=True)
+        self._cache, self._cached_texts = output.past_key_values, len(tokens)
+        memory["rows"] = np.arange(len(tokens))
+        return output.logits[:, -1].float().cpu().numpy()
+
+    def decode(self, prompt: Sequence[int], new: Sequence[int]) -> str:
+        """See `NextTokenModel.decode`."""
+        texts = [list(prompt), [*prompt, *new]]
+        before, after = self._tokenizer.batch_decode(texts, skip_special_tokens=True)
+        return after[len(before) :]
+
+
+def _padded_inputs(tokens: np.ndarray, memory: Memory) -> dict[str, np.ndarray]:
+    """A network's inputs for rows that are padded on the left; with memory, only the last token."""
+    mask = (tokens != NO_TOKEN).astype(np.int64)
+    unseen = slice(-1 if memory else 0, None)
+    return {
+        "input_ids": (tokens * mask)[:, unseen],
+        "attention_mask": mask,
+        "position_ids": ((mask.cumsum(axis=1) - 1) * mask)[:, unseen],
+    }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tasklane.schema import KEY
 from tasklane.session import checkpointed
 from tasklane.sources.exports import RESPONSE_SCHEMA
 from tasklane.sources.parquet_log import ParquetLog
+from tasklane.workspace import Workspace
 
 PART_PROMPTS_PER_CORE = 100_000
 _LOG_SCHEMA = StructType([*RESPONSE_SCHEMA, StructField("reason", StringType())])
@@ -58,8 +59,9 @@ class ResponseLog:
     ) -> DataFrame:
         """Call the model for just the tasks that are unanswered, and log one response for each.
 
-        All of them are answered, in parts of about `part_size` that are logged one after the
-        other. So a run that dies loses only the part that it was working on.
+        A response holds as many sequences as `settings` asks for. All tasks are answered, in parts
+        of about `part_size` that are logged one after the other. So a run that dies loses only the
+        part that it was working on.
 
         Returns the new responses, each with the `reason` for which its task was pending.
         """
@@ -67,22 +69,32 @@ class ResponseLog:
             part_size = tasks.sparkSession.sparkContext.defaultParallelism * PART_PROMPTS_PER_CORE
         if part_size < 1:
             raise ValueError(f"part_size must be positive, not {part_size}")
-        pending = checkpointed(pending_tasks(tasks, self.read()))
-        parts = math.ceil(pending.count() / part_size)
-        once, segments = replace(settings, num_return_sequences=1), []
-        for part in range(parts):
-            in_part = F.pmod(F.xxhash64(KEY), parts) == part
-            segments.append(self._append(complete_prompts(pending.where(in_part), model, once)))
+        responses = self.read()
+        first_free_id = responses.agg(F.coalesce(F.max("response_id") + 1, F.lit(0))).scalar()
+        response_id = first_free_id + F.monotonically_increasing_id()
+        pending = pending_tasks(tasks, responses).withColumn("response_id", response_id)
+        segments = [
+            self._log.append(_as_responses(complete_prompts(part, model, settings)))
+            for part in _in_parts(checkpointed(pending), part_size)
+        ]
         return self._log.read(segments)
 
-    def _append(self, completed: DataFrame) -> str:
-        first_free_id = self.read().agg(F.coalesce(F.max("response_id") + 1, F.lit(0))).scalar()
-        new = completed.withColumns(
-            {
-                "response_id": first_free_id + F.monotonically_increasing_id(),
-                "responded_at": F.current_timestamp(),
-                "outputs": F.array(F.struct("generated_text")),
-                "error_text": F.lit(None).cast("string"),
-            }
-        )
-        return self._log.append(new)
+
+def _in_parts(pending: DataFrame, part_size: int) -> Iterator[DataFrame]:
+    """Several parts are first written to a folder each, so that a part reads only its own rows."""
+    spark, parts = pending.sparkSession, math.ceil(pending.count() / part_size)
+    numbered = pending.withColumn("part", F.pmod(F.xxhash64(KEY), parts))
+    if parts > 1:
+        folder = Workspace.fresh(spark).path("pending")
+        numbered.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        numbered = spark.read.schema(numbered.schema).parquet(folder)
+    return (numbered.where(F.col("part") == part) for part in range(parts))
+
+
+def _as_responses(completed: DataFrame) -> DataFrame:
+    output = F.struct("seq", F.struct("generated_text").alias("output"))
+    return completed.groupBy("response_id", KEY, "prompt", "reason").agg(
+        F.sort_array(F.collect_list(output))["output"].alias("outputs"),
+        F.current_timestamp().alias("responded_at"),
+        F.lit(None).cast("string").alias("error_text"),
+    )

@@ -3,7 +3,7 @@
 import random
 import sys
 import uuid
-from unittest.mock import Mock
+from unittest.mock import MagicMock, Mock
 
 import numpy as np
 import pytest
@@ -59,23 +59,31 @@ def test_an_export_on_another_file_system_is_fetched_by_the_executors(spark, rem
     assert complete_prompts(tasks, model, GREEDY, partitions=1).first().generated_text == "def f():"
 
 
-def test_transformers_gets_the_settings_and_the_end_token(monkeypatch):
-    library = Mock()
+def test_transformers_scores_several_prompts_in_one_forward_call(monkeypatch):
+    library, torch, cache = Mock(), MagicMock(), Mock()
     monkeypatch.setitem(sys.modules, "transformers", library)
+    monkeypatch.setitem(sys.modules, "torch", torch)
+    torch.as_tensor = lambda values, device: values
     tokenizer = library.AutoTokenizer.from_pretrained.return_value
-    network = library.AutoModelForCausalLM.from_pretrained.return_value
-    tokenizer.eos_token_id = 2
-    tokenizer.return_value.to.return_value = {"input_ids": np.array([[1, 7]])}
-    tokenizer.batch_decode.return_value = ["def", "def f"]
-    network.generate.return_value = np.array([[1, 7, 8, 2]])
+    tokenizer.eos_token_id = 5
+    tokenizer.encode = lambda prompt: list(map(int, prompt))
+    tokenizer.batch_decode = lambda texts, **_: ["".join(map(str, ids)) for ids in texts]
 
-    model = TransformersModel("made-up")
-    assert model.generate(["def"], np.array([-1]), GenerationSettings()) == [
-        Continuation(" f", 2, 1, "end")
-    ]
-    expected = {"do_sample": True, "top_k": 10, "temperature": 0.1, "top_p": 0.95}
-    expected |= {"max_length": 200, "eos_token_id": 2}
-    assert {name: network.generate.call_args.kwargs[name] for name in expected} == expected
-    assert model.generate(["def"], np.array([0]), GenerationSettings(max_length=2)) == [
-        Continuation("", 2, 0, "length")
+    def count_on(input_ids, **_):
+        output = MagicMock(past_key_values=cache)
+        output.logits[:, -1].float().cpu().numpy.return_value = np.eye(6)[input_ids[:, -1] + 1]
+        return output
+
+    network = library.AutoModelForCausalLM.from_pretrained.return_value
+    network.side_effect = count_on
+    model = TransformersModel("made-up", batch_size=3)
+    assert model.generate(["4", "12", "103"], np.arange(3), GREEDY) == [
+        Continuation("", 1, 0, "end"),
+        Continuation("34", 2, 2, "end"),
+        Continuation("4", 3, 1, "end"),
     ]
+    calls = [call.kwargs for call in network.call_args_list]
+    assert [call["input_ids"].shape for call in calls] == [(3, 3), (2, 1), (1, 1)]
+    assert [call["past_key_values"] for call in calls] == [None, cache, cache]
+    kept_rows = [call.args[0].tolist() for call in cache.batch_select_indices.call_args_list]
+    assert kept_rows == [[1, 2], [0]]
