@@ -90,9 +90,12 @@ def mark_strings(text: Column) -> Column:
     """Make every string in a JSON text begin with a space, which no other value does.
 
     The parsers return both "5" and 5 as the text 5. A space after each quote tells them apart
-    and leaves the syntax intact: after a closing quote it is merely white space.
+    and leaves the syntax intact: after a closing quote it is merely white space. A quote that is
+    written as a code point gets one too, or unmarking would take a space of the text's own.
     """
-    return F.replace(text, F.lit('"'), F.lit('" '))
+    marked = F.replace(text, F.lit('"'), F.lit('" '))
+    escapes_marked = F.regexp_replace(marked, r"(?<!\\)(?:\\\\)*+\\u0022", "$0 ")
+    return F.when(text.contains(r"\u0022"), escapes_marked).otherwise(marked)
 
 
 def unmark_string(marked: Column) -> Column:

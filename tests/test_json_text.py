@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tasklane.functions.json_text import ascii_json, compact_json
 from tasklane.operators.messages import decoded_messages, parse_messages
 from tasklane.queries.publishing import encode_records
+from tasklane.reports.drift import field_kinds
 from tasklane.schema import RECORD_FIELDS, RECORD_SCHEMA
 from tests.support import awkward, brute_force
 from tests.support.rows import frame, message, messages, record, table_rows
@@ -116,3 +117,9 @@ def test_stored_records_encode_to_the_bytes_of_json_dumps(spark, data_dir):
     assert sorted(map(tuple, encode_records(spark, data_dir).collect())) == sorted(
         (task_id, text, len(text)) for task_id, text in expected.items()
     )
+
+
+def test_drift_reports_names_exactly_however_their_quotes_are_escaped(spark):
+    text = r'{"a\u0022 b": 1, "c\" d": 1, "e\\u0022 f": 1, "g\\\u0022\u0022  h": 1}'
+    kinds = field_kinds(messages(spark, message(0, text))).where("NOT declared").collect()
+    assert {row.field_name for row in kinds} == json.loads(text).keys()
