@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tasklane.functions.clock import utc_day
 from tasklane.functions.records import content_digest, differing_fields, fingerprint, has_key
 from tasklane.operators.messages import accepted_messages
-from tasklane.operators.sliced_window import SlicedWindow
+from tasklane.operators.sliced_window import SLICE, SlicedWindow
 from tasklane.schema import KEY, MESSAGE_ORDER, REQUEST_ORDER
 
 
@@ -20,29 +20,72 @@ def task_versions(messages: DataFrame) -> DataFrame:
 
     A version is a run of consecutive messages with equal content, so going back to earlier
     content starts a new one. `valid_to` is null for the current version.
+
+    Runs are found inside bounded slices of the sorted messages. Only the few tasks that reach over
+    several slices then need theirs stitched together.
     """
-    window = SlicedWindow([KEY], MESSAGE_ORDER)
     writes = accepted_messages(messages).select(KEY, *MESSAGE_ORDER, fingerprint().alias("content"))
-    writes = window.slice_by_sorting(writes.distinct())
-    writes = window.with_previous(writes, "before", F.col("content"))
+    runs = _runs(SlicedWindow([KEY], MESSAGE_ORDER).slice_by_sorting(writes.distinct()))
+    stitched = runs.join(_seams(runs).hint("shuffle_hash"), [KEY, SLICE], "left")
+    before = F.coalesce("before", "content_before")
+    later_messages = F.when(F.col("valid_to").isNull(), F.col("tail_messages"))
+    return stitched.where(~F.col("content.digest").eqNullSafe(before["digest"])).select(
+        KEY,
+        (F.col("run_no") + F.zeroifnull("numbered_from")).alias("version_no"),
+        "valid_from",
+        F.coalesce("valid_to", "tail_end").alias("valid_to"),
+        (F.col("messages") + F.zeroifnull(later_messages)).alias("messages"),
+        F.when(before.isNotNull(), differing_fields(runs.content, before)).alias("changed_fields"),
+    )
+
+
+def _runs(sliced: DataFrame) -> DataFrame:
+    """The runs of equal content inside each slice, as if the slice were the task's whole past."""
+    whole = Window.partitionBy(KEY, SLICE)
+    in_order = whole.orderBy(*MESSAGE_ORDER)
+    placed = sliced.withColumns(
+        {
+            "before": F.lag("content").over(in_order),
+            "place": F.row_number().over(in_order),
+            "end": F.count("*").over(whole) + 1,
+        }
+    )
+    return placed.where(~F.col("content.digest").eqNullSafe(F.col("before.digest"))).select(
+        *(KEY, SLICE, "content", "before"),
+        F.row_number().over(in_order).alias("run_no"),
+        F.col("msg_ts").alias("valid_from"),
+        F.lead("msg_ts").over(in_order).alias("valid_to"),
+        (F.coalesce(F.lead("place").over(in_order), "end") - F.col("place")).alias("messages"),
+    )
 
-    is_change = F.col("content.digest") != F.col("before.digest")
-    changed = F.when(is_change, differing_fields(F.col("content"), F.col("before")))
-    numbered = window.with_running_count(writes, "changes", is_change)
 
-    # The message that opens a version also closes the one before, so it reports to both.
-    own = F.col("changes") + 1
-    is_own = F.col("version_no") == own
-    reports_to = F.when(is_change, F.array(own, own - 1)).otherwise(F.array(own))
+def _seams(runs: DataFrame) -> DataFrame:
+    """For each slice of a task that has several: what precedes it, and how its last run goes on."""
+    opening = F.struct(F.col("content.digest"), "valid_from", "valid_to", "messages")
+    slices = runs.groupBy(KEY, SLICE).agg(
+        F.max("run_no").alias("n_runs"),
+        F.min_by(opening, "run_no").alias("first"),
+        F.max_by("content", "run_no").alias("last"),
+    )
+    in_order = Window.partitionBy(KEY).orderBy(SLICE)
+    goes_on = F.col("first.digest").eqNullSafe(F.col("content_before.digest"))
+    new_versions = F.col("n_runs") - goes_on.cast("int")
+    # The slices that have the same version before them are those in which it goes on or ends.
+    followers = Window.partitionBy(KEY, "version_before")
+    ending = F.when(goes_on, F.col("first.valid_to")).otherwise(F.col("first.valid_from"))
     return (
-        numbered.select("*", changed.alias("changed"), F.explode(reports_to).alias("version_no"))
-        .groupBy(KEY, "version_no")
-        .agg(
-            F.min("msg_ts").alias("valid_from"),
-            F.max(F.when(~is_own, F.col("msg_ts"))).alias("valid_to"),
-            F.count_if(is_own).alias("messages"),
-            F.max(F.when(is_own, F.col("changed"))).alias("changed_fields"),
+        slices.withColumn("content_before", F.lag("last").over(in_order))
+        .withColumn("version_before", F.sum(new_versions).over(in_order) - new_versions)
+        .withColumn("extra", F.sum(F.when(goes_on, F.col("first.messages"))).over(followers))
+        .withColumn("ending", F.min(ending).over(followers))
+        .select(
+            *(KEY, SLICE, "content_before"),
+            (F.col("version_before") - goes_on.cast("int")).alias("numbered_from"),
+            F.lead("extra").over(in_order).alias("tail_messages"),
+            F.lead("ending").over(in_order).alias("tail_end"),
+            F.count("*").over(Window.partitionBy(KEY)).alias("n_slices"),
         )
+        .where(F.col("n_slices") > 1)
     )
 
 
