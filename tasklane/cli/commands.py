@@ -50,6 +50,14 @@ def publish(site: Deployment, options: Namespace) -> None:
     publishing.publish_split(site.dataset, site.topic, rejects, options.language, options.split)
 
 
+def publish_files(site: Deployment, options: Namespace) -> None:
+    """Publish one split of all or some languages of a downloaded dataset."""
+    rejects = site.workspace.rejected_lines()
+    publishing.publish_files(
+        site.spark, options.files, site.topic, rejects, options.languages, options.split
+    )
+
+
 def publish_all(site: Deployment, options: Namespace) -> None:
     """Publish every language's newest release, or only what it changes."""
     job = publishing.publish_changes if options.changes_only else publishing.publish_newest_releases
@@ -85,6 +93,12 @@ def backfill(site: Deployment, options: Namespace) -> None:
     runs.backfill(scheduled, releases, site.ingestion)
 
 
+def repair(site: Deployment, options: Namespace) -> None:
+    """Resend the tasks that the workspace's own table lacks or has stale; remove withdrawn ones."""
+    releases = site.read(options.releases)
+    site.deliver(maintenance.repair_from_releases(releases, site.ingestion, options.split))
+
+
 def inspect(site: Deployment, options: Namespace) -> None:
     """Preview the parsed topic from its beginning, batch by batch."""
     checkpoint = Workspace.fresh(site.spark).checkpoint("inspect")
@@ -112,6 +126,11 @@ def volume(site: Deployment, options: Namespace) -> None:
 
 def report(site: Deployment, options: Namespace) -> None:
     """Run a report over all that the topic holds."""
+    if options.name == "gaps" and not site.topic.has_consecutive_offsets:
+        raise ValueError(
+            "Only a broker's offsets can show lost messages. A topic in files skips offsets on "
+            "purpose, and takes each write whole or not at all"
+        )
     site.deliver(TOPIC_REPORTS[options.name](site.topic.read()))
 
 

@@ -18,6 +18,7 @@ Options = Callable[[ArgumentParser], object]
 # What a deployment takes these options to be under commands that do not have them.
 _UNLESS_OFFERED = {"kafka": None, "cassandra": None, "ascii_json": False, "keep_history": False}
 _SHOW_DEFAULT = "default %(default)s"
+_FILES = "downloaded dataset, with a subfolder for each language"
 _LINES = "Parquet table of the dataset's JSON lines"
 _RELEASES = "Parquet table of columnar releases"
 
@@ -45,6 +46,7 @@ def _options_by_command() -> dict[Callable, list[Options]]:
     stream = _option("--continuous", action="store_true", help="go on until interrupted")
     output = _option("--output", help="a new folder for the result; without it, a preview")
     lines, releases = _required("--lines", _LINES), _required("--releases", _RELEASES)
+    languages = _option("--languages", nargs="+", help="default all")
     changes_only = _option("--changes-only", action="store_true", help="skip unchanged tasks")
     history = _option("--keep-history", action="store_true", help="log superseded messages too")
     compression = _option("--compression", default="none", help="such as gzip; default none")
@@ -59,12 +61,14 @@ def _options_by_command() -> dict[Callable, list[Options]]:
     return {
         commands.load_dataset: [_workspace, lines, _required("--into", "the new folder")],
         commands.publish: [*publisher, _dataset],
+        commands.publish_files: [*publisher, _required("--files", _FILES), languages],
         commands.publish_all: [*publisher, releases, changes_only, output],
         commands.publish_strictly: [*publisher, lines, output],
         commands.ingest: [_workspace, *topic, *table, history, stream],
         commands.daily_run: [*publisher, _dataset, *table, history],
-        commands.resume: [_workspace, *topic, *table, ranges, consumer],
-        commands.backfill: [_workspace, _topic_name, _table_name, runs, releases],
+        commands.resume: [_workspace, *topic, *table, ranges, consumer, history],
+        commands.backfill: [_workspace, _topic_name, _table_name, runs, releases, history],
+        commands.repair: [*publisher, _table_name, releases, history, output],
         commands.inspect: [_workspace, *topic, stream],
         commands.tail: [_workspace, *topic],
         commands.archive: [_workspace, *topic, stream, compression],
@@ -93,7 +97,7 @@ def _workspace(parser: ArgumentParser) -> None:
 
 def _dataset(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--files", help="downloaded dataset, with a subfolder for each language")
+    source.add_argument("--files", help=_FILES)
     source.add_argument("--lines", help=_LINES)
     source.add_argument("--releases", help=_RELEASES)
     parser.add_argument("--language", default=schema.DEFAULT_LANGUAGE, help=_SHOW_DEFAULT)

@@ -75,10 +75,31 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
 
 def format_lines(lines: DataFrame) -> DataFrame:
     """The valid lines as records, after the line's own id, language and split."""
+    return _with_record(check_lines(lines).where(F.col("reason").isNull()))
 
+
+def sort_out_lines(lines: DataFrame) -> DataFrame:
+    """All lines as `format_lines` gives them, and `reject`, which is null for the valid ones.
+
+    It holds the `reason`, the `missing` names, the text, and the `file_path` if lines have one.
+    A null line that comes from a file stands for all of that file, which is 'unreadable'.
+    """
+    path = F.col("file_path") if "file_path" in lines.columns else F.lit(None).cast("string")
+    is_unreadable = path.isNotNull() & F.col("item_json").isNull()
+    reject = F.struct(
+        F.when(is_unreadable, "unreadable").otherwise(F.col("reason")).alias("reason"),
+        F.array_join("missing", ",").alias("missing"),
+        "item_json",
+        path.alias("file_path"),
+    )
+    is_invalid = F.col("reason").isNotNull()
+    return _with_record(check_lines(lines), F.when(is_invalid, reject).alias("reject"))
+
+
+def _with_record(checked: DataFrame, *others: Column) -> DataFrame:
     def field(name: str) -> Column:
         place = F.array_position("names", _ITEM_NAMES[name]).cast("int")
-        return F.element_at("texts", place).alias(name)
+        return F.get("texts", place - 1).alias(name)
 
     # A search finds the first match, so the members are listed from the last, then the defaults.
     default_names, defaults = list(OPTIONAL_FIELDS.values()), [""] * len(OPTIONAL_FIELDS)
@@ -86,5 +107,4 @@ def format_lines(lines: DataFrame) -> DataFrame:
         "names": F.concat(F.reverse(F.map_keys("members")), F.lit(default_names)),
         "texts": F.concat(F.reverse(F.map_values("members")), F.lit(defaults)),
     }
-    valid = check_lines(lines).where(F.col("reason").isNull())
-    return valid.withColumns(listed).select(*LINE_COLUMNS, *map(field, RECORD_FIELDS))
+    return checked.withColumns(listed).select(*LINE_COLUMNS, *map(field, RECORD_FIELDS), *others)

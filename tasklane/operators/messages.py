@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tasklane.functions import json_text
 from tasklane.operators.latest import latest_per_key
-from tasklane.schema import KEY, MESSAGE_ORDER, POSITION, RECORD_FIELDS
+from tasklane.operators.offset_bitmaps import message_count, offset_words
+from tasklane.schema import KEY, MESSAGE_ORDER, MESSAGE_SCHEMA, POSITION, RECORD_FIELDS
 
 
 def message_text() -> Column:
@@ -63,6 +64,29 @@ def winning_messages(messages: DataFrame) -> DataFrame:
     return latest_per_key(accepted_messages(messages, [KEY]), [KEY], MESSAGE_ORDER)
 
 
+def counted_winners(messages: DataFrame) -> DataFrame:
+    """The `winning_messages`, each with the number of other messages that it has `superseded`.
+
+    A message is parsed once and then takes two ways through one aggregation: without its bytes to
+    be counted by position, and without a position to compete with its task's other messages.
+    """
+    counts = F.col("counts")
+    twice = accepted_messages(messages, [KEY]).withColumn("counts", F.explode(F.lit([True, False])))
+    newest_is_greatest = F.struct(*dict.fromkeys([*MESSAGE_ORDER, *MESSAGE_SCHEMA.names]))
+    routed = twice.select(
+        KEY,
+        *(F.when(counts, F.col(name)).alias(name) for name in POSITION),
+        F.when(~counts, newest_is_greatest).alias("message"),
+    )
+    newest = F.max("message").alias("message")
+    return (
+        offset_words(routed, [KEY], newest)
+        .groupBy(KEY)
+        .agg(newest, (message_count() - 1).alias("superseded"))
+        .select(KEY, "message.*", "superseded")
+    )
+
+
 def without_superseded(parsed: DataFrame) -> DataFrame:
     """Reduce parsed messages to each task's newest and one copy of each reject, in one shuffle."""
     reject_position = F.when(~is_accepted(), F.struct(*POSITION))

@@ -5,13 +5,17 @@ A range includes its `start_offset` and excludes its `end_offset`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasklane.operators.joins import lookup_join, range_join
-from tasklane.schema import PARTITION
+from tasklane.schema import PARTITION, POSITION
 
 _OFFSET_BIN_BITS = 7
+# A scan is given at most this many bounds to skip files by. A join makes the result exact.
+MAX_SCAN_BOUNDS = 256
 
 
 def committed_offsets(ranges: DataFrame) -> DataFrame:
@@ -30,18 +34,42 @@ def is_unread() -> Column:
 def unread_messages(messages: DataFrame, committed: DataFrame) -> DataFrame:
     """The part of a batch or stream that is left after one consumer's `committed_offsets`."""
     resume_points = committed.select(*PARTITION, "committed_offset")
-    joined = lookup_join(messages, resume_points, PARTITION, "left")
+    furthest = resume_points.orderBy(F.desc("committed_offset")).take(MAX_SCAN_BOUNDS)
+    topic, partition, offset = map(F.col, POSITION)
+    read = [(topic == name) & (partition == no) & (offset < end) for name, no, end in furthest]
+    joined = lookup_join(messages.where(~_any(read)), resume_points, PARTITION, "left")
     return joined.where(is_unread()).select(*messages.columns)
 
 
+def near_ranges(ranges: DataFrame) -> Column:
+    """A condition, fit for a scan, that holds for all messages in `ranges` and for few others.
+
+    It has one box of bounds for each partition, or for neighbouring ones if there are very many.
+    """
+    spans = ranges.groupBy(*PARTITION).agg(
+        F.min("start_offset").alias("first"), (F.max("end_offset") - 1).alias("last")
+    )
+    box = F.ntile(MAX_SCAN_BOUNDS).over(Window.partitionBy(F.lit(0)).orderBy(*PARTITION))
+    lows = F.struct(*map(F.min, (*PARTITION, "first"))).alias("lows")
+    highs = F.struct(*map(F.max, (*PARTITION, "last"))).alias("highs")
+    inside = []
+    for bounds in spans.withColumn("box", box).groupBy("box").agg(lows, highs).collect():
+        topic, partition, offset = (
+            F.col(name).between(low, high)
+            for name, low, high in zip(POSITION, bounds.lows, bounds.highs, strict=True)
+        )
+        inside.append(topic & partition & offset)
+    return _any(inside)
+
+
 def covered_messages(messages: DataFrame, ranges: DataFrame, distinct: bool = False) -> DataFrame:
-    """Each message once for every range that covers it, with its `consumer` and `batch_id`.
+    """Each message once for every range that covers it, with the range's other columns.
 
     `distinct` promises that `messages` holds no redeliveries, which makes a large join cheaper.
     """
     return range_join(
         messages,
-        ranges.select("consumer", "batch_id", *PARTITION, "start_offset", "end_offset"),
+        ranges,
         on=PARTITION,
         point=F.col("msg_offset"),
         between=(F.col("start_offset"), F.col("end_offset") - 1),
@@ -55,3 +83,11 @@ def spanned_ranges(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*PARTITION).agg(
         F.min("msg_offset").alias("start_offset"), (F.max("msg_offset") + 1).alias("end_offset")
     )
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    """Their disjunction as a balanced tree, as Spark would overflow its stack on a long chain."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any(conditions[:half]) | _any(conditions[half:])

@@ -60,3 +60,23 @@ def release_changes(releases: DataFrame, split: str = DEFAULT_SPLIT) -> DataFram
         .select("row_id", "config", kind.alias("change_kind"), *RECORD_FIELDS)
         .where(F.col("change_kind").isNotNull())
     )
+
+
+def needed_repairs(releases: DataFrame, stored: DataFrame, split: str = DEFAULT_SPLIT) -> DataFrame:
+    """The records that a keyed table lacks or has otherwise, and the tasks that it should not have.
+
+    Expected are the newest releases' tasks, each as its greatest `row_id` has it. `action` is
+    'added', 'replaced', or 'removed' for a stored task that only older releases have. Tasks that
+    were never released are left alone. Of the table, only digests are shuffled.
+    """
+    newest = records_of(releases, newest_revisions(releases), split).where(has_key())
+    expected = latest_per_key(newest, [KEY], ["row_id"]).withColumn("wanted", content_digest())
+    released = releases.where((F.col("split") == split) & has_key()).select(KEY).distinct()
+    wanted, held = F.col("wanted"), F.col("held")
+    action = F.when(wanted.isNull(), "removed").when(held.isNull(), "added").otherwise("replaced")
+    return (
+        released.join(expected, KEY, "left")
+        .join(stored.select(KEY, content_digest().alias("held")), KEY, "left")
+        .where(~wanted.eqNullSafe(held))
+        .select(*RECORD_FIELDS, action.alias("action"))
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tasklane.operators.latest import latest_per_key
 from tasklane.operators.messages import accepted_messages, salvaged_records
-from tasklane.schema import KEY, MESSAGE_ORDER, RECORD_FIELDS, STAMP, STAMP_SCHEMA
+from tasklane.schema import KEY, MESSAGE_ORDER, RECORD_FIELDS, REMOVAL, STAMP, STAMP_SCHEMA
 
 
 def message_writes(messages: DataFrame) -> DataFrame:
@@ -38,6 +38,17 @@ def snapshot_writes(records: DataFrame) -> DataFrame:
     return _stamped(records, F.lit(None), F.lit("snapshot"), loaded_at, F.lit(0))
 
 
+def removal_writes(tasks: DataFrame) -> DataFrame:
+    """A write that removes each task as of now. It outlasts folding, so late writes still lose."""
+    emptied = tasks.withColumns({name: F.lit(None).cast("string") for name in RECORD_FIELDS[1:]})
+    return _stamped(emptied, F.current_timestamp(), F.lit(REMOVAL), F.lit(0), F.lit(0))
+
+
+def distinct_writes(writes: DataFrame) -> DataFrame:
+    """Each write once, however often it was delivered."""
+    return writes.dropDuplicates([KEY, *STAMP])
+
+
 def folded_writes(writes: DataFrame, before: datetime | None = None) -> DataFrame:
     """Keep of each task's writes `before` an instant only the greatest, and all later ones once.
 

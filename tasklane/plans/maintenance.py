@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.functions.records import has_key
-from tasklane.operators.messages import winning_messages
+from tasklane.operators.messages import counted_winners, winning_messages
+from tasklane.operators.releases import needed_repairs
 from tasklane.operators.writes import (
     folded_writes,
     message_writes,
@@ -16,13 +17,27 @@ from tasklane.operators.writes import (
     salvaged_writes,
     snapshot_writes,
 )
-from tasklane.sources.keyed_table import KeyedTable
+from tasklane.schema import DEFAULT_SPLIT, KEY, POSITION
+from tasklane.session import cached, checkpointed
+from tasklane.sources.keyed_table import KeyedTable, ParquetKeyedTable
 from tasklane.sources.quarantine import Quarantine
 from tasklane.sources.topics import FolderTopic, Topic
+from tasklane.streaming.ingest import Ingestion
 
+_EXAMPLES = 5
 
-def load_snapshot(records: DataFrame, table: KeyedTable) -> None:
-    """Give a table its starting content: an export with one record per task and no write times."""
+
+def load_snapshot(records: DataFrame, table: KeyedTable, check_key: bool = True) -> None:
+    """Give a table its starting content: an export with one record per task and no write times.
+
+    Raises `ValueError`, before anything is written, if a task id is null, empty or repeated. Leave
+    that check out only for an export that a keyed table has made.
+    """
+    if check_key:
+        per_task = records.groupBy(KEY).count()
+        if broken := per_task.where(~has_key() | (F.col("count") > 1)).take(_EXAMPLES):
+            examples = ", ".join(repr(row[KEY]) for row in broken)
+            raise ValueError(f"Each record needs a task id of its own, unlike {examples}")
     table.create()
     table.upsert(snapshot_writes(records), folded=True)
 
@@ -54,6 +69,32 @@ def restore_as_of(topic: Topic, instant: datetime, table: KeyedTable) -> None:
     table.upsert(message_writes(winning_messages(sent_before)), folded=True)
 
 
-def write_compacted_topic(topic: Topic, compacted: FolderTopic) -> None:
-    """Copy only each task's winning message, unchanged. Ingesting the copy gives the same table."""
-    compacted.append(winning_messages(topic.read()))
+def write_compacted_topic(topic: Topic, compacted: FolderTopic) -> DataFrame:
+    """Copy only each task's winning message, unchanged. Ingesting the copy gives the same table.
+
+    Returns each winner's task id and position, and how many messages it has `superseded`.
+    """
+    with cached(counted_winners(topic.read())) as winners:
+        compacted.append(winners)
+        return checkpointed(winners.select(KEY, *POSITION, "superseded"))
+
+
+def repair_from_releases(
+    releases: DataFrame, ingestion: Ingestion, split: str = DEFAULT_SPLIT
+) -> DataFrame:
+    """Bring the table into line with the newest releases, and return each task's `action`.
+
+    Records that are 'added' or 'replaced' go through the topic, so that its other consumers get
+    them too. Withdrawn tasks are 'removed', which no message could do. Other tasks are not listed.
+    A repair that is repeated, or restarted after a crash, does only what is still left.
+    """
+    table = ingestion.table
+    if not isinstance(table, ParquetKeyedTable):
+        raise TypeError("A repair needs a table in files, as the connector cannot remove rows")
+    table.create()
+    repairs = checkpointed(needed_repairs(releases, table.read(), split))
+    is_removal = F.col("action") == "removed"
+    ingestion.topic.publish(repairs.where(~is_removal))
+    ingestion.run()
+    table.remove(repairs.where(is_removal))
+    return repairs.select(KEY, "action")

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.functions.records import has_key
-from tasklane.operators.items import check_lines, format_lines, invalid_lines, select_split
+from tasklane.operators.items import (
+    LINE_COLUMNS,
+    check_lines,
+    format_lines,
+    select_split,
+    sort_out_lines,
+)
 from tasklane.operators.joins import lookup_join
 from tasklane.operators.releases import (
     newest_release,
@@ -14,8 +23,9 @@ from tasklane.operators.releases import (
     records_of,
     release_changes,
 )
-from tasklane.schema import DEFAULT_LANGUAGE, DEFAULT_SPLIT, KEY
-from tasklane.session import checkpointed
+from tasklane.schema import DEFAULT_LANGUAGE, DEFAULT_SPLIT, KEY, RECORD_FIELDS
+from tasklane.session import cached, checkpointed
+from tasklane.sources.dataset_files import read_files
 from tasklane.sources.dataset_folder import DatasetFolder
 from tasklane.sources.quarantine import Quarantine
 from tasklane.sources.topics import Topic
@@ -23,8 +33,23 @@ from tasklane.sources.topics import Topic
 
 def load_lines(lines: DataFrame, folder: DatasetFolder, quarantine: Quarantine) -> None:
     """Store all valid JSON lines as typed records, and set the others aside."""
-    folder.write(format_lines(lines))
-    quarantine.add(invalid_lines(lines))
+    _deliver_valid(lines, folder.write, quarantine)
+
+
+def publish_files(
+    spark: SparkSession,
+    folder: str,
+    topic: Topic,
+    quarantine: Quarantine,
+    languages: Sequence[str] | None = None,
+    split: str = DEFAULT_SPLIT,
+) -> None:
+    """Publish one split of a downloaded dataset's languages, in the order of files and items.
+
+    Invalid items and unreadable files are set aside with their path and the reason.
+    """
+    lines = read_files(spark, folder, languages, split)
+    _deliver_valid(lines, partial(topic.publish, order="line_id"), quarantine)
 
 
 def publish_split(
@@ -48,13 +73,9 @@ def publish_lines(
     language: str = DEFAULT_LANGUAGE,
     split: str = DEFAULT_SPLIT,
 ) -> None:
-    """Publish the valid JSON lines of one language and split, and set the others aside.
-
-    The lines are read twice, because that is cheaper than caching them.
-    """
+    """Publish the valid JSON lines of one language and split, and set the others aside."""
     selected = select_split(lines, language, split)
-    topic.publish(format_lines(selected), order="line_id")
-    quarantine.add(invalid_lines(selected))
+    _deliver_valid(selected, partial(topic.publish, order="line_id"), quarantine)
 
 
 def publish_lines_strictly(lines: DataFrame, topic: Topic, split: str = DEFAULT_SPLIT) -> DataFrame:
@@ -117,3 +138,13 @@ def publish_changes(releases: DataFrame, topic: Topic, split: str = DEFAULT_SPLI
     changes = checkpointed(release_changes(releases, split))
     topic.publish(changes, order="row_id")
     return changes.drop("row_id")
+
+
+def _deliver_valid(
+    lines: DataFrame, deliver: Callable[[DataFrame], None], quarantine: Quarantine
+) -> None:
+    """Parse the lines once, hand on the valid ones as records, and set the others aside."""
+    with cached(sort_out_lines(lines)) as parsed:
+        is_valid = F.col("reject").isNull()
+        deliver(parsed.where(is_valid).select(*LINE_COLUMNS, *RECORD_FIELDS))
+        quarantine.add(parsed.where(~is_valid).select(*LINE_COLUMNS, "reject.*"))

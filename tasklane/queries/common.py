@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 
+from tasklane.plans.maintenance import load_snapshot
+from tasklane.session import shared_folder
 from tasklane.sources.catalog import create_namespace, read_table, register_export
 from tasklane.sources.exports import Exports
+from tasklane.sources.files import Folder
+from tasklane.sources.keyed_table import KeyedTable
 from tasklane.sources.topics import Topic
 from tasklane.streaming.ingest import Ingestion
 from tasklane.workspace import Workspace
@@ -18,9 +24,15 @@ def ingestion_into(workspace: Workspace, topic: Topic, consumer: str = "ingest")
     )
 
 
+def load_stored_tasks(exports: Exports, table: KeyedTable) -> None:
+    """Fill `table` from the exported keyed table, whose task ids need no checking."""
+    load_snapshot(exports.stored_tasks(), table, check_key=False)
+
+
 def stored_table(exports: Exports) -> DataFrame:
-    """The exported keyed table, registered where it lies and read by namespace and name."""
-    workspace = Workspace.fresh(exports.spark)
-    create_namespace(exports.spark, workspace.namespace, workspace.path("tables"))
-    register_export(exports.spark, exports.path("stored_tasks"), namespace=workspace.namespace)
-    return read_table(exports.spark, namespace=workspace.namespace)
+    """The exported keyed table, registered once where it lies and read by namespace and name."""
+    spark, path = exports.spark, Folder(exports.spark, exports.path("stored_tasks")).absolute_path()
+    namespace = f"export_{sha256(path.encode()).hexdigest()[:16]}"
+    create_namespace(spark, namespace, f"{shared_folder(spark)}/tasklane-{namespace}")
+    register_export(spark, path, namespace=namespace)
+    return read_table(spark, namespace=namespace)

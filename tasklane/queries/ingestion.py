@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.plans import runs
-from tasklane.plans.maintenance import load_snapshot, upsert_salvaged
-from tasklane.queries.common import ingestion_into, stored_table
-from tasklane.schema import DEFAULT_LANGUAGE, DEFAULT_TOPIC, RECORD_FIELDS
+from tasklane.plans.maintenance import repair_from_releases, upsert_salvaged
+from tasklane.queries.common import ingestion_into, load_stored_tasks, stored_table
+from tasklane.schema import DEFAULT_LANGUAGE, DEFAULT_NAMESPACE, DEFAULT_TOPIC, KEY, RECORD_FIELDS
 from tasklane.sources.exports import Exports
 from tasklane.streaming.ingest import start_quarantine
 from tasklane.streaming.runner import supervised, wait_for
@@ -19,9 +19,11 @@ from tasklane.workspace import Workspace
 EDITS_TOPIC = "task_edits"
 
 
-def ingest_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_topic(
+    spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
     """Stream the topic from its beginning into an empty keyed table, and return the table."""
-    ingestion = ingestion_into(Workspace.fresh(spark), Exports(spark, data_dir).topic())
+    ingestion = ingestion_into(Workspace.fresh(spark, namespace), Exports(spark, data_dir).topic())
     ingestion.run()
     return ingestion.table.read()
 
@@ -40,7 +42,7 @@ def daily_run(
     """Publish and ingest the dataset over the stored table, day after day; return the table."""
     exports, workspace = Exports(spark, data_dir), Workspace.fresh(spark)
     ingestion = ingestion_into(workspace, workspace.topic())
-    load_snapshot(exports.stored_tasks(), ingestion.table)
+    load_stored_tasks(exports, ingestion.table)
     for _ in range(days):
         runs.run_daily(exports.lines(), ingestion, workspace.rejected_lines(), language)
     return ingestion.table.read()
@@ -50,7 +52,7 @@ def ingest_resume(spark: SparkSession, data_dir: str, consumer: str = "ingest")
     """Catch the stored table up from where a crashed consumer last committed; return the table."""
     exports, workspace = Exports(spark, data_dir), Workspace.fresh(spark)
     ingestion = ingestion_into(workspace, exports.topic(), consumer)
-    load_snapshot(exports.stored_tasks(), ingestion.table)
+    load_stored_tasks(exports, ingestion.table)
     runs.resume_ingestion(ingestion, consumer, exports.offset_ranges(), workspace.offset_ranges())
     return ingestion.table.read()
 
@@ -84,6 +86,15 @@ def republish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.table.read()
 
 
+def repair_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resend lost and stale tasks and remove withdrawn ones; return the table with each action."""
+    exports, workspace = Exports(spark, data_dir), Workspace.fresh(spark)
+    ingestion = ingestion_into(workspace, workspace.topic())
+    load_stored_tasks(exports, ingestion.table)
+    actions = repair_from_releases(exports.releases(), ingestion)
+    return ingestion.table.read().join(actions, KEY, "left").fillna("kept", ["action"])
+
+
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic's unusable messages into a quarantine; return them with their bytes."""
     workspace = Workspace.fresh(spark)

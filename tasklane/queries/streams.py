@@ -28,7 +28,7 @@ def inspect_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         received.append(numbered, once_per=batch_key(batch, batch_id))
 
     topic = Exports(spark, data_dir).topic()
-    wait_for(start_inspection(topic, workspace.checkpoint("inspect"), keep))
+    wait_for(start_inspection(topic, workspace.checkpoint("inspect"), keep), report=print)
     return received.read()
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tasklane.functions.records import has_key
 from tasklane.operators.writes import request_writes
 from tasklane.plans import maintenance
-from tasklane.queries.common import stored_table
+from tasklane.queries.common import load_stored_tasks, stored_table
 from tasklane.reports import history
 from tasklane.reports import table as table_reports
-from tasklane.schema import KEY, RECORD_FIELDS
+from tasklane.schema import DEFAULT_NAMESPACE, KEY, RECORD_FIELDS
 from tasklane.session import checkpointed
 from tasklane.sources.exports import Exports
 from tasklane.workspace import Workspace
@@ -22,10 +22,12 @@ RESTORE_INSTANT = datetime(2024, 4, 27, tzinfo=UTC)
 COMPACTION_INSTANT = datetime(2024, 4, 30, tzinfo=UTC)
 
 
-def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_store(
+    spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
     """Create and load the keyed table, create it again as every later run does, and describe it."""
-    table = Workspace.fresh(spark).table()
-    maintenance.load_snapshot(Exports(spark, data_dir).stored_tasks(), table)
+    table = Workspace.fresh(spark, namespace).table()
+    load_stored_tasks(Exports(spark, data_dir), table)
     table.create()
     return table.describe()
 
@@ -34,7 +36,7 @@ def bulk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all direct inserts to the stored table, and return the table."""
     exports, workspace = Exports(spark, data_dir), Workspace.fresh(spark)
     table = workspace.table()
-    maintenance.load_snapshot(exports.stored_tasks(), table)
+    load_stored_tasks(exports, table)
     maintenance.upsert_requests(exports.requests(), table, workspace.rejected_requests())
     return table.read()
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasklane.operators.messages import decoded_messages, salvaged_records
+from tasklane.operators.messages import decoded_messages, message_text, salvaged_records
 from tasklane.plans.maintenance import write_compacted_topic
 from tasklane.reports import consumers, delivery, drift, traffic
-from tasklane.schema import RECORD_FIELDS
+from tasklane.schema import KEY, POSITION, RECORD_FIELDS
 from tasklane.sources.exports import Exports
 from tasklane.workspace import Workspace
 
@@ -51,8 +51,9 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the topic with one message per task; return it with what each replaces."""
     topic, compacted = Exports(spark, data_dir).topic(), Workspace.fresh(spark).topic()
-    write_compacted_topic(topic, compacted)
-    return traffic.compaction_savings(topic.read(), compacted.read())
+    savings = write_compacted_topic(topic, compacted)
+    kept = compacted.read().join(savings, list(POSITION)).withColumn("value", message_text())
+    return kept.select(KEY, "partition_id", "msg_offset", "msg_ts", "value", "superseded")
 
 
 def approx_daily_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.partition_lag(exports.offset_ranges(), exports.all_messages())
 
 
+def commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how fresh each consumer's output is: the daily waits from sending to committing."""
+    exports = Exports(spark, data_dir)
+    return consumers.commit_waits(exports.offset_ranges(), exports.all_messages())
+
+
 def reread_uncommitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read and parse exactly the offset ranges that crashed consumers left unfinished."""
     exports = Exports(spark, data_dir)

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasklane.functions.clock import utc_day
 from tasklane.operators.joins import lookup_join
 from tasklane.operators.messages import parse_messages
 from tasklane.operators.offset_bitmaps import last_offset, message_count, offset_words
-from tasklane.operators.positions import committed_offsets, covered_messages, is_unread
+from tasklane.operators.positions import committed_offsets, covered_messages, is_unread, near_ranges
 from tasklane.schema import PARTITION, POSITION, RECORD_FIELDS, STAMP
 
 _BATCH = ["consumer", "batch_id"]
+# A quantile's rank is off by at most one in this many rows.
+_QUANTILE_ACCURACY = 2000
 
 
 def batch_sizes(ranges: DataFrame, messages: DataFrame) -> DataFrame:
@@ -30,7 +33,8 @@ def batch_sizes(ranges: DataFrame, messages: DataFrame) -> DataFrame:
 def uncommitted_records(ranges: DataFrame, messages: DataFrame) -> DataFrame:
     """The parsed messages of every range that was planned but not committed. None is rejected."""
     unfinished = ranges.where(F.col("committed_at").isNull())
-    covered = covered_messages(messages.select(*POSITION, "msg_value"), unfinished)
+    nearby = messages.where(near_ranges(unfinished)).select(*POSITION, "msg_value")
+    covered = covered_messages(nearby, unfinished)
     identity = [*_BATCH, *POSITION]
     return parse_messages(covered.dropDuplicates(identity)).select(*identity, *RECORD_FIELDS)
 
@@ -57,6 +61,34 @@ def partition_lag(ranges: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def commit_waits(ranges: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per consumer, topic and UTC day, how long messages took from being sent to being committed.
+
+    A message waits for the earliest commit that covers it, and a skewed clock can make the wait
+    negative. The counts and `max_micros` are exact. `p50_micros` and `p99_micros` come from
+    sketches of bounded size, so a day of any size needs no sort. Without a commit they are null.
+    """
+    sent = messages.select(*POSITION, "msg_ts").distinct().withColumn("msg_day", utc_day("msg_ts"))
+    committed = ranges.where(F.col("committed_at").isNotNull())
+    quantiles = F.percentile_approx("wait", [0.5, 0.99], _QUANTILE_ACCURACY)
+    report = ["consumer", "topic", "msg_day"]
+    waits = (
+        covered_messages(sent, committed, distinct=True)
+        .groupBy(*report, "partition_id", "msg_offset")
+        .agg(F.min(F.unix_micros("committed_at") - F.unix_micros("msg_ts")).alias("wait"))
+        .groupBy(*report)
+        .agg(
+            F.count("*").alias("committed_messages"),
+            quantiles[0].alias("p50_micros"),
+            quantiles[1].alias("p99_micros"),
+            F.max("wait").alias("max_micros"),
+        )
+    )
+    daily = sent.groupBy("topic", "msg_day").agg(F.count("*").alias("messages"))
+    offered = daily.join(ranges.select("consumer", "topic").distinct(), "topic")
+    return offered.join(waits, report, "left").fillna(0, ["committed_messages"])
+
+
 def ingested_counts(history: DataFrame, rejects: DataFrame) -> DataFrame:
     """Per partition, the writes `accepted` into a table's history and the messages `rejected`.
 

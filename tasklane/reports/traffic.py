@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tasklane.functions.clock import utc_day
 from tasklane.operators.latest import latest_per_key
-from tasklane.operators.messages import accepted_messages, is_accepted, message_text, parse_messages
+from tasklane.operators.messages import accepted_messages, is_accepted, parse_messages
 from tasklane.operators.offset_bitmaps import message_count, offset_words
 from tasklane.schema import KEY, MESSAGE_ORDER, POSITION
 from tasklane.session import checkpointed
@@ -49,16 +49,6 @@ def message_fates(messages: DataFrame) -> DataFrame:
     )
 
 
-def compaction_savings(messages: DataFrame, compacted: DataFrame) -> DataFrame:
-    """The text of each message in a compacted copy, and how many originals it has `superseded`."""
-    words = offset_words(accepted_messages(messages, [KEY]), [KEY])
-    others = words.groupBy(KEY).agg((message_count() - 1).alias("superseded"))
-    kept = accepted_messages(compacted, [KEY]).select(
-        KEY, "partition_id", "msg_offset", "msg_ts", message_text().alias("value")
-    )
-    return kept.join(others, KEY)
-
-
 def estimated_daily_tasks(messages: DataFrame) -> DataFrame:
     """Per topic and UTC day, estimates of the distinct `tasks` written and of `tasks_so_far`.
 

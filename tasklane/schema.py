@@ -72,4 +72,6 @@ STAMP_SCHEMA = StructType(
     ]
 )
 STAMP = tuple(STAMP_SCHEMA.names)
+# The source of a write that removes its task. No topic can have this name.
+REMOVAL = "<removal>"
 WRITE_SCHEMA = StructType(RECORD_SCHEMA.fields + STAMP_SCHEMA.fields)

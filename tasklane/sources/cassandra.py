@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from tasklane.operators.writes import folded_writes
 from tasklane.schema import DEFAULT_NAMESPACE, DEFAULT_TABLE, KEY, RECORD_FIELDS, RECORD_SCHEMA
 from tasklane.sources.catalog import quoted_name
+from tasklane.sources.connectors import CASSANDRA
 
 CATALOG = "cassandra"
-_CATALOG_CLASS = "com.datastax.spark.connector.datasource.CassandraCatalog"
 _WRITE_TIME = "write_time"
 
 
 def catalog_settings(host: str) -> dict[str, str]:
     """The session settings that make a Cassandra cluster known as a catalog."""
     return {
-        f"spark.sql.catalog.{CATALOG}": _CATALOG_CLASS,
+        f"spark.sql.catalog.{CATALOG}": CASSANDRA.entry_class,
         f"spark.sql.catalog.{CATALOG}.spark.cassandra.connection.host": host,
     }
 
@@ -37,6 +37,9 @@ class CassandraTable:
     namespace: str = DEFAULT_NAMESPACE
     replication_factor: int = 1
 
+    def __post_init__(self) -> None:
+        CASSANDRA.require(self.spark)
+
     def create(self) -> None:
         """See `KeyedTable.create`."""
         self.spark.sql(

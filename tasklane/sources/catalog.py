@@ -28,15 +28,19 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
 def register_export(
     spark: SparkSession, path: str, table: str = DEFAULT_TABLE, namespace: str = DEFAULT_NAMESPACE
 ) -> None:
-    """Make a Parquet export of a keyed table readable by name, without copying it."""
+    """Make a Parquet export of a keyed table readable by name, without copying it.
+
+    A name that is taken keeps its place, whose files are then listed anew.
+    """
     # The catalog would look for a relative path under the namespace, and read no files as no rows.
     export = Folder(spark, path)
     if not export.exists():
         raise FileNotFoundError(f"There is no export at {export.absolute_path()}")
     spark.sql(
-        f"CREATE TABLE {quoted_name(namespace, table)} ({RECORD_SCHEMA.toDDL()}) "
+        f"CREATE TABLE IF NOT EXISTS {quoted_name(namespace, table)} ({RECORD_SCHEMA.toDDL()}) "
         f"USING parquet LOCATION {quoted_text(export.absolute_path())}"
     )
+    spark.catalog.refreshTable(quoted_name(namespace, table))
 
 
 def read_table(

@@ -2,46 +2,130 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import json
+import re
+from collections.abc import Iterable, Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasklane.operators.joins import lookup_join
 from tasklane.schema import DEFAULT_LANGUAGE, DEFAULT_SPLIT
+from tasklane.sources.files import Folder
+
+# Globs for what follows the split's name: `test.jsonl`, or `test-00000-of-00002.parquet`.
+SHARDS = ("{,-*}.{jsonl,parquet}",)
+# One file or numbered shards, perhaps compressed, or a folder of files.
+ANY_LAYOUT = tuple(f"{stem}.{{jsonl,jsonl.gz,parquet}}" for stem in ("{,-[0-9]*}", "/*"))
 
 # An item's id holds its file's number above these bits, and its place in the file within them.
 _PLACE_BITS = 40
 # The bits in which `monotonically_increasing_id` counts the rows of a task.
 _TASK_ROW_MASK = 2**33 - 1
+_ROWS_AT_ONCE = 1024
+_ITEM_SCHEMA = "file_path string, place long, item_json string"
+
+
+def read_files(
+    spark: SparkSession,
+    folder: str,
+    languages: Sequence[str] | None = None,
+    split: str = DEFAULT_SPLIT,
+    layout: Sequence[str] = SHARDS,
+) -> DataFrame:
+    """The items of one split of some languages, by default all. Other files are not touched.
+
+    The result is a table of JSON lines, with each one's `file_path` inside the folder. A Parquet
+    row becomes an object of its own file's columns. A Parquet file that cannot be read to its end
+    gives no item but one null line. Ids rise, with gaps, by the bytes of the path and the place
+    in the file. They depend on how Spark splits the files, so cache them if jobs must agree.
+    """
+    root = Folder(spark, folder)
+    folders = ["*"] if languages is None else list(map(_literal, languages))
+    globs = [f"{language}/{_literal(split)}{ending}" for language in folders for ending in layout]
+    names = sorted({name for glob in globs for name in root.find(glob)}, key=str.encode)
+    first_ids = [number << _PLACE_BITS for number in range(len(names))]
+    files = spark.createDataFrame(
+        pa.table({"file_path": pa.array(names, "string"), "first_id": pa.array(first_ids, "int64")})
+    )
+    tables = [name for name in names if name.endswith(".parquet")]
+    texts = [name for name in names if not name.endswith(".parquet")]
+    items = _text_lines(spark, root, texts).union(_parquet_rows(spark, root, tables))
+    return lookup_join(items, files, ["file_path"]).select(
+        (F.col("first_id") + F.col("place")).alias("line_id"),
+        F.substring_index("file_path", "/", 1).alias("config"),
+        F.lit(split).alias("split"),
+        "item_json",
+        "file_path",
+    )
 
 
 def read_split(
     spark: SparkSession, folder: str, language: str = DEFAULT_LANGUAGE, split: str = DEFAULT_SPLIT
 ) -> DataFrame:
-    """Read one split, and raise if there is none. The files of other splits are not touched.
+    """`read_files` for one language in `ANY_LAYOUT`. Raises `FileNotFoundError` without a file."""
+    stem = f"{_literal(language)}/{_literal(split)}"
+    if not any(Folder(spark, folder).find(stem + ending) for ending in ANY_LAYOUT):
+        raise FileNotFoundError(f"{folder} has no split {split} of {language}")
+    return read_files(spark, folder, [language], split, ANY_LAYOUT)
 
-    The split may be one file (`python/test.jsonl`), shards (`python/test-00000-of-00002.parquet`)
-    or a folder (`python/test/`). Parquet files come back as a release, and any others as JSON
-    lines. Ids rise in the order of the files' names and of the items in them, with gaps. Those of
-    lines depend on how Spark splits the files, so checkpoint them if several jobs must agree.
-    """
-    pattern = f"{folder}/{language}/{split}{{,.*,-[0-9]*}}"
-    files = spark.read.load(pattern, format="binaryFile")
-    labels = {"config": F.lit(language), "split": F.lit(split)}
-    if any(name.endswith(".parquet") for name in files.inputFiles()):
-        items = _with_id(spark.read.parquet(pattern), files, "row_id", F.col("_metadata.row_index"))
-        return items.withColumns({**labels, "revision": F.lit(1)})
+
+def _literal(name: str) -> str:
+    """A glob that matches just `name`."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
+
+
+def _paths(root: Folder, names: Sequence[str]) -> list[str]:
+    return [f"{root.path}/{_literal(name)}" for name in names]
+
+
+def _file_path(root: Folder) -> Column:
+    """The path, inside `root`, of the file that a row comes from."""
+    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(root.absolute_path()) + 2)).alias("file_path")
+
+
+def _text_lines(spark: SparkSession, root: Folder, names: Sequence[str]) -> DataFrame:
     # Text has no row index. A block has more bytes than lines, so counting on from its first byte
     # stays short of the next block. Only a file's last block can share a task with another.
     rows_before = F.monotonically_increasing_id().bitwiseAND(_TASK_ROW_MASK)
-    lines = spark.read.schema("item_json string").text(pattern)
-    place = F.col("_metadata.file_block_start") + rows_before
-    return _with_id(lines, files, "line_id", place).withColumns(labels)
-
-
-def _with_id(rows: DataFrame, files: DataFrame, name: str, place: Column) -> DataFrame:
-    """Number rows without moving them: only the list of files is sorted."""
-    path = F.col("_metadata.file_path").alias("_path")
-    file_no = F.row_number().over(Window.orderBy("_path")).cast("long") - 1
-    first_ids = files.select(path).withColumn("_first_id", F.shiftleft(file_no, _PLACE_BITS))
-    placed = lookup_join(rows.select("*", path, place.alias(name)), first_ids, ["_path"])
-    return placed.withColumn(name, F.col("_first_id") + F.col(name)).drop("_path", "_first_id")
+    return spark.read.text(_paths(root, names), lineSep="\n").select(
+        _file_path(root),
+        (F.col("_metadata.file_block_start") + rows_before).alias("place"),
+        F.make_valid_utf8("value").alias("item_json"),
+    )
+
+
+def _parquet_rows(spark: SparkSession, root: Folder, names: Sequence[str]) -> DataFrame:
+    """Spark's reader gives all files one schema and hides which lack a column, so Arrow reads."""
+
+    def batches_of(content: bytes) -> Iterator[pa.RecordBatch]:
+        return pq.ParquetFile(pa.BufferReader(content)).iter_batches(_ROWS_AT_ONCE)
+
+    def lines_of(content: bytes) -> Iterator[list[str | None]]:
+        try:
+            for batch in batches_of(content):
+                batch.validate(full=True)
+        except (pa.ArrowException, OSError):
+            yield [None]
+        else:
+            for batch in batches_of(content):
+                yield [json.dumps(row, default=str) for row in batch.to_pylist()]
+
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            first = 0
+            for lines in lines_of(file["content"]):
+                paths = pa.repeat(file["file_path"], len(lines))
+                places = pa.array(range(first, first + len(lines)), "int64")
+                columns = {"file_path": paths, "place": places}
+                yield pa.record_batch({**columns, "item_json": pa.array(lines, "string")})
+                first += len(lines)
+
+    files = spark.read.load(_paths(root, names), format="binaryFile")
+    # Spark passes over files without bytes, but such a file is as unreadable as one cut short.
+    empty = pa.table({"file_path": pa.array([n for n in names if not root.size(n)], "string")})
+    skipped = spark.createDataFrame(empty).withColumn("content", F.lit(b""))
+    return files.select(_file_path(root), "content").union(skipped).mapInArrow(convert, _ITEM_SCHEMA)

@@ -74,7 +74,7 @@ class Exports:
 
     def topic(self, name: str | None = DEFAULT_TOPIC) -> FolderTopic:
         """One topic of the message dump, or all for None, to be read or streamed in place."""
-        return FolderTopic(self.spark, self.path("topic_messages"), name)
+        return FolderTopic(self.spark, self.path("topic_messages"), name, is_dump=True)
 
     def all_messages(self) -> DataFrame:
         """What the broker delivered on all topics, redeliveries included."""

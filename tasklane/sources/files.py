@@ -14,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path(self.path).getFileSystem(settings)
@@ -26,9 +27,9 @@ class Folder:
         """Whether anything lies at the path."""
         return self._file_system.exists(self._hadoop_path(self.path))
 
-    def create(self) -> None:
-        """Create the folder and its parents if absent."""
-        self._file_system.mkdirs(self._hadoop_path(self.path))
+    def create(self, name: str = "") -> None:
+        """Create the folder, or one inside it, and its parents if absent."""
+        self._file_system.mkdirs(self._resolve(name))
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
@@ -37,8 +38,17 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
         depth = pattern.count("/") + 1
-        matches = self._file_system.globStatus(self._resolve(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        matches = self._file_system.globStatus(self._resolve(pattern))
+        if not matches:
+            return []
+        # One call fetches all paths, as a call for each would take far longer than the listing.
+        listed = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        paths = self._jvm.scala.Predef.genericWrapArray(listed).mkString("\0").split("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def modified_at(self, name: str) -> float:
+        """When a file was last written, in seconds since the epoch."""
+        return self._file_system.getFileStatus(self._resolve(name)).getModificationTime() / 1000
 
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files under a folder."""
@@ -56,8 +66,10 @@ class Folder:
             stream.write(content)
         self.rename(draft, name)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Move a file or folder inside this folder."""
+    def rename(self, name: str, new_name: str, missing_ok: bool = False) -> None:
+        """Move a file or folder inside this folder. With `missing_ok` it may be gone already."""
+        if missing_ok and not self.has(name):
+            return
         if not self._file_system.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from tasklane.functions.json_text import compact_json
 from tasklane.operators.joins import lookup_join
 from tasklane.schema import DEFAULT_TOPIC, KEY, MESSAGE_SCHEMA, RECORD_FIELDS
 from tasklane.session import checkpointed
+from tasklane.sources.connectors import KAFKA
 from tasklane.sources.topics import Encoder
 
 # The connector's name for each column of a message.
@@ -26,6 +29,7 @@ _CONNECTOR_COLUMNS = {
 }
 
 BATCH_MESSAGES_PER_CORE = 100_000
+_EARLIEST_OFFSET = -2
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,11 @@ class KafkaTopic:
     encode: Encoder = compact_json
     options: Mapping[str, str] = field(default_factory=dict)
 
+    has_consecutive_offsets = True
+
+    def __post_init__(self) -> None:
+        KAFKA.require(self.spark)
+
     def publish(self, records: DataFrame, order: str | None = None) -> None:
         """See `Topic.publish`.
 
@@ -55,19 +64,38 @@ class KafkaTopic:
         for how in ("left_semi", "left_anti"):
             self._send(lookup_join(encoded, superseded, [order], how, salts=1).select("value"))
 
-    def read(self) -> DataFrame:
+    def read(self, committed: DataFrame | None = None) -> DataFrame:
         """See `Topic.read`."""
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        options = self._options(subscribe=self.name, startingOffsets=self._start(committed))
         return _as_messages(self.spark.read.load(format="kafka", **options))
 
-    def stream(self) -> DataFrame:
-        """See `Topic.stream`."""
-        return self._stream("earliest")
+    def stream(self, committed: DataFrame | None = None) -> DataFrame:
+        """See `Topic.stream`. A checkpoint that holds a position overrides `committed`."""
+        return self._stream(self._start(committed))
 
     def stream_from_latest(self, checkpoint: str) -> DataFrame:
         """See `Topic.stream_from_latest`. The connector consults the checkpoint by itself."""
         return self._stream("latest")
 
+    def _start(self, committed: DataFrame | None) -> str:
+        """The connector's `startingOffsets`, which has to name every partition of the topic."""
+        if committed is None:
+            return "earliest"
+        partitions = range(self._partition_count())
+        is_own = (F.col("topic") == self.name) & (F.col("partition_id") < len(partitions))
+        reached = dict(committed.where(is_own).select("partition_id", "committed_offset").collect())
+        return json.dumps({self.name: {no: reached.get(no, _EARLIEST_OFFSET) for no in partitions}})
+
+    def _partition_count(self) -> int:
+        settings = {
+            name.removeprefix("kafka."): value
+            for name, value in self._options().items()
+            if name.startswith("kafka.")
+        }
+        with closing(self.spark._jvm.org.apache.kafka.clients.admin.Admin.create(settings)) as admin:
+            descriptions = admin.describeTopics([self.name]).allTopicNames().get()
+            return descriptions.get(self.name).partitions().size()
+
     def _stream(self, start: str) -> DataFrame:
         batch_size = self.spark.sparkContext.defaultParallelism * BATCH_MESSAGES_PER_CORE
         options = self._options(

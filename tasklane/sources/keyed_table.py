@@ -11,12 +11,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasklane.operators.writes import folded_writes
+from tasklane.operators.writes import distinct_writes, folded_writes, removal_writes
 from tasklane.schema import (
     DEFAULT_NAMESPACE,
     DEFAULT_TABLE,
     KEY,
     RECORD_FIELDS,
+    REMOVAL,
     STAMP,
     WRITE_SCHEMA,
 )
@@ -46,7 +47,7 @@ class KeyedTable(Protocol):
         """The current records. Raises if the table does not exist."""
 
     def tidy(self) -> None:
-        """Do the upkeep that keeps reads fast. Changes no record, but may drop older writes."""
+        """Do the upkeep that keeps reads fast. It changes no record and drops no write."""
 
 
 class ParquetKeyedTable:
@@ -92,7 +93,7 @@ class ParquetKeyedTable:
                 SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY {newest_first}) AS recency
                 FROM {self._log_table}
             )
-            WHERE recency = 1
+            WHERE recency = 1 AND source <> {quoted_text(REMOVAL)}
             """
         )
         if self._property(_LOG_PROPERTY) != self._log_id:
@@ -103,6 +104,10 @@ class ParquetKeyedTable:
         """See `KeyedTable.upsert`. Readers see all of the writes or none."""
         self._attach([self.log.append(writes, once_per, _FOLDED if folded else "")])
 
+    def remove(self, tasks: DataFrame) -> None:
+        """Hide the given task ids from readers, until a write of a later time brings one back."""
+        self.upsert(removal_writes(tasks))
+
     def read(self) -> DataFrame:
         """See `KeyedTable.read`. The files suffice, so no metastore has to outlive a session."""
         if not self.log.segments().live:
@@ -114,15 +119,15 @@ class ParquetKeyedTable:
         segments = self.log.segments().live
         writes = self.log.read(segments)
         is_folded = len(segments) == 1 and segments[0].endswith(_FOLDED)
-        return writes if is_folded else folded_writes(writes)
+        return (writes if is_folded else folded_writes(writes)).where(F.col("source") != REMOVAL)
 
     def read_history(self) -> DataFrame:
         """Each write that the log still holds, once however often it was delivered."""
-        return self.log.read().dropDuplicates([KEY, *STAMP])
+        return distinct_writes(self.log.read())
 
     def tidy(self) -> None:
-        """See `KeyedTable.tidy`. Folds small upserts into one once several have piled up."""
-        if self.log.tidy(folded_writes, _FOLDED):
+        """See `KeyedTable.tidy`. Merges the files of small upserts once several have piled up."""
+        if self.log.tidy(distinct_writes):
             self._sync_catalog()
 
     def compact(self, before: datetime | None = None) -> None:
@@ -154,9 +159,12 @@ class ParquetKeyedTable:
         return self.spark.sql(f"SHOW TBLPROPERTIES {self._view} ('{name}')").first().value
 
     def _sync_catalog(self) -> None:
-        live, retired = self.log.segments()
-        self._attach(live)
-        if retired:
+        # Asked first, so that a segment which another writer attaches meanwhile is not dropped.
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self._log_table}").collect()
+        attached = {row.partition.partition("=")[2] for row in partitions}
+        live = set(self.log.segments().live)
+        self._attach(sorted(live - attached))
+        if retired := attached - live:
             specs = ", ".join(map(_partition_spec, retired))
             self.spark.sql(f"ALTER TABLE {self._log_table} DROP IF EXISTS {specs}")
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+import re
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,9 +23,13 @@ Transform = Callable[[DataFrame], DataFrame]
 
 SEGMENT = "segment"
 MAX_SEGMENTS = 8
+# A query may go on reading the segments that it began with for this long after they are replaced.
+READER_GRACE_SECONDS = 24 * 3600
+SHELF = "_retired"
 _REWRITE = "rewrite-"
 _COMPLETE = "_SUCCESS"
 _REPLACES = "_REPLACES"
+_UNIQUE_PART = re.compile("(-[0-9a-f]{32})")
 
 WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
@@ -53,7 +59,8 @@ class ParquetLog:
 
     Writers never share a segment, so any number may append at once. Readers skip a segment until
     it is marked complete, so a write that dies midway is never seen. Nothing is overwritten or
-    deleted; the folders of retired segments may be removed once no running query reads them.
+    deleted. Segments that were replaced over `READER_GRACE_SECONDS` ago are put on a shelf, the
+    subfolder `SHELF`, so that listing the log does not get slower for as long as it lives.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
@@ -72,6 +79,8 @@ class ParquetLog:
             for segment in self._find(f"{once_per}-*"):
                 if self._folder.has(_marker(segment)):
                     return segment
+            for shelved in self._folder.find(f"{SHELF}/{once_per}/*"):
+                return shelved.rpartition("/")[2]
         return self._write(rows, once_per or "write", suffix)
 
     def read(self, segments: Sequence[str] | None = None) -> DataFrame:
@@ -91,6 +100,7 @@ class ParquetLog:
         Segments appended meanwhile are unaffected. Two rewrites at the same time both take
         effect, so a log whose readers cannot ignore repeated rows must have only one writer.
         """
+        self._shelve()
         live, retired = self.segments()
         old = live if segments is None else segments
         if old:
@@ -131,16 +141,32 @@ class ParquetLog:
 
     def _write(self, rows: DataFrame, prefix: str, suffix: str) -> str:
         segment = f"{prefix}-{uuid.uuid4().hex}{suffix}"
-        writer = rows.select(*self.schema.names).write.options(**WRITE_OPTIONS)
-        writer.parquet(self.segment_path(segment))
-        if logger.isEnabledFor(logging.INFO):
-            logger.info("Wrote %d rows to %s", self.read([segment]).count(), self.path)
+        write_rows(rows.select(*self.schema.names), self.segment_path(segment))
         return segment
 
+    def _shelve(self) -> None:
+        """Shelve what had retired by the last rewrite whose grace is over, each under its key."""
+        deadline = time.time() - READER_GRACE_SECONDS
+        notes = self._folder.find(_marker(f"{_REWRITE}*"))
+        expired = list(takewhile(lambda note: self._folder.modified_at(note) <= deadline, notes))
+        retired = self._folder.read(expired[-1]).decode().split() if expired else []
+        for segment in set(retired).intersection(self._find("*")):
+            key, _, _ = _UNIQUE_PART.split(segment, maxsplit=1)
+            self._folder.create(f"{SHELF}/{key}")
+            self._folder.rename(f"{SEGMENT}={segment}", f"{SHELF}/{key}/{segment}", missing_ok=True)
+
     def _find(self, pattern: str) -> list[str]:
         return [name.partition("=")[2] for name in self._folder.find(f"{SEGMENT}={pattern}")]
 
 
+def write_rows(rows: DataFrame, path: str) -> None:
+    """Write `rows` to a new Parquet folder, and log how many the write itself has counted."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.options(**WRITE_OPTIONS).parquet(path)
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("Wrote %d rows to %s", written.get.get("rows", 0), path)
+
+
 def _is_rewrite(segment: str) -> bool:
     return segment.startswith(_REWRITE)
 

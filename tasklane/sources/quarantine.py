@@ -28,8 +28,8 @@ class Quarantine:
     @classmethod
     def of_lines(cls, spark: SparkSession, path: str) -> Quarantine:
         """For invalid dataset lines. A later dataset may use a line id for other text."""
-        schema = _with_text(LINE_SCHEMA, "reason", "missing")
-        return cls(ParquetLog(spark, path, schema), LINE_SCHEMA.names)
+        schema = _with_text(LINE_SCHEMA, "reason", "missing", "file_path")
+        return cls(ParquetLog(spark, path, schema), [*LINE_SCHEMA.names, "file_path"])
 
     @classmethod
     def of_requests(cls, spark: SparkSession, path: str) -> Quarantine:

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tasklane.functions.json_text import compact_json
+from tasklane.operators.positions import unread_messages
 from tasklane.schema import DEFAULT_TOPIC, MESSAGE_SCHEMA, RECORD_FIELDS
 from tasklane.sources.files import Folder
-from tasklane.sources.parquet_log import ParquetLog
+from tasklane.sources.parquet_log import write_rows
 
 # Turns the named columns into a message's text: `compact_json`, `ascii_json` or the caller's own.
 Encoder = Callable[[Sequence[str]], Column]
@@ -22,6 +25,7 @@ PRODUCER_CLOCK = 0
 BATCH_BYTES_PER_CORE = 128 * 2**20
 # Marks a checkpoint that has been taken to the end of its topic.
 _AT_LATEST = "_AT_LATEST"
+_PUBLISHED, _UNFINISHED = "published-", "_unfinished-"
 
 
 class Topic(Protocol):
@@ -34,11 +38,15 @@ class Topic(Protocol):
         the greatest becomes the newest message. It may be left out if no task comes twice.
         """
 
-    def read(self) -> DataFrame:
-        """All messages, as a batch."""
+    @property
+    def has_consecutive_offsets(self) -> bool:
+        """Whether an offset that a partition skips stands for a message that is gone."""
 
-    def stream(self) -> DataFrame:
-        """All messages, as a stream that starts at the earliest one."""
+    def read(self, committed: DataFrame | None = None) -> DataFrame:
+        """All messages as a batch, or those left after one consumer's `committed_offsets`."""
+
+    def stream(self, committed: DataFrame | None = None) -> DataFrame:
+        """The same as a stream. A partition without a commit starts at its earliest message."""
 
     def stream_from_latest(self, checkpoint: str) -> DataFrame:
         """A stream that starts at the topic's end, unless `checkpoint` holds a position."""
@@ -48,6 +56,9 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic in Parquet files: a dump of a broker, or a stand-in where there is none.
 
+    Of a dump, all files are read. Otherwise each write is staged out of sight and renamed when it
+    is complete, and only such folders are read, so readers get all of a write or none of it.
+
     A folder may hold several topics; a `name` of None reads them all. By default a micro-batch
     takes `BATCH_BYTES_PER_CORE` of files for each core. `batch_limit` replaces that by the file
     source's own options, such as `maxFilesPerTrigger`; an empty one takes all that is there.
@@ -58,10 +69,16 @@ class FolderTopic:
     name: str | None = DEFAULT_TOPIC
     encode: Encoder = compact_json
     batch_limit: Mapping[str, int] | None = None
+    is_dump: bool = False
+
+    @property
+    def has_consecutive_offsets(self) -> bool:
+        """See `Topic.has_consecutive_offsets`. Only a broker's offsets are."""
+        return self.is_dump
 
     def create(self) -> FolderTopic:
         """Create the folder if absent, so that a stream can start before the first message."""
-        Folder(self.spark, self.path).create()
+        Folder(self.spark, self.path).create(_PUBLISHED)
         return self
 
     def publish(self, records: DataFrame, order: str | None = None) -> None:
@@ -95,14 +112,16 @@ class FolderTopic:
 
     def append(self, messages: DataFrame) -> None:
         """Add finished messages with their positions, times and bytes unchanged."""
-        ParquetLog(self.spark, self.path, MESSAGE_SCHEMA).append(messages)
+        folder, write_id = Folder(self.spark, self.path), uuid.uuid4().hex
+        write_rows(messages.select(*MESSAGE_SCHEMA.names), f"{folder.path}/{_UNFINISHED}{write_id}")
+        folder.rename(_UNFINISHED + write_id, _PUBLISHED + write_id)
 
-    def read(self) -> DataFrame:
+    def read(self, committed: DataFrame | None = None) -> DataFrame:
         """See `Topic.read`."""
         reader = self.spark.read.schema(MESSAGE_SCHEMA)
-        return self._own(reader.parquet(self.path, recursiveFileLookup=True))
+        return self._load(reader, committed)
 
-    def stream(self) -> DataFrame:
+    def stream(self, committed: DataFrame | None = None) -> DataFrame:
         """See `Topic.stream`."""
         limit = self.batch_limit
         if limit is None:
@@ -110,7 +129,7 @@ class FolderTopic:
             limit = {"maxBytesPerTrigger": cores * BATCH_BYTES_PER_CORE}
         # By default a stream skips files that are a week older than others, such as a late dump.
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(maxFileAge="36500d", **limit)
-        return self._own(reader.parquet(self.path, recursiveFileLookup=True))
+        return self._load(reader, committed)
 
     def stream_from_latest(self, checkpoint: str) -> DataFrame:
         """See `Topic.stream_from_latest`.
@@ -126,5 +145,13 @@ class FolderTopic:
             folder.write(_AT_LATEST, b"")
         return self.stream()
 
-    def _own(self, messages: DataFrame) -> DataFrame:
-        return messages if self.name is None else messages.where(F.col("topic") == self.name)
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, committed: DataFrame | None
+    ) -> DataFrame:
+        # A stream would wait for a pattern that matches nothing, but refuses an absent folder.
+        whole = self.is_dump or not Folder(self.spark, self.path).exists()
+        files = self.path if whole else f"{self.path}/{_PUBLISHED}*"
+        messages = reader.parquet(files, recursiveFileLookup=True)
+        if self.name is not None:
+            messages = messages.where(F.col("topic") == self.name)
+        return messages if committed is None else unread_messages(messages, committed)

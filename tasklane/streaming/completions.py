@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,16 +17,21 @@ from tasklane.operators.messages import accepted_messages
 from tasklane.schema import KEY
 from tasklane.sources.parquet_log import ParquetLog
 from tasklane.sources.topics import Topic
-from tasklane.streaming.runner import batch_key, start_stream
+from tasklane.streaming.runner import batch_key, start_stream, stream_id
 
-_SCHEMA = "task_id string, prompt_digest binary, prompt string, seq int, generated_text string"
+_SCHEMA = (
+    "task_id string, prompt_digest binary, prompt string, seq int, generated_text string, "
+    "stream_id string"
+)
+_IDENTITY = [KEY, "prompt_digest"]
 
 
 class CompletionTable:
     """The completions of a topic's prompts, which one stream at a time adds to.
 
-    The table is its own record of what has been paid for: each batch is checked against its ids
-    and prompt digests. So the stream keeps no state, and even a lost checkpoint doubles nothing.
+    The stream's state holds the id and the prompt digest of all that it has paid for, so a batch
+    costs the same however many came before. Batches are also checked against the rows that other
+    checkpoints have left in the table, so even a lost checkpoint doubles nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -40,16 +48,33 @@ class CompletionTable:
         """Complete the accepted messages' prompts that the table does not hold yet."""
 
         def complete_batch(batch: DataFrame, batch_id: int) -> None:
-            offered = batch.distinct().withColumn("prompt_digest", text_digest(F.col("prompt")))
-            new = offered.join(self._log.read(), [KEY, "prompt_digest"], "left_anti")
-            completions = complete_prompts(new, model, settings)
+            own = F.lit(stream_id(batch))
+            inherited = self._log.read().where(F.col("stream_id") != own)
+            new = batch.join(inherited, _IDENTITY, "left_anti")
+            completions = complete_prompts(new, model, settings).withColumn("stream_id", own)
             self._log.append(completions, once_per=batch_key(batch, batch_id))
             self._log.tidy(lambda rows: rows.hint("rebalance"))
 
         prompts = accepted_messages(topic.stream(), [KEY, "prompt"]).select(KEY, "prompt")
-        writer = prompts.writeStream.foreachBatch(complete_batch)
+        writer = _first_sightings(prompts).writeStream.foreachBatch(complete_batch)
         return start_stream(writer, checkpoint, continuous)
 
     def read(self) -> DataFrame:
         """`task_id`, `prompt`, `seq` and `generated_text` of everything completed so far."""
-        return self._log.read().drop("prompt_digest")
+        return self._log.read().drop("prompt_digest", "stream_id")
+
+
+def _first_sightings(prompts: DataFrame) -> DataFrame:
+    """Each task and prompt of a stream once.
+
+    Spark drops a stream's duplicates only after the shuffle, where a task that floods the topic
+    would crowd one partition. So each reader first drops the repeats among its own rows.
+    """
+
+    def drop_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    thinned = prompts.mapInArrow(drop_repeats, prompts.schema)
+    digested = thinned.withColumn("prompt_digest", text_digest(F.col("prompt")))
+    return digested.dropDuplicates(_IDENTITY)

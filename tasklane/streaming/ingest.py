@@ -13,7 +13,6 @@ from tasklane.operators.messages import (
     rejected_messages,
     without_superseded,
 )
-from tasklane.operators.positions import unread_messages
 from tasklane.operators.writes import message_writes
 from tasklane.schema import KEY
 from tasklane.sources.keyed_table import KeyedTable
@@ -30,8 +29,8 @@ class Ingestion:
     boundaries, redeliveries and restarts do not affect the result, and several ingestions with
     checkpoints of their own can feed one table.
 
-    A batch writes only its newest message of each task, and the table is kept tidy. With
-    `keep_history` all are written, and stay until the table is compacted on purpose.
+    A batch writes only its newest message of each task, or with `keep_history` all of them.
+    Whatever is written stays until the table is compacted on purpose.
     """
 
     topic: Topic
@@ -43,7 +42,7 @@ class Ingestion:
     def run(self, continuous: bool = False, committed: DataFrame | None = None) -> None:
         """Start and wait for the end. Raises if the topic or the table cannot be reached."""
         wait_for(self.start(continuous, committed))
-        self._tidy()
+        self.table.tidy()
 
     def start(self, continuous: bool = False, committed: DataFrame | None = None) -> StreamingQuery:
         """Create the table if absent and start where the checkpoint left off, or at the beginning.
@@ -55,11 +54,9 @@ class Ingestion:
             self._write(batch, batch_key(batch, batch_id))
             # A run that ends is tidied then, which is cheaper than bit by bit.
             if continuous:
-                self._tidy()
+                self.table.tidy()
 
-        messages = self.topic.stream()
-        if committed is not None:
-            messages = unread_messages(messages, committed)
+        messages = self.topic.stream(committed)
         self.table.create()
         # The key alone decides a message's fate; only those that get written are parsed in full.
         writer = parse_messages(messages, [KEY]).writeStream.foreachBatch(write_batch)
@@ -69,11 +66,7 @@ class Ingestion:
         with cached_batch(routed if self.keep_history else without_superseded(routed)) as kept:
             writes = message_writes(kept.where(is_accepted()))
             self.table.upsert(writes, once_per=key, folded=not self.keep_history)
-            self.quarantine.add(kept.where(~is_accepted()), once_per=key)
-
-    def _tidy(self) -> None:
-        if not self.keep_history:
-            self.table.tidy()
+            _set_aside(kept.where(~is_accepted()), self.quarantine, key)
 
 
 def start_quarantine(
@@ -82,7 +75,14 @@ def start_quarantine(
     """Stream only the topic's rejects into `quarantine`, without touching any keyed table."""
 
     def write_batch(rejects: DataFrame, batch_id: int) -> None:
-        quarantine.add(rejects, once_per=batch_key(rejects, batch_id))
+        with cached_batch(rejects):
+            _set_aside(rejects, quarantine, batch_key(rejects, batch_id))
 
     writer = rejected_messages(topic.stream()).writeStream.foreachBatch(write_batch)
     return start_stream(writer, checkpoint, continuous)
+
+
+def _set_aside(rejects: DataFrame, quarantine: Quarantine, key: str) -> None:
+    """Most batches have no rejects, and counting cached rows costs far less than a write."""
+    if rejects.count():
+        quarantine.add(rejects, once_per=key)

@@ -75,7 +75,8 @@ def replay_by_day(messages: DataFrame, handle: BatchHandler | None = None) -> Da
     by_day.options(**WRITE_OPTIONS).parquet(workspace.path("waiting"))
     days = folder.find("waiting/day=*")
     waiting_days = iter(days)
-    released = FolderTopic(spark, workspace.path("released"), name=None, batch_limit={}).create()
+    released = FolderTopic(spark, workspace.path("released"), None, batch_limit={}, is_dump=True)
+    released.create()
 
     def release_next_day() -> None:
         if day := next(waiting_days, None):
@@ -97,7 +98,7 @@ def replay_by_day(messages: DataFrame, handle: BatchHandler | None = None) -> Da
     release_next_day()
     with recorded_progress(spark, name) as batches:
         query = start_stream(writer.queryName(name), workspace.checkpoint(name), continuous=True)
-        with supervised(query):
+        with supervised(query, report=print):
             catch_up(query)
     # An overloaded Spark drops listener events without failing.
     if len(batches) != len(days):

@@ -15,6 +15,7 @@ from tasklane.session import cached
 logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, int], None]
+Reporter = Callable[[str], None]
 
 REPORT_SECONDS = 10.0
 
@@ -35,16 +36,18 @@ def start_stream(writer: DataStreamWriter, checkpoint: str, continuous: bool) ->
 
 
 @contextmanager
-def supervised(query: StreamingQuery, report_seconds: float = REPORT_SECONDS) -> Iterator[None]:
-    """Log the stream's status and latest progress at intervals, and stop it on leaving."""
+def supervised(
+    query: StreamingQuery, report_seconds: float = REPORT_SECONDS, report: Reporter = logger.info
+) -> Iterator[None]:
+    """Report the stream's status and latest progress at intervals, and stop it on leaving."""
     left = threading.Event()
 
-    def report() -> None:
+    def keep_reporting() -> None:
         while not left.wait(report_seconds):
-            _log_status(query)
+            report(_status(query))
 
-    reporter = threading.Thread(target=report, name=f"status-{query.id}", daemon=True)
-    _log_status(query)
+    reporter = threading.Thread(target=keep_reporting, name=f"status-{query.id}", daemon=True)
+    report(_status(query))
     reporter.start()
     try:
         yield
@@ -54,9 +57,11 @@ def supervised(query: StreamingQuery, report_seconds: float = REPORT_SECONDS) ->
         query.stop()
 
 
-def wait_for(query: StreamingQuery, report_seconds: float = REPORT_SECONDS) -> None:
+def wait_for(
+    query: StreamingQuery, report_seconds: float = REPORT_SECONDS, report: Reporter = logger.info
+) -> None:
     """Block until the stream ends, reporting on it meanwhile. Raises if the stream fails."""
-    with supervised(query, report_seconds):
+    with supervised(query, report_seconds, report):
         query.awaitTermination()
 
 
@@ -67,15 +72,20 @@ def catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
+def stream_id(batch: DataFrame) -> str:
+    """Inside a batch handler: the id of the stream's checkpoint, which restarts do not change."""
+    found = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if found is None:
+        raise RuntimeError("A batch has a key only on the thread of its stream")
+    return found
+
+
 def batch_key(batch: DataFrame, batch_id: int) -> str:
     """Inside a batch handler: a name for the micro-batch that is the same when it is replayed.
 
     Every checkpoint numbers its batches from 0, so the name includes the checkpoint's own id.
     """
-    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    if stream_id is None:
-        raise RuntimeError("A batch has a key only on the thread of its stream")
-    return f"{stream_id}-{batch_id}"
+    return f"{stream_id(batch)}-{batch_id}"
 
 
 def cached_batch(rows: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -89,5 +99,5 @@ def cached_batch(rows: DataFrame) -> AbstractContextManager[DataFrame]:
     return cached(rows)
 
 
-def _log_status(query: StreamingQuery) -> None:
-    logger.info("Stream %s: %s; latest progress: %s", query.id, query.status, query.lastProgress)
+def _status(query: StreamingQuery) -> str:
+    return f"Stream {query.id}: {query.status}; latest progress: {query.lastProgress}"

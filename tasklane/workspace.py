@@ -32,15 +32,16 @@ class Workspace:
         return cls(spark, Folder(spark, root).absolute_path(), namespace)
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> Workspace:
+    def fresh(cls, spark: SparkSession, namespace: str | None = None) -> Workspace:
         """An empty workspace in the cluster's shared folder, for a run that starts from nothing.
 
-        The default namespace gets the run's id appended, so that no other run's tables, and above
-        all no production tables, are touched.
+        It takes `namespace` if the catalog has none of that name. Otherwise the run's id is
+        appended, so that no other run's tables, and above all no production tables, are touched.
         """
         run_id = uuid.uuid4().hex[:12]
-        root = f"{shared_folder(spark)}/tasklane-{run_id}"
-        return cls.at(spark, root, f"{DEFAULT_NAMESPACE}_{run_id}")
+        if namespace is None or spark.catalog.databaseExists(namespace):
+            namespace = f"{namespace or DEFAULT_NAMESPACE}_{run_id}"
+        return cls.at(spark, f"{shared_folder(spark)}/tasklane-{run_id}", namespace)
 
     def path(self, name: str) -> str:
         """The folder for an output of that name."""

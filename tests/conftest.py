@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tasklane.operators import sliced_window
+from tasklane.schema import DEFAULT_NAMESPACE
 from tasklane.session import CHECKPOINT_DIR_SETTING, build_session
 from tasklane.workspace import Workspace
 from tests.support.awkward import write_exports
@@ -75,8 +76,16 @@ def workspace(spark) -> Workspace:
     return Workspace.fresh(spark)
 
 
+@pytest.fixture
+def free_default_namespace(spark) -> None:
+    """Give up the default namespace, which an earlier test of this session may have taken."""
+    spark.sql(f"DROP NAMESPACE IF EXISTS {DEFAULT_NAMESPACE} CASCADE")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

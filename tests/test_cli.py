@@ -163,3 +163,18 @@ def test_a_query_is_run_by_name(run, awkward_dir, capsys):
 def test_wrong_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):
         build_parser().parse_args(arguments)
+
+
+def test_gaps_are_not_reported_for_offsets_that_skip_on_purpose(run, here, path):
+    run("publish", *here, "--lines", path("dataset_lines"))
+    with pytest.raises(ValueError, match="Only a broker's offsets"):
+        run("report", "gaps", *here)
+
+
+def test_files_are_published_and_the_table_is_repaired(run, here, path, workspace, tmp_path):
+    for language in ("go", "js"):
+        (tmp_path / language).mkdir()
+        (tmp_path / language / "test.jsonl").write_text(json.dumps(item(f"only in {language}")))
+    run("publish-files", *here, "--files", str(tmp_path))
+    run("repair", *here, "--releases", path("dataset_releases"))
+    assert prompts_by_task(workspace.table().read()).keys() > {"only in go", "only in js"}

@@ -6,15 +6,14 @@ import json
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
-from tasklane.operators.items import MissingColumnsError
 from tasklane.operators.messages import parse_messages
-from tasklane.plans.publishing import publish_split
+from tasklane.plans.publishing import publish_files, publish_split
+from tasklane.queries.common import ingestion_into
 from tasklane.schema import RECORD_FIELDS
 from tasklane.sources.dataset_files import read_split
 from tests.support.plans import physical_plan
-from tests.support.rows import item, record
+from tests.support.rows import item, prompts_by_task, record
 
 
 def write(folder, name, items):
@@ -65,13 +64,31 @@ def test_both_formats_give_the_same_record(spark, workspace, tmp_path, name):
     assert "hashpartitioning" not in physical_plan(read_split(spark, str(tmp_path)))
 
 
-def test_parquet_files_without_a_required_column_are_refused(workspace, tmp_path):
-    write(tmp_path, "python/test.parquet", [{"task_id": "a"}])
-    with pytest.raises(MissingColumnsError, match="prompt"):
-        published(workspace, tmp_path)
+def test_each_shard_is_judged_by_its_own_columns_and_the_last_version_wins(workspace, tmp_path):
+    write(tmp_path, "c++/test.jsonl", [item("a", prompt="first"), {"task_id": "b"}])
+    write(tmp_path, "python/test-[0].parquet", [item("a", prompt="second", test_setup=None)])
+    write(tmp_path, "python/test-b.parquet", [{"task_id": "a"}])
+    write(tmp_path, "python/test.parquet", [item("a", prompt="last")])
+    write(tmp_path, "rust/test.jsonl", [item("not asked for")])
+    whole = (tmp_path / "python/test.parquet").read_bytes()
+    (tmp_path / "python/test-cut.parquet").write_bytes(whole[:-9])
+    (tmp_path / "python/test-empty.parquet").write_bytes(b"")
+    ingestion, rejects = ingestion_into(workspace, workspace.topic()), workspace.rejected_lines()
+    publish_files(workspace.spark, str(tmp_path), ingestion.topic, rejects, ["python", "c++"])
+    sent = parse_messages(ingestion.topic.read()).orderBy("msg_offset").collect()
+    versions = [(row.prompt, row.test_setup) for row in sent]
+    assert versions == [("first", ""), ("second", None), ("last", "")]
+    assert sorted(rejects.read().select("file_path", "reason").collect()) == [
+        ("c++/test.jsonl", "missing_fields"),
+        ("python/test-b.parquet", "missing_fields"),
+        ("python/test-cut.parquet", "unreadable"),
+        ("python/test-empty.parquet", "unreadable"),
+    ]
+    ingestion.run()
+    assert prompts_by_task(ingestion.table.read()) == {"a": "last"}
 
 
 def test_an_absent_split_fails_at_once(spark, tmp_path):
     write(tmp_path, "python/train.jsonl", [item("a")])
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="no split test of python"):
         read_split(spark, str(tmp_path))

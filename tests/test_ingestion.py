@@ -7,15 +7,17 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from tasklane.operators import joins
+from tasklane.operators import joins, positions
+from tasklane.operators.writes import message_writes
 from tasklane.plans import runs
-from tasklane.plans.maintenance import restore_as_of, write_compacted_topic
+from tasklane.plans.maintenance import repair_from_releases, restore_as_of, write_compacted_topic
 from tasklane.queries import sql
-from tasklane.queries.common import ingestion_into
+from tasklane.queries.common import ingestion_into, load_stored_tasks
 from tasklane.reports.consumers import ingested_counts, partition_lag
 from tasklane.sources import parquet_log
 from tasklane.sources.catalog import read_table
 from tasklane.sources.exports import LINE_SCHEMA, OFFSET_RANGE_SCHEMA, Exports
+from tasklane.sources.files import Folder
 from tasklane.sources.parquet_log import ParquetLog
 from tasklane.streaming.runner import catch_up, supervised
 from tests.support.compare import assert_matches_sql
@@ -90,6 +92,51 @@ def test_upkeep_spares_a_history_that_is_to_be_kept(ingestion, monkeypatch):
     assert ingestion.table.read_history().count() == 3
 
 
+def test_a_long_history_survives_a_resume_and_a_backfill(spark, workspace, ingestion, empty_dir):
+    table, nothing = ingestion.table, Exports(spark, empty_dir)
+    table.create()
+    for offset in range(12):
+        table.upsert(message_writes(messages(spark, message(offset, record("a")))))
+    send(ingestion, message(12, record("a")))
+    runs.resume_ingestion(ingestion, "ingest", nothing.offset_ranges(), workspace.offset_ranges())
+    runs.backfill(nothing.runs(), nothing.releases(), ingestion)
+    assert len(table.log.segments().live) < parquet_log.MAX_SEGMENTS
+    assert table.read_history().count() == 13
+    assert ingestion.quarantine.log.segments().live == []
+
+
+def test_a_publish_that_dies_before_it_ends_is_not_ingested(ingestion, monkeypatch):
+    send(ingestion, message(0, record("whole")))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(Folder, "rename", Mock(side_effect=OSError("lost")))
+        send(ingestion, message(1, record("unfinished")))
+    ingestion.run()
+    assert ingestion.topic.read().count() == 1
+    assert list(prompts_by_task(ingestion.table.read())) == ["whole"]
+
+
+@pytest.mark.parametrize("max_bounds", [1, 256])
+def test_scan_bounds_lose_no_message(spark, ingestion, monkeypatch, max_bounds):
+    monkeypatch.setattr(positions, "MAX_SCAN_BOUNDS", max_bounds)
+    topic = ingestion.topic
+    send(ingestion, *(message(offset, "", 0, no) for no in range(3) for offset in range(3)))
+    ranges = spark.createDataFrame(
+        [(topic.name, 0, 1, 2, 1), (topic.name, 1, 2, 3, 2)],
+        ["topic", "partition_id", "start_offset", "end_offset", "committed_offset"],
+    )
+    unread = topic.read(ranges).select("partition_id", "msg_offset").collect()
+    assert sorted(unread) == [(0, 1), (0, 2), (1, 2), (2, 0), (2, 1), (2, 2)]
+    nearby = topic.read().where(positions.near_ranges(ranges)).select("partition_id", "msg_offset")
+    assert {(0, 1), (1, 2)} <= set(nearby.collect()) <= {(0, 1), (0, 2), (1, 1), (1, 2)}
+
+
+def test_a_second_repair_finds_nothing_to_do(spark, ingestion, awkward_dir):
+    exports = Exports(spark, awkward_dir)
+    load_stored_tasks(exports, ingestion.table)
+    repairs = [repair_from_releases(exports.releases(), ingestion).count() for _ in range(2)]
+    assert repairs[0] > repairs[1] == 0
+
+
 def test_a_batch_that_fails_between_its_writes_is_recorded_once(ingestion):
     ingestion = replace(ingestion, keep_history=True)
     send(ingestion, message(5, record("a")), message(6, record("a")), message(7, "junk"))

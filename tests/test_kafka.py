@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tasklane.schema import MESSAGE_SCHEMA
+from tasklane.sources.cassandra import CassandraTable
+from tasklane.sources.connectors import Connector, MissingConnectorError
 from tasklane.sources.exports import REQUEST_SCHEMA
 from tasklane.sources.kafka import KafkaTopic
 from tests.support.rows import at, frame, message, messages, request
@@ -46,7 +48,31 @@ def test_a_tasks_last_version_is_sent_after_the_others(spark, monkeypatch):
         writes.append(sorted(json.loads(value)["prompt"] for (value,) in writer._df.collect()))
 
     monkeypatch.setattr(DataFrameWriter, "save", save)
+    monkeypatch.setattr(Connector, "require", Mock())
     versions = [(3, "a"), (1, "a"), (2, "a"), (4, "b"), (5, None)]
     rows = [request(number, 0, task, prompt=str(number)) for number, task in versions]
     KafkaTopic(spark, SERVERS).publish(frame(spark, rows, REQUEST_SCHEMA), order="request_id")
     assert writes == [["1", "2"], ["3", "4", "5"]]
+
+
+@pytest.mark.parametrize(("method", "reader"), [("read", "read"), ("stream", "readStream")])
+def test_a_restart_begins_each_partition_at_its_commit(spark, method, reader):
+    session = Mock(sparkContext=spark.sparkContext)
+    admin = session._jvm.org.apache.kafka.clients.admin.Admin.create
+    admin().describeTopics().allTopicNames().get().get().partitions().size.return_value = 3
+    committed = spark.createDataFrame(
+        [("edits", 0, 7), ("edits", 2, 2**40), ("other", 1, 5)],
+        "topic string, partition_id long, committed_offset long",
+    )
+    getattr(KafkaTopic(session, SERVERS, "edits"), method)(committed)
+    start = getattr(session, reader).load.call_args.kwargs["startingOffsets"]
+    assert json.loads(start) == {"edits": {"0": 7, "1": -2, "2": 2**40}}
+    admin.assert_called_with({"bootstrap.servers": SERVERS})
+
+
+def test_a_missing_connector_is_named_at_once(spark):
+    Connector("built in", "org.apache.spark.sql.SparkSession").require(spark)
+    with pytest.raises(MissingConnectorError, match=f"spark-sql-kafka-0-10_2.13:{spark.version}"):
+        KafkaTopic(spark, SERVERS)
+    with pytest.raises(MissingConnectorError, match="spark-cassandra-connector"):
+        CassandraTable(spark)

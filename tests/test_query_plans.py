@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from tasklane.operators.messages import counted_winners
+from tasklane.operators.positions import committed_offsets
 from tasklane.queries.index import QUERIES
 from tasklane.reports.table import first_records
 from tasklane.sources.exports import Exports
@@ -46,6 +48,7 @@ def test_offset_reports_do_not_read_values(plan_of, name):
         ("filter_candidates", 1),
         ("sample_next_token", 1),
         ("upsert_dry_run", 2),
+        ("task_history", 4),
     ],
 )
 def test_shuffle_counts(plan_of, name, shuffles):
@@ -62,6 +65,19 @@ def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(config,python), EqualTo(split,test)" in plan_of("scan_release")
 
 
+def test_recovery_pushes_offset_bounds_into_the_scan(spark, sample_dir, plan_of):
+    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(msg_offset", plan_of("reread_uncommitted"))
+    exports = Exports(spark, sample_dir)
+    committed = committed_offsets(exports.offset_ranges().where("consumer = 'ingest'"))
+    resumed = physical_plan(exports.topic().read(committed))
+    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(msg_offset", resumed)
+
+
+def test_compaction_scans_and_parses_the_topic_once(spark, sample_dir):
+    plan = physical_plan(counted_winners(Exports(spark, sample_dir).topic().read()))
+    assert (plan.count("FileScan"), plan.count("from_json")) == (1, 1)
+
+
 def test_first_records_are_fetched_by_a_filter_on_their_ids(spark, sample_dir, configure):
     configure("spark.sql.maxMetadataStringLength", "2000")
     plan = physical_plan(first_records(Exports(spark, sample_dir).stored_tasks(), 20))

@@ -18,6 +18,7 @@ QUERIES_THAT_SHUFFLE = [
     "audit_run_delivery",
     "batch_row_counts",
     "bulk_upsert",
+    "commit_latency",
     "compact_topic",
     "compact_write_log",
     "consumer_lag",
@@ -34,6 +35,7 @@ QUERIES_THAT_SHUFFLE = [
     "publish_changes_only",
     "reconcile_table",
     "rejects_by_reason",
+    "repair_table",
     "reread_uncommitted",
     "sample_next_token",
     "schema_drift",

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tasklane.operators.writes import request_writes
 from tasklane.plans.maintenance import load_snapshot, upsert_requests
-from tasklane.queries.tables import read_prompts
+from tasklane.queries.ingestion import ingest_topic
+from tasklane.queries.tables import create_store, read_prompts
 from tasklane.schema import RECORD_SCHEMA
 from tasklane.sources import keyed_table, parquet_log
 from tasklane.sources.cassandra import CassandraTable, timed_rows
@@ -100,6 +101,18 @@ def test_the_newest_rewrite_alone_tells_what_is_retired(spark, log, monkeypatch)
     assert (len(live), len(retired), read_note.call_count) == (1, 3, 1)
 
 
+def test_the_folders_to_list_stay_few_and_shelved_keys_still_count(spark, log, monkeypatch):
+    monkeypatch.setattr(parquet_log, "READER_GRACE_SECONDS", 0)
+    listed = []
+    for batch in range(6):
+        log.append(spark.range(batch, batch + 1), once_per=f"stream-{batch}")
+        log.rewrite(lambda rows: rows)
+        listed.append(len(os.listdir(log.path)))
+    log.append(spark.range(1), once_per="stream-0")
+    assert ids(log.read()) == list(range(6))
+    assert listed[1:] == [4] * 5
+
+
 def test_tidying_leaves_a_large_segment_alone(spark, log, monkeypatch):
     monkeypatch.setattr(parquet_log, "MAX_SEGMENTS", 3)
     large = log.append(spark.range(50_000).select(F.xxhash64("id").alias("id")))
@@ -116,7 +129,8 @@ def test_tidying_leaves_a_large_segment_alone(spark, log, monkeypatch):
 def test_each_write_is_logged_with_its_size(spark, log, caplog):
     with caplog.at_level(logging.INFO, "tasklane"):
         log.append(spark.range(7))
-    assert f"Wrote 7 rows to {log.path}" in caplog.text
+        log.append(spark.range(7).repartition(2).where("id < 0").distinct())
+    assert f"Wrote 7 rows to {log.path}" in caplog.text and "Wrote 0 rows" in caplog.text
 
 
 def test_scattered_rejects_are_gathered_into_few_files(spark, workspace):
@@ -126,13 +140,47 @@ def test_scattered_rejects_are_gathered_into_few_files(spark, workspace):
     assert len(quarantine.read().inputFiles()) == 1
 
 
-def test_default_names_are_readable_by_plain_sql(spark, tmp_path):
+def test_default_names_are_readable_by_plain_sql(spark, tmp_path, free_default_namespace):
     table = Workspace.at(spark, str(tmp_path / "it's a 100% odd token")).table()
     load_snapshot(frame(spark, [record("a")], RECORD_SCHEMA), table)
     table.create()
     assert spark.sql("SELECT * FROM spark_streams.humaneval_data").first().asDict() == record("a")
 
 
+@pytest.mark.parametrize("query", [create_store, ingest_topic])
+def test_a_query_takes_the_default_name_only_while_it_is_free(
+    spark, awkward_dir, empty_dir, free_default_namespace, query
+):
+    sizes = []
+    for folder in (awkward_dir, empty_dir):
+        query(spark, folder)
+        sizes.append(spark.table("spark_streams.humaneval_data").count())
+    assert sizes[0] == sizes[1] > 0
+
+
+def test_an_export_is_registered_once(spark, awkward_dir):
+    read_prompts(spark, awkward_dir)
+    namespaces = spark.sql("SHOW NAMESPACES").collect()
+    read_prompts(spark, awkward_dir)
+    assert spark.sql("SHOW NAMESPACES").collect() == namespaces
+
+
+@pytest.mark.parametrize("task_ids", [["a", "a"], ["a", None], [""]])
+def test_an_export_that_breaks_the_key_is_refused(spark, table, task_ids):
+    with pytest.raises(ValueError, match=repr(task_ids[-1])):
+        load_snapshot(frame(spark, map(record, task_ids), RECORD_SCHEMA), table)
+    assert table.read().isEmpty()
+
+
+def test_a_removed_task_stays_hidden_until_it_is_written_later(spark, table):
+    upsert(table, request(1, 1, "a"), request(2, 1, "b"), request(3, 1, "c"))
+    table.remove(table.read().where("task_id <> 'c'").select("task_id"))
+    table.compact()
+    upsert(table, request(4, 2, "a", prompt="late"), request(5, 10**6, "b", prompt="back"))
+    for records in (table.read(), read_table(spark, table.name, table.namespace)):
+        assert prompts_by_task(records) == {"b": "back", "c": "PROMPT"}
+
+
 def test_two_workspaces_cannot_share_a_tables_name(spark, tmp_path, table):
     with pytest.raises(ValueError, match="another namespace"):
         Workspace.at(spark, str(tmp_path), table.namespace).table().create()

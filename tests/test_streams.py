@@ -165,3 +165,28 @@ def test_a_prompt_is_completed_once_whatever_becomes_of_the_checkpoint(
         wait_for(completions.start(topic, model, workspace.checkpoint(checkpoint)))
     texts = sorted(row.generated_text for row in completions.read().collect())
     assert texts == ["B dead_end", "a B dead_end"]
+
+
+def test_a_batch_of_prompts_does_not_shuffle_the_earlier_ones(
+    spark, workspace, topic, awkward_dir, monkeypatch
+):
+    model = weight_table_model(Exports(spark, awkward_dir).weights())
+    completions = CompletionTable(spark, workspace.path("completions"))
+    frame_type, looked_up = type(spark.range(0)), []
+    join = frame_type.join
+
+    def counting_join(batch, earlier, *arguments):
+        looked_up.append(earlier.count())
+        return join(batch, earlier, *arguments)
+
+    monkeypatch.setattr(frame_type, "join", counting_join)
+    for offset in range(3):
+        send(topic, message(offset, record("a")), message(9 + offset, record(str(offset))))
+        wait_for(completions.start(topic, model, workspace.checkpoint("completions")))
+    assert looked_up == [0, 0, 0] and completions.read().count() == 4
+
+
+@pytest.mark.parametrize("query", [streams.inspect_stream, streams.stream_progress])
+def test_watching_queries_print_their_status(spark, awkward_dir, capsys, query):
+    query(spark, awkward_dir)
+    assert "latest progress" in capsys.readouterr().out
