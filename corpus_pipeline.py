@@ -8,6 +8,7 @@ empty input gives an empty output.
 from __future__ import annotations
 
 import uuid
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +17,8 @@ from tasklane.llm.jaccard_join import drop_near_duplicates
 from tasklane.llm.mixing import cyclic_weights, mix_documents
 from tasklane.llm.quality import drop_low_quality, fit_quality_model
 from tasklane.llm.queries import N_SHARDS, SOURCE_WEIGHTS, WORD_BUDGET, read_table
-from tasklane.llm.sharding import assign_shards
-from tasklane.session import shared_folder
+from tasklane.llm.sharding import assign_shards, write_shards
+from tasklane.session import build_session, shared_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        write_shards(run(spark, options.corpus), options.output)
+
+
+if __name__ == "__main__":
+    main()
