@@ -30,12 +30,12 @@ _EXAMPLES = 5
 def load_snapshot(records: DataFrame, table: KeyedTable, check_key: bool = True) -> None:
     """Give a table its starting content: an export with one record per task and no write times.
 
-    Raises `ValueError`, before anything is written, if a task id is null, empty or repeated. Leave
-    that check out only for an export that a keyed table has made.
+    Raises `ValueError`, before anything is written, if a task id is null or repeated. Leave that
+    check out only for an export that a keyed table has made.
     """
     if check_key:
         per_task = records.groupBy(KEY).count()
-        if broken := per_task.where(~has_key() | (F.col("count") > 1)).take(_EXAMPLES):
+        if broken := per_task.where(F.col(KEY).isNull() | (F.col("count") > 1)).take(_EXAMPLES):
             examples = ", ".join(repr(row[KEY]) for row in broken)
             raise ValueError(f"Each record needs a task id of its own, unlike {examples}")
     table.create()

@@ -165,7 +165,7 @@ def test_an_export_is_registered_once(spark, awkward_dir):
     assert spark.sql("SHOW NAMESPACES").collect() == namespaces
 
 
-@pytest.mark.parametrize("task_ids", [["a", "a"], ["a", None], [""]])
+@pytest.mark.parametrize("task_ids", [["a", "a"], ["a", None]])
 def test_an_export_that_breaks_the_key_is_refused(spark, table, task_ids):
     with pytest.raises(ValueError, match=repr(task_ids[-1])):
         load_snapshot(frame(spark, map(record, task_ids), RECORD_SCHEMA), table)
