@@ -1,11 +1,12 @@
 """Find the documents that contain a benchmark's test items, with Spark's own functions only.
 
 The Jaccard similarity of a short item and a long document is nearly zero even if the item stands
-there word for word, so their MinHash signatures would hardly ever agree. Containment MinHash
-(Koslicki and Zabeti, 2019) signs only the item, and asks how many of its least hashes the document
-has. Items are partitioned by size, and each partition's signatures are as long as its largest
-items need for no match to be missed. Documents too small for a partition skip it. What passes is
-verified on the shingles' text.
+there word for word, so MinHash signatures of equal length would hardly ever agree. Containment
+MinHash (Koslicki and Zabeti, 2019) asks instead how many of an item's least hashes the document
+has. Items are partitioned by size, and each partition's signatures are as long as its largest items
+need for no match to be missed. A document searches only the partitions that its own size allows,
+and is sketched by its hashes up to the highest in their signatures. What passes is verified on the
+shingles' text.
 """
 
 from __future__ import annotations
@@ -71,8 +72,9 @@ class _Search:
             self.n_windows().alias("n_windows"),
             F.xxhash64(*self.window(F.col("at"))).alias("hash"),
         )
+        signatures = staged(self.signatures(items))
         return (
-            lookup_join(hashes, staged(self.signatures(items)), ["hash"])
+            lookup_join(hashes.where(_is_in_sketch(signatures)), signatures, ["hash"])
             .where(F.col("n_windows") >= F.col("min_windows"))
             .groupBy("doc_id", "item", "min_hits")
             .agg(F.count("*").alias("hits"))
@@ -81,6 +83,14 @@ class _Search:
         )
 
 
+def _is_in_sketch(signatures: DataFrame) -> Column:
+    """Whether a document's `hash` is low enough for some partition. There are at most 32."""
+    in_sketch = F.lit(False)
+    for min_windows, highest in signatures.groupBy("min_windows").max("hash").collect():
+        in_sketch |= (F.col("n_windows") >= min_windows) & (F.col("hash") <= highest)
+    return in_sketch
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
