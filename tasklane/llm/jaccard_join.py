@@ -5,8 +5,8 @@
    partner and is settled. In most corpora that is most sets.
 3. The others are indexed by their segments' subsets and one-deletion neighbourhoods. Each puts its
    units where the index lists are shortest, which steers it clear of boilerplate.
-4. Sets are packed into bounded blocks, likely partners together. Two blocks meet only if a probe
-   of one finds an entry of the other, and the task that has them verifies exactly.
+4. Sets are packed into bounded blocks, likely partners together. A set goes once to each block in
+   which its probes find anything, however many candidates are there, and is verified exactly.
 5. Tasks return link counts and a spanning forest, never pairs, and the forests are merged.
 
 `tasklane.llm.segments` explains why no link is lost.
@@ -28,7 +28,7 @@ from tasklane.llm.frames import filter_by_ids, identified_texts, staged
 from tasklane.llm.segments import SegmentScheme
 
 # A block has about this many sets at most, and fewer if they are large.
-BLOCK_SETS = 128
+BLOCK_SETS = 256
 BLOCK_SHINGLES = 2**18
 
 
@@ -58,7 +58,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
         .dropDuplicates(["set_key"])
         .join(unsettled.hint("shuffle_hash"), "set_key")
     )
-    links = staged(_verified(sets, _in_blocks(staged(_probe_plans(sets, scheme))), scheme))
+    links = staged(_verified(sets, _probe_plans(sets, scheme), scheme))
     return _by_document(members, classes, links)
 
 
@@ -137,36 +137,35 @@ def _probe_plans(sets: DataFrame, scheme: SegmentScheme) -> DataFrame:
     )
 
 
-def _in_blocks(plans: DataFrame) -> DataFrame:
-    """Add a `block` to each set. The followers of one leader get as many blocks as they fill."""
+def _packed(rows: DataFrame, group: str, name: str) -> DataFrame:
+    """Split the sets of each `group` into as many blocks as they fill; `name` gets a block's id."""
+    rows = staged(rows)
     share = F.greatest(F.lit(1 / BLOCK_SETS), F.col("n_shingles") / BLOCK_SHINGLES)
-    followings = staged(plans.groupBy("leader").agg(F.ceil(F.sum(share)).alias("n_blocks")))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("set_key"), F.col("n_blocks")))
-    joined = plans.join(followings.hint("shuffle_hash"), "leader")
-    return staged(joined.select("set_key", "probes", "entries", block.alias("block")))
+    counts = staged(rows.groupBy(group).agg(F.ceil(F.sum(share)).alias("n_blocks")))
+    block = F.xxhash64(group, F.pmod(F.xxhash64("set_key"), F.col("n_blocks")))
+    return rows.join(counts.hint("shuffle_hash"), group).withColumn(name, block).drop("n_blocks")
 
 
 def _verified(sets: DataFrame, plans: DataFrame, scheme: SegmentScheme) -> DataFrame:
-    """Bring together the blocks that hold candidates, and find their links."""
-    probes = plans.select(F.explode("probes").alias("key"), F.col("block").alias("seeker"))
-    entries = plans.select(F.explode("entries").alias("key"), F.col("block").alias("holder"))
-    tiles = (
-        probes.distinct()
-        .join(entries.distinct().hint("merge"), "key")
-        .select(F.array_distinct(F.sort_array(F.array("seeker", "holder"))).alias("tile"))
-        .distinct()
-    )
-    contents = sets.select("set_key", "doc_id", "copies", "shingles").join(
-        plans.select("set_key", "block").hint("shuffle_hash"), "set_key"
-    )
+    """Take each set to the blocks that hold its candidates, and find its links there.
+
+    A tile is one block with a bounded batch of the sets that seek it.
+    """
+    plans = staged(_packed(plans, "leader", "block"))
+    probes = plans.select("set_key", "n_shingles", F.explode("probes").alias("key"))
+    entries = plans.select(F.explode("entries").alias("key"), "block").distinct()
+    sought = probes.join(entries.hint("merge"), "key").drop("key").distinct()
+    seekers = staged(_packed(sought, "block", "tile").withColumn("seeks", F.lit(True)))
+    tiles = seekers.select("block", "tile", F.lit(False).alias("seeks")).distinct()
+    hosts = plans.select("set_key", "block").join(tiles.hint("merge"), "block")
 
     def verify(tile: pa.Table) -> pa.Table:
         return tasks.verify(scheme, tile)
 
+    roles = ["set_key", "tile", "seeks"]
     return (
-        tiles.select("tile", F.explode("tile").alias("block"))
-        .hint("shuffle_hash")
-        .join(contents, "block")
+        sets.select("set_key", "doc_id", "copies", "shingles")
+        .join(seekers.select(roles).union(hosts.select(roles)).hint("shuffle_hash"), "set_key")
         .groupBy("tile")
         .applyInArrow(verify, from_arrow_schema(tasks.LINKS))
     )

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from tasklane.llm.arrays import as_lists, bounds_of, from_lists, starts_run
@@ -117,7 +118,7 @@ def plan_probes(scheme: SegmentScheme, batches: Batches) -> Iterator[pa.RecordBa
 
     `probes` and `entries` are the index keys that the placement looks up and is found under. The
     key of a whole subset is its signature, and that of a deletion the complement. `leader` is the
-    least placement in sight, which similar sets mostly agree on.
+    least placement with which it shares a non-empty subset; similar sets mostly agree on that.
     """
     for batch in batches:
         fields = batch["postings"].flatten()
@@ -135,14 +136,17 @@ def plan_probes(scheme: SegmentScheme, batches: Batches) -> Iterator[pa.RecordBa
 
 
 def verify(scheme: SegmentScheme, tile: pa.Table) -> pa.Table:
-    """Find the links inside one block or between two, without listing them.
+    """Find the links between a block and the sets that seek it, without listing them.
 
-    Each linked set gets the number of documents that it links to here, and as `root` the least
-    document that it reaches through these links.
+    The larger set of a similar pair always finds the smaller, so a link counts only that way
+    round, which is once. Each linked set gets the number of documents that it links to here, and
+    as `root` the least document that it reaches through these links.
     """
-    blocks, doc_ids = tile["block"].to_numpy(), tile["doc_id"].to_numpy()
-    sides = np.arange(len(tile)) if (blocks == blocks[0]).all() else blocks
-    linked = scheme.similar(_sets(tile["shingles"])) & (sides[:, None] != sides)
+    seeks, doc_ids = tile["seeks"].to_numpy(), tile["doc_id"].to_numpy()
+    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.uint64)
+    order = sizes * len(tile) + pc.rank(tile["set_key"], tiebreaker="dense").to_numpy()
+    finds = seeks[:, None] & ~seeks & (order[:, None] > order)
+    linked = scheme.similar(_sets(tile["shingles"])) & (finds | finds.T)
     roots = doc_ids
     while ((least := np.where(linked, roots, roots[:, None]).min(axis=1)) < roots).any():
         roots = least
@@ -160,9 +164,10 @@ def _probes(
     costs = [np.bincount(segments, found, scheme.segment_count(band)) for found in (equal, near)]
     units = allocate(*costs, scheme.units(size, band))[segments]
     seeks_equal, seeks_near = (units >= 1) & (equal > 0), (units == 2) & (near > 0)
+    is_filled = signatures != scheme.empty_signatures(band)[segments]
     keys = np.where(deleted, ~signatures, signatures)
     return (
-        postings["leader"][seeks_equal | seeks_near].min(initial=placement),
+        postings["leader"][is_filled].min(initial=placement),
         np.concatenate([keys[seeks_equal], ~keys[seeks_near]]),
         keys if resident else keys[:0],
     )

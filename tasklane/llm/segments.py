@@ -62,14 +62,17 @@ class SegmentScheme:
             partner = size * 100 // self.percent if larger_partners else size
         return (size + partner) * (100 - self.percent) // (100 + self.percent) + 1
 
+    def empty_signatures(self, band: int) -> np.ndarray:
+        """The signature of the empty subset in each of the band's segments."""
+        return scramble(np.arange(self.segment_count(band)) + (band << 40))
+
     def split(self, shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
         """The segment of each shingle, and the signature of the subset in each segment.
 
         A signature is a sum, so subtracting a shingle gives that of the subset without it.
         """
-        count = self.segment_count(band)
-        segments = bucket_of(shingles, count)
-        signatures = scramble(np.arange(count) + (band << 40))
+        signatures = self.empty_signatures(band)
+        segments = bucket_of(shingles, len(signatures))
         np.add.at(signatures, segments, shingles)
         return segments, signatures
 
