@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 _TARGET = re.compile(
     r"""
-      (?<!\w) (?<!\w[.-]) (?P<name>[A-Za-z_][\w.-]*+) ["']? \]? [ \t]*+
+      (?<!\w) (?<!\w[.-]) (?P<name>[A-Za-z_]\w*+ (?:[.-]\w++)*+) ["']? \]? [ \t]*+
       (?: :[ \t]*+ [\w&.\[\]]++ [ \t]++ = | := | => | =(?!=) | :(?!//|:) ) [ \t]*+
     | \#define [ \t]++ (?P<macro>\w++) [ \t]++
     | < (?P<element>[A-Za-z_][\w.-]*+) > (?=[^<\s]++</)
@@ -26,7 +26,7 @@ _TERM = re.compile(
     """,
     re.VERBOSE,
 )
-_CONNECTIVE = re.compile(r"[ \t]*(?:\+|\|\||\?\?|or\b)[ \t]*")
+_CONNECTIVE = re.compile(r"(?<!=)[ \t]*(?:\+|\|\||\?\?|or\b)[ \t]*")
 _INTERPOLATION = re.compile(r"\$?\{([\w.-]+)\}|\$(\w+)|%\((\w+)\)s")
 
 

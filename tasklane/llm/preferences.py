@@ -39,7 +39,8 @@ class ChatTemplate:
         def step(so_far: Column, turn: Column) -> Column:
             start = so_far["length"] + F.length(self._header(turn))
             end = start + F.length(self._body(turn))
-            added = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+            span = F.struct(start.alias("start"), end.alias("end"))
+            added = F.array_append(so_far["spans"], span)
             is_trained = turn["role"].isin(*self.trained_roles)
             return state(end, F.when(is_trained, added).otherwise(so_far["spans"]))
 

@@ -46,7 +46,7 @@ def kept_words(rows: list[Row], width: int = 35) -> list[tuple[int, int, list[st
     """Each row's id, its number of words, and the words that no repeated window covers."""
     texts = [words_of(text) for _, text in rows]
     windows = [
-        [" ".join(words[at : at + width]) for at in range(len(words) - width + 1)] for words in texts
+        [" ".join(text[at : at + width]) for at in range(len(text) - width + 1)] for text in texts
     ]
     counts = Counter(window for own in windows for window in own)
     result = []

@@ -45,7 +45,7 @@ def test_prompt_and_completions_give_the_conversations_back(spark, turns_per_par
     frames = [(talk(8)[1:], talk(8)[1:]) for _ in range(80)]
     pairs = [[opening + talk(2) + ending for _ in SIDES] for opening, ending in frames]
     chosen, rejected = (
-        turns(spark, [(n, t, *turn) for n, talks in enumerate(side) for t, turn in enumerate(talks)])
+        turns(spark, [(n, t, *turn) for n, chat in enumerate(side) for t, turn in enumerate(chat)])
         for side in zip(*pairs)
     )
     result = format_preferences(chosen, rejected, SHORT, turns_per_part).orderBy("part").collect()

@@ -77,7 +77,7 @@ def test_embedding_neighbours(spark, sample_dir):
 def test_document_shards(spark, sample_dir, texts):
     rows = queries.document_shards(spark, sample_dir).collect()
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {
-        doc_id: (len(text.encode()) + 16, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        n: (len(text.encode()) + 16, zlib.crc32(text.encode())) for n, text in texts.items()
     }
     assert {row.shard for row in rows} == set(range(40))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {40}

@@ -75,6 +75,11 @@ def test_a_long_chain_of_names_is_followed():
     assert found(text) == [("propagated", VALUE)]
 
 
+@pytest.mark.parametrize("piece", ["z", "a.", "a--", "a=+", "a= +", 'a="', "a: b ", "<a>"])
+def test_long_repetitive_lines_are_scanned_to_their_end(piece):
+    assert found(f'{piece * 50_000}\npwd = "{VALUE}"') == [("literal", VALUE)]
+
+
 def test_odd_rows(spark):
     padding = "é😀 " * 100_000
     rows = [*enumerate(WORDLESS), *[(3, f"{ACCESS} ok")] * 2, (None, f"{padding}token={HEX}!")]
