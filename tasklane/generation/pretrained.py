@@ -133,7 +133,7 @@ class TransformersModel(NextTokenModel):
             self._cache = None
         elif len(tokens) < self._cached_texts:
             self._cache.batch_select_indices(on_device(memory["rows"]))
-        inputs = {name: on_device(values) for name, values in _padded_inputs(tokens, memory).items()}
+        inputs = {name: on_device(rows) for name, rows in _padded_inputs(tokens, memory).items()}
         with self._torch.no_grad():
             output = self._network(**inputs, past_key_values=self._cache, use_cache=True)
         self._cache, self._cached_texts = output.past_key_values, len(tokens)

@@ -128,4 +128,5 @@ def _parquet_rows(spark: SparkSession, root: Folder, names: Sequence[str]) -> Da
     # Spark passes over files without bytes, but such a file is as unreadable as one cut short.
     empty = pa.table({"file_path": pa.array([n for n in names if not root.size(n)], "string")})
     skipped = spark.createDataFrame(empty).withColumn("content", F.lit(b""))
-    return files.select(_file_path(root), "content").union(skipped).mapInArrow(convert, _ITEM_SCHEMA)
+    contents = files.select(_file_path(root), "content").union(skipped)
+    return contents.mapInArrow(convert, _ITEM_SCHEMA)

@@ -92,7 +92,8 @@ class KafkaTopic:
             for name, value in self._options().items()
             if name.startswith("kafka.")
         }
-        with closing(self.spark._jvm.org.apache.kafka.clients.admin.Admin.create(settings)) as admin:
+        client = self.spark._jvm.org.apache.kafka.clients.admin.Admin
+        with closing(client.create(settings)) as admin:
             descriptions = admin.describeTopics([self.name]).allTopicNames().get()
             return descriptions.get(self.name).partitions().size()
 

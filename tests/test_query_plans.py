@@ -66,11 +66,10 @@ def test_filters_reach_the_scan(plan_of):
 
 
 def test_recovery_pushes_offset_bounds_into_the_scan(spark, sample_dir, plan_of):
-    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(msg_offset", plan_of("reread_uncommitted"))
     exports = Exports(spark, sample_dir)
     committed = committed_offsets(exports.offset_ranges().where("consumer = 'ingest'"))
-    resumed = physical_plan(exports.topic().read(committed))
-    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(msg_offset", resumed)
+    for plan in plan_of("reread_uncommitted"), physical_plan(exports.topic().read(committed)):
+        assert re.search(r"PushedFilters.*GreaterThanOrEqual\(msg_offset", plan)
 
 
 def test_compaction_scans_and_parses_the_topic_once(spark, sample_dir):
