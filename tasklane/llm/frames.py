@@ -47,6 +47,14 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, keep: bool = True) -> DataFra
     return docs.join(listed.hint(strategy), is_listed, "left_semi" if keep else "left_anti")
 
 
+def is_among_least(hashed: Column, wanted: int, n_rows: Column | int) -> Column:
+    """Whether a 64-bit hash can be one of the `wanted` least of `n_rows`, with a wide margin.
+
+    Filtering by this first keeps a sample's shuffle small, however many tasks contribute to it.
+    """
+    return (hashed / 2.0**64 + 0.5) * n_rows < 2 * wanted + 20
+
+
 def hash_slice(hashed: Column, n_rows: int) -> Column:
     """Cut the range of a 64-bit hash, in order, into about as many slices as each gets rows."""
     return F.shiftright(hashed, 64 - max(n_rows.bit_length() // 2, 1))

@@ -26,7 +26,7 @@ from tasklane.llm.arrays import (
     starts_run,
 )
 from tasklane.llm.crf import ChainModel, Features, forward_backward
-from tasklane.llm.frames import staged
+from tasklane.llm.frames import is_among_least, staged
 from tasklane.llm.words import Words, map_texts
 from tasklane.operators.joins import lookup_join
 
@@ -154,17 +154,16 @@ def _words(texts: pa.Array) -> Words:
 
 def _sample(docs: DataFrame, max_texts: int, excerpt_chars: int) -> DataFrame:
     """Each language's texts with the least hashes. Most others are dropped before the shuffle."""
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    drawn = usable.select("lang", "text", draw.alias("draw"))
+    drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
     sizes = staged(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts")))
     first_letter = F.regexp_instr("text", F.lit(_LETTER))
-    start = F.col("draw") % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)) + 1
+    start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
     anywhere, at_letter = (F.substring("text", at, excerpt_chars) for at in (start, first_letter))
     excerpt = F.when(anywhere.rlike(_LETTER), anywhere).otherwise(at_letter)
     return (
         lookup_join(drawn, sizes, ["lang"])
-        .where(F.col("draw") / 2.0**63 * F.col("n_texts") < 2 * max_texts + 20)
+        .where(is_among_least(F.col("draw"), max_texts, F.col("n_texts")))
         .select("lang", "draw", excerpt.alias("excerpt"))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))

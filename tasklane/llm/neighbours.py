@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from tasklane.llm.arrays import distinct, from_lists
 from tasklane.llm.binary_codes import SUBSTRING_BITS, BinaryCoder, MultiIndex, distances
+from tasklane.llm.frames import is_among_least
 
 # A block has about this many vectors at most, and fewer if they are long.
 BLOCK_ROWS = 2**15
 BLOCK_COMPONENTS = 2**22
+MIN_ROW_BLOCKS = 8
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -52,8 +54,10 @@ def nearest_neighbours(
     lengths = rows.groupBy(F.array_size("embedding").alias("length")).count()
     length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     rows, queries = (side.where(F.array_size("embedding") == length) for side in (rows, queries))
-    drawn = rows.orderBy(F.xxhash64("vec_id"), "embedding").limit(max_sample)
-    sample = _vectors(drawn.toArrow()) if n_rows else np.zeros((1, length))
+    draw = F.xxhash64("vec_id", "embedding")
+    likely = rows.where(is_among_least(draw, max_sample, n_rows))
+    drawn = likely.orderBy(draw).limit(max_sample).toArrow()
+    sample = _vectors(drawn) if len(drawn) else np.zeros((1, length))
     coder = BinaryCoder.fit(sample, n_substrings)
     search = _BlockSearch(coder, coder.radius_for(sample, k, recall), k)
 
@@ -61,7 +65,10 @@ def nearest_neighbours(
         return search.run(block, asked)
 
     per_block = min(BLOCK_ROWS, math.ceil(BLOCK_COMPONENTS / length))
-    grid = {"row_block": n_rows // per_block + 1, "query_block": queries.count() // per_block + 1}
+    grid = {
+        "row_block": max(n_rows // per_block + 1, MIN_ROW_BLOCKS),
+        "query_block": queries.count() // per_block + 1,
+    }
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         _dealt(rows, grid, "row_block")

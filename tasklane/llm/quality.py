@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasklane.llm.arrays import as_lists, from_lists
-from tasklane.llm.frames import identified_texts, staged
+from tasklane.llm.frames import identified_texts, is_among_least, staged
 from tasklane.llm.network import Network
 from tasklane.llm.random_indexing import WordVectors
 from tasklane.llm.words import map_texts
@@ -68,15 +68,16 @@ def _examples(
         features = vectors.pool(chunk)
         return as_lists(features.ravel(), np.full(len(features), features.shape[1]))
 
-    chosen = staged(
+    labelled = staged(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("highest"))
         .where(F.col("quality") == F.col("highest"))
         .join(texts.select("doc_id").hint("merge"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    draw = F.xxhash64("doc_id")
+    likely = labelled.where(is_among_least(draw, max_examples, labelled.count()))
+    chosen = likely.orderBy(draw).limit(max_examples)
     examples = (
         texts.join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "quality", map_texts(pooled, "array<double>", F.col("text")).alias("row"))

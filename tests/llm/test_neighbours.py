@@ -28,7 +28,7 @@ def test_probing_finds_every_code_within_the_radius(radius):
 
 
 def test_recall_over_many_blocks_with_a_hot_vector(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 500)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 300)
     rng = np.random.default_rng(0)
     vectors = (rng.normal(size=(3000, 24)) * rng.uniform(0.5, 2, (3000, 1)) + 3).astype(np.float32)
     vectors[rng.random(3000) < 1 / 3] = vectors[0]
