@@ -7,6 +7,7 @@
    units where the index lists are shortest, which steers it clear of boilerplate.
 4. Sets are packed into bounded blocks, likely partners together. A set goes once to each block in
    which its probes find anything, however many candidates are there, and is verified exactly.
+   Only a crowd of close variants is spared that, as `tasklane.llm.cliques` proves its links.
 5. Tasks return link counts and a spanning forest, never pairs, and the forests are merged.
 
 `tasklane.llm.segments` explains why no link is lost.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tasklane.llm import segment_tasks as tasks
+from tasklane.llm.cliques import find_cliques
 from tasklane.llm.components import connected_components
 from tasklane.llm.frames import filter_by_ids, identified_texts, staged
 from tasklane.llm.segments import SegmentScheme
@@ -58,7 +60,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
         .dropDuplicates(["set_key"])
         .join(unsettled.hint("shuffle_hash"), "set_key")
     )
-    links = staged(_verified(sets, _probe_plans(sets, scheme), scheme))
+    links = staged(_links(sets, staged(_probe_plans(sets, scheme)), scheme))
     return _by_document(members, classes, links)
 
 
@@ -137,9 +139,39 @@ def _probe_plans(sets: DataFrame, scheme: SegmentScheme) -> DataFrame:
     )
 
 
+def _links(sets: DataFrame, plans: DataFrame, scheme: SegmentScheme) -> DataFrame:
+    """Rows of `tasks.LINKS` that together cover every link once."""
+    followings = plans.groupBy("leader").agg(F.count("*").alias("n_sets"))
+    large = staged(followings.where(F.col("n_sets") > BLOCK_SETS))
+    if large.count() == 0:
+        return _verified(sets, plans.withColumn("clique", F.lit(None).cast("long")), scheme)
+    crowded = plans.select("set_key", "leader").join(large.hint("shuffle_hash"), "leader")
+    crowds = sets.join(crowded.hint("shuffle_hash"), "set_key")
+    cliques = staged(find_cliques(crowds, scheme.percent))
+    marked = plans.join(cliques.select("set_key", "clique").hint("shuffle_hash"), "set_key", "left")
+    return _verified(sets, staged(marked), scheme).unionByName(cliques.drop("clique"))
+
+
+def _sought_blocks(plans: DataFrame) -> DataFrame:
+    """Each set with the blocks in which its probes find anything, but not those of its clique.
+
+    The lookup is first made for each clique as a whole, or its members would all meet after all.
+    """
+    kin = F.struct("clique").alias("kin")
+    probes = plans.select("set_key", "n_shingles", kin, F.explode("probes").alias("key"))
+    entries = plans.select(F.explode("entries").alias("key"), "block", "clique").distinct()
+    found = (
+        probes.select("key", "kin")
+        .distinct()
+        .join(entries.hint("merge"), "key")
+        .where(F.coalesce(F.col("kin.clique") != F.col("clique"), F.lit(True)))
+    )
+    sought = probes.join(found.hint("merge"), ["key", "kin"])
+    return sought.select("set_key", "n_shingles", "block").distinct()
+
+
 def _packed(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Split the sets of each `group` into as many blocks as they fill; `name` gets a block's id."""
-    rows = staged(rows)
     share = F.greatest(F.lit(1 / BLOCK_SETS), F.col("n_shingles") / BLOCK_SHINGLES)
     counts = staged(rows.groupBy(group).agg(F.ceil(F.sum(share)).alias("n_blocks")))
     block = F.xxhash64(group, F.pmod(F.xxhash64("set_key"), F.col("n_blocks")))
@@ -151,10 +183,8 @@ def _verified(sets: DataFrame, plans: DataFrame, scheme: SegmentScheme) -> DataF
 
     A tile is one block with a bounded batch of the sets that seek it.
     """
-    plans = staged(_packed(plans, "leader", "block"))
-    probes = plans.select("set_key", "n_shingles", F.explode("probes").alias("key"))
-    entries = plans.select(F.explode("entries").alias("key"), "block").distinct()
-    sought = probes.join(entries.hint("merge"), "key").drop("key").distinct()
+    plans = staged(_packed(plans.withColumn("home", F.nvl("clique", "leader")), "home", "block"))
+    sought = staged(_sought_blocks(plans))
     seekers = staged(_packed(sought, "block", "tile").withColumn("seeks", F.lit(True)))
     tiles = seekers.select("block", "tile", F.lit(False).alias("seeks")).distinct()
     hosts = plans.select("set_key", "block").join(tiles.hint("merge"), "block")

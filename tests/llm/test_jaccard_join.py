@@ -1,6 +1,7 @@
 """The Jaccard join finds exactly the links that comparing all pairs finds."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tasklane.llm import jaccard_join as module
+from tasklane.llm import segments
 from tasklane.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tasklane.llm.segments import SegmentScheme, allocate
 from tests.llm.corpus import WORDLESS, documents, edited, random_words, tuples
@@ -35,6 +37,17 @@ def test_groups_and_link_counts_are_exact(spark, monkeypatch, many_partitions, w
     assert tuples(found) == jaccard_groups(rows, width, percent)
 
 
+def test_a_crowd_of_close_variants_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    rng, sought, seek = random.Random(0), [], module._sought_blocks
+    monkeypatch.setattr(module, "_sought_blocks", lambda p: sought.append(seek(p)) or sought[0])
+    base = random_words(rng, 150)
+    rows = [(n, " ".join([*base[: n % 150], str(n), *base[n % 150 :]])) for n in range(3000)]
+    rows.append((-1, " ".join(base[:135])))
+    found = tuples(jaccard_join(documents(spark, rows)).drop("n_shingles"))
+    assert found == [(doc_id, -1, 3000) for doc_id in range(-1, 3000)]
+    assert sought[0].count() < 2 * len(rows)
+
+
 def test_odd_rows(spark):
     long_text = random_words(random.Random(0), 100_000)
     rows = [
@@ -66,6 +79,14 @@ def test_every_set_has_room_for_its_units(size, percent):
         assert scheme.units(size, band) <= most <= scheme.segment_count(band)
 
 
+@given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1), st.integers(1, 100))
+def test_verification_is_exact(sets, percent):
+    with patch.object(segments, "_COLUMNS_AT_ONCE", 3):
+        found = SegmentScheme(percent=percent).similar([np.array(sorted(own)) for own in sets])
+    for row, one in zip(found.tolist(), sets, strict=True):
+        assert row == [100 * len(one & other) >= percent * len(one | other) for other in sets]
+
+
 def test_units_go_to_deletions_before_a_crowded_segment():
     equal, near = np.array([0, 900, 1, 5]), np.array([2, 0, 800, 0])
     assert allocate(equal, near, 5).tolist() == [2, 0, 1, 2]
