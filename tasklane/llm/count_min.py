@@ -37,13 +37,16 @@ def suspected_repeats(texts: DataFrame, window_words: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(text_bytes // TEXT_BYTES_PER_SHARD, 2 * tasks)
+
+    def answer_shard(sketches: pa.Table) -> pa.Table:
+        return _answers(sketches, shards)
+
     return (
         texts.mapInArrow(partial(_sketch_partition, window_words, shards), _SKETCH_SCHEMA)
         .groupBy("shard")
-        .applyInArrow(_answer_shard, "doc_id long, positions array<int>")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("positions")).alias("positions"))
+        .applyInArrow(answer_shard, "shard long, doc_ids array<long>, positions array<int>")
+        .groupBy("shard")
+        .applyInArrow(_by_document, "doc_id long, positions array<int>")
     )
 
 
@@ -85,7 +88,8 @@ def _sketch_partition(
         )
 
 
-def _answer_shard(sketches: pa.Table) -> pa.Table:
+def _answers(sketches: pa.Table, shards: int) -> pa.Table:
+    """One shard's suspects, packed in lists for the shards of their documents."""
     keys, counts, doc_ids, positions = (
         from_lists(sketches[name])[0] for name in ("keys", "counts", "doc_ids", "positions")
     )
@@ -93,4 +97,11 @@ def _answer_shard(sketches: pa.Table) -> pa.Table:
     counted = np.flatnonzero(counts)
     width = int(COUNTERS_PER_KEY * len(counted))
     suspect[counted] = estimate_counts(keys[counted], counts[counted], width) > 1
-    return pa.table(grouped_lists("doc_id", doc_ids[suspect], positions=positions[suspect]))
+    doc_ids, positions = doc_ids[suspect], positions[suspect]
+    homes = bucket_of(scramble(doc_ids), shards)
+    return pa.table(grouped_lists("shard", homes, doc_ids=doc_ids, positions=positions))
+
+
+def _by_document(answers: pa.Table) -> pa.Table:
+    doc_ids, positions = (from_lists(answers[name])[0] for name in ("doc_ids", "positions"))
+    return pa.table(grouped_lists("doc_id", doc_ids, positions=positions))
