@@ -103,5 +103,8 @@ def _answers(sketches: pa.Table, shards: int) -> pa.Table:
 
 
 def _by_document(answers: pa.Table) -> pa.Table:
+    """Each position once, so that a list is no longer for a row that is repeated."""
     doc_ids, positions = (from_lists(answers[name])[0] for name in ("doc_ids", "positions"))
-    return pa.table(grouped_lists("doc_id", doc_ids, positions=positions))
+    ids, owners = np.unique(doc_ids, return_inverse=True)
+    places = distinct(owners << 32 | positions)
+    return pa.table(grouped_lists("doc_id", ids[places >> 32], positions=places.astype(np.int32)))

@@ -60,6 +60,11 @@ def test_the_sketch_clears_nearly_all_unique_windows(spark):
     assert len(suspects.first().positions) < 400
 
 
+def test_a_much_repeated_row_has_each_suspect_listed_once(spark):
+    texts = identified_texts(documents(spark, [(1, "a b c d")] * 1000))
+    assert tuples(count_min.suspected_repeats(texts, 3)) == [(1, [0, 1])]
+
+
 def test_the_texts_are_shuffled_once(spark, sample_dir):
     result = remove_repeated_passages(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     result.collect()
