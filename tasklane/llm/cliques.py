@@ -33,13 +33,13 @@ def find_cliques(crowds: DataFrame, percent: int) -> DataFrame:
     common = F.array_size(F.array_intersect("shingles", "pivot")).cast("long")
     union = F.array_size("shingles") + F.array_size("pivot") - common
     members = staged(
-        crowds.join(pivots.hint("shuffle_hash"), "leader")
+        crowds.join(pivots.hint("merge"), "leader")
         .where(200 * common >= (100 + percent) * union)
         .select("set_key", "doc_id", "copies", F.xxhash64("pivot").alias("clique"))
     )
     totals = staged(
         members.groupBy("clique").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("all"))
     )
-    return members.join(totals.hint("shuffle_hash"), "clique").select(
+    return members.join(totals.hint("merge"), "clique").select(
         "set_key", "doc_id", "clique", "root", (F.col("all") - F.col("copies")).alias("n_links")
     )

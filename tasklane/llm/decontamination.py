@@ -116,7 +116,7 @@ def find_leaks(
     found, wanted = F.array_size(F.array_intersect("present", "wanted")), F.array_size("wanted")
     return (
         lookup_join(candidates, items.select("item", "wanted"), ["item"])
-        .hint("shuffle_hash")
+        .hint("merge")
         .join(suspects.select("doc_id", search.shingles().alias("present")), "doc_id")
         .where(100 * found.cast("long") >= percent * wanted.cast("long"))
         .groupBy("doc_id", F.col("item.item_id").alias("item_id"))
@@ -144,7 +144,7 @@ def flag_contaminated(
     )
     return (
         docs.select("doc_id")
-        .join(leaks.hint("shuffle_hash"), "doc_id", "left")
+        .join(leaks.hint("merge"), "doc_id", "left")
         .select(
             "doc_id",
             F.col("n_items").isNotNull().alias("contaminated"),

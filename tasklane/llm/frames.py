@@ -1,4 +1,8 @@
-"""DataFrame steps that several corpus operators share."""
+"""DataFrame steps that several corpus operators share.
+
+Throughout the package, a join whose sides are not measured carries the hint `merge`. Spark cannot
+estimate what Python code returns and might broadcast it, whereas a merge join spills if it must.
+"""
 
 from __future__ import annotations
 
@@ -42,7 +46,7 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, keep: bool = True) -> DataFra
     where they are; beyond that both sides are shuffled by id.
     """
     listed = staged(ids.select(F.col("doc_id").alias("listed_id")))
-    strategy = "broadcast" if listed.count() <= MAX_BROADCAST_IDS else "shuffle_hash"
+    strategy = "broadcast" if listed.count() <= MAX_BROADCAST_IDS else "merge"
     is_listed = docs["doc_id"] == listed["listed_id"]
     return docs.join(listed.hint(strategy), is_listed, "left_semi" if keep else "left_anti")
 
@@ -79,7 +83,7 @@ def with_offsets(
     carried = _sum_before(F.col("_total"), Window.partitionBy(*keys).orderBy("_slice"))
     bases = totals.select(*keys, "_slice", carried.alias("_base"))
     inside = _sum_before(amount, Window.partitionBy(*keys, "_slice").orderBy(*order))
-    joined = sliced.join(bases.hint("shuffle_hash"), [*keys, "_slice"], "left")
+    joined = sliced.join(bases.hint("merge"), [*keys, "_slice"], "left")
     return joined.select(*rows.columns, (F.col("_base") + inside).alias(name))
 
 

@@ -58,7 +58,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     sets = staged(
         _run(filter_by_ids(texts, unsettled), tasks.shingle, scheme, tasks.SHINGLES)
         .dropDuplicates(["set_key"])
-        .join(unsettled.hint("shuffle_hash"), "set_key")
+        .join(unsettled.hint("merge"), "set_key")
     )
     links = staged(_links(sets, staged(_probe_plans(sets, scheme)), scheme))
     return _by_document(members, classes, links)
@@ -99,7 +99,7 @@ def _unsettled(classes: DataFrame, texts: DataFrame, scheme: SegmentScheme) -> D
     )
     short_of_units = (
         classes.select("*", F.inline("placements"))
-        .join(private.hint("shuffle_hash"), "placement", "left")
+        .join(private.hint("merge"), "placement", "left")
         .where(F.coalesce("n_private", F.lit(0)) < F.col("units"))
     )
     return short_of_units.select(*classes.columns).distinct()
@@ -123,11 +123,11 @@ def _probe_plans(sets: DataFrame, scheme: SegmentScheme) -> DataFrame:
     costed = F.struct("signature", "segment", "deleted", "n_whole", "n_deleted", "leader")
     placements = sets.select("set_key", "n_shingles", F.inline("placements"))
     shared = (
-        postings.join(lists.hint("shuffle_hash"), "signature")
+        postings.join(lists.hint("merge"), "signature")
         .repartition("placement")
         .groupBy("placement")
         .agg(F.collect_list(costed).alias("postings"))
-        .join(placements.hint("shuffle_hash"), "placement")
+        .join(placements.hint("merge"), "placement")
     )
     return (
         _run(shared, tasks.plan_probes, scheme, tasks.PROBES)
@@ -145,10 +145,10 @@ def _links(sets: DataFrame, plans: DataFrame, scheme: SegmentScheme) -> DataFram
     large = staged(followings.where(F.col("n_sets") > BLOCK_SETS))
     if large.count() == 0:
         return _verified(sets, plans.withColumn("clique", F.lit(None).cast("long")), scheme)
-    crowded = plans.select("set_key", "leader").join(large.hint("shuffle_hash"), "leader")
-    crowds = sets.join(crowded.hint("shuffle_hash"), "set_key")
+    crowded = plans.select("set_key", "leader").join(large.hint("merge"), "leader")
+    crowds = sets.join(crowded.hint("merge"), "set_key")
     cliques = staged(find_cliques(crowds, scheme.percent))
-    marked = plans.join(cliques.select("set_key", "clique").hint("shuffle_hash"), "set_key", "left")
+    marked = plans.join(cliques.select("set_key", "clique").hint("merge"), "set_key", "left")
     return _verified(sets, staged(marked), scheme).unionByName(cliques.drop("clique"))
 
 
@@ -175,7 +175,7 @@ def _packed(rows: DataFrame, group: str, name: str) -> DataFrame:
     share = F.greatest(F.lit(1 / BLOCK_SETS), F.col("n_shingles") / BLOCK_SHINGLES)
     counts = staged(rows.groupBy(group).agg(F.ceil(F.sum(share)).alias("n_blocks")))
     block = F.xxhash64(group, F.pmod(F.xxhash64("set_key"), F.col("n_blocks")))
-    return rows.join(counts.hint("shuffle_hash"), group).withColumn(name, block).drop("n_blocks")
+    return rows.join(counts.hint("merge"), group).withColumn(name, block).drop("n_blocks")
 
 
 def _verified(sets: DataFrame, plans: DataFrame, scheme: SegmentScheme) -> DataFrame:
@@ -195,7 +195,7 @@ def _verified(sets: DataFrame, plans: DataFrame, scheme: SegmentScheme) -> DataF
     roles = ["set_key", "tile", "seeks"]
     return (
         sets.select("set_key", "doc_id", "copies", "shingles")
-        .join(seekers.select(roles).union(hosts.select(roles)).hint("shuffle_hash"), "set_key")
+        .join(seekers.select(roles).union(hosts.select(roles)).hint("merge"), "set_key")
         .groupBy("tile")
         .applyInArrow(verify, from_arrow_schema(tasks.LINKS))
     )

@@ -39,7 +39,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """`documents`, with the words `taken` from each, repeats counted."""
         taken = self.pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
-        joined = self.documents.join(taken.hint("shuffle_hash"), "row_id", "left")
+        joined = self.documents.join(taken.hint("merge"), "row_id", "left")
         return joined.fillna({"taken": 0}).drop("row_id", "source_no")
 
 
@@ -89,7 +89,7 @@ def plan_mix(
     targets = sources.select("origin", "source_no", "source_size", "target")
     documents = lookup_join(sized, targets, ["origin"]).select("*", "origin.source").drop("origin")
     blocks = _blocks(documents, most_docs, block_words, seed)
-    pieces = blocks.join(_schedule(sources, n_slots).hint("shuffle_hash"), ["source_no", "block"])
+    pieces = blocks.join(_schedule(sources, n_slots).hint("merge"), ["source_no", "block"])
     return Mix(documents, pieces.drop("source_no", "block"))
 
 
@@ -111,7 +111,7 @@ def mix_documents(
     )
     identity = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    repeated = rows.join(times.hint("shuffle_hash"), "identity")
+    repeated = rows.join(times.hint("merge"), "identity")
     return repeated.select(F.inline(F.array_repeat("row", F.col("times"))))
 
 

@@ -92,7 +92,7 @@ def format_preferences(
             for side in SIDES
         )
     )
-    split = parts.join(_after_fork(parts).hint("shuffle_hash"), ["conv_id", "part"], "left")
+    split = parts.join(_after_fork(parts).hint("merge"), ["conv_id", "part"], "left")
     n_common = F.when(F.col("fork").isNull(), _common_prefix_length()).otherwise(0)
     completions = []
     for side in SIDES:

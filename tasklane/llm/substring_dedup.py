@@ -45,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     texts = identified_texts(docs)
     suspects = staged(suspected_repeats(texts, window_words))
     # Both uses of this join read the same shuffle, so the texts move only once.
-    marked = texts.join(suspects.hint("shuffle_hash"), "doc_id", "left")
+    marked = texts.join(suspects.hint("merge"), "doc_id", "left")
     cleared = (
         marked.mapInArrow(partial(_fingerprint, window_words), "high long, low long, doc_id long")
         .groupBy("high", "low")
@@ -54,7 +54,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
         .groupBy("doc_id")
         .agg(F.collect_list("low").alias("cleared"))
     )
-    judged = marked.join(cleared.hint("shuffle_hash"), "doc_id", "left")
+    judged = marked.join(cleared.hint("merge"), "doc_id", "left")
     cut = judged.mapInArrow(partial(_cut, window_words), _RESULT_SCHEMA)
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 

@@ -11,7 +11,7 @@ from tests.llm.corpus import documents, table, tuples
 from tests.support.plans import physical_plan
 
 
-@pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "ShuffledHashJoin")])
+@pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
 def test_ids_are_broadcast_only_up_to_their_bound(spark, monkeypatch, limit, join):
     monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", limit)
     docs = documents(spark, [(1, "a"), (2, "b"), (None, "c")])
