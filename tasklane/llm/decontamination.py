@@ -73,8 +73,11 @@ class _Search:
             F.xxhash64(*self.window(F.col("at"))).alias("hash"),
         )
         signatures = staged(self.signatures(items))
+        sketches = hashes.where(_is_in_sketch(signatures))
+        # The bare hashes can still be broadcast when a benchmark's signatures are too large.
+        hits = lookup_join(sketches, signatures.select("hash"), ["hash"], "left_semi")
         return (
-            lookup_join(hashes.where(_is_in_sketch(signatures)), signatures, ["hash"])
+            lookup_join(hits, signatures, ["hash"])
             .where(F.col("n_windows") >= F.col("min_windows"))
             .groupBy("doc_id", "item", "min_hits")
             .agg(F.count("*").alias("hits"))
