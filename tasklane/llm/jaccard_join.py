@@ -70,14 +70,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     Texts without words and rows without a `doc_id` belong to no group and stay. Of rows that share
     a `doc_id` at most one stays.
     """
-    verdicts = staged(
+    surplus = staged(
         jaccard_join(docs, shingle_words, percent)
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_rows"), F.max("component_id").alias("component_id"))
         .where((F.col("n_rows") > 1) | (F.col("component_id") != F.col("doc_id")))
     )
-    kept = filter_by_ids(docs, verdicts, keep=False)
-    repeated = verdicts.where(F.col("component_id") == F.col("doc_id"))
+    kept = filter_by_ids(docs, surplus, keep=False)
+    repeated = surplus.where(F.col("component_id") == F.col("doc_id"))
     if repeated.count() == 0:
         return kept
     return kept.union(filter_by_ids(docs, repeated).dropDuplicates(["doc_id"]))

@@ -31,6 +31,7 @@ from tasklane.llm.words import Words, map_texts
 from tasklane.operators.joins import lookup_join
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
 _IN_WORD = np.isin(np.arange(256), [*string.ascii_letters.encode(), *range(128, 256)])
@@ -132,7 +133,8 @@ def fit_language_model(
 
     The sample that is collected has at most `max_texts` distinct texts of each language,
     chosen by hash, and of each a stretch of `excerpt_chars` from a place chosen likewise. Rows
-    with a null `lang` or without a letter are not learned from.
+    with a null `lang` or without a letter are not learned from. More than `MAX_LANGUAGES` raise
+    `ValueError`, as the model has to fit in every worker.
     """
     sample = _sample(docs, max_texts, excerpt_chars).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
@@ -157,6 +159,8 @@ def _sample(docs: DataFrame, max_texts: int, excerpt_chars: int) -> DataFrame:
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
     sizes = staged(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts")))
+    if sizes.count() > MAX_LANGUAGES:
+        raise ValueError(f"One model cannot learn more than {MAX_LANGUAGES} languages")
     first_letter = F.regexp_instr("text", F.lit(_LETTER))
     start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
     anywhere, at_letter = (F.substring("text", at, excerpt_chars) for at in (start, first_letter))

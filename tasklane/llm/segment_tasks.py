@@ -138,9 +138,9 @@ def plan_probes(scheme: SegmentScheme, batches: Batches) -> Iterator[pa.RecordBa
 def verify(scheme: SegmentScheme, tile: pa.Table) -> pa.Table:
     """Find the links between a block and the sets that seek it, without listing them.
 
-    The larger set of a similar pair always finds the smaller, so a link counts only that way
-    round, which is once. Each linked set gets the number of documents that it links to here, and
-    as `root` the least document that it reaches through these links.
+    The larger set of a similar pair always finds the smaller, so a link counts only in that
+    direction, which is once. Each linked set gets the number of documents that it links to here,
+    and as `root` the least document that it reaches through these links.
     """
     seeks, doc_ids = tile["seeks"].to_numpy(), tile["doc_id"].to_numpy()
     sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.uint64)

@@ -67,6 +67,11 @@ def test_one_word_of_one_language_is_enough_to_learn_from(spark):
     assert identified(spark, tiny, [(1, "to")]) == [(1, ("ka", 1, [(0, 2, "ka")]))]
 
 
+def test_too_many_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="languages"):
+        fit_language_model(spark.range(1000).selectExpr("'text' AS text", "string(id) AS lang"))
+
+
 def test_forward_backward_equals_a_sum_over_all_labellings():
     rng, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1, 3])
     emissions, transitions = rng.normal(size=(lengths.sum(), 3)), rng.normal(size=(3, 3))
