@@ -29,7 +29,7 @@ SHELF = "_retired"
 _REWRITE = "rewrite-"
 _COMPLETE = "_SUCCESS"
 _REPLACES = "_REPLACES"
-_UNIQUE_PART = re.compile("(-[0-9a-f]{32})")
+_UNIQUE_PART = re.compile("-[0-9a-f]{32}.*")
 
 WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
@@ -107,7 +107,7 @@ class ParquetLog:
             new = self._write(transform(self.read(old)), f"{_REWRITE}{time.time_ns()}", suffix)
             self._folder.write(_marker(new), "\n".join([*retired, *old]).encode())
 
-    def tidy(self, transform: Transform, suffix: str = "") -> bool:
+    def tidy(self, transform: Transform) -> bool:
         """Rewrite the small segments as one if there are over `MAX_SEGMENTS`; say if it did.
 
         A segment that is larger than all smaller ones together is left alone. So the work follows
@@ -120,7 +120,7 @@ class ParquetLog:
         small = sorted(live, key=sizes.get)
         while small and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
             small.pop()
-        self.rewrite(transform, suffix, small)
+        self.rewrite(transform, segments=small)
         return bool(small)
 
     def segments(self) -> Segments:
@@ -151,7 +151,7 @@ class ParquetLog:
         expired = list(takewhile(lambda note: self._folder.modified_at(note) <= deadline, notes))
         retired = self._folder.read(expired[-1]).decode().split() if expired else []
         for segment in set(retired).intersection(self._find("*")):
-            key, _, _ = _UNIQUE_PART.split(segment, maxsplit=1)
+            key = _UNIQUE_PART.sub("", segment)
             self._folder.create(f"{SHELF}/{key}")
             self._folder.rename(f"{SEGMENT}={segment}", f"{SHELF}/{key}/{segment}", missing_ok=True)
 

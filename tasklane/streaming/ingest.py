@@ -83,6 +83,6 @@ def start_quarantine(
 
 
 def _set_aside(rejects: DataFrame, quarantine: Quarantine, key: str) -> None:
-    """Most batches have no rejects, and counting cached rows costs far less than a write."""
-    if rejects.count():
+    """Most batches have no rejects, and looking into cached rows costs far less than a write."""
+    if not rejects.isEmpty():
         quarantine.add(rejects, once_per=key)
