@@ -157,6 +157,7 @@ def _sought_blocks(plans: DataFrame) -> DataFrame:
 
     The lookup is first made for each clique as a whole, or its members would all meet after all.
     """
+    # Inside a struct, the null clique of all other sets equals itself in joins.
     kin = F.struct("clique").alias("kin")
     probes = plans.select("set_key", "n_shingles", kin, F.explode("probes").alias("key"))
     entries = plans.select(F.explode("entries").alias("key"), "block", "clique").distinct()
