@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasklane.llm.arrays import bucket_of, from_lists, grouped_lists, scramble
+from tasklane.llm.arrays import bucket_of, distinct, from_lists, grouped_lists, scramble
+from tasklane.llm.frames import shard_count
 from tasklane.llm.words import Words, sequence_hashes, text_chunks
 
 # About one in a hundred unique windows is overestimated with these.
@@ -34,9 +35,7 @@ def suspected_repeats(texts: DataFrame, window_words: int) -> DataFrame:
 
     An estimate is never too low, so every window that does repeat is listed.
     """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(text_bytes // TEXT_BYTES_PER_SHARD, 2 * tasks)
+    shards = shard_count(texts, F.octet_length("text"), TEXT_BYTES_PER_SHARD)
 
     def answer_shard(sketches: pa.Table) -> pa.Table:
         return _answers(sketches, shards)

@@ -51,6 +51,13 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, keep: bool = True) -> DataFra
     return docs.join(listed.hint(strategy), is_listed, "left_semi" if keep else "left_anti")
 
 
+def shard_count(rows: DataFrame, size: Column, per_shard: int) -> int:
+    """Enough shards that each gets at most `per_shard` of the rows' `size`, and every task some."""
+    total = rows.agg(F.sum(size)).first()[0] or 0
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(total // per_shard + 1, 2 * tasks)
+
+
 def is_among_least(hashed: Column, wanted: int, n_rows: Column | int) -> Column:
     """Whether a 64-bit hash can be one of the `wanted` least of `n_rows`, with a wide margin.
 
