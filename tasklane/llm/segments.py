@@ -15,10 +15,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tasklane.llm.arrays import bounds_of, bucket_of, distinct, group_numbers, ranges, scramble
+from tasklane.llm.arrays import (
+    bounds_of,
+    bucket_of,
+    distinct,
+    group_numbers,
+    ranges,
+    scramble,
+    starts_run,
+)
 from tasklane.llm.words import Words, sequence_hashes
 
-_COLUMNS_AT_ONCE = 8192
+_COLUMNS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -77,22 +85,24 @@ class SegmentScheme:
         return segments, signatures
 
     def similar(self, sets: Sequence[np.ndarray]) -> np.ndarray:
-        """A matrix that tells exactly which of some sets reach the similarity with which."""
-        sizes = np.array([len(shingles) for shingles in sets])
-        rows = group_numbers(sizes)
-        _, columns, holders = np.unique(
-            np.concatenate(sets), return_inverse=True, return_counts=True
-        )
-        is_shared = holders[columns] > 1
-        rows, columns = rows[is_shared], (np.cumsum(holders > 1) - 1)[columns[is_shared]]
-        passes, places = np.divmod(columns, _COLUMNS_AT_ONCE)
-        common = np.zeros((len(sets), len(sets)), np.int64)
-        for current in range(passes.max(initial=-1) + 1):
-            now = passes == current
-            incidence = np.zeros((len(sets), places[now].max() + 1), np.float32)
-            incidence[rows[now], places[now]] = 1
-            common += (incidence @ incidence.T).astype(np.int64)
-        np.fill_diagonal(common, sizes)
+        """A matrix that tells exactly which of some sets reach the similarity with which.
+
+        Intersections come from a product of incidence matrices. Shingles that the very same sets
+        hold share one weighted column, which leaves few columns.
+        """
+        sizes, shingles = np.array(list(map(len, sets))), np.concatenate(sets)
+        order = np.argsort(shingles)
+        holders = group_numbers(sizes)[order]
+        starts = np.flatnonzero(starts_run(shingles[order]))
+        counts = np.diff(starts, append=len(order))
+        patterns = np.add.reduceat(scramble(holders), starts)
+        _, columns, weights = np.unique(patterns, return_index=True, return_counts=True)
+        common = np.zeros((len(sets), len(sets)))
+        for first in range(0, len(columns), _COLUMNS_AT_ONCE):
+            now = columns[first : first + _COLUMNS_AT_ONCE]
+            incidence = np.zeros((len(sets), len(now)))
+            incidence[holders[ranges(starts[now], counts[now])], group_numbers(counts[now])] = 1
+            common += incidence * weights[first : first + len(now)] @ incidence.T
         return 100 * common >= self.percent * (sizes[:, None] + sizes - common)
 
 
