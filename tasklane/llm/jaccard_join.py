@@ -26,12 +26,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tasklane.llm import segment_tasks as tasks
 from tasklane.llm.cliques import find_cliques
 from tasklane.llm.components import connected_components
-from tasklane.llm.frames import filter_by_ids, identified_texts, staged
+from tasklane.llm.frames import filter_by_ids, identified_texts, shard_count, staged
 from tasklane.llm.segments import SegmentScheme
 
 # A block has about this many sets at most, and fewer if they are large.
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 2**18
+SHINGLES_PER_SHARD = 2**21
 
 
 def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -48,7 +49,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     """
     scheme = SegmentScheme(shingle_words, percent)
     texts = identified_texts(docs)
-    members = staged(_run(texts, tasks.summarise, scheme, tasks.SUMMARY))
+    members = staged(_run(texts, tasks.SUMMARY, tasks.summarise, scheme))
     classes = staged(
         members.where(F.col("n_shingles") > 0)
         .groupBy("set_key", "n_shingles", "placements")
@@ -56,7 +57,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     )
     unsettled = staged(_unsettled(classes, texts, scheme))
     sets = staged(
-        _run(filter_by_ids(texts, unsettled), tasks.shingle, scheme, tasks.SHINGLES)
+        _run(filter_by_ids(texts, unsettled), tasks.SHINGLES, tasks.shingle, scheme)
         .dropDuplicates(["set_key"])
         .join(unsettled.hint("merge"), "set_key")
     )
@@ -83,20 +84,25 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return kept.union(filter_by_ids(docs, repeated).dropDuplicates(["doc_id"]))
 
 
-def _run(rows: DataFrame, task: Callable, scheme: SegmentScheme, schema: pa.Schema) -> DataFrame:
-    return rows.mapInArrow(partial(task, scheme), from_arrow_schema(schema))
+def _run(rows: DataFrame, schema: pa.Schema, task: Callable, *arguments: object) -> DataFrame:
+    return rows.mapInArrow(partial(task, *arguments), from_arrow_schema(schema))
+
+
+def _run_by(
+    key: str, rows: DataFrame, schema: pa.Schema, task: Callable, *arguments: object
+) -> DataFrame:
+    def run_group(group: pa.Table) -> pa.Table:
+        return task(*arguments, group)
+
+    return rows.groupBy(key).applyInArrow(run_group, from_arrow_schema(schema))
 
 
 def _unsettled(classes: DataFrame, texts: DataFrame, scheme: SegmentScheme) -> DataFrame:
     """The sets that in some band have fewer segments to themselves than they have units."""
-    private = (
-        _run(texts, tasks.sign, scheme, tasks.SIGNATURE)
-        .groupBy("signature")
-        .agg(F.min("placement").alias("placement"), F.max("placement").alias("last"))
-        .where(F.col("placement") == F.col("last"))
-        .groupBy("placement")
-        .agg(F.count("*").alias("n_private"))
-    )
+    shards = shard_count(classes, F.col("n_shingles") * F.col("copies"), SHINGLES_PER_SHARD)
+    signatures = _run(texts, tasks.SIGNATURES, tasks.sign, scheme, shards)
+    tallies = _run_by("shard", signatures, tasks.TALLIES, tasks.tally, shards)
+    private = _run_by("shard", tallies, tasks.PRIVATE, tasks.add_tallies)
     short_of_units = (
         classes.select("*", F.inline("placements"))
         .join(private.hint("merge"), "placement", "left")
@@ -107,7 +113,7 @@ def _unsettled(classes: DataFrame, texts: DataFrame, scheme: SegmentScheme) -> D
 
 def _probe_plans(sets: DataFrame, scheme: SegmentScheme) -> DataFrame:
     """For each set that shares anything: its `leader`, its `probes` and its index `entries`."""
-    postings = _run(sets.select("set_key", "shingles"), tasks.post, scheme, tasks.POSTING)
+    postings = _run(sets.select("set_key", "shingles"), tasks.POSTING, tasks.post, scheme)
     resident, deleted = F.col("resident"), F.col("deleted")
     lists = staged(
         postings.groupBy("signature")
@@ -130,7 +136,7 @@ def _probe_plans(sets: DataFrame, scheme: SegmentScheme) -> DataFrame:
         .join(placements.hint("merge"), "placement")
     )
     return (
-        _run(shared, tasks.plan_probes, scheme, tasks.PROBES)
+        _run(shared, tasks.PROBES, tasks.plan_probes, scheme)
         .groupBy("set_key", "n_shingles")
         .agg(
             F.min("leader").alias("leader"),
@@ -189,17 +195,10 @@ def _verified(sets: DataFrame, plans: DataFrame, scheme: SegmentScheme) -> DataF
     seekers = staged(_packed(sought, "block", "tile").withColumn("seeks", F.lit(True)))
     tiles = seekers.select("block", "tile", F.lit(False).alias("seeks")).distinct()
     hosts = plans.select("set_key", "block").join(tiles.hint("merge"), "block")
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return tasks.verify(scheme, tile)
-
-    roles = ["set_key", "tile", "seeks"]
-    return (
-        sets.select("set_key", "doc_id", "copies", "shingles")
-        .join(seekers.select(roles).union(hosts.select(roles)).hint("merge"), "set_key")
-        .groupBy("tile")
-        .applyInArrow(verify, from_arrow_schema(tasks.LINKS))
-    )
+    roles = seekers.select("set_key", "tile", "seeks").unionByName(hosts.drop("block"))
+    contents = sets.select("set_key", "doc_id", "copies", "shingles")
+    members = contents.join(roles.hint("merge"), "set_key")
+    return _run_by("tile", members, tasks.LINKS, tasks.verify, scheme)
 
 
 def _by_document(members: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:

@@ -12,12 +12,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tasklane.llm.arrays import as_lists, bounds_of, from_lists, starts_run
+from tasklane.llm.arrays import (
+    as_lists,
+    bounds_of,
+    bucket_of,
+    from_lists,
+    grouped_lists,
+    starts_run,
+)
 from tasklane.llm.segments import SegmentScheme, allocate
 from tasklane.llm.words import CHUNK_BYTES, text_chunks
 
 Batches = Iterable[pa.RecordBatch]
 
+# Stands for the holder of a signature that several placements have.
+_SEVERAL = 0
 _LONGS = pa.list_(pa.int64())
 _PLACEMENT = pa.struct({"placement": pa.int64(), "band": pa.int32(), "units": pa.int64()})
 
@@ -29,7 +38,9 @@ SUMMARY = pa.schema(
         "placements": pa.list_(_PLACEMENT),
     }
 )
-SIGNATURE = pa.schema({"signature": pa.int64(), "placement": pa.int64()})
+SIGNATURES = pa.schema({"shard": pa.int64(), "signatures": _LONGS, "holders": _LONGS})
+TALLIES = pa.schema({"shard": pa.int64(), "placements": _LONGS, "counts": _LONGS})
+PRIVATE = pa.schema({"placement": pa.int64(), "n_private": pa.int64()})
 SHINGLES = pa.schema({"set_key": pa.binary(), "shingles": _LONGS})
 POSTING = pa.schema(
     {
@@ -68,17 +79,38 @@ def summarise(scheme: SegmentScheme, batches: Batches) -> Iterator[pa.RecordBatc
         yield pa.record_batch(list(zip(*rows)), schema=SUMMARY)
 
 
-def sign(scheme: SegmentScheme, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The signatures of the non-empty segments of each document's placements."""
+def sign(scheme: SegmentScheme, shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The signatures of non-empty segments and who holds them, in lists for `shards` shards.
+
+    A chunk of texts sends each signature once, so one that all texts have crowds no shard.
+    """
     for chunk in text_chunks(batches):
         parts = []
         for shingles in scheme.shingle_sets(chunk["text"]):
             key = _set_key(shingles)
             for band in scheme.bands(len(shingles)):
-                segments, signatures = scheme.split(shingles, band)
-                filled = signatures[segments[starts_run(segments)]].view(np.int64)
+                segments, whole = scheme.split(shingles, band)
+                filled = whole[segments[starts_run(segments)]].view(np.int64)
                 parts.append((filled, np.full(len(filled), _placement(key, band))))
-        yield from _stacked(parts, SIGNATURE)
+        if parts:
+            signatures, holders = _merge_holders(*map(np.concatenate, zip(*parts)))
+            homes = bucket_of(signatures.view(np.uint64), shards)
+            yield grouped_lists("shard", homes, signatures=signatures, holders=holders)
+
+
+def tally(shards: int, shard: pa.Table) -> pa.Table:
+    """How many of one shard's signatures each placement has to itself, in lists by placement."""
+    _, holders = _merge_holders(*(from_lists(shard[name])[0] for name in ("signatures", "holders")))
+    placements, counts = np.unique(holders[holders != _SEVERAL], return_counts=True)
+    homes = bucket_of(placements.view(np.uint64), shards)
+    return pa.table(grouped_lists("shard", homes, placements=placements, counts=counts))
+
+
+def add_tallies(shard: pa.Table) -> pa.Table:
+    """Each placement's private signatures over all shards."""
+    placements, places = np.unique(from_lists(shard["placements"])[0], return_inverse=True)
+    totals = np.bincount(places, from_lists(shard["counts"])[0]).astype(np.int64)
+    return pa.table([placements, totals], schema=PRIVATE)
 
 
 def shingle(scheme: SegmentScheme, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -154,6 +186,14 @@ def verify(scheme: SegmentScheme, tile: pa.Table) -> pa.Table:
     return pa.table([tile["set_key"], doc_ids, roots, n_links], schema=LINKS).filter(n_links > 0)
 
 
+def _merge_holders(signatures: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each signature once, with its only holder or else `_SEVERAL`."""
+    order = np.argsort(signatures)
+    firsts = np.flatnonzero(starts_run(signatures[order]))
+    least, greatest = (fold.reduceat(holders[order], firsts) for fold in (np.minimum, np.maximum))
+    return signatures[order[firsts]], np.where(least == greatest, least, _SEVERAL)
+
+
 def _probes(
     scheme: SegmentScheme, placement: int, size: int, band: int, postings: np.ndarray
 ) -> tuple[int, np.ndarray, np.ndarray]:
