@@ -140,18 +140,23 @@ def _probe_plans(sets: DataFrame, scheme: SegmentScheme) -> DataFrame:
         .groupBy("set_key", "n_shingles")
         .agg(
             F.min("leader").alias("leader"),
+            F.max("longest_list").alias("longest_list"),
             *(F.flatten(F.collect_list(keys)).alias(keys) for keys in ("probes", "entries")),
         )
     )
 
 
 def _links(sets: DataFrame, plans: DataFrame, scheme: SegmentScheme) -> DataFrame:
-    """Rows of `tasks.LINKS` that together cover every link once."""
-    followings = plans.groupBy("leader").agg(F.count("*").alias("n_sets"))
+    """Rows of `tasks.LINKS` that together cover every link once.
+
+    A crowd is more than a block of one leader's followers that could not avoid a long list.
+    """
+    pressed = plans.where(F.col("longest_list") > BLOCK_SETS // 2).select("set_key", "leader")
+    followings = pressed.groupBy("leader").agg(F.count("*").alias("n_sets"))
     large = staged(followings.where(F.col("n_sets") > BLOCK_SETS))
     if large.count() == 0:
         return _verified(sets, plans.withColumn("clique", F.lit(None).cast("long")), scheme)
-    crowded = plans.select("set_key", "leader").join(large.hint("merge"), "leader")
+    crowded = pressed.join(large.hint("merge"), "leader")
     crowds = sets.join(crowded.hint("merge"), "set_key")
     cliques = staged(find_cliques(crowds, scheme.percent))
     marked = plans.join(cliques.select("set_key", "clique").hint("merge"), "set_key", "left")

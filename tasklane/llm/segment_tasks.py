@@ -56,6 +56,7 @@ PROBES = pa.schema(
         "set_key": pa.binary(),
         "n_shingles": pa.int64(),
         "leader": pa.int64(),
+        "longest_list": pa.int64(),
         "probes": _LONGS,
         "entries": _LONGS,
     }
@@ -151,6 +152,7 @@ def plan_probes(scheme: SegmentScheme, batches: Batches) -> Iterator[pa.RecordBa
     `probes` and `entries` are the index keys that the placement looks up and is found under. The
     key of a whole subset is its signature, and that of a deletion the complement. `leader` is the
     least placement with which it shares a non-empty subset; similar sets mostly agree on that.
+    `longest_list` is the most candidates that any one probe will find.
     """
     for batch in batches:
         fields = batch["postings"].flatten()
@@ -196,7 +198,7 @@ def _merge_holders(signatures: np.ndarray, holders: np.ndarray) -> tuple[np.ndar
 
 def _probes(
     scheme: SegmentScheme, placement: int, size: int, band: int, postings: np.ndarray
-) -> tuple[int, np.ndarray, np.ndarray]:
+) -> tuple[int, int, np.ndarray, np.ndarray]:
     signatures, segments, deleted = postings["signature"], postings["segment"], postings["deleted"]
     resident = band == size.bit_length()
     equal = np.where(deleted, 0, postings["n_whole"] - resident)
@@ -208,6 +210,7 @@ def _probes(
     keys = np.where(deleted, ~signatures, signatures)
     return (
         postings["leader"][is_filled].min(initial=placement),
+        max(equal[seeks_equal].max(initial=0), near[seeks_near].max(initial=0)),
         np.concatenate([keys[seeks_equal], ~keys[seeks_near]]),
         keys if resident else keys[:0],
     )
