@@ -33,6 +33,7 @@ from tasklane.llm.segments import SegmentScheme
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 2**18
 SHINGLES_PER_SHARD = 2**21
+_SHORT_LIST = 8
 
 
 def jaccard_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -193,9 +194,11 @@ def _packed(rows: DataFrame, group: str, name: str) -> DataFrame:
 def _verified(sets: DataFrame, plans: DataFrame, scheme: SegmentScheme) -> DataFrame:
     """Take each set to the blocks that hold its candidates, and find its links there.
 
-    A tile is one block with a bounded batch of the sets that seek it.
+    A tile is one block with a bounded batch of the sets that seek it. Sets with many candidates
+    are packed apart from their leader's other followers, so that they have few blocks to visit.
     """
-    plans = staged(_packed(plans.withColumn("home", F.nvl("clique", "leader")), "home", "block"))
+    home = F.nvl("clique", F.xxhash64("leader", F.col("longest_list") > _SHORT_LIST))
+    plans = staged(_packed(plans.withColumn("home", home), "home", "block"))
     sought = staged(_sought_blocks(plans))
     seekers = staged(_packed(sought, "block", "tile").withColumn("seeks", F.lit(True)))
     tiles = seekers.select("block", "tile", F.lit(False).alias("seeks")).distinct()
