@@ -30,7 +30,7 @@ from tasklane.llm.frames import filter_by_ids, identified_texts, shard_count, st
 from tasklane.llm.segments import SegmentScheme
 
 # A block has about this many sets at most, and fewer if they are large.
-BLOCK_SETS = 256
+BLOCK_SETS = 512
 BLOCK_SHINGLES = 2**18
 SHINGLES_PER_SHARD = 2**21
 _SHORT_LIST = 8
