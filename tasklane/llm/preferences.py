@@ -64,13 +64,26 @@ def format_preferences(
     rejected: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = 1024,
+) -> DataFrame:
+    """`format_paired_turns` for sides that come as two tables, without the column `side`."""
+    one, other = (
+        turns.select("conv_id", F.lit(side).alias("side"), "turn", "role", "text")
+        for side, turns in zip(SIDES, (chosen, rejected))
+    )
+    return format_paired_turns(one.union(other), template, turns_per_part)
+
+
+def format_paired_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
 ) -> DataFrame:
     """Pair conversations by `conv_id`, and split each pair after its longest common turn prefix.
 
-    Both inputs have a row for each turn: `conv_id`, `turn`, `role` and `text`. Turns agree if
-    their number, role and text do. The result has `conv_id`, `part`, `n_prompt_turns`, `prompt`,
-    `chosen`, `chosen_mask`, `rejected`, `rejected_mask`, and `has_markup`, which warns of texts
-    that hold the template's own marks.
+    The input has a row for each turn of each side: `conv_id`, `side` (`chosen` or `rejected`),
+    `turn`, `role` and `text`. Turns agree if their number, role and text do. The result has
+    `conv_id`, `part`, `n_prompt_turns`, `prompt`, `chosen`, `chosen_mask`, `rejected`,
+    `rejected_mask`, and `has_markup`, which warns of texts that hold the template's own marks.
+    Sides that are stored together are paired before the shuffle, which then compresses the second
+    copy of their prompt away.
 
     Turn numbers from 0 to below `turns_per_part` make part 0, which is usually all. A longer
     conversation goes on in further rows, so that none has to fit in one task. Its prompt and its
@@ -79,14 +92,14 @@ def format_preferences(
     Repeated rows count once. Turns with the same number are ordered by role and text, and turns
     without a number come last in part 0. A null role is the template's `missing_role`, and a null
     text is empty. Equal conversations have empty completions, and so has a side that is missing.
-    Rows without a `conv_id` are left out, and other columns are ignored.
+    Rows without a `conv_id` or a known `side` are left out, and other columns are ignored.
     """
     if turns_per_part < 1:
         raise ValueError("A part needs at least one turn")
-    turns = _turns(chosen, template, "chosen").union(_turns(rejected, template, "rejected"))
+    contents = _contents(turns, template)
     number = F.zeroifnull(F.nullif(F.col("content.turn"), F.lit(_LAST_TURN)))
     part = F.call_function("div", number, F.lit(turns_per_part))
-    parts = turns.groupBy("conv_id", part.alias("part")).agg(
+    parts = contents.groupBy("conv_id", part.alias("part")).agg(
         *(
             F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("content")))).alias(side)
             for side in SIDES
@@ -109,14 +122,14 @@ def format_preferences(
     )
 
 
-def _turns(conversations: DataFrame, template: ChatTemplate, side: str) -> DataFrame:
+def _contents(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     content = F.struct(
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    named = conversations.where(F.col("conv_id").isNotNull())
-    return named.select("conv_id", F.lit(side).alias("side"), content.alias("content"))
+    placed = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES))
+    return placed.select("conv_id", "side", content.alias("content"))
 
 
 def _common_prefix_length() -> Column:

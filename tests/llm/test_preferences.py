@@ -5,7 +5,7 @@ from os.path import commonprefix
 
 import pytest
 
-from tasklane.llm.preferences import SIDES, ChatTemplate, format_preferences
+from tasklane.llm.preferences import SIDES, ChatTemplate, format_paired_turns, format_preferences
 from tests.llm.corpus import table, tuples, with_clashes
 
 SHORT = ChatTemplate(opening="<", separator=":", closing=">")
@@ -73,5 +73,16 @@ def test_odd_rows(spark):
     ]
 
 
+def test_both_sides_in_one_table(spark):
+    rows = [(1, side, 0, "user", "hi") for side in SIDES]
+    rows += [(1, side, 1, "assistant", side) for side in (*SIDES, "draft", None)]
+    rows += [(2, None, 0, "user", "lost")]
+    paired = table(spark, rows, "conv_id long, side string, turn long, role string, text string")
+    assert tuples(format_paired_turns(paired, SHORT)) == [
+        (1, 0, 1, "<user:hi>", "<assistant:chosen>", [(11, 18)])
+        + ("<assistant:rejected>", [(11, 20)], False)
+    ]
+
+
 def test_empty_tables(spark):
     assert tuples(format_preferences(turns(spark, []), turns(spark, []))) == []
