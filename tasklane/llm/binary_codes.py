@@ -54,15 +54,28 @@ class BinaryCoder:
         return int(np.quantile(spread, recall, method="higher"))
 
 
+class _SubstringTable:
+    """The rows that have each value of one substring."""
+
+    def __init__(self, substrings: np.ndarray) -> None:
+        self._rows = np.argsort(substrings)
+        self._sizes = np.bincount(substrings, minlength=2**SUBSTRING_BITS).astype(np.int32)
+        self._starts = bounds_of(self._sizes).astype(np.int32)
+        # Most probes find nothing, and these flags, unlike the arrays above, stay in the CPU cache.
+        self._is_filled = self._sizes > 0
+
+    def probe(self, buckets: np.ndarray) -> np.ndarray:
+        """The rows in any of the buckets."""
+        filled = buckets.compress(self._is_filled.take(buckets))
+        return self._rows.take(ranges(self._starts.take(filled), self._sizes.take(filled)))
+
+
 class MultiIndex:
     """One hash table for each substring of some codes."""
 
     def __init__(self, codes: np.ndarray) -> None:
         self._codes = codes
-        self._tables = [
-            (np.argsort(substrings), bounds_of(np.bincount(substrings, None, 2**SUBSTRING_BITS)))
-            for substrings in codes.T
-        ]
+        self._tables = [_SubstringTable(substrings) for substrings in codes.T]
         flipped = np.bitwise_count(np.arange(2**SUBSTRING_BITS))
         self._flips = np.argsort(flipped, kind="stable")
         self._flips_below = bounds_of(np.bincount(flipped))
@@ -75,17 +88,19 @@ class MultiIndex:
         """
         is_hit = np.zeros(len(self._codes), bool)
         each, extra = divmod(radius + 1, len(self._tables))
-        for number, (rows, bounds) in enumerate(self._tables):
+        for number, table in enumerate(self._tables):
             share = min(each + (number < extra), SUBSTRING_BITS + 1)
-            buckets = self._flips[: self._flips_below[share]] ^ code[number]
-            is_hit[rows[ranges(bounds[buckets], bounds[buckets + 1] - bounds[buckets])]] = True
+            is_hit[table.probe(self._flips[: self._flips_below[share]] ^ code[number])] = True
         hits = np.flatnonzero(is_hit)
-        return hits[hamming(self._codes[hits], code) <= radius]
+        return hits[hamming(self._codes.take(hits, axis=0), code) <= radius]
 
 
 def hamming(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
     """The number of bits in which each of `codes` differs from `code`."""
-    return np.bitwise_count(codes ^ code).sum(axis=1, dtype=np.int64)
+    differing = np.zeros(len(codes), np.int32)
+    for substrings, wanted in zip(codes.T, code):
+        differing += np.bitwise_count(substrings ^ wanted)
+    return differing
 
 
 def distances(vectors: np.ndarray, vector: np.ndarray) -> np.ndarray:
