@@ -84,17 +84,12 @@ def secret_spans(text: Column, min_score: float = 0.5) -> Column:
 
 def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """`text` with `mask` in place of each span. Spans are ordered by start, and may overlap."""
-    text = F.make_valid_utf8(text)
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["end"] + 1, span["start"] - state["end"])
-        piece = F.when(span["start"] >= state["end"], F.concat(gap, F.lit(mask))).otherwise("")
-        return _state(F.concat(state["done"], piece), F.greatest(state["end"], span["end"]))
+    def mask_all(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(texts.tolist(), starts.tolist(), ends.tolist())
+        return pa.array([_masked(*row, mask) for row in rows], pa.string())
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(text, state["end"] + 1))
-
-    return F.aggregate(spans, _state(F.lit(""), F.lit(0)), step, finish)
+    return F.arrow_udf(mask_all, "string")(F.make_valid_utf8(text), spans["start"], spans["end"])
 
 
 def find_secrets(text: str, min_score: float = 0.5) -> list[Secret]:
@@ -112,8 +107,15 @@ def find_secrets(text: str, min_score: float = 0.5) -> list[Secret]:
     return sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
 
-def _state(done: Column, end: Column) -> Column:
-    return F.struct(done.alias("done"), end.cast("long").alias("end"))
+def _masked(text: str | None, starts: list[int], ends: list[int], mask: str) -> str | None:
+    if not text or not starts:
+        return text
+    kept, covered = [], 0
+    for start, end in zip(starts, ends):
+        if start >= covered:
+            kept.append(text[covered:start])
+        covered = max(covered, end)
+    return mask.join([*kept, text[covered:]])
 
 
 def _scored_literals(text: str) -> Iterator[Secret]:

@@ -92,5 +92,10 @@ def test_odd_rows(spark):
     ]
 
 
+def test_a_long_text_full_of_secrets_is_redacted(spark):
+    docs = documents(spark, [(1, f"é {ACCESS}\n" * 100_000)])
+    assert scan_secrets(docs).select("redacted").first()[0] == "é [SECRET]\n" * 100_000
+
+
 def test_an_empty_table(spark):
     assert tuples(scan_secrets(documents(spark, []))) == []
