@@ -7,26 +7,17 @@ and not for each word, so the field is trained on runs of words spliced from dif
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasklane.llm.arrays import (
-    as_lists,
-    bounds_of,
-    bucket_of,
-    distinct,
-    ranges,
-    scramble,
-    starts_run,
-)
+from tasklane.llm.arrays import as_lists, bounds_of, bucket_of, ranges, scramble, starts_run
 from tasklane.llm.crf import ChainModel, Features, forward_backward
 from tasklane.llm.frames import is_among_least, staged
+from tasklane.llm.lexicon import Lexicon, letter_words
 from tasklane.llm.words import Words, map_texts
 from tasklane.operators.joins import lookup_join
 
@@ -34,10 +25,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
-_IN_WORD = np.isin(np.arange(256), [*string.ascii_letters.encode(), *range(128, 256)])
 _AFFIX_BYTES, _GRAM_BYTES = (1, 2, 3, 4), (2, 3)
 _N_FEATURES = 2**17
-_LEXICON_MIN_TEXTS = 3
 _MEAN_RUN_WORDS = 16
 _RESULT_TYPE = (
     "struct<lang: string, score: double, "
@@ -45,50 +34,6 @@ _RESULT_TYPE = (
 )
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """Sorted word hashes, each with an entry that names its main language and how sure that is.
-
-    The last hash is the greatest possible and has entry 0, which all unknown words get.
-    """
-
-    hashes: np.ndarray
-    entries: np.ndarray
-
-    @classmethod
-    def of(cls, words: Words, text_labels: np.ndarray, n_labels: int) -> Lexicon:
-        """The words that occur in several of the labelled texts."""
-        hashes, kinds = np.unique(words.hashes(), return_inverse=True)
-        texts, kinds = np.divmod(distinct(words.text_numbers() * len(hashes) + kinds), len(hashes))
-        counts = np.zeros((len(hashes), n_labels))
-        np.add.at(counts, (kinds, text_labels[texts]), 1)
-        rates = counts / np.bincount(text_labels)
-        entries = 1 + 2 * rates.argmax(axis=1) + (rates.max(axis=1) > 0.9 * rates.sum(axis=1))
-        common = counts.sum(axis=1) >= _LEXICON_MIN_TEXTS
-        return cls(np.append(hashes[common], ~np.uint64(0)), np.append(entries[common], 0))
-
-    def features(self, words: Words) -> tuple[Features, np.ndarray]:
-        """The features of the distinct words, and which of those each word is."""
-        hashes, firsts, kinds = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        starts, ends = words.starts[firsts], words.ends[firsts]
-        found = np.searchsorted(self.hashes, hashes)
-        one_each = np.ones(len(hashes), np.int64)
-        families = [(self.entries[found] * (self.hashes[found] == hashes), one_each)]
-        for size in _AFFIX_BYTES:
-            fitting = np.minimum(ends - starts, size)
-            families += [(words.read(at, fitting), one_each) for at in (starts, ends - fitting)]
-        for size in _GRAM_BYTES:
-            counts = np.maximum(ends - starts - size + 1, 0)
-            families.append((words.read(ranges(starts, counts), size), counts))
-        bounds = bounds_of(sum(counts for _, counts in families))
-        numbers, filled = np.empty(bounds[-1], np.int64), bounds[:-1].copy()
-        for family, (values, counts) in enumerate(families):
-            hashed = scramble(values + (family << 56))
-            numbers[ranges(filled, counts)] = bucket_of(hashed, _N_FEATURES)
-            filled += counts
-        return Features(numbers, bounds), kinds
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained field, of half a megabyte for each language. It may know no language at all."""
@@ -111,8 +56,8 @@ class LanguageModel:
         return F.when(text.rlike(_LETTER), labelled).otherwise(unknown)
 
     def _label(self, texts: pa.Array) -> pa.Array:
-        words = _words(texts)
-        features, kinds = self.lexicon.features(words)
+        words = letter_words(texts)
+        features, kinds = _features(words, self.lexicon)
         emissions = self.chain.emissions(features)[kinds]
         beliefs, _ = forward_backward(emissions, self.chain.transitions, words.counts)
         rows = words.text_numbers()
@@ -127,40 +72,66 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_texts: int = 400, excerpt_chars: int = 1500
+    docs: DataFrame, max_texts: int = 400, excerpt_chars: int = 1500, max_words: int = 2**18
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of `docs`. Other columns are ignored.
 
-    The sample that is collected has at most `max_texts` distinct texts of each language,
-    chosen by hash, and of each a stretch of `excerpt_chars` from a place chosen likewise. Rows
-    with a null `lang` or without a letter are not learned from. More than `MAX_LANGUAGES` raise
-    `ValueError`, as the model has to fit in every worker.
+    The lexicon is counted over all whole texts, repeats included, and holds their `max_words`
+    commonest words at most. The weights are fitted to a collected sample: at most `max_texts`
+    distinct texts of each language, chosen by hash, and of each a stretch of `excerpt_chars` from
+    a place chosen likewise. Rows with a null `lang` or without a letter are not learned from. More
+    than `MAX_LANGUAGES` raise `ValueError`, as the model has to fit in every worker.
     """
-    sample = _sample(docs, max_texts, excerpt_chars).toArrow()
-    sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
-    if len(sample) == 0:
-        return LanguageModel()
-    languages, text_labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    words = _words(sample["excerpt"].combine_chunks())
-    lexicon = Lexicon.of(words, text_labels, len(languages))
-    features, kinds = lexicon.features(words)
-    spliced = _spliced(words)
-    labels = text_labels[words.text_numbers()[spliced]]
-    chain = ChainModel.fit(features, kinds[spliced], labels, (len(languages), _N_FEATURES))
-    return LanguageModel(tuple(languages), lexicon, chain)
-
-
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.ascii_lower(texts), _IN_WORD)
-
-
-def _sample(docs: DataFrame, max_texts: int, excerpt_chars: int) -> DataFrame:
-    """Each language's texts with the least hashes. Most others are dropped before the shuffle."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    sizes = staged(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts")))
+    sizes = staged(
+        drawn.groupBy("lang").agg(
+            F.count("*").alias("n_rows"), F.approx_count_distinct("draw").alias("n_texts")
+        )
+    )
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"One model cannot learn more than {MAX_LANGUAGES} languages")
+    n_rows = dict(sorted(sizes.select("lang", "n_rows").collect()))
+    if not n_rows:
+        return LanguageModel()
+    label = (F.array_position(F.lit(list(n_rows)), F.col("lang")) - 1).alias("label")
+    lexicon = Lexicon.learn(usable.select(label, "text"), list(n_rows.values()), max_words)
+    sample = _sample(drawn, sizes, max_texts, excerpt_chars).select(label, "draw", "excerpt")
+    return LanguageModel(tuple(n_rows), lexicon, _fit_chain(sample.toArrow(), lexicon, len(n_rows)))
+
+
+def _fit_chain(sample: pa.Table, lexicon: Lexicon, n_labels: int) -> ChainModel:
+    sample = sample.sort_by([("label", "ascending"), ("draw", "ascending")])
+    words = letter_words(sample["excerpt"].combine_chunks())
+    features, kinds = _features(words, lexicon)
+    spliced = _spliced(words)
+    labels = sample["label"].to_numpy()[words.text_numbers()[spliced]]
+    return ChainModel.fit(features, kinds[spliced], labels, (n_labels, _N_FEATURES))
+
+
+def _features(words: Words, lexicon: Lexicon) -> tuple[Features, np.ndarray]:
+    """The features of the distinct words, and which of those each word is."""
+    hashes, firsts, kinds = np.unique(words.hashes(), return_index=True, return_inverse=True)
+    starts, ends = words.starts[firsts], words.ends[firsts]
+    one_each = np.ones(len(hashes), np.int64)
+    families = [(lexicon.look_up(hashes), one_each)]
+    for size in _AFFIX_BYTES:
+        fitting = np.minimum(ends - starts, size)
+        families += [(words.read(at, fitting), one_each) for at in (starts, ends - fitting)]
+    for size in _GRAM_BYTES:
+        counts = np.maximum(ends - starts - size + 1, 0)
+        families.append((words.read(ranges(starts, counts), size), counts))
+    bounds = bounds_of(sum(counts for _, counts in families))
+    numbers, filled = np.empty(bounds[-1], np.int64), bounds[:-1].copy()
+    for family, (values, counts) in enumerate(families):
+        hashed = scramble(values + (family << 56))
+        numbers[ranges(filled, counts)] = bucket_of(hashed, _N_FEATURES)
+        filled += counts
+    return Features(numbers, bounds), kinds
+
+
+def _sample(drawn: DataFrame, sizes: DataFrame, max_texts: int, excerpt_chars: int) -> DataFrame:
+    """Each language's texts with the least hashes. Most others are dropped before the shuffle."""
     first_letter = F.regexp_instr("text", F.lit(_LETTER))
     start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
     anywhere, at_letter = (F.substring("text", at, excerpt_chars) for at in (start, first_letter))
