@@ -2,6 +2,7 @@
 
 Understood are `=`, `:=`, `=>` and `:` after a plain, quoted, subscripted or typed name, which
 covers most languages, JSON, YAML, TOML, INI and shell, as well as `#define` and XML elements.
+A value may span lines between triple quotes or backticks, or as a YAML block.
 """
 
 from __future__ import annotations
@@ -21,11 +22,14 @@ _TARGET = re.compile(
 )
 _TERM = re.compile(
     r"""
-      [bfru]{0,2} (?P<quote>\"{3}|'{3}|["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
+      [bfru]{0,2} (?P<fence>\"{3}|'{3}|`) (?P<fenced>(?s:\\.|(?!(?P=fence))[^\\])*+) (?P=fence)
+    | [bfru]{0,2} (?P<quote>["']) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
     | (?P<bare> (?:\$\{[\w.-]++\} | [^\s"'`,;:=&<>(){}\[\]])++ ={0,2}+ ) (?![(\[])
     """,
     re.VERBOSE,
 )
+_BLOCK_OPENING = re.compile(r"[|>][+-]? *+\r?\n(?=(?P<indent> ++)\S)")
+_BLOCK = re.compile(r"(?P<indent> ++)(?P<block>[^\r\n]++(?:[\r\n]++(?P=indent)[^\r\n]++)*+)")
 _CONNECTIVE = re.compile(r"(?<!=)[ \t]*(?:\+|\|\||\?\?|or\b)[ \t]*")
 _INTERPOLATION = re.compile(r"\$?\{([\w.-]+)\}|\$(\w+)|%\((\w+)\)s")
 
@@ -58,12 +62,14 @@ def parse_assignments(text: str) -> list[Assignment]:
     for target in _TARGET.finditer(text):
         assignment = Assignment(target[target.lastgroup], [], [])
         for term in _terms(text, target.end()):
-            kind = "bare" if term["bare"] else "quoted"
+            kind = term.lastgroup
             names = [found[found.lastindex] for found in _INTERPOLATION.finditer(term[kind])]
-            known = [latest[name] for name in (term["bare"], *names) if name in latest]
+            if kind == "bare":
+                names.append(term[kind])
+            known = [latest[name] for name in names if name in latest]
             assignment.sources.extend(known)
             if not known:
-                assignment.literals.append(Literal(*term.span(kind), kind == "quoted"))
+                assignment.literals.append(Literal(*term.span(kind), kind != "bare"))
         latest[assignment.name] = len(assignments)
         assignments.append(assignment)
     return assignments
@@ -71,6 +77,11 @@ def parse_assignments(text: str) -> list[Assignment]:
 
 def _terms(text: str, position: int) -> Iterator[re.Match[str]]:
     """The strings and bare words of a value, as far as they are concatenated or alternatives."""
+    if opening := _BLOCK_OPENING.match(text, position):
+        line = text[text.rfind("\n", 0, position) + 1 : position]
+        if not line.startswith(opening["indent"]):
+            yield _BLOCK.match(text, opening.end())
+        return
     while term := _TERM.match(text, position):
         yield term
         if not (connective := _CONNECTIVE.match(text, term.end())):

@@ -39,6 +39,8 @@ _WORD_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|[.-]")
 _PLACEHOLDER = re.compile(
     r"(?i)^[$%<{]|^(.)\1*$|example|change_?me|placeholder|redacted|^your[_ -]|x{4}|\*{3}"
 )
+# What lays a value out and is no part of it: PEM armour, line breaks and indentation.
+_LAYOUT = re.compile(r"-----(?:BEGIN|END)[A-Z ]++-----|[\r\n]\s*")
 _CODE_NAME = re.compile(r"[A-Za-z_.]+")
 _CHARACTER_CLASSES = [re.compile(members) for members in ("[a-z]", "[A-Z]", r"\d", r"[^\w\s]")]
 _MIN_LITERAL_CHARS = 6
@@ -140,6 +142,7 @@ def _sensitivity(name: str) -> float:
 
 def _secrecy(value: str, quoted: bool) -> float:
     """How much a value looks like a secret, and not like a placeholder, a variable or prose."""
+    value = _LAYOUT.sub("", value)
     if len(value) < _MIN_LITERAL_CHARS or _PLACEHOLDER.search(value):
         return 0.0
     if not quoted and (_CODE_NAME.fullmatch(value) or value.rstrip(".!?").isalpha()):

@@ -64,18 +64,37 @@ def test_a_constant_is_followed_to_a_sensitive_name(use):
         f'if pwd == "{VALUE}": pass',
         'pwd = read_pwd2("db"); pwd = self.given; pwd = "${DB_PWD}"; pwd = "<your pwd>"',
         "The secret: simple. Don't tell anyone.",
+        "secret: |\n  There is no secret to it,\n  but to practise every day.",
+        f"db:\n  pwd: |\n  host: {VALUE}",
     ],
 )
 def test_harmless_text_is_left_alone(text):
     assert found(text) == []
 
 
+@pytest.mark.parametrize(
+    ("template", "line_break"),
+    [
+        ('private_key = """{}"""', "\n"),
+        ("const privateKey = `{}`;", "\r\n"),
+        ('"private_key": "{}",', "\\n"),
+        ("tls:\n  private_key: |-\n    {}\n  port: 443", "\n    "),
+    ],
+)
+def test_a_key_of_several_lines_is_found_whole(template, line_break):
+    begin, end = (f"-----{edge} MADE UP KEY-----" for edge in ("BEGIN", "END"))
+    key = line_break.join([begin, "bWFkZSB1cCBmb3Ig", "dGhlIHRlc3Q+", end])
+    assert found(template.format(key)) == [("literal", key)]
+
+
 def test_a_long_chain_of_names_is_followed():
     text = f'a = "{VALUE}"\n' + "a = a + a\n" * 20_000 + "pwd = a"
     assert found(text) == [("propagated", VALUE)]
 
 
-@pytest.mark.parametrize("piece", ["z", "a.", "a--", "a=+", "a= +", 'a="', "a: b ", "<a>"])
+@pytest.mark.parametrize(
+    "piece", ["z", "a.", "a--", "a=+", "a= +", 'a="', "a: b ", "<a>", "a=`\n", " a: |\n"]
+)
 def test_long_repetitive_lines_are_scanned_to_their_end(piece):
     assert found(f'{piece * 50_000}\npwd = "{VALUE}"') == [("literal", VALUE)]
 
