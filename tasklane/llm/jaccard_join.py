@@ -70,7 +70,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """Keep, with all its columns, the document with the least id of each group of `jaccard_join`.
 
     Texts without words and rows without a `doc_id` belong to no group and stay. Of rows that share
-    a `doc_id` at most one stays.
+    a `doc_id` at most one stays: that with the greatest text, other columns breaking ties.
     """
     surplus = staged(
         jaccard_join(docs, shingle_words, percent)
@@ -82,7 +82,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     repeated = surplus.where(F.col("component_id") == F.col("doc_id"))
     if repeated.count() == 0:
         return kept
-    return kept.union(filter_by_ids(docs, repeated).dropDuplicates(["doc_id"]))
+    rivals = filter_by_ids(docs, repeated).select("doc_id", F.struct("*").alias("row"))
+    winner = F.max_by("row", F.struct("row.text", F.to_json("row")))
+    return kept.union(rivals.groupBy("doc_id").agg(winner.alias("row")).select("row.*"))
 
 
 def _run(rows: DataFrame, schema: pa.Schema, task: Callable, *arguments: object) -> DataFrame:

@@ -67,6 +67,12 @@ def test_odd_rows(spark):
     assert [row[0] for row in tuples(kept)] == [None, 0, 1, 2, 3, 5, 6, 7, 9, 10]
 
 
+def test_of_rows_that_share_an_id_the_greatest_text_stays(spark):
+    rows = [(1, None, "z"), (1, "b", "x"), (1, "b", "y"), (1, "a", "z")]
+    kept = drop_near_duplicates(documents(spark, rows, ", source string"))
+    assert tuples(kept.select("doc_id", "text", "source")) == [(1, "b", "y")]
+
+
 def test_an_empty_table(spark):
     assert tuples(jaccard_join(documents(spark, []))) == []
 
