@@ -36,7 +36,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of pattern matches."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of pattern matches.
+
+    A pattern's span is its whole match, so that of an assignment begins at the keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -45,7 +48,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(spans, ",")
 
-    return scan_secrets(read_table(spark, folder, "documents")).select(
+    return scan_secrets(read_table(spark, folder, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.array_size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),

@@ -58,28 +58,32 @@ class Secret(NamedTuple):
     score: float = 1.0
 
 
-def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def scan_secrets(docs: DataFrame, min_score: float = 0.5, whole_matches: bool = False) -> DataFrame:
     """For each row: `doc_id`, the `secrets` of `secret_spans`, and the `redacted` text.
 
     Rows are scanned one by one, so repeated rows and null ids stay as they are. A null text has no
     secrets and stays null. Other columns are ignored.
     """
-    found = docs.select("doc_id", "text", secret_spans(F.col("text"), min_score).alias("secrets"))
+    spans = secret_spans(F.col("text"), min_score, whole_matches)
+    found = docs.select("doc_id", "text", spans.alias("secrets"))
     return found.select("doc_id", "secrets", redact(found.text, found.secrets).alias("redacted"))
 
 
-def secret_spans(text: Column, min_score: float = 0.5) -> Column:
+def secret_spans(text: Column, min_score: float = 0.5, whole_matches: bool = False) -> Column:
     """The secrets in the whole text, by start and then in the order of `KINDS`. Null has none.
 
     Positions are in code points, the end excluded. Each pattern gives its leftmost matches that
     do not overlap, less those that are too short. Parsed literals that score `min_score` are added
-    unless a pattern found the very same span, as `propagated` if the name is not their own.
+    unless a pattern found the very same value, as `propagated` if the name is not their own.
+
+    The span of an `assign` is its value. With `whole_matches` it begins at the keyword instead.
     """
     fields = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.float64()]
     spans = pa.list_(pa.struct(zip(Secret._fields, fields)))
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([find_secrets(text or "", min_score) for text in texts.tolist()], spans)
+        found = [find_secrets(text or "", min_score, whole_matches) for text in texts.tolist()]
+        return pa.array(found, spans)
 
     return map_texts(scan, _SPANS_TYPE, F.make_valid_utf8(text))
 
@@ -94,15 +98,16 @@ def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     return F.arrow_udf(mask_all, "string")(F.make_valid_utf8(text), spans["start"], spans["end"])
 
 
-def find_secrets(text: str, min_score: float = 0.5) -> list[Secret]:
+def find_secrets(text: str, min_score: float = 0.5, whole_matches: bool = False) -> list[Secret]:
     """The secrets in one text, as `secret_spans` describes them."""
-    secrets = [
-        Secret(kind, *match.span(match.lastindex))
+    matches = [
+        (kind, match.span(), match.span(match.lastindex))
         for kind, (pattern, least) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= least
     ]
-    known = {(secret.start, secret.end) for secret in secrets}
+    secrets = [Secret(kind, *(whole if whole_matches else value)) for kind, whole, value in matches]
+    known = {value for _, _, value in matches}
     for secret in _scored_literals(text):
         if secret.score >= min_score and (secret.start, secret.end) not in known:
             secrets.append(secret)

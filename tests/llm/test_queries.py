@@ -40,13 +40,28 @@ def test_secret_findings(spark, tmp_path):
     # The credentials are made up for the test.
     rows = [(1, f"é token: {'ab' * 16} pwd = 'm@de-Up!42'"), (2, None)]
     table(spark, rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    base = "assign:9:41,hex:9:41"
+    base = "assign:2:41,hex:9:41"
     assert tuples(queries.secret_findings(spark, str(tmp_path))) == [
         (1, 1, 0, 1, sha256(base.encode()).hexdigest(), f"{base},literal:49:59"),
         (2, 0, 0, 0, sha256().hexdigest(), ""),
     ]
 
 
+def test_secret_findings_span_whole_matches_in_order_of_their_starts(spark, tmp_path):
+    # The credentials are made up for the test.
+    bases = {
+        '😀 "my_API_Key" : "AKIAMADEUPMADEUP"': "assign:6:34,access:18:34",
+        f"{'0' * 31}apikey=abcdefgh": "hex:0:32,assign:31:46",
+        "passwd=abcdefg passwd=abcdefgh": "assign:15:30",
+    }
+    docs = table(spark, enumerate(bases), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_findings(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans")
+    assert tuples(found) == [
+        (n, sha256(base.encode()).hexdigest(), base) for n, base in enumerate(bases.values())
+    ]
+
+
 def test_source_mix(spark, sample_dir, texts):
     result = queries.source_mix(spark, sample_dir)
     sources, taken = dict(sample_rows(sample_dir, "documents", "doc_id", "source")), Counter()
