@@ -40,7 +40,9 @@ def shard_of(key: Column, n_shards: int) -> Column:
     def jump(hashes: pa.Array) -> pa.Array:
         return pa.array(jump_hash(hashes.to_numpy(), n_shards))
 
-    return F.arrow_udf(jump, "int")(F.xxhash64(key))
+    # No shard is null, but Spark must be told. Else a join on it filters nulls by a second call in
+    # the same task, which doubles the Python workers that an executor keeps for all later jobs.
+    return F.coalesce(F.arrow_udf(jump, "int")(F.xxhash64(key)), F.lit(0))
 
 
 def assign_shards(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tasklane.llm.sharding import assign_shards, jump_hash, moved_rows, write_shards
 from tests.llm.corpus import WORDLESS, documents, tuples
+from tests.support.plans import physical_plan
 
 
 def jump_one_key(key, n_shards):
@@ -44,6 +45,11 @@ def test_appended_shards_take_their_share_and_nothing_else_moves(spark, many_par
     assert assign_shards(ids.repartition(3), 8).orderBy("doc_id").collect() == before
 
 
+def test_no_task_needs_a_second_python_worker(spark):
+    stages = physical_plan(assign_shards(spark.range(100).toDF("doc_id"), 4)).split("Exchange")
+    assert max(stage.count("ArrowEvalPython") for stage in stages) == 1
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(WORDLESS), *[(3, "same")] * 50, (None, "a"), (None, "long " * 100_000)]
     docs = documents(spark, rows).withColumn("a.b", F.lit(1))
