Find a message's resume point by halving in ingest_resume

Symptom: ingest_resume cost rows times partitions, so its CPU grew faster than a topic that gains partitions as it grows.
Evidence: The filter on both topic scans compared every row's topic and partition with each resume point in turn; on 0.09 GB with 24 partitions those scans took 8.8 of 19.2 task CPU seconds.
Fix: Compare the topic once and find the partition by binary search, still in plain comparisons by which Parquet skips row groups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 594 -> 464 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.43 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 478 -> 478 MB; at 6 GB of input CPU 3068 -> 1108 s, shuffle 4.57 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 9.56 -> 8.57 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 1 GB of input CPU 603 -> 445 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.43 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -5,9 +5,11 @@ A range includes its `start_offset` and excludes its `end_offset`.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from statistics import median_high
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tasklane.operators.joins import lookup_join, range_join
@@ -16,6 +18,8 @@ from tasklane.schema import PARTITION, POSITION
 _OFFSET_BIN_BITS = 7
 # A scan is given at most this many bounds to skip files by. A join makes the result exact.
 MAX_SCAN_BOUNDS = 256
+# Halving this many partitions or fewer would add about as many comparisons as it saves.
+_UNSPLIT_PARTITIONS = 4
 
 
 def committed_offsets(ranges: DataFrame) -> DataFrame:
@@ -34,9 +38,10 @@ def is_unread() -> Column:
 def unread_messages(messages: DataFrame, committed: DataFrame) -> DataFrame:
     """The part of a batch or stream that is left after one consumer's `committed_offsets`."""
     resume_points = committed.select(*PARTITION, "committed_offset")
-    furthest = resume_points.orderBy(F.desc("committed_offset")).take(MAX_SCAN_BOUNDS)
-    topic, partition, offset = map(F.col, POSITION)
-    read = [(topic == name) & (partition == no) & (offset < end) for name, no, end in furthest]
+    furthest = defaultdict(list)
+    for point in resume_points.orderBy(F.desc("committed_offset")).take(MAX_SCAN_BOUNDS):
+        furthest[point.topic].append(point)
+    read = [(F.col("topic") == name) & _is_before(points) for name, points in furthest.items()]
     joined = lookup_join(messages.where(~_any(read)), resume_points, PARTITION, "left")
     return joined.where(is_unread()).select(*messages.columns)
 
@@ -85,6 +90,22 @@ def spanned_ranges(messages: DataFrame) -> DataFrame:
     )
 
 
+def _is_before(points: Sequence[Row]) -> Column:
+    """Whether a message lies before its partition's resume point, among those of one topic.
+
+    A scan's condition is evaluated for every row too. So this one finds the partition by halving,
+    in plain comparisons by which the scan can still skip files.
+    """
+    partition, offset = F.col("partition_id"), F.col("msg_offset")
+    numbers = {point.partition_id for point in points}
+    if len(numbers) <= _UNSPLIT_PARTITIONS or None in numbers:
+        return _any([(partition == no) & (offset < end) for _, no, end in points])
+    middle = median_high(numbers)
+    lower = _is_before([point for point in points if point.partition_id < middle])
+    upper = _is_before([point for point in points if point.partition_id >= middle])
+    return ((partition < middle) & lower) | ((partition >= middle) & upper)
+
+
 def _any(conditions: Sequence[Column]) -> Column:
     """Their disjunction as a balanced tree, as Spark would overflow its stack on a long chain."""
     if len(conditions) < 2:
