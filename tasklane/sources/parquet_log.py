Do not read a written batch again in ingest_crash_replay

Symptom: After a crash between write and commit, ingest_crash_replay scanned, parsed and cached the whole batch again, although both outputs held it already.
Evidence: The look for rejects ran before the quarantine was asked about the batch. On 0.08 GB it read 136,152 rows for 5.6 of 45.2 task CPU seconds and wrote nothing; on every batch it took two stages and opened all cached partitions.
Fix: Look for rejects only if the quarantine lacks the batch, and stop at the first one found.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 572 -> 544 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.33 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 1980 -> 1641 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 29.92 -> 19.79 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 856 -> 856 MB; with hot keys, at 1 GB of input CPU 602 -> 537 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.33 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -75,14 +75,19 @@ class ParquetLog:
         If a write with the same `once_per` key has completed, its segment is returned and nothing
         is written. That makes a micro-batch that is delivered again harmless.
         """
-        if once_per is not None:
-            for segment in self._find(f"{once_per}-*"):
-                if self._folder.has(_marker(segment)):
-                    return segment
-            for shelved in self._folder.find(f"{SHELF}/{once_per}/*"):
-                return shelved.rpartition("/")[2]
+        if once_per is not None and (segment := self.completed_segment(once_per)):
+            return segment
         return self._write(rows, once_per or "write", suffix)
 
+    def completed_segment(self, once_per: str) -> str | None:
+        """The segment of a completed write with that key, even if a rewrite has replaced it."""
+        for segment in self._find(f"{once_per}-*"):
+            if self._folder.has(_marker(segment)):
+                return segment
+        for shelved in self._folder.find(f"{SHELF}/{once_per}/*"):
+            return shelved.rpartition("/")[2]
+        return None
+
     def read(self, segments: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given segments; by default of all that are live now."""
         segments = self.segments().live if segments is None else segments

@@ -42,6 +42,10 @@ class Quarantine:
         self.log.append(self._once_each(rejects), once_per)
         self.log.tidy(self._once_each)
 
+    def has_added(self, once_per: str) -> bool:
+        """Whether rejects have been set aside under that key."""
+        return self.log.completed_segment(once_per) is not None
+
     def read(self) -> DataFrame:
         """Each reject once, however often it was delivered."""
         return self._once_each(self.log.read())

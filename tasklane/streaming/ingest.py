@@ -83,6 +83,10 @@ def start_quarantine(
 
 
 def _set_aside(rejects: DataFrame, quarantine: Quarantine, key: str) -> None:
-    """Most batches have no rejects, and looking into cached rows costs far less than a write."""
-    if not rejects.isEmpty():
+    """Most batches have no rejects, and looking into cached rows costs far less than a write.
+
+    A replayed batch whose rejects are there already is not read; `add` then only does its upkeep.
+    """
+    # Unlike `isEmpty`, `take` begins with one partition and needs no shuffle.
+    if quarantine.has_added(key) or rejects.select("reason").take(1):
         quarantine.add(rejects, once_per=key)

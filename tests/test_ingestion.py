@@ -19,7 +19,7 @@ from tasklane.sources.catalog import read_table
 from tasklane.sources.exports import LINE_SCHEMA, OFFSET_RANGE_SCHEMA, Exports
 from tasklane.sources.files import Folder
 from tasklane.sources.parquet_log import ParquetLog
-from tasklane.streaming.runner import catch_up, supervised
+from tasklane.streaming.runner import catch_up, supervised, wait_for
 from tests.support.compare import assert_matches_sql
 from tests.support.rows import at, frame, item, line, message, messages, prompts_by_task, record
 
@@ -149,6 +149,24 @@ def test_a_batch_that_fails_between_its_writes_is_recorded_once(ingestion):
     assert ingested_counts(writes, rejects).drop("topic").collect() == [(0, 3, 1, 5, 9)]
 
 
+@pytest.mark.parametrize("keep_history", [False, True])
+def test_a_batch_that_fails_after_its_writes_is_not_read_again(
+    ingestion, monkeypatch, keep_history
+):
+    ingestion = replace(ingestion, keep_history=keep_history)
+    # The unusable values are made up for the test.
+    rejects = [message(1, "junk"), message(1, "junk"), message(2, None), message(3, record(None))]
+    send(ingestion, message(0, record("a")), message(0, record("a")), *rejects)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(ParquetLog, "tidy", Mock(side_effect=OSError("lost")))
+        ingestion.run()
+    replay = ingestion.start()
+    wait_for(replay)
+    assert [(batch.batchId, batch.numInputRows) for batch in replay.recentProgress] == [(0, 0)]
+    counts = ingested_counts(ingestion.table.read_history(), ingestion.quarantine.log.read())
+    assert counts.drop("topic").collect() == [(0, 1, 3, 0, 3)]
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(workspace, ingestion):
     send(ingestion, message(0, record("a")))
     ingestion.run()
