Parse each message once when ingest_crash_replay keeps history

Symptom: ingest_crash_replay, like any ingestion that keeps history, parsed every accepted message twice: for its key, and then in full.
Evidence: Parsing the key first pays only when superseded messages are dropped. On 0.08 GB the three stages that parse and write a batch took 44.4 of 60.3 task CPU seconds.
Fix: With history, parse in full once, cache the fields, and keep the raw bytes only for rejects.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 572 -> 544 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.33 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 1980 -> 1641 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 29.92 -> 19.79 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 856 -> 856 MB; with hot keys, at 1 GB of input CPU 602 -> 537 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.33 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -49,9 +49,15 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -
     )
 
 
-def accepted_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """The messages that the keyed table can take, with their record `fields`."""
-    return parse_messages(messages, fields).where(is_accepted()).drop("reason")
+def accepted_messages(
+    messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS, is_parsed: bool = False
+) -> DataFrame:
+    """The messages that the keyed table can take, with their record `fields`.
+
+    `is_parsed` promises that `parse_messages` has added those fields already.
+    """
+    parsed = messages if is_parsed else parse_messages(messages, fields)
+    return parsed.where(is_accepted()).drop("reason")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

@@ -12,9 +12,12 @@ from tasklane.operators.messages import accepted_messages, salvaged_records
 from tasklane.schema import KEY, MESSAGE_ORDER, RECORD_FIELDS, REMOVAL, STAMP, STAMP_SCHEMA
 
 
-def message_writes(messages: DataFrame) -> DataFrame:
-    """A write for each accepted message, stamped with its time, topic, partition and offset."""
-    accepted = accepted_messages(messages.select(*MESSAGE_ORDER, "msg_value"))
+def message_writes(messages: DataFrame, is_parsed: bool = False) -> DataFrame:
+    """A write for each accepted message, stamped with its time, topic, partition and offset.
+
+    `is_parsed` promises that `parse_messages` has added all record fields already.
+    """
+    accepted = accepted_messages(messages, is_parsed=is_parsed)
     return _stamped(accepted, *map(F.col, MESSAGE_ORDER))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tasklane.operators.messages import (
@@ -14,7 +15,7 @@ from tasklane.operators.messages import (
     without_superseded,
 )
 from tasklane.operators.writes import message_writes
-from tasklane.schema import KEY
+from tasklane.schema import KEY, RECORD_FIELDS
 from tasklane.sources.keyed_table import KeyedTable
 from tasklane.sources.quarantine import Quarantine
 from tasklane.sources.topics import Topic
@@ -59,12 +60,19 @@ class Ingestion:
         messages = self.topic.stream(committed)
         self.table.create()
         # The key alone decides a message's fate; only those that get written are parsed in full.
-        writer = parse_messages(messages, [KEY]).writeStream.foreachBatch(write_batch)
+        # A history takes them all, so there one full parse serves both ends.
+        fields = RECORD_FIELDS if self.keep_history else [KEY]
+        writer = parse_messages(messages, fields).writeStream.foreachBatch(write_batch)
         return start_stream(writer, self.checkpoint, continuous)
 
     def _write(self, routed: DataFrame, key: str) -> None:
-        with cached_batch(routed if self.keep_history else without_superseded(routed)) as kept:
-            writes = message_writes(kept.where(is_accepted()))
+        if self.keep_history:
+            # Only the rejects still need their bytes.
+            needed = routed.withColumn("msg_value", F.when(~is_accepted(), F.col("msg_value")))
+        else:
+            needed = without_superseded(routed)
+        with cached_batch(needed) as kept:
+            writes = message_writes(kept.where(is_accepted()), is_parsed=self.keep_history)
             self.table.upsert(writes, once_per=key, folded=not self.keep_history)
             _set_aside(kept.where(~is_accepted()), self.quarantine, key)
 

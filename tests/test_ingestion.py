@@ -1,5 +1,6 @@
 """Ingestion across batch boundaries, restarts, crashes and competing streams."""
 
+from collections import Counter
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -8,6 +9,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tasklane.operators import joins, positions
+from tasklane.operators.messages import rejected_messages
 from tasklane.operators.writes import message_writes
 from tasklane.plans import runs
 from tasklane.plans.maintenance import repair_from_releases, restore_as_of, write_compacted_topic
@@ -21,6 +23,7 @@ from tasklane.sources.files import Folder
 from tasklane.sources.parquet_log import ParquetLog
 from tasklane.streaming.runner import catch_up, supervised, wait_for
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import physical_plan
 from tests.support.rows import at, frame, item, line, message, messages, prompts_by_task, record
 
 
@@ -167,6 +170,23 @@ def test_a_batch_that_fails_after_its_writes_is_not_read_again(
     assert counts.drop("topic").collect() == [(0, 1, 3, 0, 3)]
 
 
+def test_a_history_is_written_without_parsing_its_batch_again(ingestion):
+    plans, table = [], Mock()
+    table.upsert.side_effect = lambda writes, **_: plans.append(physical_plan(writes))
+    send(ingestion, message(0, record("a")))
+    replace(ingestion, table=table, keep_history=True).run()
+    assert [plan.count("from_json") for plan in plans] == [0]
+
+
+def test_a_history_keeps_odd_records_and_rejects_whole(spark, workspace, awkward_dir):
+    topic = Exports(spark, awkward_dir).topic()
+    ingestion = replace(ingestion_into(workspace, topic), keep_history=True)
+    ingestion.run()
+    writes, rejects = message_writes(topic.read()), rejected_messages(topic.read()).distinct()
+    assert Counter(ingestion.table.log.read().collect()) == Counter(writes.collect()) != Counter()
+    assert Counter(ingestion.quarantine.read().collect()) == Counter(rejects.collect()) != Counter()
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(workspace, ingestion):
     send(ingestion, message(0, record("a")))
     ingestion.run()
